@@ -82,6 +82,7 @@ def nearest_within(
     radius_m: float,
     *,
     candidate_id: str,
+    out_id: str | None = None,
     lon: str = "lon",
     lat: str = "lat",
     candidate_lon: str = "lon",
@@ -91,7 +92,8 @@ def nearest_within(
 ) -> DataFrame:
     """Every ``left`` row once, with the nearest candidate within the radius.
 
-    Adds ``candidate_id`` and ``distance_col``: the candidate at the least
+    Adds ``out_id`` (default ``candidate_id``) and ``distance_col``: the
+    id of the candidate at the least
     distance, the smallest id among equally near ones, null when none is in
     range or the left point is null.
 
@@ -117,7 +119,7 @@ def nearest_within(
     )
     best = pairs.groupBy("_plon", "_plat").agg(F.min(F.struct("_d", "_cid")).alias("_best")).select(
         "_plon", "_plat",
-        F.col("_best._cid").alias(candidate_id),
+        F.col("_best._cid").alias(out_id or candidate_id),
         F.col("_best._d").alias(distance_col),
     )
     joined = left.join(

@@ -77,7 +77,7 @@ def parse_features(features: DataFrame, layer: str, feature_col: str = "feature"
     for name, kind in LAYER_PROPERTIES[layer]:
         v = F.col("_f.properties").getField(name)
         if kind == "d":
-            v = F.try_to_date(v, F.lit("yyyy-MM-dd"))
+            v = F.try_to_date(v, "yyyy-MM-dd")
         cols.append(v.cast(_COL_TYPE[kind]).alias(name))
     coords = F.col("_f.geometry.coordinates")
     x, y = F.get(coords, 0), F.get(coords, 1)

@@ -396,3 +396,51 @@ def approx_nearest_distance_quantiles(spark: SparkSession, data_dir: str,
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return agg.select(F.explode(F.arrays_zip(qs.alias("quantile"), F.col("q").alias("distance_m"))).alias("z"), "n") \
         .select(F.col("z.quantile").alias("quantile"), F.col("z.distance_m").alias("distance_m"), "n")
+
+
+# --- reference SQL (DuckDB, tables as views) ----------------------------------
+#
+# The same answers by brute force: every registry record against every guide
+# record, with the ellipsoid distance written out in SQL.
+
+def _distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
+    e2 = "0.0066943799901413165"
+    phi = f"radians(({y1} + {y2}) / 2.0)"
+    w = f"(1.0 - {e2} * sin({phi}) * sin({phi}))"
+    m = f"(6378137.0 * (1.0 - {e2}) / pow({w}, 1.5))"
+    n = f"(6378137.0 / sqrt({w}))"
+    return f"sqrt(pow({m} * radians({y2} - {y1}), 2) + pow({n} * cos({phi}) * radians({x2} - {x1}), 2))"
+
+
+def _dedup_sql(layer: str, snapshot: str) -> str:
+    from kasztel.plans.layers import _scan_sql
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY url) AS _rn "
+            f"FROM ({_scan_sql(layer, snapshot)})) WHERE _rn = 1")
+
+
+CATALOGUE_PAIRS_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     d AS (SELECT sp.url AS url_sp, net.url AS url_net,
+                  {_distance_sql("sp.lon", "sp.lat", "net.lon", "net.lat")} AS distance_m
+           FROM sp, net WHERE sp.lon IS NOT NULL AND net.lon IS NOT NULL)
+SELECT url_sp, url_net, distance_m FROM d WHERE distance_m <= 200.0
+"""
+
+UNMATCHED_RECORDS_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     p AS ({CATALOGUE_PAIRS_SQL})
+SELECT 'registry' AS layer, url, lon, lat FROM sp WHERE url NOT IN (SELECT url_sp FROM p)
+UNION ALL
+SELECT 'guide' AS layer, url, lon, lat FROM net WHERE url NOT IN (SELECT url_net FROM p)
+"""
+
+AMBIGUOUS_MATCHES_SQL = f"""
+WITH p AS ({CATALOGUE_PAIRS_SQL})
+SELECT 'registry' AS layer, url_sp AS url, count(*) AS pair_count, min(distance_m) AS nearest_m
+FROM p GROUP BY url_sp HAVING count(*) >= 2
+UNION ALL
+SELECT 'guide' AS layer, url_net AS url, count(*) AS pair_count, min(distance_m) AS nearest_m
+FROM p GROUP BY url_net HAVING count(*) >= 2
+"""

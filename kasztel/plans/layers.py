@@ -96,3 +96,43 @@ __all__ = [
     "registry_layer_scan", "geometry_dedup", "layer_preview", "snapshot_diff",
     "layer_geojson_export", "layer_diff", "layer_records", "property_names",
 ]
+
+
+def _scan_sql(layer: str, snapshot: str | None) -> str:
+    """DuckDB text that parses one snapshot of a layer (reference for tests)."""
+    from kasztel.sources.layers import LAYER_PROPERTIES
+
+    when = (f"(SELECT max(snapshot_date) FROM layer_features WHERE layer = '{layer}')"
+            if snapshot is None else f"DATE '{snapshot}'")
+    cols = []
+    for name, kind in LAYER_PROPERTIES[layer]:
+        v = f"json_extract_string(feature, '$.properties.{name}')"
+        if kind == "d":
+            v = f"TRY_CAST({v} AS DATE)"
+        elif kind == "f":
+            v = f"TRY_CAST({v} AS DOUBLE)"
+        cols.append(f"{v} AS {name}")
+    cols.append("TRY_CAST(json_extract_string(feature, '$.geometry.coordinates[0]') AS DOUBLE) AS _x")
+    cols.append("TRY_CAST(json_extract_string(feature, '$.geometry.coordinates[1]') AS DOUBLE) AS _y")
+    names = ", ".join(n for n, _ in LAYER_PROPERTIES[layer])
+    return (
+        f"SELECT {names}, CASE WHEN _x IS NOT NULL AND _y IS NOT NULL THEN _x END AS lon, "
+        f"CASE WHEN _x IS NOT NULL AND _y IS NOT NULL THEN _y END AS lat FROM ("
+        f"SELECT DISTINCT {', '.join(cols)} FROM layer_features "
+        f"WHERE layer = '{layer}' AND snapshot_date = {when})"
+    )
+
+
+# Reference SQL (DuckDB, tables as views): the latest registry snapshot parsed.
+REGISTRY_LAYER_SCAN_SQL = _scan_sql("registry", None)
+
+# Reference SQL: one record per exact point, smallest url kept, with group size.
+GEOMETRY_DEDUP_SQL = f"""
+SELECT min(url) AS url, lon, lat, count(*) AS record_count
+FROM ({REGISTRY_LAYER_SCAN_SQL}) GROUP BY lon, lat
+"""
+
+# Reference SQL: the ten registry records with the smallest url.
+LAYER_PREVIEW_SQL = f"""
+SELECT url, nazwa, lon, lat FROM ({REGISTRY_LAYER_SCAN_SQL}) ORDER BY url LIMIT 10
+"""

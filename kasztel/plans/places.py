@@ -235,3 +235,11 @@ def approx_category_census(spark: SparkSession, data_dir: str, fraction: float =
     return inside.groupBy("basic_category").agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("place_count")
     )
+
+
+# Reference SQL (DuckDB, tables as views): places and list items per dataset.
+POI_SOURCE_COUNTS_SQL = """
+WITH items AS (SELECT id, unnest(sources).dataset AS dataset FROM places)
+SELECT dataset, count(DISTINCT id) AS place_count, count(*) AS mention_count
+FROM items WHERE dataset IS NOT NULL GROUP BY dataset
+"""

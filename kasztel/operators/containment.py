@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kasztel.session import shared_dir
+from kasztel.session import materialize
 from kasztel.sources.boundaries import edges
 
 DEFAULT_CELL_DEG = 0.02
@@ -123,15 +123,14 @@ def areas_containing(
 ) -> DataFrame:
     """Rows of ``points`` joined to every area containing them (adds ``osm_id``).
 
-    The cell table is checkpointed to the shared folder once; its measured
-    size decides between a broadcast and a shuffle join.
+    The cell table is written to the shared folder once per session; its
+    measured size decides between a broadcast and a shuffle join.
 
     A point inside two overlapping areas appears twice; a point in none is
     dropped; points with a null coordinate never match.
     """
     if broadcast_cells is None:
-        shared_dir(cells.sparkSession)
-        cells = cells.checkpoint()
+        cells = materialize(cells)
         stats = cells.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.size("edges"), F.lit(0)))).first()
         broadcast_cells = (stats[0] or 0) + (stats[1] or 0) <= MAX_BROADCAST_ENTRIES
     c = cells.select("osm_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("edges").alias("_edges"))
@@ -153,7 +152,7 @@ def select_area(parsed_areas: DataFrame, code: str) -> DataFrame:
 
     No such area yields an empty table (and so no places inside it).
     """
-    chosen = parsed_areas.where(F.col("country_code") == F.lit(code))
+    chosen = materialize(parsed_areas.where(F.col("country_code") == F.lit(code)))
     n = chosen.count()
     if n > 1:
         raise ValueError(f"{n} areas carry country code {code!r}; expected one")

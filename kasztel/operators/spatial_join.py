@@ -83,6 +83,7 @@ def nearest_within(
     *,
     candidate_id: str,
     out_id: str | None = None,
+    carry: list[str] | None = None,
     lon: str = "lon",
     lat: str = "lat",
     candidate_lon: str = "lon",
@@ -92,20 +93,22 @@ def nearest_within(
 ) -> DataFrame:
     """Every ``left`` row once, with the nearest candidate within the radius.
 
-    Adds ``out_id`` (default ``candidate_id``) and ``distance_col``: the
-    id of the candidate at the least
-    distance, the smallest id among equally near ones, null when none is in
-    range or the left point is null.
+    Adds ``out_id`` (default ``candidate_id``), the id of the candidate at the
+    least distance (the smallest id among equally near ones), ``distance_col``,
+    and the candidate columns named in ``carry``; all null when no candidate
+    is in range or the left point is null.
 
     The answer depends on the left point only, so the search runs over the
     distinct left points and the distinct candidate points (keeping the
-    smallest id per point), and is joined back on the exact point. Many rows
-    on one spot therefore cost one search, on either side.
+    smallest id per point, with its ``carry`` columns), and is joined back on
+    the exact point. Many rows on one spot therefore cost one search, on
+    either side, and the candidates are read once.
     """
+    carry = [c for c in (carry or []) if c != candidate_id]
     cand_pts = (
         candidates.where(F.col(candidate_lon).isNotNull() & F.col(candidate_lat).isNotNull())
         .groupBy(F.col(candidate_lon).alias("_clon"), F.col(candidate_lat).alias("_clat"))
-        .agg(F.min(candidate_id).alias("_cid"))
+        .agg(F.min(F.struct(F.col(candidate_id).alias("_cid"), *[F.col(c) for c in carry])).alias("_c"))
     )
     left_pts = (
         left.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
@@ -117,10 +120,13 @@ def nearest_within(
         left_lon="_plon", left_lat="_plat", right_lon="_clon", right_lat="_clat",
         explode="left", max_abs_lat=max_abs_lat, distance_col="_d",
     )
-    best = pairs.groupBy("_plon", "_plat").agg(F.min(F.struct("_d", "_cid")).alias("_best")).select(
+    best = pairs.groupBy("_plon", "_plat").agg(
+        F.min(F.struct(F.col("_d"), F.col("_c._cid").alias("_cid"), F.col("_c"))).alias("_best")
+    ).select(
         "_plon", "_plat",
         F.col("_best._cid").alias(out_id or candidate_id),
         F.col("_best._d").alias(distance_col),
+        *[F.col(f"_best._c.{c}").alias(c) for c in carry],
     )
     joined = left.join(
         best,

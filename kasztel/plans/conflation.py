@@ -103,11 +103,9 @@ def merge_castles(registry: DataFrame, guide: DataFrame, pairs: DataFrame) -> Da
 def attach_nearest_poi(rows: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame:
     """Every row once, with the attributes of the nearest POI within the radius
     (smallest ``poi_id`` among equally near; nulls when none)."""
-    near = nearest_within(rows, pois.select("poi_id", "lon", "lat"), radius_m, candidate_id="poi_id",
-                          out_id="_poi", distance_col="_poi_d")
-    attrs = pois.select(*POI_ATTRIBUTES).withColumnRenamed("poi_id", "_poi")
-    joined = near.join(attrs, "_poi", "left")
-    return joined.withColumn("poi_id", F.col("_poi")).drop("_poi", "_poi_d")
+    near = nearest_within(rows, pois, radius_m, candidate_id="poi_id", carry=POI_ATTRIBUTES,
+                          distance_col="_poi_d")
+    return near.drop("_poi_d")
 
 
 # --- loading -------------------------------------------------------------------

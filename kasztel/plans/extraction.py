@@ -30,7 +30,7 @@ from kasztel.operators.pages import (
     all_captures, extract_description_pages, extract_detail_pages, extract_index_pages,
     extract_list_pages, extract_location_pages, latest_good, latest_page_capture_of, trim_text,
 )
-from kasztel.session import shared_dir
+from kasztel.session import materialize
 from kasztel.sources.tables import read_table
 
 REGISTRY_HOST = "https://rejestr-warowni.example"
@@ -130,8 +130,9 @@ class Captures:
 # --- paged listings -------------------------------------------------------------
 
 def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
-    """Parsed list pages of ``listings`` (one row per page), checkpointed so
-    each page is parsed once although the listing end is found from them."""
+    """Parsed list pages of ``listings`` (one row per page), written once to
+    the shared folder so each page is parsed once although the listing end is
+    found from the same pages."""
     site = [lst for lst in listings if lst in ("registry", "manors")]
     admin = [lst for lst in listings if lst not in ("registry", "manors")]
     parts = []
@@ -142,9 +143,7 @@ def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
     pages = reduce(DataFrame.unionByName, parts)
     container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
     pages = pages.select("listing", "page_offset", "url", container.alias("container"), "html")
-    parsed = extract_list_pages(pages)
-    shared_dir(parsed.sparkSession)
-    return parsed.checkpoint()
+    return materialize(extract_list_pages(pages))
 
 
 def listing_ends(parsed: DataFrame) -> DataFrame:

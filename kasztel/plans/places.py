@@ -19,6 +19,7 @@ from kasztel.sources.boundaries import country_code, parse_boundaries
 from kasztel.sources.places import (
     HERITAGE_CATEGORIES, HOME_BOX, box_contains_bbox, poi_columns, with_point,
 )
+from kasztel.session import materialize
 from kasztel.sources.tables import read_table
 
 HOME_COUNTRY = "PL"
@@ -41,9 +42,13 @@ def places_in_country(places: DataFrame, boundaries: DataFrame, code: str = HOME
 
 def heritage_pois(places: DataFrame, boundaries: DataFrame, code: str = HOME_COUNTRY,
                   categories: tuple[str, ...] = HERITAGE_CATEGORIES) -> DataFrame:
-    """The POI layer: heritage places in the country, flattened to 10 columns."""
+    """The POI layer: heritage places in the country, flattened to 10 columns.
+
+    The layer is stored once per session in the shared folder and reused by
+    the conflation and enrichment jobs.
+    """
     chosen = places.where(F.col("basic_category").isin(*categories))
-    return poi_columns(places_in_country(chosen, boundaries, code))
+    return materialize(poi_columns(places_in_country(chosen, boundaries, code)))
 
 
 def census(in_country: DataFrame) -> DataFrame:

@@ -73,3 +73,25 @@ def _package_zip() -> str:
                         zf.write(full, os.path.relpath(full, parent))
         _zip_path = path
     return _zip_path
+
+
+_materialized: dict[tuple[str, int], list] = {}
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder once per session and reuse it.
+
+    Shared intermediate tables (the POI layer, cell tables of country areas,
+    parsed list pages) feed several jobs. The first job computes and writes
+    them; later jobs with a semantically identical plan read the written copy.
+    Inputs are assumed unchanged for the life of the session.
+    """
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, df.semanticHash())
+    for source, stored in _materialized.get(key, []):
+        if source.sameSemantics(df):
+            return stored
+    shared_dir(spark)
+    stored = df.checkpoint()
+    _materialized.setdefault(key, []).append((df, stored))
+    return stored

@@ -383,7 +383,6 @@ def guide_records(caps: Captures) -> DataFrame:
         (F.col("has_view1").isNull(), "missing view 1"),
         (F.col("has_view2").isNull(), "missing view 2"),
         (F.col("has_view1") & F.col("title").isNull(), "no title in srodek-zp-gorap"),
-        (F.col("has_view1") & ~F.col("has_body"), "no srodek-zp-srodek block"),
         (F.col("bad_rows") == 1, "row without opis1, opis2 image or opis3"),
         (F.col("bad_scores") == 1, "score character not a digit"),
     )

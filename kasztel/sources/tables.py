@@ -12,3 +12,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     columns and pushes filters into the scan either way.
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace the named table with ``df`` and return it read back.
+
+    With ``path`` the table is external (its files live at ``path``);
+    otherwise it is managed in the session's warehouse.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)

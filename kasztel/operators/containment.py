@@ -7,7 +7,7 @@ The plane is cut into square cells of ``cell_deg`` degrees. For every area:
   (a small array, folded with one integer accumulator);
 * *inside cells* are the remaining cells whose centre lies inside; they are
   found per cell row by a scanline over the edges crossing the row's centre
-  latitude, with sorting and ``sequence``, all native;
+  latitude, with array sorting and ``sequence``, all native;
 * every other cell is outside.
 
 Each point then needs one broadcast hash lookup on its cell, and only the
@@ -21,7 +21,7 @@ and islands inside, by the even-odd rule over all rings of an area.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kasztel.session import materialize
@@ -44,51 +44,57 @@ def _edge_rows(parsed_areas: DataFrame, cell_deg: float) -> DataFrame:
     )
 
 
+def _cell_range(first: Column, last: Column) -> Column:
+    """Cells first..last; empty when the interval holds no cell centre
+    (``sequence`` would count down instead)."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
 def cell_table(parsed_areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """``osm_id, cx, cy, edges`` for edge cells (``edges`` non-null) and inside
-    cells (``edges`` null). Cells absent from the table are outside."""
-    g = F.lit(cell_deg)
-    er = _edge_rows(parsed_areas, cell_deg)
-
-    # Edge cells, and for each the edges of its cell row that a ray cast from
-    # inside the cell towards +x can meet: edges wholly left of it never can.
-    edge_cells = (
-        er.select("osm_id", "cy0", "cy1", F.explode(F.sequence("cx0", "cx1")).alias("cx"))
-        .select("osm_id", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-        .distinct()
-    )
-    row_edges = er.select("osm_id", F.explode(F.sequence("cy0", "cy1")).alias("cy"),
-                          "cx1", "x1", "y1", "x2", "y2")
-    edge_cells = (
-        edge_cells.join(row_edges, ["osm_id", "cy"])
-        .where(F.col("cx1") >= F.col("cx"))
-        .groupBy("osm_id", "cx", "cy")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    )
+    cells (``edges`` null). Cells absent from the table are outside.
 
-    # Scanline at each row's centre latitude: sorted crossings pair up into
-    # inside intervals; the cells whose centre falls inside are inside cells.
-    rows = er.select("osm_id", "x1", "y1", "x2", "y2",
-                     F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-    yc = (F.col("cy").cast("double") + F.lit(0.5)) * g
-    crossing = rows.where((F.col("y1") > yc) != (F.col("y2") > yc)).select(
-        "osm_id", "cy",
-        (F.col("x1") + (yc - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("x"),
-    )
-    w = Window.partitionBy("osm_id", "cy").orderBy("x")
-    ranked = crossing.withColumn("k", F.row_number().over(w)).withColumn("x_next", F.lead("x").over(w))
-    intervals = ranked.where((F.col("k") % 2 == 1) & F.col("x_next").isNotNull())
-    first = F.ceil(F.col("x") / g - F.lit(0.5)).cast("long")
-    last = F.floor(F.col("x_next") / g - F.lit(0.5)).cast("long")
-    inside_cells = (
-        intervals.where(first <= last)
-        .select("osm_id", "cy", F.explode(F.sequence(first, last)).alias("cx"))
-        .join(edge_cells.select("osm_id", "cx", "cy"), ["osm_id", "cx", "cy"], "left_anti")
-        .withColumn("edges", F.lit(None).cast(edge_cells.schema["edges"].dataType))
+    Built with one shuffle: edges are grouped per (area, cell row), and each
+    row's edge cells, their edge lists and the row's inside cells are derived
+    from that row's edge array with array functions.
+    """
+    g = float(cell_deg)
+    er = _edge_rows(parsed_areas, cell_deg)
+    rows = (
+        er.select("osm_id", F.explode(F.sequence("cy0", "cy1")).alias("cy"),
+                  F.struct("x1", "y1", "x2", "y2", "cx0", "cx1").alias("e"))
+        .groupBy("osm_id", "cy")
+        .agg(F.collect_list("e").alias("row_edges"))
     )
-    return edge_cells.select("osm_id", "cx", "cy", "edges").unionByName(
-        inside_cells.select("osm_id", "cx", "cy", "edges")
+    # Cells of this row touched by an edge's bounding box.
+    touched = F.array_distinct(F.flatten(F.transform("row_edges", lambda e: F.sequence(e["cx0"], e["cx1"]))))
+    # Scanline at the row's centre latitude: sorted crossings pair up into
+    # inside intervals; cells whose centre lies in one are inside.
+    yc = (F.col("cy").cast("double") + F.lit(0.5)) * F.lit(g)
+    xs = F.array_sort(F.transform(
+        F.filter("row_edges", lambda e: (e["y1"] > yc) != (e["y2"] > yc)),
+        lambda e: e["x1"] + (yc - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])))
+    n_pairs = F.floor(F.size(xs) / 2).cast("int")
+    centre_cells = F.flatten(F.transform(
+        F.sequence(F.lit(0), n_pairs - 1),
+        lambda i: _cell_range(
+            F.ceil(F.get(xs, i * 2) / F.lit(g) - F.lit(0.5)).cast("long"),
+            F.floor(F.get(xs, i * 2 + 1) / F.lit(g) - F.lit(0.5)).cast("long")),
+    ))
+    centre_cells = F.when(n_pairs > 0, F.filter(centre_cells, lambda c: c.isNotNull())).otherwise(
+        F.array().cast("array<bigint>"))
+    per_row = rows.select("osm_id", "cy", "row_edges", touched.alias("touched"),
+                          F.array_except(centre_cells, touched).alias("inside"))
+    edge_struct = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+    edge_cells = per_row.select("osm_id", "cy", "row_edges", F.explode("touched").alias("cx")).select(
+        "osm_id", "cx", "cy",
+        F.transform(F.filter("row_edges", lambda e: e["cx1"] >= F.col("cx")),
+                    lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"),
+                                       e["x2"].alias("x2"), e["y2"].alias("y2"))).cast(edge_struct).alias("edges"),
     )
+    inside_cells = per_row.select("osm_id", "cy", F.explode("inside").alias("cx")).select(
+        "osm_id", "cx", "cy", F.lit(None).cast(edge_struct).alias("edges"))
+    return edge_cells.unionByName(inside_cells)
 
 
 def _inside_edges(lon: Column, lat: Column, edges_col: Column) -> Column:

@@ -23,6 +23,7 @@ from kasztel.plans.places import HOME_COUNTRY, heritage_pois
 from kasztel.sources.boundaries import parse_boundaries
 from kasztel.sources.layers import layer_columns, property_names, scan_layer
 from kasztel.sources.places import POI_ATTRIBUTES
+from kasztel.session import materialize
 from kasztel.sources.tables import read_table
 
 CASTLE_SNAPSHOT = "2026-03-16"
@@ -116,7 +117,11 @@ def _layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None)
 
 
 def _dedup_layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None) -> DataFrame:
-    return dedup_on_point(_layer(spark, data_dir, layer, snapshot))
+    """A layer reduced to one record per point, stored once per session: the
+    pairs, the merge and the reports all read the same copy."""
+    features = read_table(spark, data_dir, "layer_features")
+    scanned = scan_layer(features, layer, snapshot, distinct=False).select(*layer_columns(layer))
+    return materialize(dedup_on_point(scanned))
 
 
 def _pois(spark: SparkSession, data_dir: str, code: str = HOME_COUNTRY) -> DataFrame:
@@ -193,10 +198,13 @@ def registry_nearest_poi(spark: SparkSession, data_dir: str, snapshot: str = CAS
 
 def conflate(registry: DataFrame, guide: DataFrame, pois: DataFrame,
              radius_m: float = PAIR_RADIUS_M, poi_radius_m: float = CASTLE_POI_RADIUS_M,
-             swap_axes: bool = False) -> DataFrame:
-    """The merged castle layer from two typed layers and the POI layer."""
-    sp = dedup_on_point(registry)
-    net = dedup_on_point(guide)
+             swap_axes: bool = False, deduplicated: bool = False) -> DataFrame:
+    """The merged castle layer from two typed layers and the POI layer.
+
+    ``deduplicated=True`` states that both layers already hold one record
+    per point."""
+    sp = registry if deduplicated else dedup_on_point(registry)
+    net = guide if deduplicated else dedup_on_point(guide)
     pairs = catalogue_pairs_of(sp.select("url", "lon", "lat"), net.select("url", "lon", "lat"), radius_m, swap_axes)
     merged = merge_castles(sp, net, pairs)
     return attach_nearest_poi(merged, pois, poi_radius_m).select(*CASTLE_COLUMNS)
@@ -205,22 +213,24 @@ def conflate(registry: DataFrame, guide: DataFrame, pois: DataFrame,
 def conflate_catalogues(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
     """Merge registry and guide by proximity, flag rejects, attach the nearest POI."""
     return conflate(
-        _layer(spark, data_dir, "registry", snapshot),
-        _layer(spark, data_dir, "guide", snapshot),
+        _dedup_layer(spark, data_dir, "registry", snapshot),
+        _dedup_layer(spark, data_dir, "guide", snapshot),
         _pois(spark, data_dir),
+        deduplicated=True,
     )
 
 
-def enrich(manors: DataFrame, pois: DataFrame, poi_radius_m: float = MANOR_POI_RADIUS_M) -> DataFrame:
+def enrich(manors: DataFrame, pois: DataFrame, poi_radius_m: float = MANOR_POI_RADIUS_M,
+           deduplicated: bool = False) -> DataFrame:
     """Deduplicated manors with their nearest POI and an empty review status."""
-    p = dedup_on_point(manors)
+    p = manors if deduplicated else dedup_on_point(manors)
     out = attach_nearest_poi(p, pois, poi_radius_m)
     return out.select(F.lit(None).cast("string").alias("review_status"), *layer_columns("manors"), *POI_ATTRIBUTES)
 
 
 def enrich_catalogue(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT) -> DataFrame:
     """Deduplicate the manor layer and attach the nearest heritage POI within 100 m."""
-    return enrich(_layer(spark, data_dir, "manors", snapshot), _pois(spark, data_dir))
+    return enrich(_dedup_layer(spark, data_dir, "manors", snapshot), _pois(spark, data_dir), deduplicated=True)
 
 
 def poi_reuse(spark: SparkSession, data_dir: str) -> DataFrame:

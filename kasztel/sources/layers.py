@@ -86,11 +86,13 @@ def parse_features(features: DataFrame, layer: str, feature_col: str = "feature"
     return df.select(*keep, *cols)
 
 
-def scan_layer(layer_features: DataFrame, layer: str, snapshot_date=None) -> DataFrame:
+def scan_layer(layer_features: DataFrame, layer: str, snapshot_date=None, distinct: bool = True) -> DataFrame:
     """One stored snapshot of a layer as typed rows, parsed duplicates removed.
 
     ``snapshot_date`` defaults to the layer's latest snapshot. The snapshot
     and layer filters run on the raw columns, so they reach the Parquet scan.
+    ``distinct=False`` leaves repeated records in, for callers that collapse
+    records anyway (deduplication by point keeps one of identical records).
     """
     rows = layer_features.where(F.col("layer") == F.lit(layer))
     if snapshot_date is None:
@@ -99,7 +101,7 @@ def scan_layer(layer_features: DataFrame, layer: str, snapshot_date=None) -> Dat
     else:
         rows = rows.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     typed = parse_features(rows.select("feature"), layer)
-    return typed.dropDuplicates()
+    return typed.dropDuplicates() if distinct else typed
 
 
 def scan_layer_snapshots(layer_features: DataFrame, layer: str) -> DataFrame:

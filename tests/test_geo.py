@@ -164,3 +164,41 @@ def test_point_in_area_equals_brute_force(spark):
     df = spark.createDataFrame(pts, "i int, lon double, lat double")
     got = {r.i for r in areas_containing(df, cell_table(_area_df(spark), 0.05), 0.05).collect()}
     assert got == {i for i, x, y in pts if _inside_py(x, y)}
+
+
+def test_home_area_census_equals_brute_force(spark, sf001):
+    """Every place of the table against the real outline, by plain Python."""
+    import json
+    import struct
+
+    from kasztel.plans.places import category_census
+    from kasztel.sources.places import HOME_BOX
+
+    got = {r.basic_category: r.place_count for r in category_census(spark, sf001).collect()}
+    b = [r for r in spark.read.parquet(f"{sf001}/boundaries.parquet").collect()
+         if json.loads(r.tags).get("ISO3166-1") == "PL"][0]
+    parts = json.loads(b.coordinates)
+    parts = [parts] if b.geom_type == "Polygon" else parts
+    rings = [ring for part in parts for ring in part]
+
+    def inside(x, y):
+        odd = False
+        for ring in rings:
+            for (x1, y1), (x2, y2) in zip(ring[:-1], ring[1:]):
+                cr = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+                if cr == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+                    return True
+                if (y1 > y) != (y2 > y) and (cr > 0) == (y2 > y1):
+                    odd = not odd
+        return odd
+
+    xmin, ymin, xmax, ymax = HOME_BOX
+    want = {}
+    for r in spark.read.parquet(f"{sf001}/places.parquet").select("basic_category", "geometry", "bbox").collect():
+        bb = r.bbox
+        if not (bb.xmin >= xmin and bb.xmax <= xmax and bb.ymin >= ymin and bb.ymax <= ymax):
+            continue
+        x, y = struct.unpack("<dd", bytes(r.geometry)[5:21])
+        if inside(x, y):
+            want[r.basic_category] = want.get(r.basic_category, 0) + 1
+    assert got == want

@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,12 +62,16 @@ def latest_good(captures: DataFrame) -> DataFrame:
 
 
 def capture_stats(captures: DataFrame) -> DataFrame:
-    """Per page: distinct captures, the chosen time, and failures after it."""
-    caps = captures.select("url", "view", "fetched_at", "status").withColumn(VIEW_KEY, _view_key()).drop("view")
+    """Per page: distinct captures, and failures after the chosen capture.
+
+    Two partial aggregations and a join on the page key: a page captured very
+    often is combined map-side, and AQE can split a skewed join partition.
+    """
+    caps = captures.select("url", "fetched_at", "status", _view_key().alias(VIEW_KEY))
     caps = caps.dropDuplicates(["url", VIEW_KEY, "fetched_at", "status"])
-    w = Window.partitionBy("url", VIEW_KEY)
-    caps = caps.withColumn("_chosen", F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).over(w))
-    return caps.groupBy("url", VIEW_KEY).agg(
+    chosen = caps.where(F.col("status") == 200).groupBy("url", VIEW_KEY).agg(F.max("fetched_at").alias("_chosen"))
+    joined = caps.join(chosen, ["url", VIEW_KEY], "left")
+    return joined.groupBy("url", VIEW_KEY).agg(
         F.count(F.lit(1)).alias("captures"),
         F.sum(F.when((F.col("status") != 200) & (F.col("fetched_at") > F.col("_chosen")), 1).otherwise(0))
         .cast("long").alias("later_failures"),

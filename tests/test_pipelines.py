@@ -168,3 +168,21 @@ def test_every_query_runs_on_odd_tables(spark, odd):
     for job in (X.registry_catalogue, X.guide_catalogue, X.manor_catalogue, X.page_quarantine,
                 L.snapshot_diff, P.category_census, C.conflate_catalogues, C.enrich_catalogue):
         job(spark, odd).collect()
+
+
+def test_latest_page_capture_against_brute_force(spark, odd):
+    got = {(r.url, r.view): (r.fetched_at, r.captures, r.later_failures, r.listing, r.page_offset, r.html)
+           for r in extraction.latest_page_capture(spark, odd).collect()}
+    rows = spark.read.parquet(f"{odd}/site_pages.parquet").unionByName(
+        spark.read.parquet(f"{odd}/admin_pages.parquet")).collect()
+    pages = {}
+    for r in rows:
+        pages.setdefault((r.url, r.view), {})[(r.fetched_at, r.status)] = r
+    want = {}
+    for k, caps in pages.items():
+        good = [r for (_, st), r in caps.items() if st == 200]
+        if good:
+            best = max(good, key=lambda r: r.fetched_at)
+            later = sum(1 for (t, st) in caps if st != 200 and t > best.fetched_at)
+            want[k] = (best.fetched_at, len(caps), later, best.listing, best.page_offset, best.html)
+    assert got == want

@@ -1,3 +1,6 @@
+"""HTML tree and extractors; all pages here are made-up markup for the test,
+shaped like the catalogue pages."""
+
 from kasztel.functions import html as H
 
 

@@ -1,9 +1,12 @@
 """Connected components of a graph held as DataFrames.
 
-Labels start as each node's own id and take the smallest label of any
-neighbour, repeated until no label changes. Each round is a join and an
-aggregation; its result is checkpointed to the shared folder so the lineage
-stays one round long and a lost executor recomputes at most one round.
+Labels start as each node's own id. Each round, a node takes the smallest
+label among its own and its neighbours', and then jumps to its label's
+label (pointer jumping), so chains collapse in a number of rounds that grows
+with the logarithm of their length rather than the length itself. Rounds
+repeat until no label changes. Each round's labels are checkpointed to the
+shared folder, so lineage stays one round long and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -26,11 +29,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         offers = e.join(labels, e["a"] == labels["n"]).select(F.col("b").alias("n"), F.col("label"))
-        updated = (
+        stepped = (
             labels.unionByName(offers)
             .groupBy("n")
             .agg(F.min("label").alias("label"))
             .join(labels.select("n"), "n", "left_semi")
+        )
+        parent = stepped.select(F.col("n").alias("_p"), F.col("label").alias("_pl"))
+        updated = (
+            stepped.join(parent, stepped["label"] == parent["_p"], "left")
+            .select("n", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = (

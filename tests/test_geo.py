@@ -202,3 +202,37 @@ def test_home_area_census_equals_brute_force(spark, sf001):
         if inside(x, y):
             want[r.basic_category] = want.get(r.basic_category, 0) + 1
     assert got == want
+
+
+def test_connected_components_equal_union_find(spark):
+    import random
+
+    from kasztel.operators.components import connected_components
+
+    # A made-up graph: long chains (in shuffled order), a star, a cycle,
+    # isolated nodes and repeated edges.
+    rnd = random.Random(1)
+    edges = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(300)]
+    edges += [("s0", f"s{i}") for i in range(1, 50)] + [("y1", "y2"), ("y2", "y3"), ("y3", "y1"), ("y1", "y2")]
+    rnd.shuffle(edges)
+    nodes = sorted({n for e in edges for n in e} | {"lonely1", "lonely2"})
+    parent = {n: n for n in nodes}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: min(g) for g in groups.values() for n in g}
+    nd = spark.createDataFrame([(n,) for n in nodes], "node string")
+    ed = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(nd, ed).collect()}
+    assert got == want

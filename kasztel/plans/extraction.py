@@ -104,6 +104,13 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return F.when(joined != F.lit(""), joined)
 
 
+def _outside(lon: Column, lat: Column, box: tuple[float, float, float, float] | None) -> Column:
+    if box is None:
+        return F.lit(False)
+    xmin, ymin, xmax, ymax = box
+    return lon.isNotNull() & ~((lon >= xmin) & (lon <= xmax) & (lat >= ymin) & (lat <= ymax))
+
+
 def _cell(cells: str, i: int) -> Column:
     return F.get(F.col(cells), i)
 
@@ -315,8 +322,17 @@ def registry_records(caps: Captures) -> DataFrame:
     )
 
 
-def registry_layer(caps: Captures) -> DataFrame:
-    return registry_records(caps).where(F.col("reason").isNull()).select(*REGISTRY_COLUMNS)
+def _accepted(records: DataFrame, columns: list[str], strict: bool) -> DataFrame:
+    """Records without a quarantine reason; with ``strict`` the first rejected
+    record fails the job instead, naming its url and reason."""
+    if strict:
+        fail = F.raise_error(F.concat(F.lit("rejected "), F.col("url"), F.lit(": "), F.col("reason")))
+        records = records.where(F.when(F.col("reason").isNotNull(), fail).otherwise(F.lit(True)))
+    return records.where(F.col("reason").isNull()).select(*columns)
+
+
+def registry_layer(caps: Captures, strict: bool = False) -> DataFrame:
+    return _accepted(registry_records(caps), REGISTRY_COLUMNS, strict)
 
 
 # --- guide ------------------------------------------------------------------------
@@ -399,14 +415,19 @@ def guide_records(caps: Captures) -> DataFrame:
     return joined.select(*cols)
 
 
-def guide_layer(caps: Captures) -> DataFrame:
+def guide_layer(caps: Captures, strict: bool = False) -> DataFrame:
     recs = guide_records(caps)
-    return recs.where(F.col("reason").isNull() & (F.col("location_status") == "located")).select(*GUIDE_COLUMNS)
+    return _accepted(recs, GUIDE_COLUMNS + ["location_status"], strict).where(
+        F.col("location_status") == "located").select(*GUIDE_COLUMNS)
 
 
 # --- manors ----------------------------------------------------------------------
 
-def manor_records(caps: Captures) -> DataFrame:
+def manor_records(caps: Captures,
+                  coordinate_box: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """All manor list rows, decoded, with ``reason`` set on the ones to
+    quarantine. ``coordinate_box`` (lon/lat min, max) optionally rejects
+    points outside it, which catches decimal commas read as separators."""
     rows = listing_rows(caps, ["manors"])
     link = F.get(F.col("links"), 9)
     is_short = F.size("cells") < 10
@@ -444,6 +465,7 @@ def manor_records(caps: Captures) -> DataFrame:
         (captured & ~(F.col("has_container") & F.col("has_table")), "no table in userForm"),
         (captured & F.col("has_table") & missing, "missing label"),
         (F.col("coordinates.present") & lat.isNull(), "unparsable coordinates"),
+        (_outside(lon, lat, coordinate_box), "coordinates outside the expected box"),
         (F.col("data_wprowadzenia.present") & ~v1, "invalid date"),
         (F.col("data_aktualizacji.present") & ~v2, "invalid date"),
     )
@@ -465,8 +487,9 @@ def manor_records(caps: Captures) -> DataFrame:
     )
 
 
-def manor_layer(caps: Captures) -> DataFrame:
-    return manor_records(caps).where(F.col("reason").isNull()).select(*MANOR_COLUMNS)
+def manor_layer(caps: Captures, strict: bool = False,
+                coordinate_box: tuple[float, float, float, float] | None = None) -> DataFrame:
+    return _accepted(manor_records(caps, coordinate_box), MANOR_COLUMNS, strict)
 
 
 # --- jobs: (spark, data_dir) -> DataFrame ------------------------------------------

@@ -186,3 +186,14 @@ def test_latest_page_capture_against_brute_force(spark, odd):
             later = sum(1 for (t, st) in caps if st != 200 and t > best.fetched_at)
             want[k] = (best.fetched_at, len(caps), later, best.listing, best.page_offset, best.html)
     assert got == want
+
+
+def test_strict_mode_and_coordinate_box(spark, sf001):
+    caps = extraction.Captures.load(spark, sf001)
+    with pytest.raises(Exception) as err:
+        extraction.registry_layer(caps, strict=True).collect()
+    assert "rejected" in str(err.value)
+    loose = extraction.manor_layer(caps).count()
+    boxed = extraction.manor_layer(caps, coordinate_box=(14.0, 49.0, 24.2, 55.1))
+    assert boxed.count() < loose
+    assert boxed.where("lon < 14 or lat < 49").count() == 0

@@ -25,6 +25,7 @@ _WS = r"[\s\x{1c}-\x{1f}]"
 _TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 VIEW_KEY = "view_key"
+PAGES_PER_SLICE = 256
 
 
 def trim_text(c) -> Column:
@@ -97,14 +98,16 @@ def _map_pages(pages: DataFrame, key_cols: list[str], schema: T.StructType,
     in_cols = list(dict.fromkeys(key_cols + ["html"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Pages are converted to Python objects a slice at a time, so the
+        # worker's memory stays bounded whatever the batch and page sizes.
         for batch in batches:
-            rows = batch.to_pylist()
-            out = []
-            for r in rows:
-                rec = {c: r[c] for c in key_cols}
-                rec.update(extract(r))
-                out.append(rec)
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+            for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+                out = []
+                for r in batch.slice(start, PAGES_PER_SLICE).to_pylist():
+                    rec = {c: r[c] for c in key_cols}
+                    rec.update(extract(r))
+                    out.append(rec)
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return pages.select(*in_cols).mapInArrow(run, out_schema)
 

@@ -146,14 +146,18 @@ def write_feature_lines(features: DataFrame, path: str, partition_by: list[str]
     writer.text(path)
 
 
-def write_feature_collections(features: DataFrame, path: str, shard_rows: int = 100000) -> None:
-    """Write one FeatureCollection per bounded shard of about ``shard_rows``.
-
-    Shards are formed from a hash of the feature text, so no task ever holds
-    more than one shard's features; each shard is a complete GeoJSON file.
+def write_feature_collections(features: DataFrame, path: str, shard_rows: int = 10000,
+                              shard_bytes: int = 64 * 1024 * 1024) -> None:
+    """Write one FeatureCollection file per bounded shard.
+
+    The number of shards is chosen so a shard holds about ``shard_rows``
+    features and ``shard_bytes`` of text, whichever gives more shards; shards
+    are formed from a hash of the feature text, so no task ever holds more
+    than one shard. Each shard is a complete GeoJSON file.
     """
-    n = features.count()
-    shards = max(1, -(-n // shard_rows))
+    stats = features.agg(F.count(F.lit(1)), F.sum(F.length("feature"))).first()
+    n, size = stats[0] or 0, stats[1] or 0
+    shards = max(1, -(-n // shard_rows), -(-size // shard_bytes))
     sharded = features.withColumn("shard", F.pmod(F.xxhash64("feature"), F.lit(shards)))
     collections = sharded.groupBy("shard").agg(
         F.concat(

@@ -96,14 +96,19 @@ def scan_layer(layer_features: DataFrame, layer: str, snapshot_date=None, distin
     """
     rows = layer_features.where(F.col("layer") == F.lit(layer))
     if snapshot_date is None:
-        latest = rows.agg(F.max("snapshot_date").alias("_latest"))
-        rows = rows.join(F.broadcast(latest), F.col("snapshot_date") == F.col("_latest"), "left_semi")
-    else:
-        rows = rows.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+        # One scalar read from the small snapshot_date column; the date then
+        # filters the scan itself, so other snapshots' row groups are skipped.
+        snapshot_date = latest_snapshot(layer_features, layer)
+    rows = rows.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     typed = parse_features(rows.select("feature"), layer)
     return typed.dropDuplicates() if distinct else typed
 
 
+def latest_snapshot(layer_features: DataFrame, layer: str):
+    """The latest snapshot date of ``layer`` (None when it has no rows)."""
+    return layer_features.where(F.col("layer") == F.lit(layer)).agg(F.max("snapshot_date")).first()[0]
+
+
 def scan_layer_snapshots(layer_features: DataFrame, layer: str) -> DataFrame:
     """Every snapshot of a layer, typed, with ``snapshot_date`` kept in front."""
     rows = layer_features.where(F.col("layer") == F.lit(layer)).select("snapshot_date", "feature")

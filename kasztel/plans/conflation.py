@@ -420,6 +420,11 @@ def _distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"sqrt(pow({m} * radians({y2} - {y1}), 2) + pow({n} * cos({phi}) * radians({x2} - {x1}), 2))"
 
 
+def _scan_sql_of(layer: str, snapshot: str) -> str:
+    from kasztel.plans.layers import _scan_sql
+    return _scan_sql(layer, snapshot)
+
+
 def _dedup_sql(layer: str, snapshot: str) -> str:
     from kasztel.plans.layers import _scan_sql
     return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY url) AS _rn "
@@ -452,3 +457,57 @@ UNION ALL
 SELECT 'guide' AS layer, url_net AS url, count(*) AS pair_count, min(distance_m) AS nearest_m
 FROM p GROUP BY url_net HAVING count(*) >= 2
 """
+
+
+# Reference SQL: registry records at different points closer than 50 m.
+WITHIN_CATALOGUE_NEAR_DUPLICATES_SQL = f"""
+WITH r AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     d AS (SELECT a.url AS url_a, b.url AS url_b, {_distance_sql("a.lon", "a.lat", "b.lon", "b.lat")} AS distance_m
+           FROM r a, r b WHERE a.url < b.url AND a.lon IS NOT NULL AND b.lon IS NOT NULL)
+SELECT url_a, url_b, distance_m FROM d WHERE distance_m < 50.0
+"""
+
+# Reference SQL: manors within a kilometre of a registry castle.
+MANOR_CASTLE_NEIGHBOURS_SQL = f"""
+WITH m AS ({_dedup_sql("manors", MANOR_SNAPSHOT)}),
+     r AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     d AS (SELECT m.url AS manor_url, r.url AS registry_url,
+                  {_distance_sql("m.lon", "m.lat", "r.lon", "r.lat")} AS distance_m
+           FROM m, r WHERE m.lon IS NOT NULL AND r.lon IS NOT NULL)
+SELECT manor_url, registry_url, distance_m FROM d WHERE distance_m <= 1000.0
+"""
+
+# Reference SQL: manor cross-references to registry ids, checked.
+MANOR_REGISTRY_LINKS_SQL = f"""
+WITH m AS ({_scan_sql_of("manors", MANOR_SNAPSHOT)}),
+     r AS ({_scan_sql_of("registry", CASTLE_SNAPSHOT)}),
+     first AS (SELECT zamek_id, min(url) AS url FROM r WHERE zamek_id IS NOT NULL GROUP BY zamek_id),
+     pick AS (SELECT f.zamek_id, f.url, r.lon, r.lat FROM first f JOIN r ON r.url = f.url AND r.zamek_id = f.zamek_id)
+SELECT m.url AS manor_url, m.zamek_id_sp, p.url AS registry_url,
+       {_distance_sql("m.lon", "m.lat", "p.lon", "p.lat")} AS distance_m
+FROM m LEFT JOIN pick p ON p.zamek_id = m.zamek_id_sp
+WHERE m.zamek_id_sp IS NOT NULL AND m.zamek_id_sp NOT IN ('', '---')
+"""
+
+# Reference SQL: guide ratings averaged per registry province over pairs.
+PROVINCE_RATING_SUMMARY_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     p AS ({CATALOGUE_PAIRS_SQL})
+SELECT sp.wojewodztwo, count(*) AS pairs, avg(net.ocena_skala) AS avg_ocena,
+       avg(net.trudnosc_odnalezienia_skala) AS avg_odnalezienia, avg(net.trudnosc_dojscia_skala) AS avg_dojscia
+FROM p JOIN sp ON sp.url = p.url_sp JOIN net ON net.url = p.url_net
+GROUP BY sp.wojewodztwo
+"""
+
+# Reference SQL: pairs under true and under swapped-axis distance.
+AXIS_ORDER_COMPARISON_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     d AS (SELECT sp.url AS url_sp, net.url AS url_net,
+                  {_distance_sql("sp.lon", "sp.lat", "net.lon", "net.lat")} AS true_m,
+                  {_distance_sql("sp.lat", "sp.lon", "net.lat", "net.lon")} AS swapped_m
+           FROM sp, net WHERE sp.lon IS NOT NULL AND net.lon IS NOT NULL)
+SELECT url_sp, url_net, true_m <= 200.0 AS in_true, swapped_m <= 200.0 AS in_swapped, true_m, swapped_m
+FROM d WHERE true_m <= 200.0 OR swapped_m <= 200.0
+"""

@@ -98,11 +98,12 @@ __all__ = [
 ]
 
 
-def _scan_sql(layer: str, snapshot: str | None) -> str:
-    """DuckDB text that parses one snapshot of a layer (reference for tests)."""
+def _scan_sql(layer: str, snapshot: str | None, pick: str = "max") -> str:
+    """DuckDB text that parses one snapshot of a layer (reference for tests);
+    with no ``snapshot`` the latest (``pick='max'``) or earliest one."""
     from kasztel.sources.layers import LAYER_PROPERTIES
 
-    when = (f"(SELECT max(snapshot_date) FROM layer_features WHERE layer = '{layer}')"
+    when = (f"(SELECT {pick}(snapshot_date) FROM layer_features WHERE layer = '{layer}')"
             if snapshot is None else f"DATE '{snapshot}'")
     cols = []
     for name, kind in LAYER_PROPERTIES[layer]:
@@ -136,3 +137,21 @@ FROM ({REGISTRY_LAYER_SCAN_SQL}) GROUP BY lon, lat
 LAYER_PREVIEW_SQL = f"""
 SELECT url, nazwa, lon, lat FROM ({REGISTRY_LAYER_SCAN_SQL}) ORDER BY url LIMIT 10
 """
+
+
+def _diff_sql(layer: str) -> str:
+    from kasztel.sources.layers import layer_columns
+
+    cols = [c for c in layer_columns(layer) if c != "url"]
+    changed = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in cols)
+    return (
+        f"SELECT '{layer}' AS layer, coalesce(o.url, n.url) AS url, "
+        f"CASE WHEN o.url IS NULL THEN 'added' WHEN n.url IS NULL THEN 'removed' ELSE 'changed' END AS change "
+        f"FROM ({_scan_sql(layer, None, 'min')}) o FULL OUTER JOIN ({_scan_sql(layer, None, 'max')}) n "
+        f"ON o.url = n.url WHERE o.url IS NULL OR n.url IS NULL OR {changed}"
+    )
+
+
+# Reference SQL: records added, removed or changed between each layer's
+# earliest and latest snapshot.
+SNAPSHOT_DIFF_SQL = " UNION ALL ".join(_diff_sql(layer) for layer in LAYERS)

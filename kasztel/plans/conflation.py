@@ -21,7 +21,7 @@ from kasztel.operators.dedup import dedup_on_point
 from kasztel.operators.spatial_join import nearest_within, pairs_within
 from kasztel.plans.places import HOME_COUNTRY, heritage_pois
 from kasztel.sources.boundaries import parse_boundaries
-from kasztel.sources.layers import layer_columns, property_names, scan_layer
+from kasztel.sources.layers import feature_json_for, layer_columns, property_names, scan_layer
 from kasztel.sources.places import POI_ATTRIBUTES
 from kasztel.session import materialize
 from kasztel.sources.tables import read_table
@@ -233,6 +233,22 @@ def enrich_catalogue(spark: SparkSession, data_dir: str, snapshot: str = MANOR_S
     return enrich(_dedup_layer(spark, data_dir, "manors", snapshot), _pois(spark, data_dir), deduplicated=True)
 
 
+def castle_features(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
+    """The merged castle layer as GeoJSON feature lines: ``url_sp, url_net,
+    feature``, with every attribute as a property (nulls written) and the
+    merged point as ``[lon, lat]``."""
+    castles = conflate_catalogues(spark, data_dir, snapshot)
+    props = [c for c in castles.columns if c not in ("lon", "lat")]
+    return castles.select("url_sp", "url_net", feature_json_for(castles, props).alias("feature"))
+
+
+def palace_features(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT) -> DataFrame:
+    """The enriched manor layer as GeoJSON feature lines: ``url, feature``."""
+    palaces = enrich_catalogue(spark, data_dir, snapshot)
+    props = [c for c in palaces.columns if c not in ("lon", "lat")]
+    return palaces.select("url", feature_json_for(palaces, props).alias("feature"))
+
+
 def poi_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heritage POIs attached to two or more merged castle rows."""
     castles = conflate_catalogues(spark, data_dir)

@@ -197,3 +197,19 @@ def test_strict_mode_and_coordinate_box(spark, sf001):
     boxed = extraction.manor_layer(caps, coordinate_box=(14.0, 49.0, 24.2, 55.1))
     assert boxed.count() < loose
     assert boxed.where("lon < 14 or lat < 49").count() == 0
+
+
+def test_castle_and_palace_features_round_trip(spark, sf001):
+    castles = {(r.url_sp, r.url_net): r for r in conflation.conflate_catalogues(spark, sf001).collect()}
+    feats = conflation.castle_features(spark, sf001).collect()
+    assert len(feats) == len(castles)
+    for f in feats:
+        rec = castles[(f.url_sp, f.url_net)]
+        obj = json.loads(f.feature)
+        assert obj["geometry"]["coordinates"] == [rec.lon, rec.lat]
+        for k, v in obj["properties"].items():
+            want = rec[k].isoformat() if hasattr(rec[k], "isoformat") else rec[k]
+            assert v == want
+        assert len(obj["properties"]) == len(rec) - 2
+    palaces = conflation.palace_features(spark, sf001).collect()
+    assert palaces and all(json.loads(p.feature)["properties"]["review_status"] is None for p in palaces)

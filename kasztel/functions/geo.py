@@ -135,7 +135,11 @@ def _decode_points(g: pa.Array) -> pa.Array:
     )
 
 
-_decode_udf = F.arrow_udf(_decode_points, POINT_TYPE)
+# Marked non-deterministic so the optimizer evaluates it once per row: left
+# deterministic, filters inferred on its outputs (join keys, null checks) are
+# pushed below the projection and the decode runs a second time. Filters on
+# raw columns are applied before decoding and still reach the scan.
+_decode_udf = F.arrow_udf(_decode_points, POINT_TYPE).asNondeterministic()
 
 
 def wkb_point_struct(wkb) -> Column:

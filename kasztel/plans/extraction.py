@@ -30,7 +30,7 @@ from kasztel.operators.pages import (
     all_captures, extract_description_pages, extract_detail_pages, extract_index_pages,
     extract_list_pages, extract_location_pages, latest_good, latest_page_capture_of, trim_text,
 )
-from kasztel.session import materialize
+from kasztel.session import materialize, stored
 from kasztel.sources.tables import read_table
 
 REGISTRY_HOST = "https://rejestr-warowni.example"
@@ -111,6 +111,15 @@ def _outside(lon: Column, lat: Column, box: tuple[float, float, float, float] |
     return lon.isNotNull() & ~((lon >= xmin) & (lon <= xmax) & (lat >= ymin) & (lat <= ymax))
 
 
+def _store(tag: str, caps: "Captures", params: tuple, df: DataFrame) -> DataFrame:
+    """Record sets are written once per session and captures tables."""
+    return materialize(df, tag, [caps.site_pages, caps.admin_pages], params)
+
+
+def _stored(tag: str, caps: "Captures", params: tuple = ()) -> DataFrame | None:
+    return stored(caps.site_pages.sparkSession, tag, [caps.site_pages, caps.admin_pages], params)
+
+
 def _cell(cells: str, i: int) -> Column:
     return F.get(F.col(cells), i)
 
@@ -140,6 +149,9 @@ def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
     """Parsed list pages of ``listings`` (one row per page), written once to
     the shared folder so each page is parsed once although the listing end is
     found from the same pages."""
+    hit = _stored("list_pages", caps, tuple(listings))
+    if hit is not None:
+        return hit
     site = [lst for lst in listings if lst in ("registry", "manors")]
     admin = [lst for lst in listings if lst not in ("registry", "manors")]
     parts = []
@@ -150,7 +162,8 @@ def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
     pages = reduce(DataFrame.unionByName, parts)
     container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
     pages = pages.select("listing", "page_offset", "url", container.alias("container"), "html")
-    return materialize(extract_list_pages(pages))
+    return materialize(extract_list_pages(pages), "list_pages", [caps.site_pages, caps.admin_pages],
+                       tuple(listings))
 
 
 def listing_ends(parsed: DataFrame) -> DataFrame:
@@ -210,14 +223,22 @@ COUNTY_KEYS = ["province_code", "county_code"]
 MUNICIPALITY_KEYS = ["province_code", "county_code", "municipality_code"]
 
 
-def county_dictionary_of(caps: Captures, sites: tuple[str, ...] = ("registry", "manors")) -> DataFrame:
-    rows = listing_rows(caps, [f"{s}_county" for s in sites])
-    return later_wins(dictionary_entries(rows, "county"), COUNTY_KEYS, "county_name")
+SITES = ("registry", "manors")
 
 
-def municipality_dictionary_of(caps: Captures, sites: tuple[str, ...] = ("registry", "manors")) -> DataFrame:
-    rows = listing_rows(caps, [f"{s}_municipality" for s in sites])
-    return later_wins(dictionary_entries(rows, "municipality"), MUNICIPALITY_KEYS, "municipality_name")
+def county_dictionary_of(caps: Captures, sites: tuple[str, ...] = SITES) -> DataFrame:
+    """County dictionaries of ``sites``. The lists of all sites are parsed
+    together once, and the wanted sites are selected afterwards."""
+    rows = listing_rows(caps, [f"{s}_county" for s in SITES])
+    out = later_wins(dictionary_entries(rows, "county"), COUNTY_KEYS, "county_name")
+    return out if tuple(sites) == SITES else out.where(F.col("site").isin(*sites))
+
+
+def municipality_dictionary_of(caps: Captures, sites: tuple[str, ...] = SITES) -> DataFrame:
+    """Municipality dictionaries of ``sites`` (parsed together, as counties)."""
+    rows = listing_rows(caps, [f"{s}_municipality" for s in SITES])
+    out = later_wins(dictionary_entries(rows, "municipality"), MUNICIPALITY_KEYS, "municipality_name")
+    return out if tuple(sites) == SITES else out.where(F.col("site").isin(*sites))
 
 
 # --- detail pages ------------------------------------------------------------------
@@ -278,7 +299,11 @@ def _page_fields(details: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 def registry_records(caps: Captures) -> DataFrame:
     """All registry list rows with at least 9 cells, decoded, with ``reason``
-    set on the ones to quarantine."""
+    set on the ones to quarantine. Stored once per session: the layer, the
+    quarantine and the reports read the same copy."""
+    hit = _stored("registry_records", caps)
+    if hit is not None:
+        return hit
     rows = listing_rows(caps, ["registry"]).where(F.size("cells") >= 9)
     link = F.get(F.col("links"), 8)
     lst = rows.select(
@@ -308,7 +333,7 @@ def registry_records(caps: Captures) -> DataFrame:
         (F.col("data_aktualizacji.present") & ~v2, "invalid date"),
         ((F.col("lat.present") & lat.isNull()) | (F.col("lon.present") & lon.isNull()), "coordinate not a plain decimal"),
     )
-    return joined.select(
+    return _store("registry_records", caps, (), joined.select(
         code_lookup(PROVINCES, F.col("province_code")).alias("wojewodztwo"),
         F.col("county_name").alias("powiat"),
         F.col("municipality_name").alias("gmina"),
@@ -319,7 +344,7 @@ def registry_records(caps: Captures) -> DataFrame:
         F.coalesce(F.col("url"), F.col("list_url")).alias("url"),
         lon.alias("lon"), lat.alias("lat"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def _accepted(records: DataFrame, columns: list[str], strict: bool) -> DataFrame:
@@ -383,7 +408,11 @@ def guide_fields_of(descriptions: DataFrame) -> DataFrame:
 
 
 def guide_records(caps: Captures) -> DataFrame:
-    """One row per index link with its fields, coordinates, status and reason."""
+    """One row per index link with its fields, coordinates, status and reason
+    (stored once per session, like the registry records)."""
+    hit = _stored("guide_records", caps)
+    if hit is not None:
+        return hit
     index = guide_index(caps)
     links = guide_links_of(index)
     desc = guide_descriptions(caps)
@@ -412,7 +441,7 @@ def guide_records(caps: Captures) -> DataFrame:
                  F.col(f"{f}.icon_alt").alias(f"{f}_tekst"), F.col(f"{f}.text").alias(f"{f}_opis")]
     cols += [lon.alias("lon"), lat.alias("lat"), status.alias("location_status"), reason.alias("reason"),
              "index_offset", "pos"]
-    return joined.select(*cols)
+    return _store("guide_records", caps, (), joined.select(*cols))
 
 
 def guide_layer(caps: Captures, strict: bool = False) -> DataFrame:
@@ -428,6 +457,9 @@ def manor_records(caps: Captures,
     """All manor list rows, decoded, with ``reason`` set on the ones to
     quarantine. ``coordinate_box`` (lon/lat min, max) optionally rejects
     points outside it, which catches decimal commas read as separators."""
+    hit = _stored("manor_records", caps, (coordinate_box,))
+    if hit is not None:
+        return hit
     rows = listing_rows(caps, ["manors"])
     link = F.get(F.col("links"), 9)
     is_short = F.size("cells") < 10
@@ -469,7 +501,7 @@ def manor_records(caps: Captures,
         (F.col("data_wprowadzenia.present") & ~v1, "invalid date"),
         (F.col("data_aktualizacji.present") & ~v2, "invalid date"),
     )
-    return codes.select(
+    return _store("manor_records", caps, (coordinate_box,), codes.select(
         F.col("nazwa_sp.value").alias("nazwa_sp"),
         code_lookup(PROVINCES, F.col("_p")).alias("wojewodztwo"),
         F.col("county_name").alias("powiat"),
@@ -484,7 +516,7 @@ def manor_records(caps: Captures,
         F.coalesce(F.col("url"), F.col("list_url")).alias("url"),
         lon.alias("lon"), lat.alias("lat"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def manor_layer(caps: Captures, strict: bool = False,

@@ -19,7 +19,7 @@ from kasztel.sources.boundaries import country_code, parse_boundaries
 from kasztel.sources.places import (
     HERITAGE_CATEGORIES, HOME_BOX, box_contains_bbox, poi_columns, with_point,
 )
-from kasztel.session import materialize
+from kasztel.session import materialize, stored
 from kasztel.sources.tables import read_table
 
 HOME_COUNTRY = "PL"
@@ -47,8 +47,12 @@ def heritage_pois(places: DataFrame, boundaries: DataFrame, code: str = HOME_COU
     The layer is stored once per session in the shared folder and reused by
     the conflation and enrichment jobs.
     """
+    hit = stored(places.sparkSession, "heritage_pois", [places, boundaries], (code, tuple(categories)))
+    if hit is not None:
+        return hit
     chosen = places.where(F.col("basic_category").isin(*categories))
-    return materialize(poi_columns(places_in_country(chosen, boundaries, code)))
+    pois = poi_columns(places_in_country(chosen, boundaries, code))
+    return materialize(pois, "heritage_pois", [places, boundaries], (code, tuple(categories)))
 
 
 def census(in_country: DataFrame) -> DataFrame:

@@ -75,23 +75,45 @@ def _package_zip() -> str:
     return _zip_path
 
 
-_materialized: dict[tuple[str, int], list] = {}
+_materialized: dict[tuple, list] = {}
 
 
-def materialize(df):
+def materialize(df, tag: str | None = None, inputs: list | None = None, params: tuple = ()):
     """Checkpoint ``df`` to the shared folder once per session and reuse it.
 
     Shared intermediate tables (the POI layer, cell tables of country areas,
-    parsed list pages) feed several jobs. The first job computes and writes
-    them; later jobs with a semantically identical plan read the written copy.
-    Inputs are assumed unchanged for the life of the session.
+    parsed pages, catalogue records) feed several jobs. The first job
+    computes and writes them; later jobs asking for the same table read the
+    written copy. Inputs are assumed unchanged for the life of the session.
+
+    Without ``tag`` a table is recognised by its plan. Plans holding Python
+    functions never compare equal across calls, so such tables pass a
+    ``tag``, the ``params`` that shape them and the ``inputs`` they are
+    computed from; they are recognised by those instead.
     """
     spark = df.sparkSession
-    key = (spark.sparkContext.applicationId, df.semanticHash())
-    for source, stored in _materialized.get(key, []):
-        if source.sameSemantics(df):
+    app = spark.sparkContext.applicationId
+    if tag is None:
+        key = (app, "plan", df.semanticHash())
+        probe = [df]
+    else:
+        key = (app, tag, params)
+        probe = list(inputs or [])
+    for sources, stored in _materialized.get(key, []):
+        if len(sources) == len(probe) and all(a.sameSemantics(b) for a, b in zip(sources, probe)):
             return stored
     shared_dir(spark)
     stored = df.checkpoint()
-    _materialized.setdefault(key, []).append((df, stored))
+    _materialized.setdefault(key, []).append((probe, stored))
     return stored
+
+
+def stored(spark: SparkSession, tag: str, inputs: list, params: tuple = ()):
+    """The table ``materialize`` wrote for ``tag``/``params``/``inputs`` in
+    this session, or None; lets callers skip building a plan they already
+    have."""
+    key = (spark.sparkContext.applicationId, tag, params)
+    for sources, table in _materialized.get(key, []):
+        if len(sources) == len(inputs) and all(a.sameSemantics(b) for a, b in zip(sources, inputs)):
+            return table
+    return None

@@ -38,8 +38,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers.
 
     Arrow-batched steps run library functions on the executors, so the package
-    is zipped once per process and added with ``addPyFile`` once per
-    SparkContext. Nothing is done when no session is active.
+    is zipped once per session and added with ``addPyFile``. Nothing is done
+    when no session is active.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -48,31 +48,36 @@ def ship_package(spark: SparkSession | None = None) -> None:
     key = sc.applicationId
     if key in _shipped:
         return
-    sc.addPyFile(_package_zip())
+    sc.addPyFile(_package_zip(spark))
     _shipped.add(key)
 
 
-_zip_path: str | None = None
-
-
-def _package_zip() -> str:
-    global _zip_path
-    if _zip_path is None:
-        import os
-        import zipfile
-
-        root = os.path.dirname(os.path.abspath(__file__))
-        parent = os.path.dirname(root)
-        folder = tempfile.mkdtemp(prefix="kasztel-pkg-")
-        path = os.path.join(folder, "kasztel.zip")
-        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-            for dirpath, _, files in os.walk(root):
-                for f in files:
-                    if f.endswith(".py") or f.endswith(".sql"):
-                        full = os.path.join(dirpath, f)
-                        zf.write(full, os.path.relpath(full, parent))
-        _zip_path = path
-    return _zip_path
+def _package_zip(spark: SparkSession) -> str:
+    """Zip the package's sources into the shared folder when it is a
+    filesystem path (else next to the driver, from where Spark serves it)."""
+    import io
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    base = shared_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if not local.startswith("/"):
+        local = tempfile.mkdtemp(prefix="kasztel-pkg-")
+    folder = os.path.join(local, f"pkg-{uuid.uuid4().hex}")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, "kasztel.zip")
+    with open(path, "wb") as out:
+        out.write(buf.getvalue())
+    return path
 
 
 _materialized: dict[tuple, list] = {}

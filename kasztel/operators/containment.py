@@ -126,6 +126,7 @@ def areas_containing(
     lon: str = "lon",
     lat: str = "lat",
     broadcast_cells: bool | None = None,
+    single_area: bool = False,
 ) -> DataFrame:
     """Rows of ``points`` joined to every area containing them (adds ``osm_id``).
 
@@ -135,10 +136,14 @@ def areas_containing(
     A point inside two overlapping areas appears twice; a point in none is
     dropped; points with a null coordinate never match.
     """
-    if broadcast_cells is None:
+    if broadcast_cells is None or single_area:
         cells = materialize(cells)
-        stats = cells.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.size("edges"), F.lit(0)))).first()
-        broadcast_cells = (stats[0] or 0) + (stats[1] or 0) <= MAX_BROADCAST_ENTRIES
+        stats = cells.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.size("edges"), F.lit(0))),
+                          F.countDistinct("osm_id")).first()
+        if single_area and (stats[2] or 0) > 1:
+            raise ValueError(f"{stats[2]} areas match where one was expected")
+        if broadcast_cells is None:
+            broadcast_cells = (stats[0] or 0) + (stats[1] or 0) <= MAX_BROADCAST_ENTRIES
     c = cells.select("osm_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("edges").alias("_edges"))
     if broadcast_cells:
         c = F.broadcast(c)
@@ -154,18 +159,13 @@ def areas_containing(
 
 
 def select_area(parsed_areas: DataFrame, code: str) -> DataFrame:
-    """The single area tagged with ``code``; an error when two carry it.
-
-    No such area yields an empty table (and so no places inside it).
-    """
-    chosen = materialize(parsed_areas.where(F.col("country_code") == F.lit(code)))
-    n = chosen.count()
-    if n > 1:
-        raise ValueError(f"{n} areas carry country code {code!r}; expected one")
-    return chosen
+    """The areas tagged with ``code``. No such area yields no cells (and so
+    no places inside); :func:`within_area` fails when two carry the code."""
+    return parsed_areas.where(F.col("country_code") == F.lit(code))
 
 
 def within_area(points: DataFrame, area_cells: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
                 lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Rows of ``points`` inside one area (the cell table of a single area)."""
-    return areas_containing(points, area_cells, cell_deg, lon, lat).drop("osm_id")
+    """Rows of ``points`` inside one area (the cell table of a single area);
+    an error when the cell table holds more than one area."""
+    return areas_containing(points, area_cells, cell_deg, lon, lat, single_area=True).drop("osm_id")

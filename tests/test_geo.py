@@ -236,3 +236,24 @@ def test_connected_components_equal_union_find(spark):
     ed = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(nd, ed).collect()}
     assert got == want
+
+
+def test_area_selection_rules(spark):
+    import json
+    import struct
+
+    from kasztel.plans.places import places_in_country
+
+    square = json.dumps([[[14.5, 49.5], [23.5, 49.5], [23.5, 54.5], [14.5, 54.5], [14.5, 49.5]]])
+    # Made-up areas: a square tagged XX, and a second copy for the error case.
+    areas = spark.createDataFrame(
+        [(1, '{"ISO3166-1": "XX"}', "Polygon", square)], "osm_id long, tags string, geom_type string, coordinates string")
+    g = bytearray(struct.pack("<bIdd", 1, 1, 19.0, 52.0))
+    places = spark.createDataFrame(
+        [("p1", g, (18.9, 19.1, 51.9, 52.1))],
+        "id string, geometry binary, bbox struct<xmin:double,xmax:double,ymin:double,ymax:double>")
+    assert places_in_country(places, areas, "XX").count() == 1
+    assert places_in_country(places, areas, "YY").count() == 0
+    twice = areas.unionByName(areas.withColumn("osm_id", areas["osm_id"] + 1))
+    with pytest.raises(ValueError):
+        places_in_country(places, twice, "XX").count()

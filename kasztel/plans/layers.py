@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasztel.operators.dedup import dedup_on_point
-from kasztel.sources.layers import (
-    LAYER_PROPERTIES, feature_json, layer_columns, property_names, scan_layer,
-)
+from kasztel.sources.layers import LAYER_PROPERTIES, feature_json, layer_columns, scan_layer
 from kasztel.sources.tables import read_table
 
 LAYERS = ("registry", "guide", "manors")
@@ -43,10 +41,6 @@ def _snapshot_bounds(features: DataFrame) -> DataFrame:
     return features.groupBy("layer").agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
 
 
-def _changed(old: DataFrame, new: DataFrame, columns: list[str]) -> F.Column:
-    return reduce(lambda a, b: a | b, [~old[c].eqNullSafe(new[c]) for c in columns])
-
-
 def layer_diff(old: DataFrame, new: DataFrame, columns: list[str], key: str = "url") -> DataFrame:
     """``key, change`` for records added, removed or changed between two scans."""
     o, n = old.alias("o"), new.alias("n")
@@ -88,13 +82,9 @@ def layer_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def layer_records(spark: SparkSession, data_dir: str, layer: str, snapshot_date: str | None) -> DataFrame:
-    return scan_layer(_features(spark, data_dir), layer, snapshot_date).select(*layer_columns(layer))
-
-
 __all__ = [
     "registry_layer_scan", "geometry_dedup", "layer_preview", "snapshot_diff",
-    "layer_geojson_export", "layer_diff", "layer_records", "property_names",
+    "layer_geojson_export", "layer_diff",
 ]
 
 

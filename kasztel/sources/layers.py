@@ -109,12 +109,6 @@ def latest_snapshot(layer_features: DataFrame, layer: str):
     return layer_features.where(F.col("layer") == F.lit(layer)).agg(F.max("snapshot_date")).first()[0]
 
 
-def scan_layer_snapshots(layer_features: DataFrame, layer: str) -> DataFrame:
-    """Every snapshot of a layer, typed, with ``snapshot_date`` kept in front."""
-    rows = layer_features.where(F.col("layer") == F.lit(layer)).select("snapshot_date", "feature")
-    return parse_features(rows, layer).dropDuplicates()
-
-
 def feature_json(df: DataFrame, layer: str) -> Column:
     """Compact GeoJSON Feature text for each row of a typed layer.
 

@@ -8,14 +8,12 @@ watermark, because a capture that lands days late must still count.
 Delivery is exactly-once end to end. Spark's checkpoint records which files
 each micro-batch read, and every batch writes its output under its own batch
 id (``.../batch=<id>``) with overwrite, so a batch replayed after a stop
-rewrites the same files instead of adding a second copy. Results are read
-from the newest complete version.
+rewrites the same files instead of adding a second copy. Keyed results are
+read as the newest logged row of each key.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,33 +47,22 @@ def view_key() -> F.Column:
     return F.coalesce(F.col("view"), F.lit(-1))
 
 
-def run_versioned(stream: DataFrame, store: str,
-                  merge: Callable[[DataFrame, DataFrame | None], DataFrame] | None,
-                  output_mode: str = "update") -> DataFrame | None:
-    """Run ``stream`` until all available input is processed, folding each
-    micro-batch into a keyed table with ``merge(batch, previous)``; with no
-    ``merge`` each batch is stored as it is (an append-only log).
+def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> DataFrame | None:
+    """Run ``stream`` until all available input is processed, writing each
+    micro-batch's rows to ``<store>/log/batch=<id>``; return the whole log.
 
-    Version ``<store>/state/batch=<id>`` holds the table after batch ``id``;
-    the streaming checkpoint lives in ``<store>/checkpoint``. Re-running with
-    the same ``store`` resumes after the last committed batch.
+    In update mode a batch holds the complete current aggregate of every key
+    it touched, so the newest row per key (:func:`latest_by_key`) is the
+    current state; each batch writes only its own rows, whatever the size of
+    the state. The streaming checkpoint lives in ``<store>/checkpoint``;
+    re-running with the same ``store`` resumes after the last committed
+    batch, and a replayed batch overwrites its own folder.
     """
     spark = stream.sparkSession
-    state_dir = f"{store}/state"
-
-    def latest_version(before: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(state_dir)
-        except Exception:
-            return None
-        ids = [r[0] for r in versions.select("batch").distinct().collect() if r[0] < before]
-        if not ids:
-            return None
-        return spark.read.parquet(f"{state_dir}/batch={max(ids)}")
+    log_dir = f"{store}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = batch if merge is None else merge(batch, latest_version(batch_id))
-        merged.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", f"{store}/checkpoint")
@@ -83,18 +70,17 @@ def run_versioned(stream: DataFrame, store: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    final = latest_version(1 << 62)
-    return final
+    try:
+        return spark.read.parquet(log_dir)
+    except Exception:
+        return None
 
 
-def upsert_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
-    """Merge that replaces the rows of the keys present in the batch."""
-    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-        if previous is None:
-            return batch
-        kept = previous.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch)
-    return merge
+def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest logged row of every key (highest batch id)."""
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 # --- jobs ----------------------------------------------------------------------------
@@ -112,9 +98,10 @@ def failed_capture_alerts(spark: SparkSession, data_dir: str, store: str | None
         F.max_by(F.struct("status", "fetched_at", "view"), F.col("fetched_at")).alias("last"),
         F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("last_good"),
     )
-    state = run_versioned(per_page, store, upsert_by_key(["url", "view_key"]))
-    if state is None:
+    log = run_to_log(per_page, store)
+    if log is None:
         return spark.createDataFrame([], "url string, view int, status int, fetched_at timestamp, had_success boolean")
+    state = latest_by_key(log, ["url", "view_key"])
     return state.where(F.col("last.status") != 200).select(
         "url", F.col("last.view").alias("view"), F.col("last.status").alias("status"),
         F.col("last.fetched_at").alias("fetched_at"),
@@ -140,9 +127,10 @@ def capture_hourly_counts(spark: SparkSession, data_dir: str, store: str | None
         .agg(F.count(F.lit(1)).alias("captures"))
     )
     keys = ["host", "hour_start", "status", "url", "view_key"]
-    state = run_versioned(per_page, store, upsert_by_key(keys))
-    if state is None:
+    log = run_to_log(per_page, store)
+    if log is None:
         return spark.createDataFrame([], "host string, hour_start timestamp, status int, captures long, pages long")
+    state = latest_by_key(log, keys)
     return state.groupBy("host", "hour_start", "status").agg(
         F.sum("captures").cast("long").alias("captures"), F.count(F.lit(1)).alias("pages"))
 
@@ -152,8 +140,7 @@ def captures_log(spark: SparkSession, data_dir: str, store: str) -> tuple[DataFr
     of the log with the capture tables' columns."""
     site = table_stream(spark, data_dir, "site_pages").select(*CAPTURE_COLUMNS).withColumn("source", F.lit("site"))
     admin = table_stream(spark, data_dir, "admin_pages").select(*CAPTURE_COLUMNS).withColumn("source", F.lit("admin"))
-    run_versioned(site.unionByName(admin), store, None, output_mode="append")
-    log = spark.read.parquet(f"{store}/state")
+    log = run_to_log(site.unionByName(admin), store, output_mode="append")
     return (log.where(F.col("source") == "site").drop("source", "batch"),
             log.where(F.col("source") == "admin").drop("source", "batch"))
 
@@ -204,10 +191,11 @@ def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None =
         versions = versions.unionByName(p)
     per_version = versions.groupBy("layer", "url", "version").agg(
         F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
-    state = run_versioned(per_version, store, upsert_by_key(["layer", "url", "version"]))
-    if state is None:
+    log = run_to_log(per_version, store)
+    if log is None:
         return spark.createDataFrame([], "layer string, url string, first_snapshot date, last_snapshot date, "
                                          "versions long, present boolean")
+    state = latest_by_key(log, ["layer", "url", "version"])
     latest = state.groupBy("layer").agg(F.max("last").alias("_latest"))
     per_record = state.groupBy("layer", "url").agg(
         F.min("first").alias("first_snapshot"), F.max("last").alias("last_snapshot"),

@@ -195,11 +195,18 @@ def geometry_hot_spots(spark: SparkSession, data_dir: str, min_count: int = 20)
 
 
 def poi_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places per source dataset, and how often each dataset is listed."""
-    places = read_table(spark, data_dir, "places").select("id", "sources")
-    items = places.select("id", F.explode("sources.dataset").alias("dataset")).where(F.col("dataset").isNotNull())
-    per_place = items.groupBy("dataset", "id").agg(F.count(F.lit(1)).alias("m"))
-    return per_place.groupBy("dataset").agg(
+    """Places per source dataset, and how often each dataset is listed.
+
+    Each place contributes one row per distinct dataset in its list, with the
+    number of times the list names it, so the shuffle is keyed by dataset
+    alone (a handful of keys, combined map-side) instead of by place.
+    """
+    places = read_table(spark, data_dir, "places").select(F.col("sources.dataset").alias("ds"))
+    per_place = places.select(
+        F.explode(F.array_distinct(F.filter("ds", lambda d: d.isNotNull()))).alias("dataset"), "ds")
+    counted = per_place.select(
+        "dataset", F.size(F.filter("ds", lambda d: d == F.col("dataset"))).alias("m"))
+    return counted.groupBy("dataset").agg(
         F.count(F.lit(1)).cast("long").alias("place_count"),
         F.sum("m").cast("long").alias("mention_count"),
     )

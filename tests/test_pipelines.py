@@ -213,3 +213,15 @@ def test_castle_and_palace_features_round_trip(spark, sf001):
         assert len(obj["properties"]) == len(rec) - 2
     palaces = conflation.palace_features(spark, sf001).collect()
     assert palaces and all(json.loads(p.feature)["properties"]["review_status"] is None for p in palaces)
+
+
+def test_refresh_run_resumes_without_redoing_steps(spark, sf001, tmp_path):
+    out = str(tmp_path / "refresh")
+    first = {r.step: r.rows for r in storage.layer_refresh(spark, sf001, run_date="2026-03-16", out_dir=out).collect()}
+    assert first["registry"] == extraction.registry_catalogue(spark, sf001).count()
+    assert first["castles"] > 0 and first["palaces"] > 0 and first["registry_geojson"] == first["registry"]
+    marker = os.path.join(out, "castles", "snapshot_date=2026-03-16", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    second = {r.step: r.rows for r in storage.layer_refresh(spark, sf001, run_date="2026-03-16", out_dir=out).collect()}
+    assert second == first
+    assert os.path.getmtime(marker) == stamp

@@ -28,27 +28,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     e = e.distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
-        offers = e.join(labels, e["a"] == labels["n"]).select(F.col("b").alias("n"), F.col("label"))
+        offers = e.join(labels, e["a"] == labels["n"]).select(
+            F.col("b").alias("n"), F.col("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("own"))
+        own = labels.select("n", "label", F.col("label").alias("own"))
         stepped = (
-            labels.unionByName(offers)
+            own.unionByName(offers)
             .groupBy("n")
-            .agg(F.min("label").alias("label"))
-            .join(labels.select("n"), "n", "left_semi")
+            .agg(F.min("label").alias("label"), F.max("own").alias("old"))
+            .where(F.col("old").isNotNull())
         )
         parent = stepped.select(F.col("n").alias("_p"), F.col("label").alias("_pl"))
+        jumped = F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label")))
         updated = (
             stepped.join(parent, stepped["label"] == parent["_p"], "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+            .select("n", jumped.alias("label"), (jumped != F.col("old")).alias("changed"))
             .checkpoint()
         )
-        changed = (
-            updated.alias("u").join(labels.alias("l"), "n")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        labels = updated.select("n", "label")
+        if updated.where(F.col("changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -259,3 +259,154 @@ WITH items AS (SELECT id, unnest(sources).dataset AS dataset FROM places)
 SELECT dataset, count(DISTINCT id) AS place_count, count(*) AS mention_count
 FROM items WHERE dataset IS NOT NULL GROUP BY dataset
 """
+
+
+# --- reference SQL (DuckDB, tables as views) ----------------------------------
+#
+# The same answers by brute force: WKB doubles decoded from hex in SQL, area
+# edges unnested from the GeoJSON text, and the even-odd test evaluated for
+# every place against every edge spanning its latitude.
+
+def _wkb_coord_sql(byte_offset: int) -> str:
+    h = "hex(geometry)"
+    be = " || ".join(f"substr({h}, {byte_offset * 2 + 1 + 2 * (7 - i)}, 2)" for i in range(8))
+    bits = f"CAST('0x' || ({be}) AS UBIGINT)"
+    sign = f"CASE WHEN ({bits} >> 63) = 1 THEN -1.0 ELSE 1.0 END"
+    exp = f"CAST(({bits} >> 52) & 2047 AS INTEGER)"
+    mant = f"CAST({bits} & 4503599627370495 AS DOUBLE)"
+    return f"({sign} * (1.0 + {mant} / 4503599627370496.0) * pow(2.0, {exp} - 1023))"
+
+
+_POINTS_SQL = f"SELECT *, {_wkb_coord_sql(5)} AS lon, {_wkb_coord_sql(13)} AS lat FROM places"
+
+_AREA_EDGES_SQL = """
+SELECT osm_id, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+FROM (
+  SELECT osm_id, unnest(part) AS ring FROM (
+    SELECT osm_id, unnest(CASE WHEN geom_type = 'Polygon' THEN [CAST(coordinates AS DOUBLE[][][])]
+                               ELSE CAST(coordinates AS DOUBLE[][][][]) END) AS part
+    FROM boundaries)
+), LATERAL (SELECT unnest(range(1, len(ring))) AS i)
+"""
+
+
+def _inside_sql(points: str, edges: str) -> str:
+    """Rows (point columns..., osm_id) for points inside an area of ``edges``."""
+    cross = "((e.x2 - e.x1) * (p.lat - e.y1) - (p.lon - e.x1) * (e.y2 - e.y1))"
+    on_edge = (f"({cross} = 0 AND p.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+               f"AND p.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))")
+    crosses = f"(((e.y1 > p.lat) <> (e.y2 > p.lat)) AND (({cross} > 0) = (e.y2 > e.y1)))"
+    return f"""
+SELECT p._pid, e.osm_id
+FROM ({points}) p JOIN ({edges}) e
+  ON p.lat >= least(e.y1, e.y2) AND p.lat <= greatest(e.y1, e.y2)
+GROUP BY p._pid, e.osm_id
+HAVING bool_or({on_edge}) OR sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1
+"""
+
+
+_HOME_AREA_EDGES_SQL = f"""
+SELECT * FROM ({_AREA_EDGES_SQL}) WHERE osm_id IN (
+  SELECT osm_id FROM boundaries WHERE json_extract_string(tags, '$."ISO3166-1"') = '{HOME_COUNTRY}')
+"""
+
+_BOX_SQL = (f"bbox.xmin >= {HOME_BOX[0]} AND bbox.xmax <= {HOME_BOX[2]} "
+            f"AND bbox.ymin >= {HOME_BOX[1]} AND bbox.ymax <= {HOME_BOX[3]}")
+
+_IN_COUNTRY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS _pid, * FROM ({_POINTS_SQL}) WHERE {_BOX_SQL}),
+     hit AS ({_inside_sql("SELECT _pid, lon, lat FROM pts", _HOME_AREA_EDGES_SQL)})
+SELECT pts.* FROM pts WHERE _pid IN (SELECT _pid FROM hit)
+"""
+
+_HERITAGE_SQL_LIST = ", ".join(f"'{c}'" for c in HERITAGE_CATEGORIES)
+
+# Reference SQL: in-country places per category.
+CATEGORY_CENSUS_SQL = f"""
+SELECT basic_category, count(*) AS place_count FROM ({_IN_COUNTRY_SQL})
+GROUP BY basic_category ORDER BY basic_category NULLS LAST
+"""
+
+# Reference SQL: in-country categories containing 'hist'.
+CATEGORY_SEARCH_SQL = f"""
+SELECT basic_category, count(*) AS place_count FROM ({_IN_COUNTRY_SQL})
+WHERE basic_category LIKE '%hist%' GROUP BY basic_category
+"""
+
+# Reference SQL: the heritage POI layer.
+POI_EXTRACT_SQL = f"""
+SELECT id AS poi_id, basic_category AS poi_category, lon, lat,
+       array_to_string(list_transform(sources, lambda s: s.dataset), ', ') AS poi_source_datasets,
+       names."primary" AS poi_name, confidence AS poi_confidence,
+       array_to_string(websites, ' | ') AS poi_websites, array_to_string(socials, ' | ') AS poi_socials,
+       operating_status AS poi_operating_status
+FROM ({_IN_COUNTRY_SQL}) WHERE basic_category IN ({_HERITAGE_SQL_LIST})
+"""
+
+# Reference SQL: places whose box lies in the search box, with their points.
+PLACES_IN_BOX_SQL = f"SELECT id, lon, lat FROM ({_POINTS_SQL}) WHERE {_BOX_SQL}"
+
+# Reference SQL: places per country area (no box prefilter).
+PLACES_BY_COUNTRY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS _pid, lon, lat FROM ({_POINTS_SQL})),
+     hit AS ({_inside_sql("SELECT _pid, lon, lat FROM pts", _AREA_EDGES_SQL)})
+SELECT b.osm_id, json_extract_string(b.tags, '$."ISO3166-1"') AS country_code,
+       coalesce(c.n, 0) AS place_count
+FROM boundaries b LEFT JOIN (SELECT osm_id, count(*) AS n FROM hit GROUP BY osm_id) c ON c.osm_id = b.osm_id
+"""
+
+# Reference SQL: in-country places and heritage places per 0.1-degree cell.
+POI_DENSITY_GRID_SQL = f"""
+SELECT CAST(floor(lon * 10.0) AS INTEGER) AS cell_x, CAST(floor(lat * 10.0) AS INTEGER) AS cell_y,
+       count(*) AS place_count,
+       sum(CASE WHEN basic_category IN ({_HERITAGE_SQL_LIST}) THEN 1 ELSE 0 END) AS heritage_count
+FROM ({_IN_COUNTRY_SQL}) GROUP BY 1, 2
+"""
+
+# Reference SQL: the twenty densest cells.
+TOP_DENSE_CELLS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY place_count DESC, cell_x, cell_y) AS INTEGER) AS rank,
+       cell_x, cell_y, place_count
+FROM ({POI_DENSITY_GRID_SQL}) ORDER BY place_count DESC, cell_x, cell_y LIMIT 20
+"""
+
+# Reference SQL: exact points shared by at least twenty places.
+GEOMETRY_HOT_SPOTS_SQL = f"""
+SELECT lon, lat, count(*) AS place_count, count(DISTINCT basic_category) AS category_count,
+       avg(CASE WHEN basic_category IN ({_HERITAGE_SQL_LIST}) THEN 1.0 ELSE 0.0 END) AS heritage_share
+FROM ({_POINTS_SQL}) GROUP BY lon, lat HAVING count(*) >= 20
+"""
+
+# Reference SQL: places whose box misses their point or is not degenerate.
+BBOX_POINT_MISMATCH_SQL = f"""
+SELECT id, contains, width, height FROM (
+  SELECT id, coalesce(bbox.xmin <= lon AND lon <= bbox.xmax AND bbox.ymin <= lat AND lat <= bbox.ymax, false)
+           AS contains,
+         bbox.xmax - bbox.xmin AS width, bbox.ymax - bbox.ymin AS height
+  FROM ({_POINTS_SQL}))
+WHERE NOT contains OR width > 1e-5 OR height > 1e-5
+"""
+
+# Reference SQL: polygon structure of every area.
+BOUNDARY_POLYGONS_SQL = """
+WITH parsed AS (
+  SELECT osm_id, json_extract_string(tags, '$."ISO3166-1"') AS country_code,
+         CASE WHEN geom_type = 'Polygon' THEN [CAST(coordinates AS DOUBLE[][][])]
+              ELSE CAST(coordinates AS DOUBLE[][][][]) END AS parts
+  FROM boundaries)
+SELECT osm_id, country_code, CAST(len(parts) AS INTEGER) AS parts,
+       CAST(len(flatten(parts)) AS INTEGER) AS rings,
+       CAST(len(flatten(flatten(parts))) AS BIGINT) AS vertices
+FROM parsed
+"""
+
+# Reference SQL: bounding box of each area.
+BOUNDARY_EXTENT_SQL = """
+WITH v AS (
+  SELECT osm_id, json_extract_string(tags, '$."ISO3166-1"') AS country_code,
+         unnest(flatten(flatten(CASE WHEN geom_type = 'Polygon' THEN [CAST(coordinates AS DOUBLE[][][])]
+                                     ELSE CAST(coordinates AS DOUBLE[][][][]) END))) AS xy
+  FROM boundaries)
+SELECT osm_id, country_code, min(xy[1]) AS xmin, min(xy[2]) AS ymin, max(xy[1]) AS xmax, max(xy[2]) AS ymax
+FROM v GROUP BY osm_id, country_code
+"""

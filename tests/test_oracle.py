@@ -20,6 +20,17 @@ CASES = [
     ("manor_registry_links", conflation.manor_registry_links, conflation.MANOR_REGISTRY_LINKS_SQL),
     ("province_rating_summary", conflation.province_rating_summary, conflation.PROVINCE_RATING_SUMMARY_SQL),
     ("axis_order_comparison", conflation.axis_order_comparison, conflation.AXIS_ORDER_COMPARISON_SQL),
+    ("category_census", places.category_census, places.CATEGORY_CENSUS_SQL),
+    ("category_search", places.category_search, places.CATEGORY_SEARCH_SQL),
+    ("poi_extract", places.poi_extract, places.POI_EXTRACT_SQL),
+    ("places_in_box", places.places_in_box, places.PLACES_IN_BOX_SQL),
+    ("places_by_country", places.places_by_country, places.PLACES_BY_COUNTRY_SQL),
+    ("poi_density_grid", places.poi_density_grid, places.POI_DENSITY_GRID_SQL),
+    ("top_dense_cells", places.top_dense_cells, places.TOP_DENSE_CELLS_SQL),
+    ("geometry_hot_spots", places.geometry_hot_spots, places.GEOMETRY_HOT_SPOTS_SQL),
+    ("bbox_point_mismatch", places.bbox_point_mismatch, places.BBOX_POINT_MISMATCH_SQL),
+    ("boundary_polygons", places.boundary_polygons, places.BOUNDARY_POLYGONS_SQL),
+    ("boundary_extent", places.boundary_extent, places.BOUNDARY_EXTENT_SQL),
 ]
 
 

@@ -527,3 +527,111 @@ WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
 SELECT url_sp, url_net, true_m <= 200.0 AS in_true, swapped_m <= 200.0 AS in_swapped, true_m, swapped_m
 FROM d WHERE true_m <= 200.0 OR swapped_m <= 200.0
 """
+
+
+def _poi_sql() -> str:
+    from kasztel.plans.places import POI_EXTRACT_SQL
+    return POI_EXTRACT_SQL
+
+
+_POI_ATTRS_SQL = ", ".join(f"p.{c}" for c in POI_ATTRIBUTES)
+
+# Reference SQL: nearest heritage POI within 200 m of each registry record.
+REGISTRY_NEAREST_POI_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     pois AS ({_poi_sql()}),
+     c AS (SELECT sp.url, p.poi_id, {_distance_sql("sp.lon", "sp.lat", "p.lon", "p.lat")} AS d
+           FROM sp, pois p WHERE sp.lon IS NOT NULL),
+     best AS (SELECT url, poi_id, d, row_number() OVER (PARTITION BY url ORDER BY d, poi_id) AS rn
+              FROM c WHERE d <= 200.0)
+SELECT sp.url, best.poi_id, best.d AS distance_m
+FROM sp LEFT JOIN best ON best.url = sp.url AND best.rn = 1
+"""
+
+_REG_COLS = ["wojewodztwo", "powiat", "gmina", "typ_oryginalny", "typ_interpretowany",
+             "data_wprowadzenia", "data_aktualizacji", "opis"]
+_NET_COLS = ["stan_tekst", "stan_opis", "wstep", "parking", "trudnosc_odnalezienia_skala",
+             "trudnosc_odnalezienia_tekst", "trudnosc_odnalezienia_opis", "trudnosc_dojscia_skala",
+             "trudnosc_dojscia_tekst", "trudnosc_dojscia_opis", "ocena_skala", "ocena_tekst", "ocena_opis"]
+
+_MERGED_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     pr AS ({CATALOGUE_PAIRS_SQL}),
+     u AS (
+       SELECT sp.nazwa AS nazwa_sp, net.nazwa AS nazwa_net, sp.url AS url_sp, net.url AS url_net,
+              sp.zamek_id AS zamek_id_sp, {", ".join("sp." + c for c in _REG_COLS)},
+              {", ".join("net." + c for c in _NET_COLS)},
+              (sp.lon + net.lon) / 2.0 AS lon, (sp.lat + net.lat) / 2.0 AS lat
+       FROM pr JOIN sp ON sp.url = pr.url_sp JOIN net ON net.url = pr.url_net
+       UNION ALL BY NAME
+       SELECT nazwa AS nazwa_sp, url AS url_sp, zamek_id AS zamek_id_sp, {", ".join(_REG_COLS)}, lon, lat
+       FROM sp WHERE url NOT IN (SELECT url_sp FROM pr)
+       UNION ALL BY NAME
+       SELECT nazwa AS nazwa_net, url AS url_net, {", ".join(_NET_COLS)}, lon, lat
+       FROM net WHERE url NOT IN (SELECT url_net FROM pr))
+SELECT *, CASE WHEN typ_interpretowany = 'zniszczony' OR stan_tekst = 'Brak śladów' THEN 'odrzucony' END
+       AS review_status
+FROM u
+"""
+
+# Reference SQL: the merged castle layer with its nearest POI.
+CONFLATE_CATALOGUES_SQL = f"""
+WITH m AS (SELECT row_number() OVER () AS _rid, * FROM ({_MERGED_SQL})),
+     pois AS ({_poi_sql()}),
+     c AS (SELECT m._rid, p.poi_id, {_distance_sql("m.lon", "m.lat", "p.lon", "p.lat")} AS d
+           FROM m, pois p WHERE m.lon IS NOT NULL),
+     best AS (SELECT _rid, poi_id, row_number() OVER (PARTITION BY _rid ORDER BY d, poi_id) AS rn
+              FROM c WHERE d <= 200.0)
+SELECT {", ".join("m." + c for c in CASTLE_COLUMNS if c not in POI_ATTRIBUTES)}, {_POI_ATTRS_SQL}
+FROM m LEFT JOIN best b ON b._rid = m._rid AND b.rn = 1 LEFT JOIN pois p ON p.poi_id = b.poi_id
+"""
+
+# Reference SQL: the enriched manor layer.
+ENRICH_CATALOGUE_SQL = f"""
+WITH m AS ({_dedup_sql("manors", MANOR_SNAPSHOT)}),
+     pois AS ({_poi_sql()}),
+     c AS (SELECT m.url, p.poi_id, {_distance_sql("m.lon", "m.lat", "p.lon", "p.lat")} AS d
+           FROM m, pois p WHERE m.lon IS NOT NULL),
+     best AS (SELECT url, poi_id, row_number() OVER (PARTITION BY url ORDER BY d, poi_id) AS rn
+              FROM c WHERE d <= 100.0)
+SELECT CAST(NULL AS VARCHAR) AS review_status, {", ".join("m." + c for c in layer_columns("manors"))},
+       {_POI_ATTRS_SQL}
+FROM m LEFT JOIN best b ON b.url = m.url AND b.rn = 1 LEFT JOIN pois p ON p.poi_id = b.poi_id
+"""
+
+# Reference SQL: merged castles per province.
+CASTLE_STATUS_BY_PROVINCE_SQL = f"""
+SELECT wojewodztwo, count(*) AS rows,
+       sum(CASE WHEN url_sp IS NOT NULL AND url_net IS NOT NULL THEN 1 ELSE 0 END) AS paired,
+       sum(CASE WHEN url_sp IS NOT NULL AND url_net IS NULL THEN 1 ELSE 0 END) AS registry_only,
+       sum(CASE WHEN url_sp IS NULL AND url_net IS NOT NULL THEN 1 ELSE 0 END) AS guide_only,
+       sum(CASE WHEN review_status = 'odrzucony' THEN 1 ELSE 0 END) AS rejected,
+       sum(CASE WHEN poi_id IS NOT NULL THEN 1 ELSE 0 END) AS with_poi
+FROM ({CONFLATE_CATALOGUES_SQL}) GROUP BY wojewodztwo
+"""
+
+# Reference SQL: POIs attached to two or more merged castle rows.
+POI_REUSE_SQL = f"""
+SELECT poi_id, count(*) AS row_count,
+       sum(CASE WHEN url_sp IS NOT NULL AND url_net IS NOT NULL THEN 1 ELSE 0 END) AS paired_rows
+FROM ({CONFLATE_CATALOGUES_SQL}) WHERE poi_id IS NOT NULL GROUP BY poi_id HAVING count(*) >= 2
+"""
+
+# Reference SQL: which source flagged each rejected castle.
+REJECTION_REASONS_SQL = f"""
+SELECT url_sp, url_net, coalesce(typ_interpretowany = 'zniszczony', false) AS by_registry,
+       coalesce(stan_tekst = 'Brak śladów', false) AS by_guide
+FROM ({_MERGED_SQL}) WHERE review_status = 'odrzucony'
+"""
+
+# Reference SQL: castle-like POIs with no catalogue record within 500 m.
+UNCATALOGUED_HERITAGE_POIS_SQL = f"""
+WITH pois AS (SELECT * FROM ({_poi_sql()}) WHERE poi_category IN ('castle', 'fort', 'ruins', 'ruin', 'palace')),
+     rec AS (SELECT lon, lat FROM ({_scan_sql_of("registry", CASTLE_SNAPSHOT)})
+             UNION ALL SELECT lon, lat FROM ({_scan_sql_of("guide", CASTLE_SNAPSHOT)})
+             UNION ALL SELECT lon, lat FROM ({_scan_sql_of("manors", MANOR_SNAPSHOT)}))
+SELECT poi_id, poi_category, poi_name, lon, lat FROM pois p
+WHERE NOT EXISTS (SELECT 1 FROM rec r WHERE r.lon IS NOT NULL
+                  AND {_distance_sql("p.lon", "p.lat", "r.lon", "r.lat")} <= 500.0)
+"""

@@ -31,6 +31,14 @@ CASES = [
     ("bbox_point_mismatch", places.bbox_point_mismatch, places.BBOX_POINT_MISMATCH_SQL),
     ("boundary_polygons", places.boundary_polygons, places.BOUNDARY_POLYGONS_SQL),
     ("boundary_extent", places.boundary_extent, places.BOUNDARY_EXTENT_SQL),
+    ("registry_nearest_poi", conflation.registry_nearest_poi, conflation.REGISTRY_NEAREST_POI_SQL),
+    ("conflate_catalogues", conflation.conflate_catalogues, conflation.CONFLATE_CATALOGUES_SQL),
+    ("enrich_catalogue", conflation.enrich_catalogue, conflation.ENRICH_CATALOGUE_SQL),
+    ("castle_status_by_province", conflation.castle_status_by_province, conflation.CASTLE_STATUS_BY_PROVINCE_SQL),
+    ("poi_reuse", conflation.poi_reuse, conflation.POI_REUSE_SQL),
+    ("rejection_reasons", conflation.rejection_reasons, conflation.REJECTION_REASONS_SQL),
+    ("uncatalogued_heritage_pois", conflation.uncatalogued_heritage_pois,
+     conflation.UNCATALOGUED_HERITAGE_POIS_SQL),
 ]
 
 

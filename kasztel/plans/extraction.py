@@ -797,3 +797,19 @@ def layer_page_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     out = joined.select(F.coalesce(F.col("n.url"), F.col("o.url")).alias("url"), change.alias("change"),
                         F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
     return out.where(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB, tables as views): the capture every job reads.
+LATEST_PAGE_CAPTURE_SQL = """
+WITH c AS (
+  SELECT url, view, listing, page_offset, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at, html FROM site_pages
+  UNION ALL
+  SELECT url, view, listing, page_offset, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at, html FROM admin_pages),
+d AS (SELECT DISTINCT url, view, status, fetched_at FROM c),
+g AS (SELECT *, row_number() OVER (PARTITION BY url, view ORDER BY fetched_at DESC) AS rn FROM c WHERE status = 200)
+SELECT g.url, g.view, g.listing, g.page_offset, g.fetched_at, g.html,
+       (SELECT count(*) FROM d WHERE d.url = g.url AND d.view IS NOT DISTINCT FROM g.view) AS captures,
+       (SELECT count(*) FROM d WHERE d.url = g.url AND d.view IS NOT DISTINCT FROM g.view
+          AND d.status <> 200 AND d.fetched_at > g.fetched_at) AS later_failures
+FROM g WHERE rn = 1
+"""

@@ -203,3 +203,31 @@ def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None =
     return per_record.join(F.broadcast(latest), "layer").select(
         "layer", "url", "first_snapshot", "last_snapshot", "versions",
         (F.col("last_snapshot") == F.col("_latest")).alias("present"))
+
+
+# --- reference SQL (DuckDB, tables as views) ----------------------------------
+
+_ALL_CAPTURES_SQL = """
+SELECT url, view, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at FROM site_pages
+UNION ALL
+SELECT url, view, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at FROM admin_pages
+"""
+
+# Reference SQL: pages whose latest capture failed.
+FAILED_CAPTURE_ALERTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({_ALL_CAPTURES_SQL})),
+     l AS (SELECT *, row_number() OVER (PARTITION BY url, view ORDER BY fetched_at DESC) AS rn FROM d)
+SELECT l.url, l.view, l.status, l.fetched_at,
+       EXISTS (SELECT 1 FROM d WHERE d.url = l.url AND d.view IS NOT DISTINCT FROM l.view
+               AND d.status = 200 AND d.fetched_at < l.fetched_at) AS had_success
+FROM l WHERE rn = 1 AND status <> 200
+"""
+
+# Reference SQL: captures and distinct pages per site, hour and status.
+CAPTURE_HOURLY_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT url, coalesce(view, -1) AS vk, status, fetched_at FROM ({_ALL_CAPTURES_SQL}))
+SELECT regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1) AS host,
+       date_trunc('hour', fetched_at) AS hour_start, status,
+       count(*) AS captures, count(DISTINCT (url, vk)) AS pages
+FROM d GROUP BY ALL
+"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from kasztel.plans import conflation, layers, places
+from kasztel.plans import conflation, extraction, layers, places
+from kasztel.streaming import captures as streaming
 from oracle import assert_same
 
 CASES = [
@@ -39,6 +40,8 @@ CASES = [
     ("rejection_reasons", conflation.rejection_reasons, conflation.REJECTION_REASONS_SQL),
     ("uncatalogued_heritage_pois", conflation.uncatalogued_heritage_pois,
      conflation.UNCATALOGUED_HERITAGE_POIS_SQL),
+    ("latest_page_capture", extraction.latest_page_capture, extraction.LATEST_PAGE_CAPTURE_SQL),
+    ("capture_hourly_counts", streaming.capture_hourly_counts, streaming.CAPTURE_HOURLY_COUNTS_SQL),
 ]
 
 
@@ -52,3 +55,10 @@ def test_against_reference_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_reference_sql_odd(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_failed_capture_alerts_sql(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.1")
+    n = assert_same(streaming.failed_capture_alerts(spark, d), d, streaming.FAILED_CAPTURE_ALERTS_SQL)
+    assert n > 0

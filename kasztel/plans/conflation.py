@@ -635,3 +635,17 @@ SELECT poi_id, poi_category, poi_name, lon, lat FROM pois p
 WHERE NOT EXISTS (SELECT 1 FROM rec r WHERE r.lon IS NOT NULL
                   AND {_distance_sql("p.lon", "p.lat", "r.lon", "r.lat")} <= 500.0)
 """
+
+
+def _outside_sql() -> str:
+    from kasztel.plans.places import _HOME_AREA_EDGES_SQL, _inside_sql
+    return f"""
+WITH m AS (SELECT row_number() OVER () AS _pid, url_sp, url_net, lon, lat
+           FROM ({_MERGED_SQL}) WHERE lon IS NOT NULL AND lat IS NOT NULL),
+     hit AS ({_inside_sql("SELECT _pid, lon, lat FROM m", _HOME_AREA_EDGES_SQL)})
+SELECT url_sp, url_net, lon, lat FROM m WHERE _pid NOT IN (SELECT _pid FROM hit)
+"""
+
+
+# Reference SQL: merged castle points outside the home country's area.
+CASTLES_OUTSIDE_COUNTRY_SQL = _outside_sql()

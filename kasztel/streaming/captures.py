@@ -231,3 +231,35 @@ SELECT regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1) AS host,
        count(*) AS captures, count(DISTINCT (url, vk)) AS pages
 FROM d GROUP BY ALL
 """
+
+
+def _layer_versions_sql(layer: str) -> str:
+    from kasztel.sources.layers import LAYER_PROPERTIES
+
+    cols = []
+    for name, kind in LAYER_PROPERTIES[layer]:
+        v = f"json_extract_string(feature, '$.properties.{name}')"
+        if kind == "d":
+            v = f"TRY_CAST({v} AS DATE)"
+        elif kind == "f":
+            v = f"TRY_CAST({v} AS DOUBLE)"
+        cols.append(f"{v} AS {name}")
+    x = "TRY_CAST(json_extract_string(feature, '$.geometry.coordinates[0]') AS DOUBLE)"
+    y = "TRY_CAST(json_extract_string(feature, '$.geometry.coordinates[1]') AS DOUBLE)"
+    cols.append(f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {x} END AS lon")
+    cols.append(f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {y} END AS lat")
+    names = [n for n, _ in LAYER_PROPERTIES[layer]] + ["lon", "lat"]
+    return f"""
+SELECT '{layer}' AS layer, url, snapshot_date, struct_pack({", ".join(f"{n} := {n}" for n in names)}) AS rec
+FROM (SELECT snapshot_date, {", ".join(cols)} FROM layer_features WHERE layer = '{layer}')
+"""
+
+
+# Reference SQL: each layer record's first and last snapshot, versions and presence.
+LAYER_STREAM_UPSERT_SQL = f"""
+WITH v AS ({" UNION ALL ".join(_layer_versions_sql(layer) for layer in ("registry", "guide", "manors"))}),
+     latest AS (SELECT layer, max(snapshot_date) AS d FROM v GROUP BY layer)
+SELECT v.layer, v.url, min(v.snapshot_date) AS first_snapshot, max(v.snapshot_date) AS last_snapshot,
+       count(DISTINCT v.rec) AS versions, max(v.snapshot_date) = any_value(latest.d) AS present
+FROM v JOIN latest ON latest.layer = v.layer GROUP BY v.layer, v.url
+"""

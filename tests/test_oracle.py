@@ -42,6 +42,8 @@ CASES = [
      conflation.UNCATALOGUED_HERITAGE_POIS_SQL),
     ("latest_page_capture", extraction.latest_page_capture, extraction.LATEST_PAGE_CAPTURE_SQL),
     ("capture_hourly_counts", streaming.capture_hourly_counts, streaming.CAPTURE_HOURLY_COUNTS_SQL),
+    ("castles_outside_country", conflation.castles_outside_country, conflation.CASTLES_OUTSIDE_COUNTRY_SQL),
+    ("layer_stream_upsert", streaming.layer_stream_upsert, streaming.LAYER_STREAM_UPSERT_SQL),
 ]
 
 

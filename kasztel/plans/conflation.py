@@ -649,3 +649,38 @@ SELECT url_sp, url_net, lon, lat FROM m WHERE _pid NOT IN (SELECT _pid FROM hit)
 
 # Reference SQL: merged castle points outside the home country's area.
 CASTLES_OUTSIDE_COUNTRY_SQL = _outside_sql()
+
+
+def _components_sql(nodes: str, edges: str) -> str:
+    """Rows (node, component) by a recursive closure: every node collects the
+    ids reachable from it; its component is the smallest."""
+    return f"""
+WITH RECURSIVE e AS (SELECT a, b FROM ({edges}) UNION SELECT b AS a, a AS b FROM ({edges})),
+r(node, comp) AS (SELECT node, node FROM ({nodes})
+                  UNION SELECT e.b, r.comp FROM r JOIN e ON e.a = r.node)
+SELECT node, min(comp) AS component FROM r GROUP BY node
+"""
+
+
+# Reference SQL: registry and guide records clustered by chains of matches.
+MATCH_CLUSTERS_SQL = f"""
+WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),
+     net AS ({_dedup_sql("guide", CASTLE_SNAPSHOT)}),
+     nodes AS (SELECT 'registry' AS layer, url FROM sp UNION ALL SELECT 'guide' AS layer, url FROM net),
+     comp AS ({_components_sql("SELECT url AS node FROM nodes",
+                               f"SELECT url_sp AS a, url_net AS b FROM ({CATALOGUE_PAIRS_SQL})")}),
+     sizes AS (SELECT component, count(*) AS cluster_size FROM comp GROUP BY component)
+SELECT nodes.layer, nodes.url, comp.component AS cluster_id, sizes.cluster_size
+FROM nodes JOIN comp ON comp.node = nodes.url JOIN sizes ON sizes.component = comp.component
+"""
+
+# Reference SQL: heritage POIs clustered by chains of neighbours within 100 m.
+HERITAGE_SITE_CLUSTERS_SQL = f"""
+WITH pois AS ({_poi_sql()}),
+     e AS (SELECT a.poi_id AS a, b.poi_id AS b FROM pois a, pois b
+           WHERE a.poi_id < b.poi_id AND {_distance_sql("a.lon", "a.lat", "b.lon", "b.lat")} <= 100.0),
+     comp AS ({_components_sql("SELECT poi_id AS node FROM pois", "SELECT a, b FROM e")}),
+     sizes AS (SELECT component, count(*) AS cluster_size FROM comp GROUP BY component)
+SELECT comp.node AS poi_id, comp.component AS cluster_id, sizes.cluster_size
+FROM comp JOIN sizes ON sizes.component = comp.component
+"""

@@ -44,6 +44,8 @@ CASES = [
     ("capture_hourly_counts", streaming.capture_hourly_counts, streaming.CAPTURE_HOURLY_COUNTS_SQL),
     ("castles_outside_country", conflation.castles_outside_country, conflation.CASTLES_OUTSIDE_COUNTRY_SQL),
     ("layer_stream_upsert", streaming.layer_stream_upsert, streaming.LAYER_STREAM_UPSERT_SQL),
+    ("match_clusters", conflation.match_clusters, conflation.MATCH_CLUSTERS_SQL),
+    ("heritage_site_clusters", conflation.heritage_site_clusters, conflation.HERITAGE_SITE_CLUSTERS_SQL),
 ]
 
 

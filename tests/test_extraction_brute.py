@@ -2,8 +2,11 @@
 collected tables (sharing only the HTML tree builder)."""
 
 import datetime
+import os
 import re
 
+import pytest
+
 from kasztel.functions import html as H
 from kasztel.functions.codes import PROVINCES, STATES
 from kasztel.plans import extraction
@@ -76,7 +79,9 @@ def _fields(page, container, rules):
     return found
 
 
-def test_registry_catalogue_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_registry_catalogue_brute_force(spark, data_root, which):
+    sf001 = os.path.join(data_root, which)
     pages = _latest(spark, sf001)
     by_url = {p.url: p for p in pages if p.listing is None and p.view is None}
     counties, munis = _dicts(pages, "registry", "main_full")
@@ -115,7 +120,9 @@ def test_registry_catalogue_brute_force(spark, sf001):
     assert got == want and len(want) > 100
 
 
-def test_manor_catalogue_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_manor_catalogue_brute_force(spark, data_root, which):
+    sf001 = os.path.join(data_root, which)
     pages = _latest(spark, sf001)
     by_url = {p.url: p for p in pages if p.listing is None and p.view is None}
     counties, munis = _dicts(pages, "manors", "ja-content")
@@ -150,7 +157,9 @@ def test_manor_catalogue_brute_force(spark, sf001):
     assert got == want and len(want) > 50
 
 
-def test_guide_catalogue_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_guide_catalogue_brute_force(spark, data_root, which):
+    sf001 = os.path.join(data_root, which)
     pages = _latest(spark, sf001)
     views = {(p.url, p.view): p for p in pages if p.view in (1, 2)}
     links = []

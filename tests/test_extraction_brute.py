@@ -209,3 +209,110 @@ def test_guide_catalogue_brute_force(spark, data_root, which):
     from collections import Counter
     got = Counter(tuple(r) for r in extraction.guide_catalogue(spark, sf001).collect())
     assert got == Counter(want) and len(want) > 100
+
+
+LISTINGS = {"registry": "main_full", "registry_county": "main_full", "registry_municipality": "main_full",
+            "manors": "ja-content", "manors_county": "ja-content", "manors_municipality": "ja-content"}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_listing_rows_dictionaries_and_gaps(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    pages = _latest(spark, d)
+    want_rows = set()
+    for listing, container in LISTINGS.items():
+        for off, pos, cells, links, _ in _listing(pages, listing, container):
+            want_rows.add((listing, off, pos, tuple(cells), tuple(links)))
+    got_rows = {(r.listing, r.page_offset, r.row_pos, tuple(r.cells), tuple(r.links))
+                for r in extraction.paged_listing_rows(spark, d).collect()}
+    assert got_rows == want_rows
+
+    for site, container in (("registry", "main_full"), ("manors", "ja-content")):
+        counties, munis = _dicts(pages, site, container)
+        got_c = {(r.province_code, r.county_code): r.county_name
+                 for r in extraction.county_dictionary(spark, d).collect() if r.site == site}
+        got_m = {(r.province_code, r.county_code, r.municipality_code): r.municipality_name
+                 for r in extraction.municipality_dictionary(spark, d).collect() if r.site == site}
+        assert got_c == counties and got_m == munis
+
+    gaps = {r.listing: r for r in extraction.listing_gap_report(spark, d).collect()}
+    for listing, container in LISTINGS.items():
+        mine = [p for p in pages if p.listing == listing]
+        parsed = [(p.page_offset, H.list_page(p.html, container)) for p in mine]
+        empties = [o for o, x in parsed if x["has_table"] and x["direct_rows"] == 0]
+        end = min(empties) if empties else None
+        offsets = {o for o, _ in parsed}
+        upper = end if end is not None else max(offsets)
+        g = gaps[listing]
+        assert g.end_offset == end
+        assert g.pages_used == sum(1 for o in offsets if end is None or o < end)
+        assert g.stale_pages == sum(1 for o in offsets if end is not None and o > end)
+        assert g.missing_offsets == sum(1 for o in range(0, upper, 100) if o not in offsets)
+        assert g.data_rows == sum(1 for r in want_rows if r[0] == listing)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_conflicts_and_code_reports(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    pages = _latest(spark, d)
+    conflicts = {(r.site, r.kind, r.key): r for r in extraction.dictionary_key_conflicts(spark, d).collect()}
+    want = {}
+    for site, container in (("registry", "main_full"), ("manors", "ja-content")):
+        for kind, n in (("county", 2), ("municipality", 3)):
+            seen = {}
+            for off, pos, cells, _, _ in sorted(_listing(pages, f"{site}_{kind}", container)):
+                get = lambda i: cells[i] if i < len(cells) else ""
+                if not get(1) or not get(2):
+                    continue
+                key = "/".join(get(i) for i in range(1, n + 1))
+                seen.setdefault(key, []).append(get(n + 1))
+            for key, names in seen.items():
+                if len(names) >= 2:
+                    want[(site, kind, key)] = (len(names), list(dict.fromkeys(names)), names[-1])
+    assert {k: (r.occurrences, list(r.names), r.winner) for k, r in conflicts.items()} == want
+
+    codes = {r.zamek_id: r for r in extraction.registry_code_decode(spark, d).collect()}
+    counties, munis = _dicts(pages, "registry", "main_full")
+    misses = {r.zamek_id: r for r in extraction.admin_code_misses(spark, d).collect()}
+    rows = [c for _, _, c, _, _ in _listing(pages, "registry", "main_full") if len(c) >= 9]
+    assert len(codes) == len({c[3] for c in rows})
+    for c in rows:
+        r = codes[c[3]]
+        assert (r.wojewodztwo, r.typ_interpretowany) == (PROVINCES.get(c[1]), STATES.get(c[7]))
+        cm, mm = (c[1], c[2]) not in counties, (c[1], c[2], c[5]) not in munis
+        if cm or mm:
+            assert (misses[c[3]].county_miss, misses[c[3]].municipality_miss) == (cm, mm)
+        else:
+            assert c[3] not in misses
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_detail_audits(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    pages = _latest(spark, d)
+    details = [p for p in pages if p.listing is None and p.view is None]
+    want_dates, want_coords = set(), set()
+    for p in details:
+        container = "main_full" if p.url.startswith(REG) else "userForm" if p.url.startswith(MAN) else None
+        if container is None:
+            continue
+        x = H.detail_page(p.html, container)
+        last = {}
+        for r in x["rows"]:
+            for text, field in (("Data wprowadzenia:", "data_wprowadzenia"), ("Aktualizacja danych:", "data_aktualizacji")):
+                if text in r["label"]:
+                    last[field] = r["value"].strip()
+            if container == "userForm" and "Koordynaty:" in r["label"]:
+                last["coords"] = r["value"].strip()
+        for field in ("data_wprowadzenia", "data_aktualizacji"):
+            if field in last:
+                v, ok = _date(last[field])
+                want_dates.add((p.url, field, last[field], v, ok))
+        if "coords" in last:
+            s = last["coords"].replace(",", " ").replace(";", " ").replace("°N", "").replace("°E", "").replace("°", "")
+            toks = " ".join(s.split()).split(" ")
+            ok = len(toks) >= 2 and bool(DEC.match(toks[0])) and bool(DEC.match(toks[1]))
+            want_coords.add((p.url, last["coords"], float(toks[0]) if ok else None, float(toks[1]) if ok else None, ok))
+    got_dates = {tuple(r) for r in extraction.detail_date_parse(spark, d).collect()}
+    got_coords = {tuple(r) for r in extraction.manor_coordinate_parse(spark, d).collect()}
+    assert got_dates == want_dates and got_coords == want_coords

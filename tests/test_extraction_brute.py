@@ -316,3 +316,46 @@ def test_detail_audits(spark, data_root, which):
     got_dates = {tuple(r) for r in extraction.detail_date_parse(spark, d).collect()}
     got_coords = {tuple(r) for r in extraction.manor_coordinate_parse(spark, d).collect()}
     assert got_dates == want_dates and got_coords == want_coords
+
+
+def test_missing_pages_and_unlocated_records(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    pages = _latest(spark, d)
+    allcaps = spark.read.parquet(f"{d}/site_pages.parquet").select("url", "view", "status", "fetched_at").collect()
+    last = {}
+    for c in allcaps:
+        k = (c.url, c.view)
+        if k not in last or c.fetched_at > last[k].fetched_at:
+            last[k] = c
+    good = {(p.url, p.view) for p in pages}
+    want = set()
+    for _, _, cells, links, _ in _listing(pages, "registry", "main_full"):
+        if len(cells) >= 9 and links[8] is not None and (REG + links[8], None) not in good:
+            want.add(("registry", REG + links[8], None, getattr(last.get((REG + links[8], None)), "status", None)))
+    for _, _, cells, links, _ in _listing(pages, "manors", "ja-content"):
+        if len(cells) >= 10 and links[9] is not None and (MAN + links[9], None) not in good:
+            want.add(("manors", MAN + links[9], None, getattr(last.get((MAN + links[9], None)), "status", None)))
+    hrefs = []
+    for p in sorted((p for p in pages if p.listing == "guide_index"), key=lambda p: p.page_offset):
+        hrefs += H.index_links(p.html)["hrefs"]
+    for h in set(hrefs):
+        for v in (1, 2):
+            if h is not None and (h, v) not in good:
+                want.add(("guide", h, v, getattr(last.get((h, v)), "status", None)))
+    got = {tuple(r) for r in extraction.missing_detail_pages(spark, d).collect()}
+    assert got == want and want
+
+    coords = {r.url: r for r in extraction.guide_coordinate_extract(spark, d).collect()}
+    views2 = {p.url: p for p in pages if p.view == 2}
+    assert set(coords) == set(views2)
+    quarantined = {r.url for r in extraction.page_quarantine(spark, d).collect() if r.catalogue == "guide"}
+    from collections import Counter
+    want_unlocated = Counter()
+    for h in hrefs:
+        if h in quarantined or h not in coords:
+            continue
+        if coords[h].status != "located":
+            title = H.guide_description(next(p.html for p in pages if p.url == h and p.view == 1))["title"]
+            want_unlocated[(h, title, coords[h].status)] += 1
+    got_unlocated = Counter(tuple(r) for r in extraction.unlocated_guide_records(spark, d).collect())
+    assert got_unlocated == want_unlocated

@@ -3,8 +3,9 @@
 The plane is cut into square cells of ``cell_deg`` degrees. For every area:
 
 * *edge cells* are the cells touched by the bounding box of some edge; a
-  point there gets the exact even-odd test against the edges of its cell row
-  (a small array, folded with one integer accumulator);
+  point there gets the exact even-odd test against the edges near it (the
+  edges touching its run of consecutive edge cells), starting from the known
+  parity east of that run, folded with one integer accumulator;
 * *inside cells* are the remaining cells whose centre lies inside; they are
   found per cell row by a scanline over the edges crossing the row's centre
   latitude, with array sorting and ``sequence``, all native;
@@ -51,12 +52,15 @@ def _cell_range(first: Column, last: Column) -> Column:
 
 
 def cell_table(parsed_areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """``osm_id, cx, cy, edges`` for edge cells (``edges`` non-null) and inside
-    cells (``edges`` null). Cells absent from the table are outside.
-
-    Built with one shuffle: edges are grouped per (area, cell row), and each
-    row's edge cells, their edge lists and the row's inside cells are derived
-    from that row's edge array with array functions.
+    """``osm_id, cx, cy, base, edges`` for edge cells (``edges`` non-null) and
+    inside cells (``edges`` null). Cells absent from the table are outside.
+
+    Consecutive edge cells of a row form a run. The cell just past a run's
+    east end touches no edge, so its status (from the scanline) is the parity
+    of a ray leaving the run eastwards: ``base``. A point in an edge cell then
+    needs only the edges touching its own run. Built with one shuffle: edges
+    are grouped per (area, cell row) and everything else is array functions
+    over that row's edges.
     """
     g = float(cell_deg)
     er = _edge_rows(parsed_areas, cell_deg)
@@ -67,7 +71,8 @@ def cell_table(parsed_areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> D
         .agg(F.collect_list("e").alias("row_edges"))
     )
     # Cells of this row touched by an edge's bounding box.
-    touched = F.array_distinct(F.flatten(F.transform("row_edges", lambda e: F.sequence(e["cx0"], e["cx1"]))))
+    touched = F.array_sort(F.array_distinct(F.flatten(
+        F.transform("row_edges", lambda e: F.sequence(e["cx0"], e["cx1"])))))
     # Scanline at the row's centre latitude: sorted crossings pair up into
     # inside intervals; cells whose centre lies in one are inside.
     yc = (F.col("cy").cast("double") + F.lit(0.5)) * F.lit(g)
@@ -83,23 +88,38 @@ def cell_table(parsed_areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> D
     ))
     centre_cells = F.when(n_pairs > 0, F.filter(centre_cells, lambda c: c.isNotNull())).otherwise(
         F.array().cast("array<bigint>"))
-    per_row = rows.select("osm_id", "cy", "row_edges", touched.alias("touched"),
+    per_row = rows.select("osm_id", "cy", "row_edges", xs.alias("xs"), touched.alias("touched"),
                           F.array_except(centre_cells, touched).alias("inside"))
+    # East ends of the runs: sorted touched cells whose successor is not the
+    # next cell (one pass over the sorted array).
+    n = F.size("touched")
+    ends = F.filter(F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.when((i == n - 1) | (F.get(F.col("touched"), i + 1) != F.get(F.col("touched"), i) + 1),
+                         F.get(F.col("touched"), i))),
+        lambda t: t.isNotNull())
+    per_row = per_row.withColumn("ends", F.when(n > 0, ends).otherwise(F.array().cast("array<bigint>")))
     edge_struct = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
-    edge_cells = per_row.select("osm_id", "cy", "row_edges", F.explode("touched").alias("cx")).select(
-        "osm_id", "cx", "cy",
-        F.transform(F.filter("row_edges", lambda e: e["cx1"] >= F.col("cx")),
+    cells = per_row.select("osm_id", "cy", "row_edges", "xs", "ends", F.explode("touched").alias("cx"))
+    # East end of the run holding cx: the first run end at or after cx.
+    cells = cells.withColumn("run_end", F.array_min(F.filter("ends", lambda t: t >= F.col("cx"))))
+    past = (F.col("run_end").cast("double") + F.lit(1.5)) * F.lit(g)
+    base = (F.size(F.filter("xs", lambda x: x > past)) % 2) == 1
+    edge_cells = cells.select(
+        "osm_id", "cx", "cy", base.alias("base"),
+        F.transform(F.filter("row_edges", lambda e: (e["cx1"] >= F.col("cx")) & (e["cx0"] <= F.col("run_end"))),
                     lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"),
                                        e["x2"].alias("x2"), e["y2"].alias("y2"))).cast(edge_struct).alias("edges"),
     )
     inside_cells = per_row.select("osm_id", "cy", F.explode("inside").alias("cx")).select(
-        "osm_id", "cx", "cy", F.lit(None).cast(edge_struct).alias("edges"))
+        "osm_id", "cx", "cy", F.lit(True).alias("base"), F.lit(None).cast(edge_struct).alias("edges"))
     return edge_cells.unionByName(inside_cells)
 
 
-def _inside_edges(lon: Column, lat: Column, edges_col: Column) -> Column:
+def _inside_edges(lon: Column, lat: Column, edges_col: Column, base: Column) -> Column:
     """Even-odd ray test with on-edge detection, folded into one integer:
-    bit 0 is the crossing parity, 2 marks a point on an edge; non-zero is in.
+    bit 0 is the crossing parity (starting from ``base``, the parity beyond
+    the listed edges), 2 marks a point on an edge; non-zero is inside.
 
     The crossing test uses the sign of a cross product instead of dividing by
     the edge height, so horizontal edges need no special case.
@@ -116,7 +136,8 @@ def _inside_edges(lon: Column, lat: Column, edges_col: Column) -> Column:
         return (F.when(acc >= 2, F.lit(2)).when(on_edge, F.lit(2))
                 .when(crosses, F.lit(1) - acc).otherwise(acc))
 
-    return F.aggregate(edges_col, F.lit(0), step) != 0
+    start = F.when(base, F.lit(1)).otherwise(F.lit(0))
+    return F.aggregate(edges_col, start, step) != 0
 
 
 def areas_containing(
@@ -144,7 +165,8 @@ def areas_containing(
             raise ValueError(f"{stats[2]} areas match where one was expected")
         if broadcast_cells is None:
             broadcast_cells = (stats[0] or 0) + (stats[1] or 0) <= MAX_BROADCAST_ENTRIES
-    c = cells.select("osm_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("edges").alias("_edges"))
+    c = cells.select("osm_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("base").alias("_base"),
+                     F.col("edges").alias("_edges"))
     if broadcast_cells:
         c = F.broadcast(c)
     g = F.lit(cell_deg)
@@ -154,8 +176,8 @@ def areas_containing(
         .withColumn("_cy", F.floor(F.col(lat) / g).cast("long"))
     )
     joined = p.join(c, ["_cx", "_cy"])
-    inside = F.col("_edges").isNull() | _inside_edges(F.col(lon), F.col(lat), F.col("_edges"))
-    return joined.where(inside).drop("_cx", "_cy", "_edges")
+    inside = F.col("_edges").isNull() | _inside_edges(F.col(lon), F.col(lat), F.col("_edges"), F.col("_base"))
+    return joined.where(inside).drop("_cx", "_cy", "_base", "_edges")
 
 
 def select_area(parsed_areas: DataFrame, code: str) -> DataFrame:

@@ -36,34 +36,86 @@ def _c(x) -> Column:
     return x if isinstance(x, Column) else F.col(x)
 
 
+# Degrees to radians, and Taylor coefficients of sine (x, x^3, ..., x^21) and
+# cosine (1, x^2, ..., x^20) for Horner evaluation. Distances use only
+# addition, subtraction, multiplication, division and square root, which are
+# exactly rounded everywhere, so every engine computes the same bits.
+DEG_TO_RAD = 0.017453292519943295
+_SIN_COEFFS = [(-1.0) ** k / math.factorial(2 * k + 1) for k in range(11)]
+_COS_COEFFS = [(-1.0) ** k / math.factorial(2 * k) for k in range(11)]
+WGS84_A_1_E2 = WGS84_A * (1.0 - WGS84_E2)
+
+
+def _horner(x2, coeffs, mul, lit):
+    acc = lit(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        acc = lit(c) + mul(x2, acc)
+    return acc
+
+
+def _distance(lon1, lat1, lon2, lat2, lit, sqrt):
+    """The ellipsoid distance as a fixed sequence of exact operations; works
+    on Spark Columns and on Python floats alike."""
+    mul = lambda a, b: a * b
+    k = lit(DEG_TO_RAD)
+    phi = ((lat1 + lat2) / lit(2.0)) * k
+    x2 = phi * phi
+    s = phi * _horner(x2, _SIN_COEFFS, mul, lit)
+    c = _horner(x2, _COS_COEFFS, mul, lit)
+    w = lit(1.0) - lit(WGS84_E2) * (s * s)
+    sw = sqrt(w)
+    m = lit(WGS84_A_1_E2) / (w * sw)
+    n = lit(WGS84_A) / sw
+    dy = m * ((lat2 - lat1) * k)
+    dx = (n * c) * ((lon2 - lon1) * k)
+    return sqrt(dy * dy + dx * dx)
+
+
 def spheroid_distance(lon1, lat1, lon2, lat2) -> Column:
     """Distance in metres between two points on the WGS84 ellipsoid.
 
     Uses the meridian (M) and prime-vertical (N) radii of curvature at the
     mean latitude. For separations up to a few kilometres this agrees with
-    Vincenty's inverse solution to within micrometres, which is far inside the
-    millimetre the jobs need, and it is a handful of arithmetic expressions.
+    Vincenty's inverse solution to within micrometres, far inside the
+    millimetre the jobs need, and it is a handful of arithmetic expressions
+    that stay in generated code.
     """
-    lon1, lat1, lon2, lat2 = _c(lon1), _c(lat1), _c(lon2), _c(lat2)
-    phi = F.radians((lat1 + lat2) / 2.0)
-    s = F.sin(phi)
-    w = F.lit(1.0) - F.lit(WGS84_E2) * s * s
-    m = F.lit(WGS84_A * (1.0 - WGS84_E2)) / F.pow(w, 1.5)
-    n = F.lit(WGS84_A) / F.sqrt(w)
-    dy = m * F.radians(lat2 - lat1)
-    dx = n * F.cos(phi) * F.radians(lon2 - lon1)
-    return F.sqrt(dy * dy + dx * dx)
+    return _distance(_c(lon1), _c(lat1), _c(lon2), _c(lat2), lambda v: F.lit(float(v)), F.sqrt)
 
 
 def spheroid_distance_py(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
-    """The same formula in plain Python, for small driver-side checks."""
-    phi = math.radians((lat1 + lat2) / 2.0)
-    w = 1.0 - WGS84_E2 * math.sin(phi) ** 2
-    m = WGS84_A * (1.0 - WGS84_E2) / w**1.5
-    n = WGS84_A / math.sqrt(w)
-    dy = m * math.radians(lat2 - lat1)
-    dx = n * math.cos(phi) * math.radians(lon2 - lon1)
-    return math.sqrt(dy * dy + dx * dx)
+    """The same computation in plain Python, bit for bit."""
+    return _distance(lon1, lat1, lon2, lat2, float, math.sqrt)
+
+
+def distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The same computation as SQL text (every constant a typed double)."""
+    def lit(v):
+        return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+    class _E:
+        def __init__(self, t):
+            self.t = t
+
+        def _o(self, other, op, rev=False):
+            o = other.t if isinstance(other, _E) else other
+            return _E(f"({o} {op} {self.t})" if rev else f"({self.t} {op} {o})")
+
+        def __add__(self, o):
+            return self._o(o, "+")
+
+        def __sub__(self, o):
+            return self._o(o, "-")
+
+        def __mul__(self, o):
+            return self._o(o, "*")
+
+        def __truediv__(self, o):
+            return self._o(o, "/")
+
+    out = _distance(_E(f"({x1})"), _E(f"({y1})"), _E(f"({x2})"), _E(f"({y2})"),
+                    lambda v: _E(lit(v)), lambda e: _E(f"sqrt({e.t})"))
+    return out.t
 
 
 def grid_size(radius_m: float, max_abs_lat: float) -> tuple[float, float]:

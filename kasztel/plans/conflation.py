@@ -428,12 +428,8 @@ def approx_nearest_distance_quantiles(spark: SparkSession, data_dir: str,
 # record, with the ellipsoid distance written out in SQL.
 
 def _distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
-    e2 = "0.0066943799901413165"
-    phi = f"radians(({y1} + {y2}) / 2.0)"
-    w = f"(1.0 - {e2} * sin({phi}) * sin({phi}))"
-    m = f"(6378137.0 * (1.0 - {e2}) / pow({w}, 1.5))"
-    n = f"(6378137.0 / sqrt({w}))"
-    return f"sqrt(pow({m} * radians({y2} - {y1}), 2) + pow({n} * cos({phi}) * radians({x2} - {x1}), 2))"
+    from kasztel.functions.geo import distance_sql
+    return distance_sql(x1, y1, x2, y2)
 
 
 def _scan_sql_of(layer: str, snapshot: str) -> str:

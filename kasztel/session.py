@@ -97,7 +97,7 @@ def materialize(df, tag: str | None = None, inputs: list | None = None, params:
     computed from; they are recognised by those instead.
     """
     spark = df.sparkSession
-    app = spark.sparkContext.applicationId
+    app = (spark.sparkContext.applicationId, id(spark))
     if tag is None:
         key = (app, "plan", df.semanticHash())
         probe = [df]
@@ -117,7 +117,7 @@ def stored(spark: SparkSession, tag: str, inputs: list, params: tuple = ()):
     """The table ``materialize`` wrote for ``tag``/``params``/``inputs`` in
     this session, or None; lets callers skip building a plan they already
     have."""
-    key = (spark.sparkContext.applicationId, tag, params)
+    key = ((spark.sparkContext.applicationId, id(spark)), tag, params)
     for sources, table in _materialized.get(key, []):
         if len(sources) == len(inputs) and all(a.sameSemantics(b) for a, b in zip(sources, inputs)):
             return table

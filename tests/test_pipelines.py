@@ -225,3 +225,30 @@ def test_refresh_run_resumes_without_redoing_steps(spark, sf001, tmp_path):
     second = {r.step: r.rows for r in storage.layer_refresh(spark, sf001, run_date="2026-03-16", out_dir=out).collect()}
     assert second == first
     assert os.path.getmtime(marker) == stamp
+
+
+def test_approximate_queries_within_their_error(spark, sf001):
+    from pyspark.sql import functions as F
+
+    exact = places.places_in_country(
+        spark.read.parquet(f"{sf001}/places.parquet"), spark.read.parquet(f"{sf001}/boundaries.parquet"))
+    truth = {r.basic_category: (r.d, r.n) for r in exact.groupBy("basic_category").agg(
+        F.countDistinct("names.primary").alias("d"), F.count(F.lit(1)).alias("n")).collect()}
+    for r in places.approx_poi_distinct_names(spark, sf001).collect():
+        d, n = truth[r.basic_category]
+        assert r.place_count == n
+        assert abs(r.distinct_names - d) <= 0.05 * d
+
+    values = sorted(r.distance_m for r in conflation.registry_nearest_poi(spark, sf001).collect()
+                    if r.poi_id is not None)
+    n = len(values)
+    for r in conflation.approx_nearest_distance_quantiles(spark, sf001).collect():
+        assert r.n == n
+        lo = values[max(0, int((r.quantile - 0.01) * n) - 1)]
+        hi = values[min(n - 1, int((r.quantile + 0.01) * n))]
+        assert lo <= r.distance_m <= hi
+
+    sampled = {r.basic_category: r.place_count for r in places.approx_category_census(spark, sf001).collect()}
+    total = sum(v[1] for v in truth.values())
+    assert abs(sum(sampled.values()) - total) <= 0.25 * total
+    assert all(v % 10 == 0 for v in sampled.values())

@@ -109,23 +109,33 @@ def failed_capture_alerts(spark: SparkSession, data_dir: str, store: str | None
     )
 
 
-def capture_hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def capture_hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None,
+                          allowed_lateness: str | None = None) -> DataFrame:
     """Captures and distinct pages per site, hour and status, from the stream.
 
     Identical captures are dropped by streaming deduplication; a streaming
     count per (site, hour, status, page) is upserted each batch, and the
     final rollup sums captures and counts pages per (site, hour, status).
+
+    By default every capture counts however late it lands, so the
+    deduplication state keeps every capture key. ``allowed_lateness`` (for
+    example ``"7 days"``) instead sets a watermark on ``fetched_at``: state
+    older than that is dropped and so are captures arriving later than that,
+    which bounds state for endless streams.
     """
     store = store or fresh_path(spark, "capture_hourly_counts")
     caps = capture_stream(spark, data_dir, columns=["url", "view", "status", "fetched_at"])
+    caps = caps.withColumn("view_key", view_key())
     host = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("fetched_at")) / 3600) * 3600)
-    per_page = (
-        caps.withColumn("view_key", view_key())
-        .dropDuplicates(["url", "view_key", "fetched_at"])
-        .groupBy(host.alias("host"), hour.alias("hour_start"), "status", "url", "view_key")
-        .agg(F.count(F.lit(1)).alias("captures"))
-    )
+    if allowed_lateness is None:
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("fetched_at")) / 3600) * 3600)
+        deduped = caps.dropDuplicates(["url", "view_key", "fetched_at"])
+    else:
+        hour = F.window("fetched_at", "1 hour").start
+        deduped = caps.withWatermark("fetched_at", allowed_lateness).dropDuplicatesWithinWatermark(
+            ["url", "view_key", "fetched_at"])
+    per_page = deduped.groupBy(host.alias("host"), hour.alias("hour_start"), "status", "url", "view_key").agg(
+        F.count(F.lit(1)).alias("captures"))
     keys = ["host", "hour_start", "status", "url", "view_key"]
     log = run_to_log(per_page, store)
     if log is None:

@@ -252,3 +252,10 @@ def test_approximate_queries_within_their_error(spark, sf001):
     total = sum(v[1] for v in truth.values())
     assert abs(sum(sampled.values()) - total) <= 0.25 * total
     assert all(v % 10 == 0 for v in sampled.values())
+
+
+def test_hourly_counts_with_a_generous_watermark_match(spark, sf001, tmp_path):
+    exact = streaming.capture_hourly_counts(spark, sf001, store=str(tmp_path / "exact"))
+    bounded = streaming.capture_hourly_counts(spark, sf001, store=str(tmp_path / "wm"), allowed_lateness="36500 days")
+    cols = exact.columns
+    assert _rows(bounded, cols) == _rows(exact, cols)

@@ -394,16 +394,30 @@ def match_clusters(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SN
 def heritage_site_clusters(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
     """Heritage POIs grouped into sites by chains of neighbours within 100 m.
 
-    POIs on the same spot are one node of the graph, so a crowded point
-    never produces all pairs among its POIs.
+    POIs on the same spot are one node, so a crowded point never produces
+    all pairs among its POIs. Spots are further grouped into square cells
+    small enough that any two spots in one cell are within the radius; each
+    cell is linked as a star to its smallest spot, and cells are linked
+    through one representative pair each, so dense areas give few edges.
     """
     pois = _pois(spark, data_dir).select("poi_id", "lon", "lat")
     spots = pois.groupBy("lon", "lat").agg(F.min("poi_id").alias("spot"))
-    a = spots.select(F.col("spot").alias("src"), F.col("lon").alias("ax"), F.col("lat").alias("ay"))
-    b = spots.select(F.col("spot").alias("dst"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
-    edges = pairs_within(a, b, radius_m, left_lon="ax", left_lat="ay", right_lon="bx", right_lat="by").where(
-        F.col("src") < F.col("dst")).select("src", "dst")
-    comp = connected_components(spots.select(F.col("spot").alias("node")), edges)
+    # Side of a cell whose diagonal spans at most 0.99 of the radius, using
+    # the largest length of a degree of latitude or longitude on the ellipsoid.
+    side = 0.99 * radius_m / (2 ** 0.5) / 111700.0
+    cells = spots.withColumn("_sx", F.floor(F.col("lon") / side)).withColumn("_sy", F.floor(F.col("lat") / side))
+    reps = cells.groupBy("_sx", "_sy").agg(F.min("spot").alias("rep"))
+    cells = cells.join(reps, ["_sx", "_sy"]).select("spot", "rep", "lon", "lat")
+    star = cells.where(F.col("spot") != F.col("rep")).select(F.col("spot").alias("src"), F.col("rep").alias("dst"))
+    a = cells.select(F.col("rep").alias("ra"), F.col("lon").alias("ax"), F.col("lat").alias("ay"))
+    b = cells.select(F.col("rep").alias("rb"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
+    cross = (
+        pairs_within(a, b, radius_m, left_lon="ax", left_lat="ay", right_lon="bx", right_lat="by")
+        .where(F.col("ra") < F.col("rb"))
+        .select(F.col("ra").alias("src"), F.col("rb").alias("dst"))
+        .distinct()
+    )
+    comp = connected_components(spots.select(F.col("spot").alias("node")), star.unionByName(cross))
     per_poi = pois.join(spots, ["lon", "lat"]).join(comp.withColumnRenamed("node", "spot"), "spot")
     per_comp = per_poi.groupBy("component").agg(
         F.min("poi_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))

@@ -116,7 +116,7 @@ def base_counts(part: TextSlice) -> dict[str, np.ndarray]:
     }
 
 
-def _class_counts(part: TextSlice) -> np.ndarray:
+def class_counts(part: TextSlice) -> np.ndarray:
     owner = np.repeat(np.arange(len(part.offsets) - 1) * N_CLASSES, np.diff(part.offsets))
     return np.bincount(owner + CHAR_CLASS[part.data], minlength=(len(part.offsets) - 1) * N_CLASSES).reshape(-1, N_CLASSES)
 
@@ -142,7 +142,7 @@ def language_references(docs: DataFrame, rules: DivergenceRules, *, text_col: st
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for part in text_slices(batch.column(0)):
-                of_text = _class_counts(part)
+                of_text = class_counts(part)
                 hashes, first = _letter_hashes(part)
                 for lang in set(langs[part.first : part.last]) - {None}:
                     mine = langs[part.first : part.last] == lang
@@ -223,7 +223,7 @@ def with_divergence_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 char = np.full(len(n_words), np.nan)
                 word = char.copy()
                 if reference.langs:
-                    by_char = distances(_class_counts(part), reference.classes)
+                    by_char = distances(class_counts(part), reference.classes)
                     by_word = distances(_common_counts(part, reference.keys), reference.words)
                     nearest = np.argmin(by_char + by_word, axis=1)
                     rows = np.arange(len(nearest))

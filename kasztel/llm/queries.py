@@ -4,12 +4,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, token_counts
+from kasztel.llm import divergence, language_filters, main_text, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
+def fold(folds: int) -> Column:
+    """Fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def extracted_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.with_main_text(read_table(spark, data_dir, "pages"))
+
+
+def scored_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt without fold 0 of 5."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    found = rule_ensemble.with_quality(docs, labels, learn=fold(5) != 0)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt without fold 2 of 4."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_filters.with_language(docs, learn=fold(4) != 2)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def judged_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and the divergence verdict of every document."""
     return divergence.with_divergence_rules(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, language_filters, main_text, rule_ensemble, token_counts
+from kasztel.llm import divergence, language_filters, main_text, mixing, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
@@ -35,6 +35,12 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    found = mixing.with_copies(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def judged_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and the divergence verdict of every document."""
     return divergence.with_divergence_rules(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, language_filters, main_text, mixing, rule_ensemble, token_counts
+from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
@@ -41,6 +41,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return jaccard.with_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def judged_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and the divergence verdict of every document."""
     return divergence.with_divergence_rules(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, rule_ensemble, token_counts
+from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, repeated_passages, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def extracted_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.with_main_text(read_table(spark, data_dir, "pages"))
 
 
+def repeats_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps without strings that occur more than once."""
+    return repeated_passages.with_repeats_measured(read_table(spark, data_dir, "documents"))
+
+
 def scored_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt without fold 0 of 5."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")

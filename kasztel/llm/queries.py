@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, repeated_passages, rule_ensemble, token_counts
+from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, packing, repeated_passages, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
@@ -40,6 +40,11 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequences and places of every document."""
+    return packing.packed(read_table(spark, data_dir, "documents"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     found = mixing.with_copies(read_table(spark, data_dir, "documents"))

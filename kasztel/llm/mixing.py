@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kasztel.llm.tables import sent_if_small, stored
 from kasztel.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,7 +60,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, bound: float, steps: int =
     leaves the interval known to hold the solution is replaced by its middle.
     """
     unit = F.col("squares") / F.greatest(F.col("source_size"), F.lit(1))
-    lengths = sizes.where("size > 0").groupBy("source_id", "size").count().join(targets.select("source_id", unit.alias("unit")), "source_id").select("source_id", "size", "count", (F.col("size") / F.col("unit")).alias("length")).checkpoint()
+    lengths = sizes.where("size > 0").groupBy("source_id", "size").count().join(targets.select("source_id", unit.alias("unit")), "source_id").select("source_id", "size", "count", (F.col("size") / F.col("unit")).alias("length"))
+    lengths = stored(lengths, "lengths")
     # At its bound a source takes every document that often; no tilt says so.
     state = targets.where(f"source_size > 0 and target < source_size * {bound} * (1 - 1e-9)").select("source_id", "target", F.lit(0.0).alias("tilt"), F.lit(-1e4).alias("low"), F.lit(1e4).alias("high"), F.lit(1.0).alias("off"))
     words = F.col("count") * F.col("size")
@@ -92,18 +94,18 @@ def _round_to_copies(rated: DataFrame, targets: DataFrame, id_col: str, bound: i
     shifted = F.col("rate") + chance
     first = rated.withColumn("copies", F.least(F.floor(shifted), F.lit(bound))).withColumn("above", shifted - F.floor(shifted))
     taken = first.groupBy("source_id").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-    off = taken.join(targets.select("source_id", "target"), "source_id").select("source_id", (F.col("target") - F.col("taken")).alias("missing"))
+    off = stored(taken.join(targets.select("source_id", "target"), "source_id").select("source_id", (F.col("target") - F.col("taken")).alias("missing")), "missing")
     up = F.col("missing") > 0
     distance = F.when(up, 1 - F.col("above")).otherwise(F.col("above"))
     movable = (F.col("size") > 0) & F.when(up, F.col("copies") < bound).otherwise(F.col("copies") > 0)
-    grouped = first.join(off, "source_id").withColumn("group", F.when(movable, F.least(F.floor(distance * GROUPS), F.lit(GROUPS - 1)).cast("int")))
+    grouped = first.join(sent_if_small(off), "source_id").withColumn("group", F.when(movable, F.least(F.floor(distance * GROUPS), F.lit(GROUPS - 1)).cast("int")))
     sums = grouped.where("group is not null").groupBy("source_id", "group").agg(F.sum("size").alias("size"), F.first("missing").alias("missing"))
     groups = sums.groupBy("source_id").agg(F.sort_array(F.collect_list(F.struct("group", "size"))).alias("groups"), F.abs(F.first("missing")).alias("missing"))
     start = F.struct(F.col("missing").alias("left"), F.array().cast("array<int>").alias("moved"))
     fits = lambda state, group: F.when(group["size"] <= state["left"], F.struct((state["left"] - group["size"]).alias("left"), F.concat(state["moved"], F.array(group["group"])).alias("moved"))).otherwise(state)
-    moved = groups.select("source_id", F.explode(F.aggregate("groups", start, fits)["moved"]).alias("group"), F.lit(True).alias("moves"))
+    moved = stored(groups.select("source_id", F.explode(F.aggregate("groups", start, fits)["moved"]).alias("group"), F.lit(True).alias("moves")), "moved")
     step = F.when(F.col("moves"), F.when(up, 1).otherwise(-1)).otherwise(0)
-    return grouped.join(moved, ["source_id", "group"], "left").withColumn("copies", (F.col("copies") + step).cast("int"))
+    return grouped.join(sent_if_small(moved), ["source_id", "group"], "left").withColumn("copies", (F.col("copies") + step).cast("int"))
 
 
 def with_copies(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), bound: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -118,11 +120,12 @@ def with_copies(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), boun
     """
     shared_dir(docs.sparkSession)
     size = F.when(F.col(text_col).isNull(), 0).otherwise(F.regexp_count(F.col(text_col), F.lit(WORD))).cast("long")
-    plain = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")).checkpoint()
-    targets = source_targets(plain, weights, float(bound)).checkpoint()
-    sizes = plain.join(targets.select(F.col("source").alias("_source"), "source_id", "source_size", "target"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    tilts = solve_tilts(sizes.select("source_id", "size"), targets, float(bound)).checkpoint()
+    plain = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "sizes")
+    targets = stored(source_targets(plain, weights, float(bound)), "targets")
+    by_source = sent_if_small(targets.select(F.col("source").alias("_source"), "source_id", "source_size", "target"))
+    sizes = plain.join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    tilts = stored(solve_tilts(sizes.select("source_id", "size"), targets, float(bound)), "tilts")
     rate = F.when(F.col("size") == 0, 0.0).when(F.col("tilt").isNull(), float(bound)).otherwise(_rate(F.col("tilt"), F.col("size"), float(bound)))
-    rated = sizes.join(tilts, "source_id", "left").withColumn("rate", rate).drop("tilt")
+    rated = sizes.join(sent_if_small(tilts), "source_id", "left").withColumn("rate", rate).drop("tilt")
     copies = _round_to_copies(rated, targets, "id", bound)
     return copies.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

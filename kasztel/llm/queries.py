@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, packing, repeated_passages, rule_ensemble, token_counts
+from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, nearest_vectors, packing, repeated_passages, rule_ensemble, token_counts
 from kasztel.sources.tables import read_table
 
 
@@ -56,6 +56,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.with_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def judged_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and the divergence verdict of every document."""
     return divergence.with_divergence_rules(read_table(spark, data_dir, "documents"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kasztel.llm.text_arrays import LOWER, TextSlice, mixed, text_slices
 from kasztel.session import ship_package
@@ -121,13 +122,14 @@ def fit_filters(docs: DataFrame, learn: Column, params: FilterParams, *, id_col:
     return LanguageFilters(usual, params.slots, sizes)
 
 
-def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", params: FilterParams = FilterParams()) -> DataFrame:
+def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", carried: list[str] | None = None, params: FilterParams = FilterParams()) -> DataFrame:
     """Predict the language of every whole text.
 
     ``learn`` marks the rows whose text and language may be learnt from (all, if
     not given); ids and languages are no inputs of a prediction. Returns the id,
     ``lang_pred`` and ``score`` (0 to 1: the winner's share of the n-grams that
-    tell languages apart), one row for each input row. Texts that are null or
+    tell languages apart), one row for each input row. ``carried`` names the columns
+    to return instead of the id alone. Texts that are null or
     without a letter, and all texts if no language is known, get ``und`` and 0.
     Ties go to the language with more documents, then by name.
     """
@@ -135,12 +137,14 @@ def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str =
     ship_package(spark)
     filters = fit_filters(docs, F.lit(True) if learn is None else F.coalesce(learn, F.lit(False)), params, id_col=id_col, text_col=text_col, lang_col=lang_col)
     shared = spark.sparkContext.broadcast(filters)
-    id_type = docs.schema[id_col].dataType.simpleString()
+    carried = [id_col] if carried is None else carried
+    columns = docs.select(*carried, F.col(text_col).alias("_text"))
+    schema = T.StructType([*columns.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = shared.value
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(len(carried))):
                 langs, scores = [UNDETERMINED] * (part.last - part.first), np.zeros(part.last - part.first)
                 if filters:
                     share = filters.shares(part)
@@ -151,6 +155,7 @@ def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str =
                         if plain[b] > plain[a] or any(c.isalpha() for c in part.data[a:b].tobytes().decode()):
                             langs[i] = filters.langs[k]
                             scores[i] = share[i, k]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.last - part.first), pa.array(langs, pa.string()), pa.array(scores)], names=[id_col, "lang_pred", "score"])
+                kept = batch.slice(part.first, part.last - part.first).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores)], names=schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(predict, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return columns.mapInArrow(predict, schema)

@@ -18,7 +18,7 @@ from kasztel.llm.tables import sent_if_small, stored
 from kasztel.sources.tables import read_table
 
 #: Longer texts must have this share of their n-grams in common with a language.
-MIN_LANGUAGE_SCORE = 0.2
+MIN_LANGUAGE_SCORE = 0.1
 #: Characters from which a text is long enough for that.
 MIN_JUDGED_CHARS = 100
 

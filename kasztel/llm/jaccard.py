@@ -1,19 +1,20 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Documents are compared only inside tiles of similar size. In a tile each
-document shows the shingles with the smallest hashes, some tens of them, and a
-bitmap of these. Two documents over the threshold share most of what they show,
-so it is enough to meet in one of the rarer ones, and the bits in which their
-bitmaps differ bound from above how many they can share. Pairs that pass are
-decided exactly, by intersecting the sorted arrays of all their shingles.
-
-Groups of thousands of near copies would make millions of pairs. So documents
-are first compared with the most typical document that they meet; only where
-that leaves documents of one shingle in different components are these compared
-with each other.
-
-A true pair is missed only if the hashes show less than six standard deviations
-below its expected overlap, which is as unlikely as a clash of hashes.
+Documents meet by the shingles with the smallest hashes, some tens of each
+document, chosen alike for documents of similar size. Two documents over the
+threshold share most of what they show, so it is enough to meet in one of the
+rarer ones. Documents that meet, directly or through others, form a family.
+
+Families are compared in tiles. A large one is cut into bands of sizes, of which
+only neighbours can hold similar documents, and the bands into slices, so a tile
+stays small. In a tile each document has a hashed bitmap of its shingles; the
+bits in which two bitmaps differ bound their overlap from above. Pairs that pass
+are decided exactly by intersecting their sorted arrays of shingles, unless
+links already connect them, so a group of thousands of near copies yields a few
+links for each document, not all its pairs.
+
+A true pair is missed only if its shown shingles overlap six standard deviations
+less than expected, which is as unlikely as a clash of hashes.
 """
 
 from __future__ import annotations
@@ -21,23 +22,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kasztel.llm.tables import stored
+from kasztel.llm.tables import sent_if_small, stored
 from kasztel.llm.text_arrays import LOWER, RangeHash, TextSlice, mixed, run_hashes, text_slices, words
 from kasztel.operators.components import component_stars
 from kasztel.session import shared_dir, ship_package
 
 #: Shingles shown by the smallest documents of a tile; larger ones show up to twice as many.
 SHOWN = 40
-#: 64-bit words of a bitmap.
-BITMAP = 4
-#: Up to this many documents, ids are sent to the tasks that read texts; more are joined by a shuffle.
-SENT_IDS = 1_000_000
-#: Comparisons with typical documents before the rest is compared pair by pair.
-ROUNDS = 3
+#: Documents and shingles of a slice, about.
+SLICE_SETS = 1024
+SLICE_SHINGLES = 1 << 20
 
 
 def shingle_sets(part: TextSlice, n: int = 5) -> list[np.ndarray]:
@@ -63,12 +62,6 @@ def _shown(shingles: np.ndarray, tile: int) -> np.ndarray:
     return mixed(small + np.uint64(tile + 1))
 
 
-def _bitmap(shown: np.ndarray) -> list[int]:
-    """Parity bits: one flips for each shingle."""
-    odd = np.bincount((shown % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
-
-
 def _sketches(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
     """``id``, ``set_id`` (equal for equal sets), ``size`` and what each shows in its tiles."""
 
@@ -85,13 +78,13 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
                     if size and 100 * size >= percent << (own + 1):
                         mine.append(own + 1)
                     shown = [_shown(shingles, t) for t in mine]
-                    tiles.append([{"tile": t, "keys": s.view(np.int64).tolist(), "bits": _bitmap(s)} for t, s in zip(mine, shown, strict=True)])
+                    tiles.append([{"tile": t, "keys": s.view(np.int64).tolist()} for t, s in zip(mine, shown, strict=True)])
                 columns = [batch.column(0).slice(part.first, part.last - part.first), pa.array(set_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tiles, tile_type)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "set_id", "size", "tiles"])
 
-    tile_type = pa.list_(pa.struct([("tile", pa.int32()), ("keys", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
+    tile_type = pa.list_(pa.struct([("tile", pa.int32()), ("keys", pa.list_(pa.int64()))]))
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(sketch, f"id {id_type}, set_id long, size long, tiles array<struct<tile: int, keys: array<long>, bits: array<long>>>")
+    return docs.select(id_col, text_col).mapInArrow(sketch, f"id {id_type}, set_id long, size long, tiles array<struct<tile: int, keys: array<long>>>")
 
 
 def _least_shared(shown: Column, tile: Column, percent: int) -> Column:
@@ -102,81 +95,86 @@ def _least_shared(shown: Column, tile: Column, percent: int) -> Column:
 
 
 def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough of what they show with others, with the rarer part of it.
+    """``set_id, key`` for sets that show enough shared shingles: the rarer of these.
 
     A pair shares at least m shown shingles; so its rarest common one is not
     among the m - 1 most frequent ones of either, which need not be looked at.
     """
-    shows = distinct.select("set_id", "size", F.explode("tiles").alias("t")).select("set_id", "size", "t.tile", "t.bits", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
+    shows = distinct.select("set_id", F.explode("tiles").alias("t")).select("set_id", "t.tile", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
     frequent = shows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     common = shows.select("set_id", "tile", "shown", "key").join(frequent, "key")
     by_set = common.groupBy("set_id", "tile", "shown").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
     least = by_set.withColumn("least", _least_shared(F.col("shown"), F.col("tile"), percent)).where(F.size("keys") >= F.col("least"))
     rare = F.transform(F.slice("keys", 1, F.size("keys") - F.col("least") + 1), lambda k: k["key"])
-    typical = F.aggregate("keys", F.lit(0).cast("double"), lambda total, k: total + k["n"])
-    return least.select("set_id", "tile", "shown", "least", rare.alias("keys"), typical.alias("typical"))
+    return least.select("set_id", F.explode(rare).alias("key"))
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Of pairs ``a, b``, those over the threshold, by exact intersection."""
-    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+def _families(candidates: DataFrame) -> DataFrame:
+    """``set_id, family`` for sets that meet another one."""
+    hubs = candidates.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
+    stars = stored(component_stars(candidates.join(hubs, "key").where("set_id != hub"), "set_id", "hub"), "families")
+    return stars.select(F.col("node").alias("set_id"), F.col("component").alias("family")).unionByName(stars.select(F.col("component").alias("set_id"), F.col("component").alias("family")).distinct())
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(decide, "a long, b long")
-
-
-def _with_components(sets: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Add ``component`` by the links found so far."""
-    if links is None:
-        return sets.withColumn("component", F.col("set_id"))
-    stars = component_stars(links, "a", "b")
-    return sets.join(stars.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-
-
-def _undecided(sets: DataFrame) -> DataFrame:
-    """One row for each set and shingle under which sets of several components meet."""
-    met = sets.withColumn("key", F.explode("keys")).drop("keys")
-    split = met.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    return met.join(split, "key")
-
-
-def _all_links(distinct: DataFrame, candidates: DataFrame, shingles: DataFrame, percent: int) -> DataFrame | None:
-    """Enough links between candidates to connect all that belong together."""
-    links, tried = None, None
-    for _ in range(ROUNDS):
-        met = stored(_undecided(_with_components(candidates, links)), "meetings")
-        if not met.take(1):
-            return links
-        # A set is compared with the most typical set that it meets most often.
-        typical = met.groupBy("key").agg(F.max(F.struct("typical", "set_id", "component")).alias("top"))
-        offers = met.join(typical, "key").where(F.col("component") != F.col("top.component")).groupBy("set_id", F.col("top.set_id").alias("other")).agg(F.count("*").alias("n"))
-        pairs = offers.groupBy("set_id").agg(F.max(F.struct("n", "other"))["other"].alias("other")).select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = stored(_linked(pairs, shingles, percent), "links")
-        links = found if links is None else links.unionByName(found)
-    tiles = distinct.select("set_id", "size", F.explode("tiles").alias("t")).select("set_id", "size", "t.tile", *[F.col("t.bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
-    met = stored(_undecided(_with_components(candidates, links)).join(tiles, ["set_id", "tile"]), "meetings")
-    a, b = met.alias("a"), met.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP)), F.lit(0))
-    fits = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.set_id") < F.col("b.set_id"))
-        & (F.col("a.component") != F.col("b.component"))
-        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        & (F.col("a.shown") + F.col("b.shown") - differ >= 2 * F.greatest("a.least", "b.least"))
-    )
-    pairs = a.join(b, fits).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    return links.unionByName(stored(_linked(pairs, shingles, percent), "links"))
+
+def _in_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Place ``set_id, family, size`` in every tile where it has to be compared."""
+    # Sizes of a pair over the threshold lie in one band or in neighbouring ones.
+    banded = members.withColumn("band", F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int"))
+    slices = F.ceil(F.greatest(F.count("*") / SLICE_SETS, F.sum("size") / SLICE_SHINGLES)).cast("int")
+    counts = banded.groupBy("family", "band").agg(slices.alias("slices"), F.count("*").alias("n"), F.sum("size").alias("shingles"))
+    by_family = counts.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "slices"))).alias("slices"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    small = (F.col("n") <= SLICE_SETS) & (F.col("shingles") <= SLICE_SHINGLES)
+    known = banded.join(sent_if_small(stored(by_family.select("family", "slices", small.alias("small")), "bands")), "family")
+    own = F.pmod(F.xxhash64("set_id"), F.col("slices")[F.col("band")]).cast("int")
+
+    def with_band(step: int) -> Column:
+        other = F.coalesce(F.try_element_at("slices", F.col("band") + step), F.lit(0))
+        tile = lambda k: F.concat_ws("-", *((F.col("band"), F.col("own"), F.col("band") + 1, k) if step > 0 else (F.col("band") - 1, k, F.col("band"), F.col("own")) if step else (F.col("band"), F.least("own", k), F.col("band"), F.greatest("own", k))))
+        return F.when(other > 0, F.transform(F.sequence(F.lit(0), other - 1), tile)).otherwise(F.array().cast("array<string>"))
+
+    all_tiles = F.when(F.col("small"), F.array(F.lit("all"))).otherwise(F.concat(with_band(-1), with_band(0), with_band(1)))
+    part = F.when(F.col("small"), F.lit("all")).otherwise(F.concat_ws("-", "band", "own"))
+    return known.withColumn("own", own).select("set_id", "family", part.alias("part"), F.explode(all_tiles).alias("tile"))
+
+
+def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int = 75) -> list[tuple[int, int]]:
+    """Links that connect all sets of a tile that belong together.
+
+    With two parts only pairs between them are compared, as each part has a tile
+    of its own.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    ids, sizes, parts, sets = ids[order], sizes[order], parts[order], [sets[i] for i in order]
+    width = max(256, 1 << int(4 * sizes[-1] - 1).bit_length())
+    bitmaps = np.stack([np.packbits((np.bincount((s % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)) for s in sets]).view(np.uint64)
+    across = len(set(parts)) > 1
+    group, links = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
+        last = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
+        others = np.arange(i + 1, last)
+        others = others[(group[others] != group[i]) & ((parts[others] != parts[i]) | (not across))]
+        if not len(others):
+            continue
+        total = sizes[others] + sizes[i]
+        most = (total - np.bitwise_count(bitmaps[others] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)) // 2
+        others = others[100 * most >= percent * (total - most)]
+        while len(others):
+            j = others[0]
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                links.append((int(ids[i]), int(ids[j])))
+                group[group == group[j]] = group[i]
+            others = others[1:][group[others[1:]] != group[i]]
+    return links
+
+
+def _links(tiled: DataFrame, percent: int) -> DataFrame:
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
+        return pd.DataFrame(tile_links(tile["set_id"].to_numpy(), sets, tile["part"].to_numpy(), percent), columns=["a", "b"], dtype="int64")
+
+    return tiled.groupBy("family", "tile").applyInPandas(compare, "a long, b long")
 
 
 def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
@@ -194,11 +192,9 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     first = filled.groupBy("set_id").agg(F.min("id").alias("first_id"))
     # Copies of a text show the same; the first one stands for all.
     distinct = stored(filled.join(first.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    candidates = stored(_candidates(distinct, percent), "candidates")
-    wanted = candidates.select("set_id").distinct().join(distinct.select("set_id", "id"), "set_id").select(F.col("id").alias("_id"), "set_id")
-    wanted = stored(wanted, "wanted")
-    if wanted.count() <= SENT_IDS:
-        wanted = F.broadcast(wanted)
+    families = stored(_families(stored(_candidates(distinct, percent), "candidates")), "members")
+    wanted = families.select("set_id").join(distinct.select("set_id", "id"), "set_id").select(F.col("id").alias("_id"), "set_id")
+    wanted = sent_if_small(stored(wanted, "wanted"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,13 +204,11 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id").select("set_id", "_text")
     shingles = stored(texts.mapInArrow(full, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
-    links = _all_links(distinct, candidates, shingles, percent)
-    sets = distinct.select("set_id", F.col("id").alias("first_id"))
-    if links is not None:
-        sets = _with_components(sets, links)
-        lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        sets = sets.join(lowest, "component").select("set_id", "component_id")
-    else:
-        sets = sets.withColumnRenamed("first_id", "component_id")
+    members = stored(families.join(distinct.select("set_id", "size"), "set_id"), "members")
+    links = stored(_links(_in_tiles(members, percent).join(shingles, "set_id"), percent), "links")
+    stars = component_stars(links, "a", "b").withColumnRenamed("node", "set_id")
+    sets = distinct.select("set_id", F.col("id").alias("first_id")).join(stars, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    sets = sets.join(lowest, "component").select("set_id", "component_id")
     found = sketches.select("id", "set_id", "size").join(sets, "set_id", "left")
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

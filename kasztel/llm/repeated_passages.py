@@ -164,7 +164,10 @@ def _repeats_in_entries(docs: DataFrame, entries: DataFrame, length: int) -> Dat
                 data, found = text.as_py().encode(), found.as_py()
                 yield pa.RecordBatch.from_arrays([*(pa.array([e[k] for e in found], pa.int64()) for k in names), pa.array([data[e["first"] : e["last"] + length] for e in found], pa.binary())], names=[*names, "text"])
 
-    texts = docs.join(sent_if_small(stored(by_doc, "entries")), F.col("id") == F.col("_id")).select("text", "entries")
+    by_doc = stored(by_doc, "entries")
+    # The ids alone are short, so only texts that are looked into get shuffled.
+    chosen = docs.join(sent_if_small(by_doc.select("_id")), F.col("id") == F.col("_id"), "left_semi")
+    texts = chosen.join(by_doc, F.col("id") == F.col("_id")).select("text", "entries")
     dictionary = stored(texts.mapInArrow(take, "phrase long, trigger long, uses long, of_trigger long, text binary"), "dictionary")
     few = dictionary.where(F.col("of_trigger") <= LOCAL_ENTRIES).repartition("trigger").sortWithinPartitions("trigger")
     runs = few.mapInArrow(_order_in_tasks(length), "phrase long, low long, high long")

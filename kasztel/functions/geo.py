@@ -56,7 +56,9 @@ def _horner(x2, coeffs, mul, lit):
 def _distance(lon1, lat1, lon2, lat2, lit, sqrt):
     """The ellipsoid distance as a fixed sequence of exact operations; works
     on Spark Columns and on Python floats alike."""
-    mul = lambda a, b: a * b
+    def mul(a, b):
+        return a * b
+
     k = lit(DEG_TO_RAD)
     phi = ((lat1 + lat2) / lit(2.0)) * k
     x2 = phi * phi
@@ -118,16 +120,18 @@ def distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
     return out.t
 
 
-def grid_size(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
-    """Cell width and height in degrees so that any two points within
-    ``radius_m`` lie in the same or adjacent cells, for |lat| <= max_abs_lat."""
+def cell_height(radius_m: float) -> float:
+    """Cell height in degrees: points within the radius lie in neighbouring rows."""
     if not 0 < radius_m <= MAX_RADIUS_M:
         raise ValueError(f"radius must be in (0, {MAX_RADIUS_M}] metres, got {radius_m}")
-    if not 0 < max_abs_lat < 89.0:
-        raise ValueError(f"max_abs_lat must be in (0, 89), got {max_abs_lat}")
-    height = 1.01 * radius_m / METRES_PER_DEGREE_LAT_MIN
-    width = 1.01 * radius_m / (METRES_PER_DEGREE_LON_EQUATOR * math.cos(math.radians(max_abs_lat)))
-    return width, height
+    return 1.01 * radius_m / METRES_PER_DEGREE_LAT_MIN
+
+
+def cell_widths(radius_m: float) -> list[float]:
+    """Cell widths in degrees for latitudes up to 1, 2, ... 90 degrees: points
+    within the radius lie in neighbouring columns. At a pole all share one cell."""
+    widths = [1.01 * radius_m / (METRES_PER_DEGREE_LON_EQUATOR * math.cos(math.radians(d))) for d in range(1, 90)]
+    return [min(w, 360.0) for w in widths] + [360.0]
 
 
 def cell_index(value, size: float) -> Column:

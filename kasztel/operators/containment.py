@@ -1,20 +1,18 @@
 """Point-in-area tests against country areas, without a spatial library.
 
-The plane is cut into square cells of ``cell_deg`` degrees. For every area:
-
-* *edge cells* are the cells touched by the bounding box of some edge; a
-  point there gets the exact even-odd test against the edges near it (the
-  edges touching its run of consecutive edge cells), starting from the known
-  parity east of that run, folded with one integer accumulator;
-* *inside cells* are the remaining cells whose centre lies inside; they are
-  found per cell row by a scanline over the edges crossing the row's centre
-  latitude, with array sorting and ``sequence``, all native;
-* every other cell is outside.
-
-Each point then needs one broadcast hash lookup on its cell, and only the
-small share of points near a border evaluates edges. The cell table grows
-with the areas' extent and detail, not with the number of points; its size is
-measured before it is broadcast, and a shuffle join is used beyond the bound.
+The plane is cut into square cells of ``cell_deg`` degrees.
+
+* A cell that an edge of the area passes through keeps the edges that touch it,
+  and whether its reference point lies inside. A point in it is inside by the
+  number of these edges crossed on the way to the reference point.
+* All other cells of a row are inside or outside as a whole. Inside ones are
+  kept as runs (first and last cell), so a large area costs a few runs a row.
+
+Edges are stored once for each cell they touch, so the table grows with the
+outline's detail and length. It is keyed by row and by blocks of a few degrees.
+Each point needs one hash lookup; only points near a border evaluate edges. The
+table's size is measured before it is broadcast; beyond the bound it is joined
+by a shuffle.
 
 Edges count as inside (a point on an edge is in the area); holes are outside
 and islands inside, by the even-odd rule over all rings of an area.
@@ -25,119 +23,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kasztel.session import materialize
+from kasztel.session import checkpointed
 from kasztel.sources.boundaries import edges
 
 DEFAULT_CELL_DEG = 0.02
-# Largest cell table broadcast to every task, in edge entries plus cells.
+# Largest cell table broadcast to every task, in edge entries, cells and runs.
 MAX_BROADCAST_ENTRIES = 4_000_000
+# Cells of a row that share an entry of the table.
+BLOCK = 256
+# Where a cell's reference point lies in it; outlines with rounded coordinates avoid it.
+REF_X, REF_Y = 0.48712365, 0.51374129
 
-
-def _edge_rows(parsed_areas: DataFrame, cell_deg: float) -> DataFrame:
-    e = edges(parsed_areas)
-    g = F.lit(cell_deg)
-    return e.select(
-        "osm_id", "x1", "y1", "x2", "y2",
-        F.floor(F.least("x1", "x2") / g).cast("long").alias("cx0"),
-        F.floor(F.greatest("x1", "x2") / g).cast("long").alias("cx1"),
-        F.floor(F.least("y1", "y2") / g).cast("long").alias("cy0"),
-        F.floor(F.greatest("y1", "y2") / g).cast("long").alias("cy1"),
-    )
+_EDGE = "struct<x1:double,y1:double,x2:double,y2:double>"
 
 
-def _cell_range(first: Column, last: Column) -> Column:
-    """Cells first..last; empty when the interval holds no cell centre
-    (``sequence`` would count down instead)."""
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+def _edges_by_row(parsed_areas: DataFrame, g: float) -> DataFrame:
+    """One row for each edge and cell row it passes, with its first and last cell there."""
+    e = edges(parsed_areas).select("osm_id", "x1", "y1", "x2", "y2")
+    first, last = F.floor(F.least("y1", "y2") / g), F.floor(F.greatest("y1", "y2") / g)
+    e = e.withColumn("cy", F.explode(F.sequence(first, last)))
+    # The part of the edge inside the row; the margin outweighs rounding.
+    rise = F.col("y2") - F.col("y1")
+    at = lambda y: F.col("x1") + (F.least(F.greatest(y, F.least("y1", "y2")), F.greatest("y1", "y2")) - F.col("y1")) * (F.col("x2") - F.col("x1")) / rise
+    low, high = at(F.col("cy") * g), at((F.col("cy") + 1) * g)
+    flat = rise == 0
+    west = F.when(flat, F.least("x1", "x2")).otherwise(F.least(low, high)) - 1e-9
+    east = F.when(flat, F.greatest("x1", "x2")).otherwise(F.greatest(low, high)) + 1e-9
+    return e.withColumn("cx0", F.floor(west / g)).withColumn("cx1", F.floor(east / g))
 
 
 def cell_table(parsed_areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """``osm_id, cx, cy, base, edges`` for edge cells (``edges`` non-null) and
-    inside cells (``edges`` null). Cells absent from the table are outside.
-
-    Consecutive edge cells of a row form a run. The cell just past a run's
-    east end touches no edge, so its status (from the scanline) is the parity
-    of a ray leaving the run eastwards: ``base``. A point in an edge cell then
-    needs only the edges touching its own run. Built with one shuffle: edges
-    are grouped per (area, cell row) and everything else is array functions
-    over that row's edges.
-    """
+    """``osm_id, cy, block, runs, cells``: per row and block, the runs of inside
+    cells and the cells that edges touch (``base``: reference point inside)."""
     g = float(cell_deg)
-    er = _edge_rows(parsed_areas, cell_deg)
-    rows = (
-        er.select("osm_id", F.explode(F.sequence("cy0", "cy1")).alias("cy"),
-                  F.struct("x1", "y1", "x2", "y2", "cx0", "cx1").alias("e"))
-        .groupBy("osm_id", "cy")
-        .agg(F.collect_list("e").alias("row_edges"))
-    )
-    # Cells of this row touched by an edge's bounding box.
-    touched = F.array_sort(F.array_distinct(F.flatten(
-        F.transform("row_edges", lambda e: F.sequence(e["cx0"], e["cx1"])))))
-    # Scanline at the row's centre latitude: sorted crossings pair up into
-    # inside intervals; cells whose centre lies in one are inside.
-    yc = (F.col("cy").cast("double") + F.lit(0.5)) * F.lit(g)
-    xs = F.array_sort(F.transform(
-        F.filter("row_edges", lambda e: (e["y1"] > yc) != (e["y2"] > yc)),
-        lambda e: e["x1"] + (yc - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])))
-    n_pairs = F.floor(F.size(xs) / 2).cast("int")
-    centre_cells = F.flatten(F.transform(
-        F.sequence(F.lit(0), n_pairs - 1),
-        lambda i: _cell_range(
-            F.ceil(F.get(xs, i * 2) / F.lit(g) - F.lit(0.5)).cast("long"),
-            F.floor(F.get(xs, i * 2 + 1) / F.lit(g) - F.lit(0.5)).cast("long")),
-    ))
-    centre_cells = F.when(n_pairs > 0, F.filter(centre_cells, lambda c: c.isNotNull())).otherwise(
-        F.array().cast("array<bigint>"))
-    per_row = rows.select("osm_id", "cy", "row_edges", xs.alias("xs"), touched.alias("touched"),
-                          F.array_except(centre_cells, touched).alias("inside"))
-    # East ends of the runs: sorted touched cells whose successor is not the
-    # next cell (one pass over the sorted array).
-    n = F.size("touched")
-    ends = F.filter(F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.when((i == n - 1) | (F.get(F.col("touched"), i + 1) != F.get(F.col("touched"), i) + 1),
-                         F.get(F.col("touched"), i))),
-        lambda t: t.isNotNull())
-    per_row = per_row.withColumn("ends", F.when(n > 0, ends).otherwise(F.array().cast("array<bigint>")))
-    edge_struct = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
-    cells = per_row.select("osm_id", "cy", "row_edges", "xs", "ends", F.explode("touched").alias("cx"))
-    # East end of the run holding cx: the first run end at or after cx.
-    cells = cells.withColumn("run_end", F.array_min(F.filter("ends", lambda t: t >= F.col("cx"))))
-    past = (F.col("run_end").cast("double") + F.lit(1.5)) * F.lit(g)
-    base = (F.size(F.filter("xs", lambda x: x > past)) % 2) == 1
-    edge_cells = cells.select(
-        "osm_id", "cx", "cy", base.alias("base"),
-        F.transform(F.filter("row_edges", lambda e: (e["cx1"] >= F.col("cx")) & (e["cx0"] <= F.col("run_end"))),
-                    lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"),
-                                       e["x2"].alias("x2"), e["y2"].alias("y2"))).cast(edge_struct).alias("edges"),
-    )
-    inside_cells = per_row.select("osm_id", "cy", F.explode("inside").alias("cx")).select(
-        "osm_id", "cx", "cy", F.lit(True).alias("base"), F.lit(None).cast(edge_struct).alias("edges"))
-    return edge_cells.unionByName(inside_cells)
-
-
-def _inside_edges(lon: Column, lat: Column, edges_col: Column, base: Column) -> Column:
-    """Even-odd ray test with on-edge detection, folded into one integer:
-    bit 0 is the crossing parity (starting from ``base``, the parity beyond
-    the listed edges), 2 marks a point on an edge; non-zero is inside.
-
-    The crossing test uses the sign of a cross product instead of dividing by
-    the edge height, so horizontal edges need no special case.
+    by_row = _edges_by_row(parsed_areas, g)
+    ref_y = (F.col("cy") + REF_Y) * g
+    crossing = by_row.where((F.col("y1") > ref_y) != (F.col("y2") > ref_y))
+    x = F.col("x1") + (ref_y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    crossings = crossing.groupBy("osm_id", "cy").agg(F.sort_array(F.collect_list(x)).alias("xs"))
+
+    touched = by_row.withColumn("cx", F.explode(F.sequence("cx0", "cx1"))).groupBy("osm_id", "cy", "cx").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2").cast(_EDGE)).alias("edges"))
+    ref_x = (F.col("cx") + REF_X) * g
+    beyond = F.size(F.filter(F.coalesce("xs", F.array().cast("array<double>")), lambda v: v > ref_x))
+    cells = touched.join(crossings, ["osm_id", "cy"], "left").select(
+        "osm_id", "cy", F.floor(F.col("cx") / BLOCK).alias("block"),
+        F.struct("cx", F.struct((beyond % 2 == 1).alias("base"), "edges")).alias("cell"))
+    cells = cells.groupBy("osm_id", "cy", "block").agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
+
+    # Reference points between an odd crossing and the next one are inside.
+    pair = F.explode(F.sequence(F.lit(0), F.floor(F.size("xs") / 2).cast("int") - 1))
+    runs = crossings.where(F.size("xs") >= 2).select("osm_id", "cy", "xs", pair.alias("i")).select(
+        "osm_id", "cy",
+        F.ceil(F.get("xs", F.col("i") * 2) / g - REF_X).alias("first"),
+        F.floor(F.get("xs", F.col("i") * 2 + 1) / g - REF_X).alias("last")).where("first <= last")
+    runs = runs.withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / BLOCK), F.floor(F.col("last") / BLOCK))))
+    runs = runs.groupBy("osm_id", "cy", "block").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return runs.join(cells, ["osm_id", "cy", "block"], "full_outer")
+
+
+def _inside_cell(lon: Column, lat: Column, cx: Column, cy: Column, cell: Column, g: float) -> Column:
+    """Even-odd test by the edges crossed on the way to the reference point, first
+    along the parallel and then along the meridian, folded into one integer:
+    bit 0 is the parity, 2 marks a point on an edge; non-zero is inside.
     """
+    ref_x, ref_y = (cx + REF_X) * g, (cy + REF_Y) * g
+
     def step(acc: Column, e: Column) -> Column:
         x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
-        cross = (x2 - x1) * (lat - y1) - (lon - x1) * (y2 - y1)
-        crosses = ((y1 > lat) != (y2 > lat)) & ((cross > 0) == (y2 > y1))
+        side = lambda x, y: (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+        here, corner, there = side(lon, lat), side(ref_x, lat), side(ref_x, ref_y)
         on_edge = (
-            (cross == 0)
+            (here == 0)
             & (lon >= F.least(x1, x2)) & (lon <= F.greatest(x1, x2))
             & (lat >= F.least(y1, y2)) & (lat <= F.greatest(y1, y2))
         )
+        along_parallel = ((y1 > lat) != (y2 > lat)) & ((here > 0) != (corner > 0))
+        along_meridian = ((x1 > ref_x) != (x2 > ref_x)) & ((corner > 0) != (there > 0))
         return (F.when(acc >= 2, F.lit(2)).when(on_edge, F.lit(2))
-                .when(crosses, F.lit(1) - acc).otherwise(acc))
+                .when(along_parallel != along_meridian, F.lit(1) - acc).otherwise(acc))
 
-    start = F.when(base, F.lit(1)).otherwise(F.lit(0))
-    return F.aggregate(edges_col, start, step) != 0
+    return F.aggregate(cell["edges"], F.when(cell["base"], F.lit(1)).otherwise(F.lit(0)), step) != 0
 
 
 def areas_containing(
@@ -151,33 +117,37 @@ def areas_containing(
 ) -> DataFrame:
     """Rows of ``points`` joined to every area containing them (adds ``osm_id``).
 
-    The cell table is written to the shared folder once per session; its
+    The cell table is written to the shared folder; its
     measured size decides between a broadcast and a shuffle join.
 
     A point inside two overlapping areas appears twice; a point in none is
     dropped; points with a null coordinate never match.
     """
     if broadcast_cells is None or single_area:
-        cells = materialize(cells)
-        stats = cells.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.size("edges"), F.lit(0))),
+        cells = checkpointed(cells)
+        stored_edges = F.aggregate(F.map_values("cells"), F.lit(0), lambda n, c: n + 1 + F.size(c["edges"]))
+        stats = cells.agg(F.sum(1 + F.greatest(F.size("runs"), F.lit(0)) + F.coalesce(stored_edges, F.lit(0))),
                           F.countDistinct("osm_id")).first()
-        if single_area and (stats[2] or 0) > 1:
-            raise ValueError(f"{stats[2]} areas match where one was expected")
+        if single_area and (stats[1] or 0) > 1:
+            raise ValueError(f"{stats[1]} areas match where one was expected")
         if broadcast_cells is None:
-            broadcast_cells = (stats[0] or 0) + (stats[1] or 0) <= MAX_BROADCAST_ENTRIES
-    c = cells.select("osm_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("base").alias("_base"),
-                     F.col("edges").alias("_edges"))
+            broadcast_cells = (stats[0] or 0) <= MAX_BROADCAST_ENTRIES
+    c = cells.select("osm_id", F.col("cy").alias("_cy"), F.col("block").alias("_block"), F.col("runs").alias("_runs"),
+                     F.col("cells").alias("_cells"))
     if broadcast_cells:
         c = F.broadcast(c)
-    g = F.lit(cell_deg)
+    g = float(cell_deg)
     p = (
         points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-        .withColumn("_cx", F.floor(F.col(lon) / g).cast("long"))
-        .withColumn("_cy", F.floor(F.col(lat) / g).cast("long"))
+        .withColumn("_cx", F.floor(F.col(lon) / g))
+        .withColumn("_cy", F.floor(F.col(lat) / g))
+        .withColumn("_block", F.floor(F.col("_cx") / BLOCK))
     )
-    joined = p.join(c, ["_cx", "_cy"])
-    inside = F.col("_edges").isNull() | _inside_edges(F.col(lon), F.col(lat), F.col("_edges"), F.col("_base"))
-    return joined.where(inside).drop("_cx", "_cy", "_base", "_edges")
+    joined = p.join(c, ["_cy", "_block"]).withColumn("_cell", F.try_element_at("_cells", F.col("_cx")))
+    in_run = F.exists("_runs", lambda r: (r["first"] <= F.col("_cx")) & (r["last"] >= F.col("_cx")))
+    inside = F.when(F.col("_cell").isNull(), F.coalesce(in_run, F.lit(False))).otherwise(
+        _inside_cell(F.col(lon), F.col(lat), F.col("_cx"), F.col("_cy"), F.col("_cell"), g))
+    return joined.where(inside).drop("_cx", "_cy", "_block", "_runs", "_cells", "_cell")
 
 
 def select_area(parsed_areas: DataFrame, code: str) -> DataFrame:

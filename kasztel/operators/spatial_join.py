@@ -5,40 +5,36 @@ integer grid cell sized so that any two points within the radius share a cell
 or touch one; one side is exploded to its 3 x 3 neighbourhood and the join is
 an equi-join on the cell, followed by the exact distance test. Each pair is
 produced exactly once, because the unexploded side has one cell per point.
+
+Cells widen towards the poles, row by row, as degrees of longitude shrink.
+Points that can't exist (beyond 90 degrees of latitude or 180 of longitude)
+pair with nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kasztel.functions.geo import cell_index, grid_size, spheroid_distance
+from kasztel.functions.geo import cell_height, cell_index, cell_widths, spheroid_distance
 
-DEFAULT_MAX_ABS_LAT = 72.0
 
+def _on_earth(df: DataFrame, lon: str, lat: str) -> DataFrame:
+    return df.where(F.col(lon).between(-180, 180) & F.col(lat).between(-90, 90))
 
-def _cells(df: DataFrame, lon: str, lat: str, w: float, h: float, max_abs_lat: float) -> DataFrame:
-    guard = F.when(
-        F.abs(F.col(lat)) > F.lit(max_abs_lat),
-        F.raise_error(F.lit(f"latitude beyond {max_abs_lat} degrees; raise max_abs_lat")),
-    ).otherwise(F.lit(True))
-    return (
-        df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-        .where(guard)
-        .withColumn("_cx", cell_index(lon, w))
-        .withColumn("_cy", cell_index(lat, h))
-    )
 
+def _width(row: Column, radius_m: float) -> Column:
+    """Cell width in a row, by the degree of latitude farthest from the equator
+    that the row and its neighbours reach."""
+    degree = F.least(F.floor((F.abs(row) + 2) * F.lit(cell_height(radius_m))), F.lit(89)).cast("int")
+    return F.element_at(F.array(*map(F.lit, cell_widths(radius_m))), degree + 1)
 
-def _neighbourhood(df: DataFrame) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    return (
-        df.withColumn("_o", F.explode(offsets))
-        .withColumn("_cx", F.col("_cx") + F.col("_o.dx"))
-        .withColumn("_cy", F.col("_cy") + F.col("_o.dy"))
-        .drop("_o")
-    )
+
+def _cells(df: DataFrame, lon: str, lat: str, radius_m: float, neighbours: bool) -> DataFrame:
+    steps = (-1, 0, 1) if neighbours else (0,)
+    rows = df.withColumn("_cy", F.explode(F.array(*[cell_index(lat, cell_height(radius_m)) + d for d in steps])))
+    column = F.floor(F.col(lon) / _width(F.col("_cy"), radius_m))
+    return rows.withColumn("_cx", F.explode(F.array(*[column + d for d in steps])))
 
 
 def pairs_within(
@@ -51,24 +47,18 @@ def pairs_within(
     right_lon: str,
     right_lat: str,
     explode: str = "right",
-    max_abs_lat: float = DEFAULT_MAX_ABS_LAT,
     inclusive: bool = True,
     distance_col: str = "distance_m",
 ) -> DataFrame:
     """Every (left row, right row) pair at most ``radius_m`` metres apart.
 
-    Column names of the two sides must be distinct. Rows with a null
-    coordinate never pair. ``explode`` names the side replicated to its 3 x 3
+    Column names of the two sides must be distinct. Rows with a null or
+    impossible coordinate never pair. ``explode`` names the side replicated to its 3 x 3
     cell neighbourhood: pick the smaller one. ``inclusive=False`` keeps pairs
     strictly closer than the radius.
     """
-    w, h = grid_size(radius_m, max_abs_lat)
-    lc = _cells(left, left_lon, left_lat, w, h, max_abs_lat)
-    rc = _cells(right, right_lon, right_lat, w, h, max_abs_lat)
-    if explode == "right":
-        rc = _neighbourhood(rc)
-    else:
-        lc = _neighbourhood(lc)
+    lc = _cells(_on_earth(left, left_lon, left_lat), left_lon, left_lat, radius_m, explode == "left")
+    rc = _cells(_on_earth(right, right_lon, right_lat), right_lon, right_lat, radius_m, explode == "right")
     joined = lc.join(rc, ["_cx", "_cy"]).drop("_cx", "_cy")
     d = spheroid_distance(left_lon, left_lat, right_lon, right_lat)
     joined = joined.withColumn(distance_col, d)
@@ -88,7 +78,6 @@ def nearest_within(
     lat: str = "lat",
     candidate_lon: str = "lon",
     candidate_lat: str = "lat",
-    max_abs_lat: float = DEFAULT_MAX_ABS_LAT,
     distance_col: str = "distance_m",
 ) -> DataFrame:
     """Every ``left`` row once, with the nearest candidate within the radius.
@@ -118,7 +107,7 @@ def nearest_within(
     pairs = pairs_within(
         left_pts, cand_pts, radius_m,
         left_lon="_plon", left_lat="_plat", right_lon="_clon", right_lat="_clat",
-        explode="left", max_abs_lat=max_abs_lat, distance_col="_d",
+        explode="left", distance_col="_d",
     )
     best = pairs.groupBy("_plon", "_plat").agg(
         F.min(F.struct(F.col("_d"), F.col("_c._cid").alias("_cid"), F.col("_c"))).alias("_best")

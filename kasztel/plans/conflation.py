@@ -23,7 +23,7 @@ from kasztel.plans.places import HOME_COUNTRY, heritage_pois
 from kasztel.sources.boundaries import parse_boundaries
 from kasztel.sources.layers import feature_json_for, layer_columns, property_names, scan_layer
 from kasztel.sources.places import POI_ATTRIBUTES
-from kasztel.session import materialize
+from kasztel.session import checkpointed
 from kasztel.sources.tables import read_table
 
 CASTLE_SNAPSHOT = "2026-03-16"
@@ -117,11 +117,11 @@ def _layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None)
 
 
 def _dedup_layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None) -> DataFrame:
-    """A layer reduced to one record per point, stored once per session: the
-    pairs, the merge and the reports all read the same copy."""
+    """A layer reduced to one record per point, stored as the pairs and the
+    merge both read it."""
     features = read_table(spark, data_dir, "layer_features")
     scanned = scan_layer(features, layer, snapshot, distinct=False).select(*layer_columns(layer))
-    return materialize(dedup_on_point(scanned))
+    return checkpointed(dedup_on_point(scanned))
 
 
 def _pois(spark: SparkSession, data_dir: str, code: str = HOME_COUNTRY) -> DataFrame:

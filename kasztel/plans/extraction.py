@@ -16,6 +16,7 @@ and left out of the layer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from kasztel.operators.pages import (
     all_captures, extract_description_pages, extract_detail_pages, extract_index_pages,
     extract_list_pages, extract_location_pages, latest_good, latest_page_capture_of, trim_text,
 )
-from kasztel.session import materialize, stored
+from kasztel.session import checkpointed
 from kasztel.sources.tables import read_table
 
 REGISTRY_HOST = "https://rejestr-warowni.example"
@@ -111,15 +112,6 @@ def _outside(lon: Column, lat: Column, box: tuple[float, float, float, float] |
     return lon.isNotNull() & ~((lon >= xmin) & (lon <= xmax) & (lat >= ymin) & (lat <= ymax))
 
 
-def _store(tag: str, caps: "Captures", params: tuple, df: DataFrame) -> DataFrame:
-    """Record sets are written once per session and captures tables."""
-    return materialize(df, tag, [caps.site_pages, caps.admin_pages], params)
-
-
-def _stored(tag: str, caps: "Captures", params: tuple = ()) -> DataFrame | None:
-    return stored(caps.site_pages.sparkSession, tag, [caps.site_pages, caps.admin_pages], params)
-
-
 def _cell(cells: str, i: int) -> Column:
     return F.get(F.col(cells), i)
 
@@ -127,11 +119,18 @@ def _cell(cells: str, i: int) -> Column:
 # --- captures -------------------------------------------------------------------
 
 class Captures:
-    """The capture tables of one run, read once and shared by the jobs."""
+    """The capture tables of one run, and the tables that its steps share."""
 
     def __init__(self, site_pages: DataFrame, admin_pages: DataFrame):
         self.site_pages = site_pages
         self.admin_pages = admin_pages
+        self._shared: dict[tuple, DataFrame] = {}
+
+    def once(self, *key: object, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table called ``key``, built and stored when it is first asked for."""
+        if key not in self._shared:
+            self._shared[key] = checkpointed(build())
+        return self._shared[key]
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Captures":
@@ -146,12 +145,12 @@ class Captures:
 # --- paged listings -------------------------------------------------------------
 
 def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
-    """Parsed list pages of ``listings`` (one row per page), written once to
-    the shared folder so each page is parsed once although the listing end is
-    found from the same pages."""
-    hit = _stored("list_pages", caps, tuple(listings))
-    if hit is not None:
-        return hit
+    """Parsed list pages of ``listings`` (one row per page), stored once for a
+    run, as the listing end is found from the same pages."""
+    return caps.once("list_pages", *listings, build=lambda: _parse_listings(caps, listings))
+
+
+def _parse_listings(caps: Captures, listings: list[str]) -> DataFrame:
     site = [lst for lst in listings if lst in ("registry", "manors")]
     admin = [lst for lst in listings if lst not in ("registry", "manors")]
     parts = []
@@ -162,8 +161,7 @@ def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
     pages = reduce(DataFrame.unionByName, parts)
     container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
     pages = pages.select("listing", "page_offset", "url", container.alias("container"), "html")
-    return materialize(extract_list_pages(pages), "list_pages", [caps.site_pages, caps.admin_pages],
-                       tuple(listings))
+    return extract_list_pages(pages)
 
 
 def listing_ends(parsed: DataFrame) -> DataFrame:
@@ -299,11 +297,12 @@ def _page_fields(details: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 def registry_records(caps: Captures) -> DataFrame:
     """All registry list rows with at least 9 cells, decoded, with ``reason``
-    set on the ones to quarantine. Stored once per session: the layer, the
+    set on the ones to quarantine. Stored once for a run: the layer, the
     quarantine and the reports read the same copy."""
-    hit = _stored("registry_records", caps)
-    if hit is not None:
-        return hit
+    return caps.once("registry_records", build=lambda: _registry_records(caps))
+
+
+def _registry_records(caps: Captures) -> DataFrame:
     rows = listing_rows(caps, ["registry"]).where(F.size("cells") >= 9)
     link = F.get(F.col("links"), 8)
     lst = rows.select(
@@ -333,7 +332,7 @@ def registry_records(caps: Captures) -> DataFrame:
         (F.col("data_aktualizacji.present") & ~v2, "invalid date"),
         ((F.col("lat.present") & lat.isNull()) | (F.col("lon.present") & lon.isNull()), "coordinate not a plain decimal"),
     )
-    return _store("registry_records", caps, (), joined.select(
+    return joined.select(
         code_lookup(PROVINCES, F.col("province_code")).alias("wojewodztwo"),
         F.col("county_name").alias("powiat"),
         F.col("municipality_name").alias("gmina"),
@@ -344,7 +343,7 @@ def registry_records(caps: Captures) -> DataFrame:
         F.coalesce(F.col("url"), F.col("list_url")).alias("url"),
         lon.alias("lon"), lat.alias("lat"),
         reason.alias("reason"),
-    ))
+    )
 
 
 def _accepted(records: DataFrame, columns: list[str], strict: bool) -> DataFrame:
@@ -409,10 +408,11 @@ def guide_fields_of(descriptions: DataFrame) -> DataFrame:
 
 def guide_records(caps: Captures) -> DataFrame:
     """One row per index link with its fields, coordinates, status and reason
-    (stored once per session, like the registry records)."""
-    hit = _stored("guide_records", caps)
-    if hit is not None:
-        return hit
+    (stored once for a run, like the registry records)."""
+    return caps.once("guide_records", build=lambda: _guide_records(caps))
+
+
+def _guide_records(caps: Captures) -> DataFrame:
     index = guide_index(caps)
     links = guide_links_of(index)
     desc = guide_descriptions(caps)
@@ -441,7 +441,7 @@ def guide_records(caps: Captures) -> DataFrame:
                  F.col(f"{f}.icon_alt").alias(f"{f}_tekst"), F.col(f"{f}.text").alias(f"{f}_opis")]
     cols += [lon.alias("lon"), lat.alias("lat"), status.alias("location_status"), reason.alias("reason"),
              "index_offset", "pos"]
-    return _store("guide_records", caps, (), joined.select(*cols))
+    return joined.select(*cols)
 
 
 def guide_layer(caps: Captures, strict: bool = False) -> DataFrame:
@@ -457,9 +457,10 @@ def manor_records(caps: Captures,
     """All manor list rows, decoded, with ``reason`` set on the ones to
     quarantine. ``coordinate_box`` (lon/lat min, max) optionally rejects
     points outside it, which catches decimal commas read as separators."""
-    hit = _stored("manor_records", caps, (coordinate_box,))
-    if hit is not None:
-        return hit
+    return caps.once("manor_records", coordinate_box, build=lambda: _manor_records(caps, coordinate_box))
+
+
+def _manor_records(caps: Captures, coordinate_box: tuple[float, float, float, float] | None) -> DataFrame:
     rows = listing_rows(caps, ["manors"])
     link = F.get(F.col("links"), 9)
     is_short = F.size("cells") < 10
@@ -501,7 +502,7 @@ def manor_records(caps: Captures,
         (F.col("data_wprowadzenia.present") & ~v1, "invalid date"),
         (F.col("data_aktualizacji.present") & ~v2, "invalid date"),
     )
-    return _store("manor_records", caps, (coordinate_box,), codes.select(
+    return codes.select(
         F.col("nazwa_sp.value").alias("nazwa_sp"),
         code_lookup(PROVINCES, F.col("_p")).alias("wojewodztwo"),
         F.col("county_name").alias("powiat"),
@@ -516,7 +517,7 @@ def manor_records(caps: Captures,
         F.coalesce(F.col("url"), F.col("list_url")).alias("url"),
         lon.alias("lon"), lat.alias("lat"),
         reason.alias("reason"),
-    ))
+    )
 
 
 def manor_layer(caps: Captures, strict: bool = False,
@@ -752,15 +753,17 @@ def listing_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .cast("long").alias("pages_used"),
         F.sum(F.when(F.col("page_offset") > F.col("end_offset"), 1).otherwise(0)).cast("long").alias("stale_pages"),
         F.max("page_offset").alias("max_offset"),
-        F.collect_set("page_offset").alias("offsets"),
     )
     upper = F.coalesce(F.col("end_offset"), F.col("max_offset"))
-    expected = F.sequence(F.lit(0), upper, F.lit(100))
-    missing = F.filter(expected, lambda o: (o < upper) & ~F.array_contains(F.col("offsets"), o))
+    # Offsets 0, 100, ... below the end are expected; distinct ones present are taken off.
+    present = pages.where((F.col("page_offset") % 100 == 0) & (F.col("page_offset") >= 0)).select("listing", "page_offset").distinct()
+    present = present.join(F.broadcast(per.select("listing", upper.alias("upper"))), "listing").where("page_offset < upper")
+    per = per.join(present.groupBy("listing").agg(F.count(F.lit(1)).alias("n_present")), "listing", "left")
+    missing = F.ceil(upper / 100) - F.coalesce("n_present", F.lit(0))
     rows = listing_rows_of(parsed).groupBy("listing").agg(F.count(F.lit(1)).alias("data_rows"))
     return per.join(rows, "listing", "left").select(
         "listing", F.col("end_offset").cast("int").alias("end_offset"), "pages_used",
-        F.size(missing).cast("long").alias("missing_offsets"), "stale_pages",
+        missing.cast("long").alias("missing_offsets"), "stale_pages",
         F.coalesce(F.col("data_rows"), F.lit(0)).cast("long").alias("data_rows"))
 
 

@@ -19,7 +19,7 @@ from kasztel.sources.boundaries import country_code, parse_boundaries
 from kasztel.sources.places import (
     HERITAGE_CATEGORIES, HOME_BOX, box_contains_bbox, poi_columns, with_point,
 )
-from kasztel.session import materialize, stored
+from kasztel.session import checkpointed
 from kasztel.sources.tables import read_table
 
 HOME_COUNTRY = "PL"
@@ -28,31 +28,27 @@ HOME_COUNTRY = "PL"
 # --- DataFrame-level building blocks ---------------------------------------
 
 def places_in_country(places: DataFrame, boundaries: DataFrame, code: str = HOME_COUNTRY,
-                      box: tuple[float, float, float, float] = HOME_BOX,
                       cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Places whose box lies in ``box`` and whose point lies in area ``code``.
+    """Places whose point lies in area ``code``.
 
-    Columns: all of ``places`` plus ``lon`` and ``lat``.
+    In the home country a place's box must lie in the search box as well, which
+    lets the scan skip all other regions. Other areas have no such rule, and
+    boxes may miss their point, so all places are tested there. Columns: all of
+    ``places`` plus ``lon`` and ``lat``.
     """
     area = select_area(parse_boundaries(boundaries), code)
-    bands = cell_table(area, cell_deg)
-    in_box = with_point(places.where(box_contains_bbox(box)))
-    return within_area(in_box, bands, cell_deg)
+    chosen = places.where(box_contains_bbox(HOME_BOX)) if code == HOME_COUNTRY else places
+    return within_area(with_point(chosen), cell_table(area, cell_deg), cell_deg)
 
 
 def heritage_pois(places: DataFrame, boundaries: DataFrame, code: str = HOME_COUNTRY,
                   categories: tuple[str, ...] = HERITAGE_CATEGORIES) -> DataFrame:
     """The POI layer: heritage places in the country, flattened to 10 columns.
 
-    The layer is stored once per session in the shared folder and reused by
-    the conflation and enrichment jobs.
+    The layer is stored in the shared folder, as jobs read it more than once.
     """
-    hit = stored(places.sparkSession, "heritage_pois", [places, boundaries], (code, tuple(categories)))
-    if hit is not None:
-        return hit
     chosen = places.where(F.col("basic_category").isin(*categories))
-    pois = poi_columns(places_in_country(chosen, boundaries, code))
-    return materialize(pois, "heritage_pois", [places, boundaries], (code, tuple(categories)))
+    return checkpointed(poi_columns(places_in_country(chosen, boundaries, code)))
 
 
 def census(in_country: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _complete_parts(spark: SparkSession, path: str, key: str) -> dict[str, str]:
+    """Finished ``key=value`` folders under ``path`` by value; a stopped write
+    leaves none of the ``_SUCCESS`` marks that these have."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    parts = [f.getPath().getParent() for f in found]
+    return {p.getName().split("=", 1)[1]: p.toString() for p in parts}
+
+
 # --- POI layer --------------------------------------------------------------------
 
 def poi_layer_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -75,8 +84,8 @@ def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None =
     """Upsert every shared registry/guide snapshot's merged castles into one table.
 
     Each applied snapshot writes a new version ``<store>/applied=<date>``. A
-    restarted run reads the newest version and applies only later snapshots,
-    so a stop loses nothing and repeats nothing.
+    restarted run reads the newest complete version and applies only later
+    snapshots, so a stop loses nothing and repeats nothing.
     """
     store = store or fresh_path(spark, "castle_history")
     features = read_table(spark, data_dir, "layer_features")
@@ -87,11 +96,9 @@ def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None =
     )
     snapshots = [r["snapshot_date"] for r in dates]
     state, applied = None, None
-    if _path_exists(spark, store):
-        versions = spark.read.parquet(store)
-        applied = versions.agg(F.max("applied")).first()[0]
-        if applied is not None:
-            state = versions.where(F.col("applied") == F.lit(applied)).drop("applied")
+    if versions := _complete_parts(spark, store, "applied"):
+        newest = max(versions)
+        state, applied = spark.read.parquet(versions[newest]), datetime.date.fromisoformat(newest)
     pois = heritage_pois(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "boundaries"))
     for snap in snapshots:
         if applied is not None and snap <= applied:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and intermediate tables.
 
-    The folder is the one the session names in ``spark.checkpoint.dir``. Only
-    when the session names none (a local session, as in tests) a fresh local
-    folder is created and registered, so ``DataFrame.checkpoint()`` works.
+    The folder is the one the session names in ``spark.checkpoint.dir``. A
+    local session that names none gets a fresh local folder; on a cluster that
+    would be invisible to the executors, so it is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="kasztel-")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir().rstrip("/")
@@ -80,45 +82,10 @@ def _package_zip(spark: SparkSession) -> str:
     return path
 
 
-_materialized: dict[tuple, list] = {}
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a table that several steps of one job read to the shared folder.
 
-
-def materialize(df, tag: str | None = None, inputs: list | None = None, params: tuple = ()):
-    """Checkpoint ``df`` to the shared folder once per session and reuse it.
-
-    Shared intermediate tables (the POI layer, cell tables of country areas,
-    parsed pages, catalogue records) feed several jobs. The first job
-    computes and writes them; later jobs asking for the same table read the
-    written copy. Inputs are assumed unchanged for the life of the session.
-
-    Without ``tag`` a table is recognised by its plan. Plans holding Python
-    functions never compare equal across calls, so such tables pass a
-    ``tag``, the ``params`` that shape them and the ``inputs`` they are
-    computed from; they are recognised by those instead.
+    Each job writes its own, so a later job sees files that arrived since.
     """
-    spark = df.sparkSession
-    app = (spark.sparkContext.applicationId, id(spark))
-    if tag is None:
-        key = (app, "plan", df.semanticHash())
-        probe = [df]
-    else:
-        key = (app, tag, params)
-        probe = list(inputs or [])
-    for sources, stored in _materialized.get(key, []):
-        if len(sources) == len(probe) and all(a.sameSemantics(b) for a, b in zip(sources, probe)):
-            return stored
-    shared_dir(spark)
-    stored = df.checkpoint()
-    _materialized.setdefault(key, []).append((probe, stored))
-    return stored
-
-
-def stored(spark: SparkSession, tag: str, inputs: list, params: tuple = ()):
-    """The table ``materialize`` wrote for ``tag``/``params``/``inputs`` in
-    this session, or None; lets callers skip building a plan they already
-    have."""
-    key = ((spark.sparkContext.applicationId, id(spark)), tag, params)
-    for sources, table in _materialized.get(key, []):
-        if len(sources) == len(inputs) and all(a.sameSemantics(b) for a, b in zip(sources, inputs)):
-            return table
-    return None
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -27,9 +27,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     part files), with the table's own schema."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
+    # A stream takes folders or patterns, so a single file is given as a pattern
+    # that matches nothing else.
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path + "*"))
+            .parquet(path[:-1] + "[t]"))
 
 
 def capture_stream(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("site_pages", "admin_pages"),
@@ -47,6 +49,12 @@ def view_key() -> F.Column:
     return F.coalesce(F.col("view"), F.lit(-1))
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> DataFrame | None:
     """Run ``stream`` until all available input is processed, writing each
     micro-batch's rows to ``<store>/log/batch=<id>``; return the whole log.
@@ -70,10 +78,9 @@ def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> Da
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(log_dir)
-    except Exception:
+    if not written(spark, log_dir):
         return None
+    return spark.read.parquet(log_dir)
 
 
 def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:

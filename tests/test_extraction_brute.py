@@ -44,7 +44,9 @@ def _dicts(pages, site, container):
     counties, munis = {}, {}
     for kind, target in (("county", counties), ("municipality", munis)):
         for off, pos, cells, _, _ in sorted(_listing(pages, f"{site}_{kind}", container)):
-            get = lambda i: cells[i] if i < len(cells) else ""
+            def get(i, cells=cells):
+                return cells[i] if i < len(cells) else ""
+
             if not get(1) or not get(2):
                 continue
             if kind == "county":
@@ -261,7 +263,9 @@ def test_conflicts_and_code_reports(spark, data_root, which):
         for kind, n in (("county", 2), ("municipality", 3)):
             seen = {}
             for off, pos, cells, _, _ in sorted(_listing(pages, f"{site}_{kind}", container)):
-                get = lambda i: cells[i] if i < len(cells) else ""
+                def get(i, cells=cells):
+                    return cells[i] if i < len(cells) else ""
+
                 if not get(1) or not get(2):
                     continue
                 key = "/".join(get(i) for i in range(1, n + 1))

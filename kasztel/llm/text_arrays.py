@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as numpy arrays: bytes, words and hashes.
 
-A batch is walked in slices of a few megabytes, so the arrays of one task stay
+A batch is walked in slices of some hundred kilobytes, so the arrays of one task stay
 small whatever the batch holds; only a text longer than a slice gets a larger
 one of its own.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 
 #: Spaces between words: blank and the control characters 9 to 13.
 IS_SPACE = np.zeros(256, bool)
@@ -64,7 +64,7 @@ def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n-1 of the hash base and of its inverse, modulo 2^64."""
-    size = max(1 << 20, 1 << int(n).bit_length())
+    size = max(1 << 18, 1 << int(n).bit_length())
     forward, inverse = _powers_up_to(size)
     return forward[:n], inverse[:n]
 

@@ -62,6 +62,20 @@ def latest_good(captures: DataFrame) -> DataFrame:
                          F.col("c.html").alias("html"))
 
 
+def latest_extracted(captures: DataFrame, columns: list, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``extract`` makes of the latest status-200 capture of every page.
+
+    Page text is parsed where it is read. Only addresses, times and the parsed
+    rows are shuffled to choose each page's capture, never the text itself.
+    """
+    good = captures.where(F.col("status") == 200).withColumn(VIEW_KEY, _view_key())
+    page, keys = ["_url", "_view_key"], ["_url", "_view_key", "_fetched_at"]
+    named = [F.col("url").alias("_url"), F.col(VIEW_KEY).alias("_view_key")]
+    chosen = good.select(*named, "fetched_at").groupBy(*page).agg(F.max("fetched_at").alias("_fetched_at"))
+    parsed = extract(good.select(*named, F.col("fetched_at").alias("_fetched_at"), *columns, "html"))
+    return parsed.join(chosen, keys, "left_semi").dropDuplicates(page).drop(*keys)
+
+
 def capture_stats(captures: DataFrame) -> DataFrame:
     """Per page: distinct captures, and failures after the chosen capture.
 

@@ -28,8 +28,8 @@ from kasztel.functions.text import (
     parse_plain_decimal,
 )
 from kasztel.operators.pages import (
-    all_captures, extract_description_pages, extract_detail_pages, extract_index_pages,
-    extract_list_pages, extract_location_pages, latest_good, latest_page_capture_of, trim_text,
+    extract_description_pages, extract_detail_pages, extract_index_pages,
+    extract_list_pages, extract_location_pages, latest_extracted, latest_page_capture_of, trim_text,
 )
 from kasztel.session import checkpointed
 from kasztel.sources.tables import read_table
@@ -136,10 +136,12 @@ class Captures:
     def load(cls, spark: SparkSession, data_dir: str) -> "Captures":
         return cls(read_table(spark, data_dir, "site_pages"), read_table(spark, data_dir, "admin_pages"))
 
-    def latest(self, where: Column, admin: bool = False) -> DataFrame:
-        """Latest good capture of the pages matching ``where`` (pushed to the scan)."""
+    def latest(self, where: Column, columns: list, extract: Callable[[DataFrame], DataFrame],
+               admin: bool = False) -> DataFrame:
+        """``columns`` and the extracted rows of the latest good capture of the
+        pages matching ``where`` (pushed to the scan)."""
         src = self.admin_pages if admin else self.site_pages
-        return latest_good(all_captures(src.where(where)))
+        return latest_extracted(src.where(where), columns, extract)
 
 
 # --- paged listings -------------------------------------------------------------
@@ -153,15 +155,10 @@ def listing_pages(caps: Captures, listings: list[str]) -> DataFrame:
 def _parse_listings(caps: Captures, listings: list[str]) -> DataFrame:
     site = [lst for lst in listings if lst in ("registry", "manors")]
     admin = [lst for lst in listings if lst not in ("registry", "manors")]
-    parts = []
-    if site:
-        parts.append(caps.latest(F.col("listing").isin(*site)))
-    if admin:
-        parts.append(caps.latest(F.col("listing").isin(*admin), admin=True))
-    pages = reduce(DataFrame.unionByName, parts)
-    container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
-    pages = pages.select("listing", "page_offset", "url", container.alias("container"), "html")
-    return extract_list_pages(pages)
+    columns = ["listing", "page_offset", "url", code_lookup(LISTING_CONTAINERS, F.col("listing")).alias("container")]
+    parts = [caps.latest(F.col("listing").isin(*wanted), columns, extract_list_pages, admin=wanted is admin)
+             for wanted in (site, admin) if wanted]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def listing_ends(parsed: DataFrame) -> DataFrame:
@@ -244,8 +241,8 @@ def municipality_dictionary_of(caps: Captures, sites: tuple[str, ...] = SITES) -
 def detail_pages(caps: Captures, host: str) -> DataFrame:
     """Parsed detail pages of one site: url, has_container, has_table, rows."""
     where = F.col("listing").isNull() & F.col("view").isNull() & F.col("url").startswith(host)
-    pages = caps.latest(where).select("url", F.lit(DETAIL_CONTAINERS[host]).alias("container"), "html")
-    return extract_detail_pages(pages).drop("container")
+    columns = ["url", F.lit(DETAIL_CONTAINERS[host]).alias("container")]
+    return caps.latest(where, columns, extract_detail_pages).drop("container")
 
 
 def label_values_of(details: DataFrame) -> DataFrame:
@@ -363,9 +360,8 @@ def registry_layer(caps: Captures, strict: bool = False) -> DataFrame:
 
 def guide_index(caps: Captures) -> DataFrame:
     """Parsed index pages: index_offset, url, has_container, hrefs."""
-    pages = caps.latest(F.col("listing") == "guide_index").select(
-        F.col("page_offset").alias("index_offset"), "url", "html")
-    return extract_index_pages(pages)
+    return caps.latest(F.col("listing") == "guide_index", [F.col("page_offset").alias("index_offset"), "url"],
+                       extract_index_pages)
 
 
 def guide_links_of(index: DataFrame) -> DataFrame:
@@ -374,13 +370,11 @@ def guide_links_of(index: DataFrame) -> DataFrame:
 
 
 def guide_descriptions(caps: Captures) -> DataFrame:
-    pages = caps.latest(F.col("view") == 1).select("url", "html")
-    return extract_description_pages(pages)
+    return caps.latest(F.col("view") == 1, ["url"], extract_description_pages)
 
 
 def guide_locations(caps: Captures) -> DataFrame:
-    pages = caps.latest(F.col("view") == 2).select("url", "html")
-    return extract_location_pages(pages)
+    return caps.latest(F.col("view") == 2, ["url"], extract_location_pages)
 
 
 def guide_titles_of(descriptions: DataFrame, locations: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from kasztel.operators.dedup import dedup_on_point
 from kasztel.operators.spatial_join import nearest_within, pairs_within
 from kasztel.plans.places import HOME_COUNTRY, heritage_pois
 from kasztel.sources.boundaries import parse_boundaries
-from kasztel.sources.layers import feature_json_for, layer_columns, property_names, scan_layer
+from kasztel.sources.layers import feature_json_for, layer_columns, property_names, publish_layer, scan_layer
 from kasztel.sources.places import POI_ATTRIBUTES
 from kasztel.session import checkpointed
 from kasztel.sources.tables import read_table
@@ -116,7 +116,7 @@ def _layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None)
     return scan_layer(features, layer, snapshot).select(*layer_columns(layer))
 
 
-def _dedup_layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None) -> DataFrame:
+def deduplicated_layer(spark: SparkSession, data_dir: str, layer: str, snapshot: str | None) -> DataFrame:
     """A layer reduced to one record per point, stored as the pairs and the
     merge both read it."""
     features = read_table(spark, data_dir, "layer_features")
@@ -133,16 +133,16 @@ def _pois(spark: SparkSession, data_dir: str, code: str = HOME_COUNTRY) -> DataF
 def catalogue_pairs(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                     radius_m: float = PAIR_RADIUS_M) -> DataFrame:
     """Every registry-guide pair within 200 m, many-to-many."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot)
-    net = _dedup_layer(spark, data_dir, "guide", snapshot)
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot)
+    net = deduplicated_layer(spark, data_dir, "guide", snapshot)
     return catalogue_pairs_of(sp, net, radius_m)
 
 
 def unmatched_records(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                       radius_m: float = PAIR_RADIUS_M) -> DataFrame:
     """Deduplicated registry and guide records in no pair."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
-    net = _dedup_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
+    net = deduplicated_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
     pairs = catalogue_pairs_of(sp, net, radius_m)
     a = sp.join(pairs.select(F.col("url_sp").alias("url")), "url", "left_anti").select(
         F.lit("registry").alias("layer"), "url", "lon", "lat")
@@ -171,8 +171,8 @@ def ambiguous_matches(spark: SparkSession, data_dir: str, snapshot: str = CASTLE
 def axis_order_comparison(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                           radius_m: float = PAIR_RADIUS_M) -> DataFrame:
     """Pairs within the radius under true distance or under swapped axes."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
-    net = _dedup_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
+    net = deduplicated_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
     true_pairs = catalogue_pairs_of(sp, net, radius_m).select("url_sp", "url_net")
     swapped_pairs = catalogue_pairs_of(sp, net, radius_m, swap_axes=True).select("url_sp", "url_net")
     candidates = true_pairs.unionByName(swapped_pairs).distinct()
@@ -191,7 +191,7 @@ def axis_order_comparison(spark: SparkSession, data_dir: str, snapshot: str = CA
 def registry_nearest_poi(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                          radius_m: float = CASTLE_POI_RADIUS_M) -> DataFrame:
     """Every deduplicated registry record with its nearest heritage POI."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
     pois = _pois(spark, data_dir)
     return nearest_within(sp, pois, radius_m, candidate_id="poi_id").select("url", "poi_id", "distance_m")
 
@@ -210,11 +210,18 @@ def conflate(registry: DataFrame, guide: DataFrame, pois: DataFrame,
     return attach_nearest_poi(merged, pois, poi_radius_m).select(*CASTLE_COLUMNS)
 
 
-def conflate_catalogues(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
-    """Merge registry and guide by proximity, flag rejects, attach the nearest POI."""
+def conflate_catalogues(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
+                        out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Merge registry and guide by proximity, flag rejects, attach the nearest
+    POI, and publish the layer for the run date."""
+    return publish_layer(merged_castles(spark, data_dir, snapshot), "castles", out_dir, run_date)
+
+
+def merged_castles(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
+    """The merged castle layer, as other jobs use it."""
     return conflate(
-        _dedup_layer(spark, data_dir, "registry", snapshot),
-        _dedup_layer(spark, data_dir, "guide", snapshot),
+        deduplicated_layer(spark, data_dir, "registry", snapshot),
+        deduplicated_layer(spark, data_dir, "guide", snapshot),
         _pois(spark, data_dir),
         deduplicated=True,
     )
@@ -228,30 +235,37 @@ def enrich(manors: DataFrame, pois: DataFrame, poi_radius_m: float = MANOR_POI_R
     return out.select(F.lit(None).cast("string").alias("review_status"), *layer_columns("manors"), *POI_ATTRIBUTES)
 
 
-def enrich_catalogue(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT) -> DataFrame:
-    """Deduplicate the manor layer and attach the nearest heritage POI within 100 m."""
-    return enrich(_dedup_layer(spark, data_dir, "manors", snapshot), _pois(spark, data_dir), deduplicated=True)
+def enrich_catalogue(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT,
+                     out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Deduplicate the manor layer, attach the nearest heritage POI within 100 m,
+    and publish the layer for the run date."""
+    return publish_layer(enriched_manors(spark, data_dir, snapshot), "palaces", out_dir, run_date)
+
+
+def enriched_manors(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT) -> DataFrame:
+    """The manor layer with its POIs, as other jobs use it."""
+    return enrich(deduplicated_layer(spark, data_dir, "manors", snapshot), _pois(spark, data_dir), deduplicated=True)
 
 
 def castle_features(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
     """The merged castle layer as GeoJSON feature lines: ``url_sp, url_net,
     feature``, with every attribute as a property (nulls written) and the
     merged point as ``[lon, lat]``."""
-    castles = conflate_catalogues(spark, data_dir, snapshot)
+    castles = merged_castles(spark, data_dir, snapshot)
     props = [c for c in castles.columns if c not in ("lon", "lat")]
     return castles.select("url_sp", "url_net", feature_json_for(castles, props).alias("feature"))
 
 
 def palace_features(spark: SparkSession, data_dir: str, snapshot: str = MANOR_SNAPSHOT) -> DataFrame:
     """The enriched manor layer as GeoJSON feature lines: ``url, feature``."""
-    palaces = enrich_catalogue(spark, data_dir, snapshot)
+    palaces = enriched_manors(spark, data_dir, snapshot)
     props = [c for c in palaces.columns if c not in ("lon", "lat")]
     return palaces.select("url", feature_json_for(palaces, props).alias("feature"))
 
 
 def poi_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heritage POIs attached to two or more merged castle rows."""
-    castles = conflate_catalogues(spark, data_dir)
+    castles = merged_castles(spark, data_dir)
     paired = F.col("url_sp").isNotNull() & F.col("url_net").isNotNull()
     return (
         castles.where(F.col("poi_id").isNotNull())
@@ -263,7 +277,7 @@ def poi_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def castle_status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged castles per province: pairs, single-source rows, rejects, POIs."""
-    castles = conflate_catalogues(spark, data_dir)
+    castles = merged_castles(spark, data_dir)
     sp, net = F.col("url_sp").isNotNull(), F.col("url_net").isNotNull()
 
     def n(cond):
@@ -281,7 +295,7 @@ def castle_status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source flagged each rejected merged castle."""
-    castles = conflate_catalogues(spark, data_dir)
+    castles = merged_castles(spark, data_dir)
     return castles.where(F.col("review_status") == F.lit(REJECTED)).select(
         "url_sp", "url_net",
         F.coalesce(F.col("typ_interpretowany") == F.lit(REGISTRY_REJECT_STATE), F.lit(False)).alias("by_registry"),
@@ -291,7 +305,7 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def castles_outside_country(spark: SparkSession, data_dir: str, code: str = HOME_COUNTRY) -> DataFrame:
     """Merged castle rows whose point lies outside the home country's area."""
-    castles = conflate_catalogues(spark, data_dir).select("url_sp", "url_net", "lon", "lat")
+    castles = merged_castles(spark, data_dir).select("url_sp", "url_net", "lon", "lat")
     located = castles.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     area = select_area(parse_boundaries(read_table(spark, data_dir, "boundaries")), code)
     inside = within_area(located, cell_table(area)).select("url_sp", "url_net")
@@ -301,8 +315,8 @@ def castles_outside_country(spark: SparkSession, data_dir: str, code: str = HOME
 
 def province_rating_summary(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
     """Guide ratings averaged per registry province over matched castles."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot)
-    net = _dedup_layer(spark, data_dir, "guide", snapshot)
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot)
+    net = deduplicated_layer(spark, data_dir, "guide", snapshot)
     pairs = catalogue_pairs_of(sp.select("url", "lon", "lat"), net.select("url", "lon", "lat"))
     joined = (
         pairs.join(sp.select(F.col("url").alias("url_sp"), "wojewodztwo"), "url_sp")
@@ -320,9 +334,9 @@ def province_rating_summary(spark: SparkSession, data_dir: str, snapshot: str =
 def manor_castle_neighbours(spark: SparkSession, data_dir: str, radius_m: float = 1000.0,
                             manor_snapshot: str = MANOR_SNAPSHOT, castle_snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
     """Manors within one kilometre of a registry castle."""
-    m = _dedup_layer(spark, data_dir, "manors", manor_snapshot).select(
+    m = deduplicated_layer(spark, data_dir, "manors", manor_snapshot).select(
         F.col("url").alias("manor_url"), F.col("lon").alias("mlon"), F.col("lat").alias("mlat"))
-    r = _dedup_layer(spark, data_dir, "registry", castle_snapshot).select(
+    r = deduplicated_layer(spark, data_dir, "registry", castle_snapshot).select(
         F.col("url").alias("registry_url"), F.col("lon").alias("rlon"), F.col("lat").alias("rlat"))
     pairs = pairs_within(m, r, radius_m, left_lon="mlon", left_lat="mlat", right_lon="rlon", right_lat="rlat",
                          explode="left")
@@ -347,7 +361,7 @@ def manor_registry_links(spark: SparkSession, data_dir: str, manor_snapshot: str
 def within_catalogue_near_duplicates(spark: SparkSession, data_dir: str, radius_m: float = 50.0,
                                      snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
     """Registry records at different points strictly closer than 50 m."""
-    r = _dedup_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
+    r = deduplicated_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
     a = r.select(F.col("url").alias("url_a"), F.col("lon").alias("ax"), F.col("lat").alias("ay"))
     b = r.select(F.col("url").alias("url_b"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
     pairs = pairs_within(a, b, radius_m, left_lon="ax", left_lat="ay", right_lon="bx", right_lat="by",
@@ -377,8 +391,8 @@ def uncatalogued_heritage_pois(spark: SparkSession, data_dir: str, radius_m: flo
 def match_clusters(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                    radius_m: float = PAIR_RADIUS_M) -> DataFrame:
     """Registry and guide records grouped by chains of 200 m matches."""
-    sp = _dedup_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
-    net = _dedup_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
+    sp = deduplicated_layer(spark, data_dir, "registry", snapshot).select("url", "lon", "lat")
+    net = deduplicated_layer(spark, data_dir, "guide", snapshot).select("url", "lon", "lat")
     pairs = catalogue_pairs_of(sp, net, radius_m)
     nodes = sp.select(F.lit("registry").alias("layer"), "url").unionByName(
         net.select(F.lit("guide").alias("layer"), "url"))

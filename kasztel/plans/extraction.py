@@ -32,6 +32,7 @@ from kasztel.operators.pages import (
     extract_list_pages, extract_location_pages, latest_extracted, latest_page_capture_of, trim_text,
 )
 from kasztel.session import checkpointed
+from kasztel.sources.layers import publish_layer
 from kasztel.sources.tables import read_table
 
 REGISTRY_HOST = "https://rejestr-warowni.example"
@@ -568,19 +569,22 @@ def dictionary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def registry_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry castle layer from list and detail pages, codes decoded."""
-    return registry_layer(Captures.load(spark, data_dir))
+def registry_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       run_date: str | None = None) -> DataFrame:
+    """The registry castle layer from list and detail pages, codes decoded; published for the run date."""
+    return publish_layer(registry_layer(Captures.load(spark, data_dir)), "registry", out_dir, run_date)
 
 
-def guide_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guide castle layer: located, unquarantined records only."""
-    return guide_layer(Captures.load(spark, data_dir))
+def guide_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    run_date: str | None = None) -> DataFrame:
+    """The guide castle layer: located, unquarantined records only; published for the run date."""
+    return publish_layer(guide_layer(Captures.load(spark, data_dir)), "guide", out_dir, run_date)
 
 
-def manor_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manor layer: links from the list, attributes from detail pages."""
-    return manor_layer(Captures.load(spark, data_dir))
+def manor_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    run_date: str | None = None) -> DataFrame:
+    """The manor layer: links from the list, attributes from detail pages; published for the run date."""
+    return publish_layer(manor_layer(Captures.load(spark, data_dir)), "manors", out_dir, run_date)
 
 
 def quarantine_of(caps: Captures) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasztel.operators.dedup import dedup_on_point
-from kasztel.sources.layers import LAYER_PROPERTIES, feature_json, layer_columns, scan_layer
+from kasztel.session import checkpointed, fresh_path
+from kasztel.sources.layers import (
+    LAYER_PROPERTIES, feature_json, layer_columns, scan_layer, write_feature_collections, write_feature_lines,
+)
 from kasztel.sources.tables import read_table
 
 LAYERS = ("registry", "guide", "manors")
@@ -72,14 +75,25 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def layer_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest snapshot of every layer as compact GeoJSON feature lines."""
+def layer_geojson_export(spark: SparkSession, data_dir: str, path: str | None = None,
+                         collections: bool = False) -> DataFrame:
+    """The latest snapshot of every layer as compact GeoJSON feature lines.
+
+    The lines are written to ``<path>/lines``, one folder for each layer, and with
+    ``collections`` also as FeatureCollection files of bounded size.
+    """
     features = _features(spark, data_dir)
     out = []
     for layer in LAYERS:
         scanned = scan_layer(features, layer)
         out.append(scanned.select(F.lit(layer).alias("layer"), "url", feature_json(scanned, layer).alias("feature")))
-    return reduce(DataFrame.unionByName, out)
+    lines = checkpointed(reduce(DataFrame.unionByName, out))
+    path = path or fresh_path(spark, "geojson")
+    write_feature_lines(lines.select("layer", F.col("feature").alias("value")), f"{path}/lines", ["layer"])
+    if collections:
+        for layer in LAYERS:
+            write_feature_collections(lines.where(F.col("layer") == layer).select("feature"), f"{path}/collections/{layer}")
+    return lines
 
 
 __all__ = [

@@ -12,7 +12,7 @@ from kasztel.plans import conflation, extraction
 from kasztel.plans.places import heritage_pois
 from kasztel.session import fresh_path
 from kasztel.sources.layers import (
-    feature_json, feature_json_for, scan_layer, write_feature_lines, write_layer_snapshot,
+    feature_json, feature_json_for, path_exists, scan_layer, write_feature_lines, write_layer_snapshot,
 )
 from kasztel.sources.poi_store import read_poi_layer, write_poi_layer
 from kasztel.sources.tables import read_table
@@ -20,12 +20,6 @@ from kasztel.sources.tables import read_table
 KEYS = ["url_sp", "url_net"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _complete_parts(spark: SparkSession, path: str, key: str) -> dict[str, str]:
     """Finished ``key=value`` folders under ``path`` by value; a stopped write
     leaves none of the ``_SUCCESS`` marks that these have."""
@@ -134,7 +128,7 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
 
     def step(name: str, build, writer=None) -> DataFrame:
         path = f"{out_dir}/{name}/snapshot_date={run_date}"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
             df = build()
             if writer is None:
                 df.write.mode("overwrite").parquet(path)
@@ -159,7 +153,7 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
         ("palaces", palaces, [c for c in palaces.columns if c not in ("lon", "lat")]),
     ):
         geo_path = f"{out_dir}/{name}_geojson/snapshot_date={run_date}"
-        if not _path_exists(spark, f"{geo_path}/_SUCCESS"):
+        if not path_exists(spark, f"{geo_path}/_SUCCESS"):
             feature = feature_json(df, name) if props is None else feature_json_for(df, props)
             write_feature_lines(df.select(feature.alias("value")), geo_path)
         steps.append((f"{name}_geojson", geo_path))

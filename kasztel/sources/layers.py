@@ -9,10 +9,14 @@ explicit nulls, one per record, which stay splittable at any size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kasztel.session import fresh_path
+
 # Properties of each layer, in their stored order. Types: s string, d date
 # (ISO text in the feature), f double.
 REGISTRY_PROPERTIES = [
@@ -171,11 +175,30 @@ def write_feature_collections(features: DataFrame, path: str, shard_rows: int =
 def write_layer_snapshot(df: DataFrame, path: str, run_date: str) -> None:
     """Store a typed layer as the Parquet partition ``snapshot_date=<run_date>``.
 
-    Dynamic partition overwrite replaces only that date, so re-running a date
-    is idempotent and other snapshots stay untouched.
+    Only that date is replaced, so re-running a date changes nothing else. An
+    empty layer is stored as well.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/snapshot_date={run_date}")
+
+
+def publish_layer(df: DataFrame, name: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Store a layer for a run date and return it read back.
+
+    Rows go to ``<out_dir>/<name>/snapshot_date=<run_date>`` as Parquet, and as
+    GeoJSON lines to ``<out_dir>/<name>_geojson/snapshot_date=<run_date>``, with
+    explicit nulls. The date is today's and the folder a new one in the shared
+    folder unless they are given; publishing a date again replaces it.
     """
-    (df.withColumn("snapshot_date", F.lit(run_date).cast("date"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("snapshot_date")
-       .parquet(path))
+    out_dir = out_dir or fresh_path(df.sparkSession, "published")
+    run_date = run_date or datetime.date.today().isoformat()
+    write_layer_snapshot(df, f"{out_dir}/{name}", run_date)
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/{name}/snapshot_date={run_date}")
+    feature = feature_json_for(stored, [c for c in stored.columns if c not in ("lon", "lat")])
+    write_feature_lines(stored.select(feature.alias("value")), f"{out_dir}/{name}_geojson/snapshot_date={run_date}")
+    return stored
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is stored at ``path``, on any filesystem."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

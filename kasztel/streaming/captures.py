@@ -14,11 +14,21 @@ read as the newest logged row of each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kasztel.functions.text import code_lookup
+from kasztel.operators.pages import DETAIL_PAGE, LIST_PAGE, extract_detail_pages, extract_list_pages
+from kasztel.plans.extraction import (
+    DETAIL_CONTAINERS, LISTING_CONTAINERS, REGISTRY_COLUMNS, REGISTRY_HOST, Captures, registry_records,
+)
 from kasztel.session import fresh_path
+from kasztel.sources.layers import path_exists
 
+#: Types of the registry layer's columns that aren't text.
+REGISTRY_TYPES = {"data_wprowadzenia": "date", "data_aktualizacji": "date", "lon": "double", "lat": "double"}
 CAPTURE_COLUMNS = ["url", "html", "status", "listing", "page_offset", "view", "fetched_at", "ingested_at"]
 
 
@@ -49,10 +59,19 @@ def view_key() -> F.Column:
     return F.coalesce(F.col("view"), F.lit(-1))
 
 
-def written(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+def run_stream(stream: DataFrame, store: str, write: Callable[[DataFrame, int], None],
+               output_mode: str = "update") -> None:
+    """Give every micro-batch to ``write`` until all available input is read.
+
+    Progress is kept in ``<store>/checkpoint``: a later run with the same store
+    goes on after the last committed batch, and may replay the one after it.
+    """
+    query = (stream.writeStream.outputMode(output_mode)
+             .option("checkpointLocation", f"{store}/checkpoint")
+             .foreachBatch(write)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
 
 
 def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> DataFrame | None:
@@ -72,13 +91,8 @@ def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> Da
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", f"{store}/checkpoint")
-             .foreachBatch(on_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if not written(spark, log_dir):
+    run_stream(stream, store, on_batch, output_mode)
+    if not path_exists(spark, log_dir):
         return None
     return spark.read.parquet(log_dir)
 
@@ -152,38 +166,75 @@ def capture_hourly_counts(spark: SparkSession, data_dir: str, store: str | None
         F.sum("captures").cast("long").alias("captures"), F.count(F.lit(1)).alias("pages"))
 
 
-def captures_log(spark: SparkSession, data_dir: str, store: str) -> tuple[DataFrame, DataFrame]:
-    """Stream every capture into a batch-keyed log; return (site, admin) views
-    of the log with the capture tables' columns."""
-    site = table_stream(spark, data_dir, "site_pages").select(*CAPTURE_COLUMNS).withColumn("source", F.lit("site"))
-    admin = table_stream(spark, data_dir, "admin_pages").select(*CAPTURE_COLUMNS).withColumn("source", F.lit("admin"))
-    log = run_to_log(site.unionByName(admin), store, output_mode="append")
-    return (log.where(F.col("source") == "site").drop("source", "batch"),
-            log.where(F.col("source") == "admin").drop("source", "batch"))
+class ParsedCaptures(Captures):
+    """Registry pages parsed as they arrived, in place of the capture tables.
+
+    Every capture is parsed once, in the batch that brings it. The logs hold the
+    parsed rows with the page and time of their capture, so the latest good
+    capture of each page can be chosen without its text.
+    """
+
+    LISTS = ("registry", "registry_county", "registry_municipality")
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(None, None)
+        self.spark, self.store = spark, store
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Parse a batch; replaying it replaces what it wrote."""
+        good = batch.where(F.col("status") == 200)
+        page = ["url", "view", view_key().alias("view_key"), "listing", "page_offset", "fetched_at"]
+        container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
+        lists = good.where(F.col("listing").isin(*self.LISTS)).select(*page, container.alias("container"), "html")
+        details = good.where(F.col("listing").isNull() & F.col("view").isNull() & F.col("url").startswith(REGISTRY_HOST))
+        details = details.select(*page, F.lit(DETAIL_CONTAINERS[REGISTRY_HOST]).alias("container"), "html")
+        for kind, parsed in (("lists", extract_list_pages(lists)), ("details", extract_detail_pages(details))):
+            parsed.drop("container").write.mode("overwrite").parquet(f"{self.store}/{kind}/batch={batch_id}")
+
+    def latest(self, where: Column, columns: list, extract: Callable[[DataFrame], DataFrame],
+               admin: bool = False) -> DataFrame:
+        kind, schema = ("lists", LIST_PAGE) if extract is extract_list_pages else ("details", DETAIL_PAGE)
+        parsed = self.spark.read.parquet(f"{self.store}/{kind}").where(where)
+        keys = ["url", "view_key"]
+        newest = parsed.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
+        chosen = parsed.join(newest, [*keys, "fetched_at"], "left_semi").dropDuplicates(keys)
+        return chosen.select(*columns, *schema.names)
+
+
+def _streamed_registry(spark: SparkSession, data_dir: str, store: str) -> DataFrame | None:
+    """Read new captures into ``store``; all registry records as of now."""
+    pages = ParsedCaptures(spark, store)
+    run_stream(capture_stream(spark, data_dir), store, pages.write, "append")
+    return registry_records(pages) if path_exists(spark, f"{store}/lists") else None
 
 
 def registry_stream_catalogue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The registry layer kept current while captures stream in.
 
-    Captures are appended to a log as they land; the layer is derived from
-    the latest good capture of each page in the log, with exactly the rules
-    of the batch extraction, so late captures replace older ones only when
-    they were fetched later.
+    Each run parses only the captures that are new since the last one with the
+    same ``store``; the layer follows from the latest good capture of each page by
+    the rules of the batch extraction, so a late capture replaces an older one
+    only if it was fetched later.
     """
-    from kasztel.plans.extraction import Captures, registry_layer
+    records = _streamed_registry(spark, data_dir, store or fresh_path(spark, "registry_stream"))
+    if records is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {REGISTRY_TYPES.get(c, 'string')}" for c in REGISTRY_COLUMNS))
+    return records.where(F.col("reason").isNull()).select(*REGISTRY_COLUMNS)
 
-    store = store or fresh_path(spark, "registry_stream")
-    site, admin = captures_log(spark, data_dir, store)
-    return registry_layer(Captures(site, admin))
 
+def registry_stream_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Registry records that are rejected as of the captures read so far.
 
-def registry_stream_quarantine(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
-    """Quarantine rows of the streamed registry extraction."""
-    from kasztel.plans.extraction import Captures, registry_records
-
-    site, admin = captures_log(spark, data_dir, store)
-    recs = registry_records(Captures(site, admin))
-    return recs.where(F.col("reason").isNotNull()).select(F.lit("registry").alias("catalogue"), "url", "reason")
+    Each run also writes them to ``<store>/quarantine``, where other jobs find
+    the state of the last run.
+    """
+    store = store or fresh_path(spark, "registry_quarantine")
+    records = _streamed_registry(spark, data_dir, store)
+    if records is None:
+        return spark.createDataFrame([], "url string, reason string")
+    rejected = records.where(F.col("reason").isNotNull()).select("url", "reason")
+    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{store}/quarantine")
 
 
 def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ def write_poi_layer(pois: DataFrame, path: str, partition_deg: float = PARTITION
         .withColumn("cell_y", F.floor(F.col("lat") / g).cast("int"))
         .drop("lon", "lat")
     )
-    (out.repartition("cell_x", "cell_y")
+    # Ranges of points, so that a crowded cell is split over tasks and files.
+    (out.repartitionByRange("cell_x", "cell_y", "ymin", "xmin")
         .sortWithinPartitions("ymin", "xmin")
         .write.mode("overwrite")
         .partitionBy("cell_x", "cell_y")

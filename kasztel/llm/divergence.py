@@ -8,20 +8,23 @@ rejected. Short documents have unsteady histograms, so each distance counts
 only from a minimum length on.
 
 The references come from the documents themselves, in one pass: characters and
-words are added up in each task, so only sums by language are shuffled.
+words are added up in each task, so only sums by language are shuffled. What is
+common is decided on the sums over all documents, so a language with few of them
+has the same standing as a large one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kasztel.llm.tables import stored
 from kasztel.llm.text_arrays import LOWER, RangeHash, TextSlice, run_hashes, text_slices, words
 from kasztel.session import ship_package
 
@@ -39,6 +42,8 @@ CHAR_CLASS[48:58] = 3
 CHAR_CLASS[[44, 46]] = 4
 CHAR_CLASS[128:] = 6
 N_CLASSES = 8
+#: Word sums that a task holds before it passes them on.
+HELD_WORDS = 1 << 18
 
 #: Letters have random values and other bytes none, so "of," hashes as "of".
 _LETTER_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,8 +61,6 @@ class DivergenceRules:
     max_repeat_percent: int = 30
     #: Words of a language with at least this share of its text are common words.
     common_share: float = 0.002
-    #: Shares below this in one task's text are noise and aren't passed on.
-    task_share: float = 0.0004
     max_char_distance: float = 0.25
     max_word_distance: float = 0.45
     char_min_length: int = 100
@@ -126,19 +129,45 @@ def _letter_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return RangeHash(part.data, _LETTER_VALUES)(found.starts, found.ends).view(np.int64), found.first
 
 
+class WordSums:
+    """Counts of every word by language, in arrays that are merged as they grow."""
+
+    def __init__(self) -> None:
+        self.parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        self.held = 0
+
+    def add(self, lang: str, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts[lang].append((keys, n))
+        self.held += len(keys)
+
+    def merge(self) -> None:
+        """Leave one entry for each language and word."""
+        for lang, parts in self.parts.items():
+            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            sums = np.zeros(len(keys), np.int64)
+            np.add.at(sums, at, np.concatenate([n for _, n in parts]))
+            self.parts[lang] = [(keys, sums)]
+        self.held = sum(len(parts[0][0]) for parts in self.parts.values())
+
+
+def _sums_batch(lang: str, kind: str, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    names = [pa.array([x] * len(keys), pa.string()) for x in (lang, kind)]
+    return pa.RecordBatch.from_arrays([*names, pa.array(keys, pa.int64()), pa.array(n, pa.int64())], names=["lang", "kind", "key", "n"])
+
+
 def language_references(docs: DataFrame, rules: DivergenceRules, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Histograms of each language over all documents that name one.
 
-    Returns ``lang``, ``kind`` (``class`` or ``word``), ``key`` and ``n``.
-    Word rows are those with a share of at least ``common_share``, so a
-    language has at most ``1 / common_share`` of them.
+    Returns ``lang``, ``kind`` (``class``, ``total`` or ``word``), ``key`` and
+    ``n``. Word rows are those with a share of at least ``common_share`` of all
+    words of the language, so it has at most ``1 / common_share`` of them.
     """
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
-        common: dict[str, Counter] = {}
         total: Counter = Counter()
+        found = WordSums()
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for part in text_slices(batch.column(0)):
@@ -149,15 +178,22 @@ def language_references(docs: DataFrame, rules: DivergenceRules, *, text_col: st
                     classes[lang] = classes.get(lang, 0) + of_text[mine].sum(axis=0)
                     keys, n = np.unique(hashes[np.repeat(mine, np.diff(first))], return_counts=True)
                     total[lang] += int(n.sum())
-                    # A word that is rare in a whole slice of text can't be common.
-                    often = n > max(1, rules.task_share * n.sum())
-                    common.setdefault(lang, Counter()).update(dict(zip(keys[often].tolist(), n[often].tolist(), strict=True)))
-        rows = [(lang, "class", k, int(n)) for lang, c in classes.items() for k, n in enumerate(c)]
-        rows += [(lang, "total", 0, n) for lang, n in total.items()]
-        rows += [(lang, "word", k, n) for lang, c in common.items() for k, n in c.items() if n > rules.task_share * total[lang]]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))], names=["lang", "kind", "key", "n"])
-
-    return docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).mapInArrow(count, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+                    found.add(lang, keys, n)
+                if found.held > 2 * HELD_WORDS:
+                    found.merge()
+                    if found.held > HELD_WORDS:
+                        yield from (_sums_batch(lang, "word", *parts[0]) for lang, parts in found.parts.items())
+                        found = WordSums()
+        found.merge()
+        yield from (_sums_batch(lang, "word", *parts[0]) for lang, parts in found.parts.items())
+        for lang, n in classes.items():
+            yield _sums_batch(lang, "class", np.arange(N_CLASSES), n)
+            yield _sums_batch(lang, "total", np.zeros(1, np.int64), np.array([total[lang]]))
+
+    counted = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang IS NOT NULL").mapInArrow(count, "lang string, kind string, key long, n long")
+    sums = stored(counted.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "word-sums")
+    totals = F.broadcast(sums.where("kind = 'total'").select("lang", F.col("n").alias("_total")))
+    return sums.join(totals, "lang").where((F.col("kind") != "word") | (F.col("n") >= rules.common_share * F.col("_total"))).drop("_total")
 
 
 class References:
@@ -206,9 +242,7 @@ def with_divergence_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    totals = language_references(docs, rules, text_col=text_col, lang_col=lang_col)
-    share = F.col("n") / F.max(F.when(F.col("kind") == "total", F.col("n"))).over(Window.partitionBy("lang"))
-    rows = totals.withColumn("share", share).where((F.col("kind") != "word") | (F.col("share") >= rules.common_share)).drop("share").collect()
+    rows = language_references(docs, rules, text_col=text_col, lang_col=lang_col).collect()
     shared = spark.sparkContext.broadcast(References([tuple(r) for r in rows], rules))
     names = [*(c.split()[0] for c in BASE_SCHEMA.split(", ")), "base_failed", "kept", "char_distance", "word_distance"]
     id_type = docs.schema[id_col].dataType.simpleString()

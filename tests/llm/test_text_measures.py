@@ -1,9 +1,10 @@
 import os
 import re
+from collections import Counter
 
 import pytest
 
-from kasztel.llm.divergence import with_divergence_rules
+from kasztel.llm.divergence import DivergenceRules, language_references, with_divergence_rules
 from kasztel.llm.language_filters import with_language
 from kasztel.llm.rule_ensemble import tree_rules, with_quality
 from kasztel.llm.token_counts import with_token_counts
@@ -39,6 +40,20 @@ def test_divergence_rejects_what_looks_unlike_its_language(make_docs):
     assert [r.kept for r in rows] == [True] * 60 + [False] * 2
 
 
+@pytest.mark.parametrize("held", [1 << 18, 50])
+def test_common_words_of_a_rare_language_are_counted_whole(make_docs, monkeypatch, held):
+    monkeypatch.setattr("kasztel.llm.divergence.HELD_WORDS", held)
+    rare = [f"{invented_words(1, 30)} {invented_words(k + 10, 30)}" for k in range(8)]
+    texts = [t for k, r in enumerate(rare) for t in (r, *(invented_words(100 * k + j + 1000, 200) for j in range(20)))]
+    docs = make_docs(texts, langs=["rare" if t in rare else "large" for t in texts])
+    counts = Counter(" ".join(rare).split())
+    expected = sorted(n for n in counts.values() if n >= 0.01 * counts.total())
+    for parts in (1, 8):
+        rows = language_references(docs.repartition(parts, "doc_id"), DivergenceRules(common_share=0.01)).where("lang = 'rare'").collect()
+        assert sorted(r.n for r in rows if r.kind == "word") == expected
+        assert [r.n for r in rows if r.kind == "total"] == [counts.total()]
+
+
 def test_languages_of_held_out_texts(make_docs, odd_texts):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
     texts, langs = list(odd_texts), [None] * len(odd_texts)

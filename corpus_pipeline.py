@@ -17,20 +17,26 @@ from kasztel.llm.repeated_passages import without_repeats
 from kasztel.llm.tables import sent_if_small, stored
 from kasztel.sources.tables import read_table
 
-#: Longer texts must have this share of their n-grams in common with a language.
-MIN_LANGUAGE_SCORE = 0.1
+#: Longer texts must reach this part of the score that is usual in their language.
+#: Texts in other languages mostly stay below a third of it.
+MIN_OF_USUAL_SCORE = 0.4
 #: Characters from which a text is long enough for that.
 MIN_JUDGED_CHARS = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and longer ones in none of the languages
-    that documents name; fill in missing languages. All stay if none is named."""
+    that documents name; fill in missing languages. All stay if none is named.
+
+    What score is usual is the median of the documents that name the language."""
     if not docs.where("lang is not null").take(1):
         return docs
     found = with_language(docs, carried=docs.columns)
-    strange = (F.col("score") < MIN_LANGUAGE_SCORE) & (F.length("text") >= MIN_JUDGED_CHARS)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ~strange)
+    # Rounded scores take few values, so the exact median needs little memory.
+    usual = found.where("lang = lang_pred").groupBy(F.col("lang_pred").alias("_lang")).agg(F.median(F.round("score", 3)).alias("_usual"))
+    judged = found.join(F.broadcast(usual), F.col("lang_pred") == F.col("_lang"), "left")
+    strange = (F.col("score") < MIN_OF_USUAL_SCORE * F.coalesce("_usual", F.lit(0))) & (F.length("text") >= MIN_JUDGED_CHARS)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.coalesce(strange, F.lit(False)))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -1,15 +1,20 @@
 import random
 
 import corpus_pipeline
+from kasztel.llm.language_filters import with_language
 from kasztel.llm.tables import stored
 
 SYLLABLES = "the ing and ion ent her for tha nth int ere tio ter est ers ati hat ate all eth".split()
 
 
-def prose(seed: int, n: int) -> str:
+#: Syllables of another invented language, which has some in common with the first.
+OTHER_SYLLABLES = "ska vu osz ły ojk zma pfu gwi dzy ükö the ing and ion ent".split()
+
+
+def prose(seed: int, n: int, syllables: list[str] = SYLLABLES) -> str:
     """Words of one invented language."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 3))) for _ in range(n))
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(n))
 
 
 def test_stages_keep_clean_documents_and_columns(spark, make_docs, odd_texts):
@@ -31,6 +36,15 @@ def test_stages_keep_clean_documents_and_columns(spark, make_docs, odd_texts):
     assert ids("best-fit packing") == ids("source mixing")
 
 
+def test_texts_in_a_language_that_no_document_names_go(spark, make_docs):
+    known, strange = [prose(k, 90) for k in range(60)], [prose(k, 90, OTHER_SYLLABLES) for k in range(20)]
+    docs = make_docs(known + strange, langs=["xx"] * 40 + [None] * 40).select("doc_id", "text", "lang", "source", "n_chars")
+    scores = [r.score for r in with_language(docs).where("doc_id >= 60").collect()]
+    assert min(scores) > 0.1
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(k, "xx") for k in range(60)}
+
+
 def test_runs_on_an_empty_table(spark, make_docs, tmp_path):
     make_docs(["a"]).limit(0).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

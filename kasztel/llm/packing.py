@@ -85,12 +85,14 @@ def pack_shard(documents: pd.DataFrame, capacity: int, per_source: int) -> pd.Da
     return placed
 
 
-def packed(docs: DataFrame, *, capacity: int = 2048, per_source: int = 8, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def packed(docs: DataFrame, clusters: DataFrame | None = None, *, cluster_col: str = "component_id", capacity: int = 2048, per_source: int = 8, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Assign every document to sequences of ``capacity`` words.
 
     A longer document is cut into full pieces and a rest. No sequence holds two
     pieces with the same text, nor two of one document, nor more than
-    ``per_source`` of one source (null is a source). Returns a row for each
+    ``per_source`` of one source (null is a source). ``clusters`` names the group
+    of near copies of each id in ``cluster_col``; no sequence holds two pieces of
+    a group. It is a table of its own so that no text is moved to join it. Returns a row for each
     piece: the id, ``piece``, ``first_word`` and ``n_words`` in the document,
     ``sequence_id`` and ``start`` in the sequence. A text that is null or without a word
     takes no room: it has one row with 0 words and no sequence.
@@ -98,6 +100,9 @@ def packed(docs: DataFrame, *, capacity: int = 2048, per_source: int = 8, id_col
     ship_package(docs.sparkSession)
     size = F.when(F.col(text_col).isNull(), 0).otherwise(F.regexp_count(F.col(text_col), F.lit(WORD))).cast("long")
     sizes = docs.select(F.col(id_col).alias("id"), size.alias("size"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text_col).alias("copy_group"))
+    if clusters is not None:
+        by_id = clusters.groupBy(F.col(id_col).alias("id")).agg(F.xxhash64(F.min(cluster_col)).alias("cluster"))
+        sizes = sizes.join(by_id, "id", "left").select("id", "size", "source", F.coalesce("cluster", "copy_group").alias("copy_group"))
     shards = max(1, docs.count() // SHARD_DOCUMENTS)
     id_type = docs.schema[id_col].dataType.simpleString()
 

@@ -41,8 +41,9 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequences and places of every document."""
-    return packing.packed(read_table(spark, data_dir, "documents"))
+    """The training sequences and places of every document, near copies apart."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.packed(docs, jaccard.with_near_duplicates(docs))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

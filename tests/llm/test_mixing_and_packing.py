@@ -4,6 +4,7 @@ import pytest
 
 from kasztel.llm.mixing import with_copies
 from kasztel.llm.packing import packed
+from kasztel.llm.queries import packed_documents
 from tests.llm.conftest import invented_words
 
 
@@ -79,3 +80,12 @@ def test_sequences_hold_everything_once_without_conflicts(mixed_docs):
         assert at <= 128
         assert len({docs[r.doc_id].text for r in held}) == len(held)
         assert max(Counter(docs[r.doc_id].source for r in held).values()) <= 3
+
+
+def test_near_copies_never_share_a_sequence(spark, make_docs, tmp_path):
+    text = invented_words(5, 100)
+    texts = [f"{text} end{k}" for k in range(6)] + [invented_words(k + 50, 100) for k in range(6)]
+    make_docs(texts).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(12))
+    assert len({r.sequence_id for r in rows if r.doc_id < 6}) == 6

@@ -5,7 +5,9 @@ each tag inside it, lowered where many of these characters are link text. The
 sum of its children's densities is largest at the node that holds the article's
 paragraphs; nodes beside it belong to the article as well if they are as dense
 as the thinnest node on the path from the body to it. Parts that pages mark as
-something else (menus, adverts, forms, comments) are left out from the start.
+something else (menus, adverts, forms, comments) are left out from the start. A
+class or a form can also lie around the article, as in "page has-sidebar"; such
+marks are void where most of the text belongs to them.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ RAW = frozenset("script style textarea title noscript iframe xmp noembed noframe
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never part of an article's text.
-LEFT_OUT = frozenset("head nav footer aside form button select dialog template svg math object canvas audio video menu datalist fieldset".split()) | RAW
+LEFT_OUT = frozenset("head nav footer aside button select dialog template svg math object canvas audio video menu datalist".split()) | RAW
 #: Words in a class or id that mark something other than the article.
 OTHER_PARTS = frozenset(
     """ad ads adbox advert adverts advertisement adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice
@@ -38,6 +40,10 @@ OTHER_PARTS = frozenset(
     commentlist disqus respond replies share sharing social related recommended recommendations footer widget widgets toolbar pagination
     pager skip login""".split()
 )
+#: Elements that are left out unless they lie around the article.
+FORMS = frozenset(("form", "fieldset"))
+#: A class or id that begins so has what readers wrote, which may be longer than the article.
+BY_READERS = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:comments?|commentlist|disqus|respond|replies)(?![a-z])""", re.I)
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 #: Elements within a line; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -48,13 +54,16 @@ WALLS = frozenset("table ul ol dl article section main body html td th div".spli
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "mark", "by_readers")
 
     def __init__(self, tag: str, parent: Node | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        #: The innermost marked element that the node is or lies in.
+        self.mark: Node | None = parent and parent.mark
+        self.by_readers = parent is not None and parent.by_readers
 
 
 def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
@@ -68,13 +77,50 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if name == "role" and value in OTHER_ROLES:
+        if name == "role" and value in OTHER_ROLES - FORMS:
+            return True
+    return False
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element is something other than the article, or lies around it."""
+    if tag in FORMS:
+        return True
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "role" and value in FORMS:
             return True
         if name in ("class", "id") and not OTHER_PARTS.isdisjoint(re.split(r"[\s_-]+", value)):
             return True
     return False
 
 
+def _leave_out_marked(nodes: list[Node]) -> None:
+    """Leave out marked elements, but not those around most of the text.
+
+    Text outside links counts for the innermost marked element that it lies in,
+    or for the page. If there is text in <article> or <main>, only that counts.
+    """
+    if all(node.mark is None for node in nodes):
+        return
+    sizes: dict[bool, Counter[Node | None]] = {True: Counter(), False: Counter()}
+    inside: dict[Node | None, tuple[bool, bool]] = {None: (False, False)}
+    for node in nodes:
+        in_article, in_link = inside[node.parent]
+        inside[node] = in_article, in_link = in_article or node.tag in ("article", "main"), in_link or node.tag == "a"
+        if not (node.out or in_link or node.by_readers):
+            sizes[in_article][node.mark] += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str) and not part.isspace())
+    counted = sizes[True] if sizes[True].total() else sizes[False]
+    around, mark = set(), max(counted, key=counted.__getitem__, default=None)
+    while mark:
+        around.add(mark)
+        mark = mark.parent.mark
+    for node in nodes:
+        node.out = node.out or node.parent is not None and node.parent.out or node.mark is node and node not in around
+
+
 def parse(html: str) -> list[Node]:
     """Nodes of a page in page order, the root first; broken markup is mended."""
     root = Node("html", None, False)
@@ -115,6 +161,9 @@ def parse(html: str) -> list[Node]:
         if tag in ("html", "body"):
             continue
         new = Node(tag, node, node.out or _is_other(tag, attributes, still_open["article"] > 0))
+        if not new.out and _is_marked(tag, attributes):
+            new.mark = new
+            new.by_readers = new.by_readers or BY_READERS.search(attributes) is not None
         node.parts.append(new)
         nodes.append(new)
         if tag in RAW:
@@ -125,6 +174,7 @@ def parse(html: str) -> list[Node]:
             still_open[tag] += 1
     if not node.out:
         node.parts.append(html[at:])
+    _leave_out_marked(nodes)
     return nodes
 
 

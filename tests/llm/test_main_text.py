@@ -20,6 +20,13 @@ def test_finds_the_article_alone(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize("article", [f"<article>{ARTICLE}</article>", f"<div class=text>{ARTICLE}</div>"])
+@pytest.mark.parametrize("wrapper", ["<div class='page has-sidebar'>", "<div id=no-sidebar><div class='with-comments'>", "<form method=post action=page.aspx><div>"])
+def test_marked_elements_around_the_article_stay(wrapper, article):
+    comments = "<div id=comments class=comments-area><p>" + "A reader wrote more than the article has. " * 20 + "</div>"
+    assert main_text(f"<body>{wrapper}<nav><a href=/>Home</a></nav>{article}<div class=sidebar>side</div>{comments}</div></form>") == EXPECTED
+
+
 @pytest.mark.parametrize(("page", "text"), [(None, ""), ("", ""), ("plain &copy; text", "plain © text"), ("<p>", ""), ("a < b", "a < b"), ("<p>x</b></i></p></div>y", "x\n\ny"), ("<script>only", "")])
 def test_broken_and_empty_pages(page, text):
     assert main_text(page) == text

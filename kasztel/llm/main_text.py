@@ -211,15 +211,16 @@ def _article(nodes: list[Node]) -> Node:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    for i, node in enumerate(path):
+    # What a page itself marks as its article is never cut, but may be one part of several.
+    first = next((i for i, n in enumerate(path) if n.tag in ("article", "main")), 0)
+    best = path[first]
+    for i, node in enumerate(path[first:], first):
         beside = node.parent and [p for p in node.parent.parts if isinstance(p, Node) and p is not node and not p.out and p.chars]
         if beside and all(p.density >= threshold or p.tag in ("h1", "h2") for p in beside):
             best = path[i + 1]
         elif beside:
             break
-    marked = [n for n in path if n.tag in ("article", "main")]
-    # What a page itself marks as its article is not left by climbing, nor cut.
-    return marked[0] if marked else best
+    return best
 
 
 def main_text(html: str | None) -> str:

@@ -27,6 +27,12 @@ def test_marked_elements_around_the_article_stay(wrapper, article):
     assert main_text(f"<body>{wrapper}<nav><a href=/>Home</a></nav>{article}<div class=sidebar>side</div>{comments}</div></form>") == EXPECTED
 
 
+def test_text_over_two_articles_is_whole():
+    parts = ["".join(f"<p>Paragraph {k} of part {part} has enough words to be as dense as the others.</p>" for k in range(4)) for part in (1, 2)]
+    text = main_text(f"<body><nav><a href=/>Home</a></nav><div><article>{parts[0]}</article><article>{parts[1]}</article></div><footer>f</footer>")
+    assert text.count("Paragraph") == 8
+
+
 @pytest.mark.parametrize(("page", "text"), [(None, ""), ("", ""), ("plain &copy; text", "plain © text"), ("<p>", ""), ("a < b", "a < b"), ("<p>x</b></i></p></div>y", "x\n\ny"), ("<script>only", "")])
 def test_broken_and_empty_pages(page, text):
     assert main_text(page) == text

@@ -1,4 +1,4 @@
-"""Approximate nearest vectors by multiprobe p-stable hashing.
+"""Approximate nearest vectors by multiprobe hashing with random projections.
 
 A hash of a table cuts the space by random projections of the vectors, each at
 its median. A query's neighbour has projections that are normally distributed

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasztel.llm import divergence, jaccard, language_filters, main_text, mixing, nearest_vectors, packing, repeated_passages, rule_ensemble, token_counts
+from kasztel.llm import (
+    divergence, jaccard, language_filters, license_scan, main_text, mixing, nearest_vectors, packing, repeated_passages,
+    rule_ensemble, token_counts, tokenizer_alignment, whitening,
+)
 from kasztel.sources.tables import read_table
 
 
@@ -16,6 +19,10 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def extracted_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.with_main_text(read_table(spark, data_dir, "pages"))
@@ -69,5 +76,21 @@ def judged_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_counts.with_token_counts(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    return token_counts.with_token_counts(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.with_whitened(read_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer correspond in every document;
+    ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    files = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), _tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return tokenizer_alignment.with_alignment(read_table(spark, data_dir, "documents"), *files)
+
+
+def scanned_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.with_licences(read_table(spark, data_dir, "documents"))

@@ -33,7 +33,7 @@ UNSURE = -(1 << 40)
 _counters: dict[str, "PieceCounter"] = {}
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character by which such files write each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -49,7 +49,7 @@ def _tokenizer(model: str):
 
 def frequent_lengths(model: str) -> dict[str, int]:
     """Token count of each vocabulary entry that is one whole piece of text."""
-    letters = _byte_letters()
+    letters = byte_letters()
     entries = []
     for entry in json.loads(model)["model"]["vocab"]:
         try:

@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from unicodedata import category
 
 import pyarrow as pa
 import regex
@@ -40,13 +41,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _tokenizer(model: str):
+def load_tokenizer(model: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(model)
 
 
+def may_be_split_otherwise(piece: str) -> bool:
+    """Whether a piece has letters newer than this Unicode table."""
+    return not piece.isascii() and any(category(c) == "Cn" for c in piece)
+
+
 def frequent_lengths(model: str) -> dict[str, int]:
     """Token count of each vocabulary entry that is one whole piece of text."""
     letters = byte_letters()
@@ -58,7 +64,7 @@ def frequent_lengths(model: str) -> dict[str, int]:
             continue
         if PIECES.fullmatch(text) and PIECES.findall(text) == [text]:
             entries.append(text)
-    encoded = _tokenizer(model).encode_batch_fast(entries, add_special_tokens=False)
+    encoded = load_tokenizer(model).encode_batch_fast(entries, add_special_tokens=False)
     return dict(zip(entries, map(len, encoded), strict=True))
 
 
@@ -66,7 +72,7 @@ class PieceCounter:
     """Counts tokens by piece; one lives in each Python worker."""
 
     def __init__(self, model: str, frequent: dict[str, int]):
-        self.tokenizer = _tokenizer(model)
+        self.tokenizer = load_tokenizer(model)
         self.frequent = frequent
         self.cache: dict[str, int] = {}
         self.special = [t["content"] for t in json.loads(model).get("added_tokens", [])]
@@ -75,14 +81,11 @@ class PieceCounter:
         return len(self.tokenizer.encode(text, add_special_tokens=False))
 
     def learn(self, pieces: list[str]) -> None:
-        from unicodedata import category
-
         if len(self.cache) + len(pieces) > CACHE_SIZE:
             self.cache.clear()
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         self.cache.update(zip(pieces, map(len, encoded), strict=True))
-        # Letters newer than this Unicode table may be split in other places.
-        self.cache.update((p, UNSURE) for p in pieces if not p.isascii() and any(category(c) == "Cn" for c in p))
+        self.cache.update((p, UNSURE) for p in pieces if may_be_split_otherwise(p))
 
     def count(self, text: str) -> int:
         if any(s in text for s in self.special):

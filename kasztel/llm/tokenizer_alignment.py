@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -27,11 +28,10 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kasztel.llm.tables import sent_if_small, stored
 from kasztel.llm.text_arrays import text_slices
-from kasztel.llm.token_counts import byte_letters
+from kasztel.llm.token_counts import CACHE_SIZE, PIECES, byte_letters, load_tokenizer, may_be_split_otherwise
 from kasztel.session import shared_dir, ship_package
 
 #: Documents of one bitmap, as a power of two.
@@ -49,16 +49,23 @@ PAIR_BITS = 23
 
 ROW_FIELDS = [("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string()), ("pair", pa.int64()), ("plane", pa.int32()), ("documents", pa.int64()), ("bitmap", pa.binary())]
 
+NONE = np.zeros(0, np.int32)
+
 _aligners: dict[str, "Aligner"] = {}
 
 
 class Aligner:
-    """Both tokenizers with the bytes of their tokens; one lives in each Python worker."""
+    """Both tokenizers with the bytes of their tokens; one lives in each Python worker.
+
+    Byte-level BPE encodes each piece of a text by itself, so the ids of a piece are kept for
+    the next text that has it.
+    """
 
     def __init__(self, byte_bpe: str, piece_model: bytes):
-        self.first = Tokenizer.from_str(byte_bpe)
+        self.first = load_tokenizer(byte_bpe)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.pieces: dict[str, bytes] = {}
         letters = byte_letters()
         entries = self.first.get_vocab(with_added_tokens=True)
         self.first_bytes = [b""] * (max(entries.values()) + 1)
@@ -71,24 +78,50 @@ class Aligner:
         # Ids as text with what follows them: a comma inside a group, else the end of their side.
         self.written = [b"%d%c" % (i, end) for table, ends in ((self.first_bytes, b",|"), (self.second_bytes, b",;")) for end in ends for i in range(len(table))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.pieces) + len(pieces) > CACHE_SIZE:
+            self.pieces.clear()
+        known = list(pieces)
+        encoded = self.first.encode_batch_fast(known, add_special_tokens=False)
+        self.pieces.update((p, array("i", e.ids).tobytes()) for p, e in zip(known, encoded, strict=True))
+
+    def encode_first(self, text: str) -> np.ndarray:
+        """Ids of the byte-level tokenizer; none where an entry for a byte is missing."""
+        pieces = PIECES.findall(text)
+        found = list(map(self.pieces.get, pieces))
+        if None in found:
+            new = {p for p, ids in zip(pieces, found, strict=True) if ids is None}
+            if any(map(may_be_split_otherwise, new)):
+                return np.array(self.first.encode(text, add_special_tokens=False).ids, np.int32)
+            self._learn(new)
+            if None in (found := list(map(self.pieces.get, pieces))):
+                self._learn(set(pieces))
+                found = list(map(self.pieces.__getitem__, pieces))
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
         """Ids of both tokenizers; none where the tokens don't spell a blank and the text."""
-        spaced = [" " + t if t else "" for t in texts]
-        first = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
+        first = [self.encode_first(f" {t}") if t else NONE for t in texts]
         second = self.second.encode(texts, num_threads=1)
-        for k, text in enumerate(spaced):
-            data = text.encode()
-            if b"".join(map(self.first_bytes.__getitem__, first[k])) != data or b"".join(map(self.second_bytes.__getitem__, second[k])) != data:
-                first[k], second[k] = [], []
+        for k, text in enumerate(texts):
+            data = f" {text}".encode() if text else b""
+            # Byte-level entries are bytes of the text itself, or missing.
+            if self.first_lengths[first[k]].sum() != len(data) or b"".join(map(self.second_bytes.__getitem__, second[k])) != data:
+                first[k], second[k] = NONE, []
         return first, second
 
 
-def _starts(lists: list[list[int]]) -> np.ndarray:
+def _starts(lists: list) -> np.ndarray:
     return np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.concatenate([np.array(x, np.int64) for x in lists])
+def _flat(lists: list) -> np.ndarray:
+    return np.concatenate([np.asarray(x, np.int64) for x in lists])
+
+
+def _groups(last: np.ndarray) -> np.ndarray:
+    """The group of each token, from the last token of each group."""
+    return np.repeat(np.arange(len(last)), np.diff(last, prepend=-1))
 
 
 class Aligned:
@@ -114,7 +147,7 @@ class Aligned:
         a_codes[self.a_last] += n
         b_codes[self.b_last] += m
         # A token stands after all earlier ones of its own side and the finished groups of the other.
-        a_group, b_group = np.searchsorted(self.a_last, np.arange(len(self.a))), np.searchsorted(self.b_last, np.arange(len(self.b)))
+        a_group, b_group = _groups(self.a_last), _groups(self.b_last)
         a_size, b_size = np.concatenate([[0], self.a_last + 1]), np.concatenate([[0], self.b_last + 1])
         codes = np.empty(len(self.a) + len(self.b), np.int64)
         codes[np.arange(len(self.a)) + b_size[a_group]] = a_codes

@@ -23,10 +23,11 @@ WGS84_A = 6378137.0
 WGS84_F = 1.0 / 298.257223563
 WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 
-# Metres per degree used to size grid cells: the shortest meridian degree
-# (at the equator) and the equatorial parallel degree.
+# What grid cells are sized by: the shortest degree of a meridian (at the
+# equator) and the smallest radius of curvature.
 METRES_PER_DEGREE_LAT_MIN = 110574.0
-METRES_PER_DEGREE_LON_EQUATOR = 111319.0
+
+SMALLEST_CURVATURE_M = WGS84_A * (1.0 - WGS84_E2)
 
 # The closed form below is exact to well under a millimetre up to 10 km.
 MAX_RADIUS_M = 10000.0
@@ -80,8 +81,10 @@ def spheroid_distance(lon1, lat1, lon2, lat2) -> Column:
     mean latitude. For separations up to a few kilometres this agrees with
     Vincenty's inverse solution to within micrometres, far inside the
     millimetre the jobs need, and it is a handful of arithmetic expressions
-    that stay in generated code.
+    that stay in generated code. Points on both sides of the date line are neighbours.
     """
+    turn = _c(lon2) - _c(lon1)
+    lon2 = F.when(turn > 180, _c(lon2) - 360).when(turn < -180, _c(lon2) + 360).otherwise(_c(lon2))
     return _distance(_c(lon1), _c(lat1), _c(lon2), _c(lat2), lambda v: F.lit(float(v)), F.sqrt)
 
 
@@ -122,16 +125,17 @@ def distance_sql(x1: str, y1: str, x2: str, y2: str) -> str:
 
 def cell_height(radius_m: float) -> float:
     """Cell height in degrees: points within the radius lie in neighbouring rows."""
-    if not 0 < radius_m <= MAX_RADIUS_M:
-        raise ValueError(f"radius must be in (0, {MAX_RADIUS_M}] metres, got {radius_m}")
+    if not radius_m > 0:
+        raise ValueError(f"radius must be positive, got {radius_m}")
     return 1.01 * radius_m / METRES_PER_DEGREE_LAT_MIN
 
 
 def cell_widths(radius_m: float) -> list[float]:
     """Cell widths in degrees for latitudes up to 1, 2, ... 90 degrees: points
     within the radius lie in neighbouring columns. At a pole all share one cell."""
-    widths = [1.01 * radius_m / (METRES_PER_DEGREE_LON_EQUATOR * math.cos(math.radians(d))) for d in range(1, 90)]
-    return [min(w, 360.0) for w in widths] + [360.0]
+    half = math.sin(min(radius_m / (2 * SMALLEST_CURVATURE_M), math.pi / 2))
+    turns = [min(half / math.cos(math.radians(d)), 1.0) for d in range(1, 90)]
+    return [min(1.01 * 2 * math.degrees(math.asin(t)), 360.0) if t < 1 else 360.0 for t in turns] + [360.0]
 
 
 def cell_index(value, size: float) -> Column:

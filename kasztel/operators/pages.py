@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kasztel.functions import html as H
-from kasztel.session import ship_package
+from kasztel.session import checkpointed, ship_package
 
 # Unicode whitespace as Python's str.strip() removes it (Java's Unicode \s
 # plus the four information separators).
@@ -25,6 +25,8 @@ _WS = r"[\s\x{1c}-\x{1f}]"
 _TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 VIEW_KEY = "view_key"
+# So many hashed keys of captures are sent to every executor at most (64 MB).
+SENT_KEYS = 8_000_000
 PAGES_PER_SLICE = 256
 
 
@@ -66,12 +68,18 @@ def latest_extracted(captures: DataFrame, columns: list, extract: Callable[[Data
     """What ``extract`` makes of the latest status-200 capture of every page.
 
     Page text is parsed where it is read. Only addresses, times and the parsed
-    rows are shuffled to choose each page's capture, never the text itself.
+    rows are shuffled to choose each page's capture, never the text itself. The
+    chosen captures' keys, hashed, are sent to the scan's tasks, which parse only
+    these; beyond ``SENT_KEYS`` pages every capture is parsed, with the same result.
     """
     good = captures.where(F.col("status") == 200).withColumn(VIEW_KEY, _view_key())
     page, keys = ["_url", "_view_key"], ["_url", "_view_key", "_fetched_at"]
     named = [F.col("url").alias("_url"), F.col(VIEW_KEY).alias("_view_key")]
     chosen = good.select(*named, "fetched_at").groupBy(*page).agg(F.max("fetched_at").alias("_fetched_at"))
+    chosen = checkpointed(chosen)
+    if chosen.count() <= SENT_KEYS:
+        wanted = chosen.select(F.xxhash64(*keys).alias("_key"))
+        good = good.join(F.broadcast(wanted), F.xxhash64("url", VIEW_KEY, "fetched_at") == F.col("_key"), "left_semi")
     parsed = extract(good.select(*named, F.col("fetched_at").alias("_fetched_at"), *columns, "html"))
     return parsed.join(chosen, keys, "left_semi").dropDuplicates(page).drop(*keys)
 

@@ -6,35 +6,43 @@ or touch one; one side is exploded to its 3 x 3 neighbourhood and the join is
 an equi-join on the cell, followed by the exact distance test. Each pair is
 produced exactly once, because the unexploded side has one cell per point.
 
-Cells widen towards the poles, row by row, as degrees of longitude shrink.
+Cells widen towards the poles, row by row, as degrees of longitude shrink. Each row
+closes to a ring at the date line.
 Points that can't exist (beyond 90 degrees of latitude or 180 of longitude)
 pair with nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kasztel.functions.geo import cell_height, cell_index, cell_widths, spheroid_distance
+from kasztel.functions.geo import MAX_RADIUS_M, cell_height, cell_index, cell_widths, spheroid_distance
+from kasztel.functions.geodesic import HALF_ROUND_M, geodesic_distance
+from kasztel.session import checkpointed
 
 
 def _on_earth(df: DataFrame, lon: str, lat: str) -> DataFrame:
     return df.where(F.col(lon).between(-180, 180) & F.col(lat).between(-90, 90))
 
 
-def _width(row: Column, radius_m: float) -> Column:
-    """Cell width in a row, by the degree of latitude farthest from the equator
-    that the row and its neighbours reach."""
+def _columns(row: Column, radius_m: float) -> Column:
+    """Number of cells in a row, by the degree of latitude farthest from the equator
+    that the row and its neighbours reach. With fewer than three, a cell would be
+    its own neighbour's neighbour; such a row is one cell."""
     degree = F.least(F.floor((F.abs(row) + 2) * F.lit(cell_height(radius_m))), F.lit(89)).cast("int")
-    return F.element_at(F.array(*map(F.lit, cell_widths(radius_m))), degree + 1)
+    counts = [int(360 / w) if w <= 120 else 1 for w in cell_widths(radius_m)]
+    return F.element_at(F.array(*map(F.lit, counts)), degree + 1)
 
 
 def _cells(df: DataFrame, lon: str, lat: str, radius_m: float, neighbours: bool) -> DataFrame:
     steps = (-1, 0, 1) if neighbours else (0,)
     rows = df.withColumn("_cy", F.explode(F.array(*[cell_index(lat, cell_height(radius_m)) + d for d in steps])))
-    column = F.floor(F.col(lon) / _width(F.col("_cy"), radius_m))
-    return rows.withColumn("_cx", F.explode(F.array(*[column + d for d in steps])))
+    n = _columns(F.col("_cy"), radius_m)
+    column = F.floor((F.col(lon) + 180) / 360 * n)
+    return rows.withColumn("_cx", F.explode(F.array_distinct(F.array(*[F.pmod(column + d, n) for d in steps]))))
 
 
 def pairs_within(
@@ -55,12 +63,14 @@ def pairs_within(
     Column names of the two sides must be distinct. Rows with a null or
     impossible coordinate never pair. ``explode`` names the side replicated to its 3 x 3
     cell neighbourhood: pick the smaller one. ``inclusive=False`` keeps pairs
-    strictly closer than the radius.
+    strictly closer than the radius. Any radius is allowed; above 10 km, distances
+    are full geodesics.
     """
     lc = _cells(_on_earth(left, left_lon, left_lat), left_lon, left_lat, radius_m, explode == "left")
     rc = _cells(_on_earth(right, right_lon, right_lat), right_lon, right_lat, radius_m, explode == "right")
     joined = lc.join(rc, ["_cx", "_cy"]).drop("_cx", "_cy")
-    d = spheroid_distance(left_lon, left_lat, right_lon, right_lat)
+    distance = spheroid_distance if radius_m <= MAX_RADIUS_M else geodesic_distance
+    d = distance(left_lon, left_lat, right_lon, right_lat)
     joined = joined.withColumn(distance_col, d)
     keep = F.col(distance_col) <= F.lit(radius_m) if inclusive else F.col(distance_col) < F.lit(radius_m)
     return joined.where(keep)
@@ -123,3 +133,27 @@ def nearest_within(
         "left",
     )
     return joined.drop("_plon", "_plat")
+
+
+def nearest_anywhere(left: DataFrame, candidates: DataFrame, *, first_radius_m: float = 2000.0, growth: float = 5.0,
+                     **options) -> DataFrame:
+    """Every ``left`` row once, with the nearest candidate, however far away.
+
+    The search goes in growing rings: rows without a candidate within one radius
+    are searched again within a larger one. What is left for a wide ring has no
+    candidate nearby, so few pairs are compared. ``options`` are those of
+    :func:`nearest_within`; the result is null only without a point or candidates.
+    """
+    lon, lat = options.get("lon", "lon"), options.get("lat", "lat")
+    found_col = options.get("distance_col", "distance_m")
+    candidates = checkpointed(candidates)
+    rest, radius, found = left, first_radius_m, []
+    while True:
+        searched = checkpointed(nearest_within(rest, candidates, min(radius, HALF_ROUND_M), **options))
+        located = F.col(lon).between(-180, 180) & F.col(lat).between(-90, 90)
+        open_rows = F.col(found_col).isNull() & F.coalesce(located, F.lit(False))
+        rest = searched.where(open_rows).select(left.columns)
+        if radius >= HALF_ROUND_M or rest.isEmpty() or candidates.isEmpty():
+            return reduce(DataFrame.unionByName, [*found, searched])
+        found.append(searched.where(~open_rows))
+        radius *= growth

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasztel.functions.geo import spheroid_distance
+from kasztel.functions.geodesic import geodesic_distance
 from kasztel.operators.components import connected_components
 from kasztel.operators.containment import cell_table, select_area, within_area
 from kasztel.operators.dedup import dedup_on_point
-from kasztel.operators.spatial_join import nearest_within, pairs_within
+from kasztel.operators.neighbour_links import neighbour_links
+from kasztel.operators.spatial_join import nearest_anywhere, nearest_within, pairs_within
 from kasztel.plans.places import HOME_COUNTRY, heritage_pois
 from kasztel.sources.boundaries import parse_boundaries
 from kasztel.sources.layers import feature_json_for, layer_columns, property_names, publish_layer, scan_layer
@@ -151,6 +153,17 @@ def unmatched_records(spark: SparkSession, data_dir: str, snapshot: str = CASTLE
     return a.unionByName(b)
 
 
+def guide_region_fill(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT) -> DataFrame:
+    """A guess at the region of castles that only the guide has, as it names none:
+    province, county and municipality of the nearest registry castle, and how far that is."""
+    regions = ["wojewodztwo", "powiat", "gmina"]
+    castles = unmatched_records(spark, data_dir, snapshot).where("layer = 'guide'").select("url", "lon", "lat")
+    known = _layer(spark, data_dir, "registry", snapshot).dropna(subset=[*regions, "lon", "lat"])
+    known = known.select(F.col("url").alias("registry_url"), *regions, "lon", "lat")
+    found = nearest_anywhere(castles, known, candidate_id="registry_url", carry=regions)
+    return found.select("url", *regions, "registry_url", "distance_m")
+
+
 def ambiguous_matches(spark: SparkSession, data_dir: str, snapshot: str = CASTLE_SNAPSHOT,
                       radius_m: float = PAIR_RADIUS_M) -> DataFrame:
     """Records in two or more pairs, with their pair count and nearest partner."""
@@ -355,7 +368,7 @@ def manor_registry_links(spark: SparkSession, data_dir: str, manor_snapshot: str
         F.col("r.lon").alias("rlon"), F.col("r.lat").alias("rlat"))
     joined = m.join(first, "zamek_id_sp", "left")
     return joined.select("manor_url", "zamek_id_sp", "registry_url",
-                         spheroid_distance("mlon", "mlat", "rlon", "rlat").alias("distance_m"))
+                         geodesic_distance("mlon", "mlat", "rlon", "rlat").alias("distance_m"))
 
 
 def within_catalogue_near_duplicates(spark: SparkSession, data_dir: str, radius_m: float = 50.0,
@@ -409,29 +422,12 @@ def heritage_site_clusters(spark: SparkSession, data_dir: str, radius_m: float =
     """Heritage POIs grouped into sites by chains of neighbours within 100 m.
 
     POIs on the same spot are one node, so a crowded point never produces
-    all pairs among its POIs. Spots are further grouped into square cells
-    small enough that any two spots in one cell are within the radius; each
-    cell is linked as a star to its smallest spot, and cells are linked
-    through one representative pair each, so dense areas give few edges.
+    all pairs among its POIs.
     """
-    pois = _pois(spark, data_dir).select("poi_id", "lon", "lat")
+    pois = checkpointed(_pois(spark, data_dir).select("poi_id", "lon", "lat"))
     spots = pois.groupBy("lon", "lat").agg(F.min("poi_id").alias("spot"))
-    # Side of a cell whose diagonal spans at most 0.99 of the radius, using
-    # the largest length of a degree of latitude or longitude on the ellipsoid.
-    side = 0.99 * radius_m / (2 ** 0.5) / 111700.0
-    cells = spots.withColumn("_sx", F.floor(F.col("lon") / side)).withColumn("_sy", F.floor(F.col("lat") / side))
-    reps = cells.groupBy("_sx", "_sy").agg(F.min("spot").alias("rep"))
-    cells = cells.join(reps, ["_sx", "_sy"]).select("spot", "rep", "lon", "lat")
-    star = cells.where(F.col("spot") != F.col("rep")).select(F.col("spot").alias("src"), F.col("rep").alias("dst"))
-    a = cells.select(F.col("rep").alias("ra"), F.col("lon").alias("ax"), F.col("lat").alias("ay"))
-    b = cells.select(F.col("rep").alias("rb"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
-    cross = (
-        pairs_within(a, b, radius_m, left_lon="ax", left_lat="ay", right_lon="bx", right_lat="by")
-        .where(F.col("ra") < F.col("rb"))
-        .select(F.col("ra").alias("src"), F.col("rb").alias("dst"))
-        .distinct()
-    )
-    comp = connected_components(spots.select(F.col("spot").alias("node")), star.unionByName(cross))
+    links = neighbour_links(spots, radius_m, id_col="spot")
+    comp = connected_components(spots.select(F.col("spot").alias("node")), links)
     per_poi = pois.join(spots, ["lon", "lat"]).join(comp.withColumnRenamed("node", "spot"), "spot")
     per_comp = per_poi.groupBy("component").agg(
         F.min("poi_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
@@ -517,18 +513,6 @@ WITH m AS ({_dedup_sql("manors", MANOR_SNAPSHOT)}),
 SELECT manor_url, registry_url, distance_m FROM d WHERE distance_m <= 1000.0
 """
 
-# Reference SQL: manor cross-references to registry ids, checked.
-MANOR_REGISTRY_LINKS_SQL = f"""
-WITH m AS ({_scan_sql_of("manors", MANOR_SNAPSHOT)}),
-     r AS ({_scan_sql_of("registry", CASTLE_SNAPSHOT)}),
-     first AS (SELECT zamek_id, min(url) AS url FROM r WHERE zamek_id IS NOT NULL GROUP BY zamek_id),
-     pick AS (SELECT f.zamek_id, f.url, r.lon, r.lat FROM first f JOIN r ON r.url = f.url AND r.zamek_id = f.zamek_id)
-SELECT m.url AS manor_url, m.zamek_id_sp, p.url AS registry_url,
-       {_distance_sql("m.lon", "m.lat", "p.lon", "p.lat")} AS distance_m
-FROM m LEFT JOIN pick p ON p.zamek_id = m.zamek_id_sp
-WHERE m.zamek_id_sp IS NOT NULL AND m.zamek_id_sp NOT IN ('', '---')
-"""
-
 # Reference SQL: guide ratings averaged per registry province over pairs.
 PROVINCE_RATING_SUMMARY_SQL = f"""
 WITH sp AS ({_dedup_sql("registry", CASTLE_SNAPSHOT)}),

@@ -72,7 +72,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         old = scan_layer(features, layer, row["first"])
         new = scan_layer(features, layer, row["last"])
         out.append(layer_diff(old, new, cols).select(F.lit(layer).alias("layer"), "url", "change"))
-    return reduce(DataFrame.unionByName, out)
+    none = spark.createDataFrame([], "layer string, url string, change string")
+    return reduce(DataFrame.unionByName, out, none)
 
 
 def layer_geojson_export(spark: SparkSession, data_dir: str, path: str | None = None,

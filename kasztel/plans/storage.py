@@ -12,7 +12,7 @@ from kasztel.plans import conflation, extraction
 from kasztel.plans.places import heritage_pois
 from kasztel.session import fresh_path
 from kasztel.sources.layers import (
-    feature_json, feature_json_for, path_exists, scan_layer, write_feature_lines, write_layer_snapshot,
+    feature_json, feature_json_for, path_exists, scan_layer, write_feature_lines,
 )
 from kasztel.sources.poi_store import read_poi_layer, write_poi_layer
 from kasztel.sources.tables import read_table
@@ -77,9 +77,9 @@ def with_active(state: DataFrame, latest: datetime.date) -> DataFrame:
 def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Upsert every shared registry/guide snapshot's merged castles into one table.
 
-    Each applied snapshot writes a new version ``<store>/applied=<date>``. A
-    restarted run reads the newest complete version and applies only later
-    snapshots, so a stop loses nothing and repeats nothing.
+    Each applied snapshot writes a new version ``<store>/applied=<number>_<date>``. A
+    restarted run reads the newest complete version and applies the snapshots that no
+    complete version names, late ones included, so a stop loses nothing and repeats nothing.
     """
     store = store or fresh_path(spark, "castle_history")
     features = read_table(spark, data_dir, "layer_features")
@@ -89,29 +89,39 @@ def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None =
         .where(F.col("n") == 2).orderBy("snapshot_date").collect()
     )
     snapshots = [r["snapshot_date"] for r in dates]
-    state, applied = None, None
-    if versions := _complete_parts(spark, store, "applied"):
-        newest = max(versions)
-        state, applied = spark.read.parquet(versions[newest]), datetime.date.fromisoformat(newest)
+    versions = _complete_parts(spark, store, "applied")
+    state = spark.read.parquet(versions[max(versions)]) if versions else None
+    applied = {datetime.date.fromisoformat(v.split("_")[1]) for v in versions}
     pois = heritage_pois(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "boundaries"))
     for snap in snapshots:
-        if applied is not None and snap <= applied:
+        if snap in applied:
             continue
         result = conflation.conflate(
             scan_layer(features, "registry", snap), scan_layer(features, "guide", snap), pois)
         new_state = upsert_snapshot(state, result, snap)
-        new_state.write.mode("overwrite").parquet(f"{store}/applied={snap.isoformat()}")
-        state = spark.read.parquet(f"{store}/applied={snap.isoformat()}")
-        applied = snap
+        version = f"{store}/applied={len(applied):06d}_{snap.isoformat()}"
+        new_state.write.mode("overwrite").parquet(version)
+        state = spark.read.parquet(version)
+        applied.add(snap)
     if state is None:
         empty = "url_sp string, url_net string, first_seen date, last_seen date, active boolean, " \
                 "poi_id string, review_status string"
         return spark.createDataFrame([], empty)
-    return with_active(state, applied)
+    return with_active(state, max(applied))
 
 
 # --- the full refresh run ------------------------------------------------------------
 
+#: Degrees that more than cover the radius within which a site gets its POI.
+POI_MARGIN_DEG = 0.01
+
+
+def _box_around(sites: DataFrame, margin: float) -> tuple[float, float, float, float]:
+    """West, south, east and north of all sites, with a margin; the whole earth without any."""
+    west, south, east, north = sites.agg(F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")).first()
+    return (-180.0, -90.0, 180.0, 90.0) if west is None else (west - margin, south - margin, east + margin, north + margin)
+
+
 def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Rebuild dictionaries, the three catalogue layers, the POI layer, the
@@ -143,8 +153,10 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
     guide = step("guide", lambda: extraction.guide_layer(caps))
     manors = step("manors", lambda: extraction.manor_layer(caps))
     step("quarantine", lambda: extraction.quarantine_of(caps))
-    pois = step("poi_layer", lambda: heritage_pois(read_table(spark, data_dir, "places"),
-                                                    read_table(spark, data_dir, "boundaries")))
+    step("poi_layer", lambda: heritage_pois(read_table(spark, data_dir, "places"),
+                                            read_table(spark, data_dir, "boundaries")), write_poi_layer)
+    sites = registry.select("lon", "lat").unionByName(guide.select("lon", "lat")).unionByName(manors.select("lon", "lat"))
+    pois = read_poi_layer(spark, steps[-1][1], _box_around(sites, POI_MARGIN_DEG))
     castles = step("castles", lambda: conflation.conflate(registry, guide, pois))
     palaces = step("palaces", lambda: conflation.enrich(manors, pois))
     for name, df, props in (
@@ -162,5 +174,4 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
     return spark.createDataFrame(rows, "step string, path string, rows long")
 
 
-__all__ = ["poi_layer_store", "castle_merge_upsert", "layer_refresh", "upsert_snapshot",
-           "write_layer_snapshot"]
+__all__ = ["poi_layer_store", "castle_merge_upsert", "layer_refresh", "upsert_snapshot"]

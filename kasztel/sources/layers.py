@@ -172,33 +172,51 @@ def write_feature_collections(features: DataFrame, path: str, shard_rows: int =
     collections.write.mode("overwrite").partitionBy("shard").option("compression", "none").text(path)
 
 
-def write_layer_snapshot(df: DataFrame, path: str, run_date: str) -> None:
-    """Store a typed layer as the Parquet partition ``snapshot_date=<run_date>``.
-
-    Only that date is replaced, so re-running a date changes nothing else. An
-    empty layer is stored as well.
-    """
-    df.write.mode("overwrite").parquet(f"{path}/snapshot_date={run_date}")
+def _pointers(out_dir: str, name: str, run_date: str) -> str:
+    return f"{out_dir}/{name}_published/snapshot_date={run_date}"
 
 
 def publish_layer(df: DataFrame, name: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
     """Store a layer for a run date and return it read back.
 
-    Rows go to ``<out_dir>/<name>/snapshot_date=<run_date>`` as Parquet, and as
-    GeoJSON lines to ``<out_dir>/<name>_geojson/snapshot_date=<run_date>``, with
-    explicit nulls. The date is today's and the folder a new one in the shared
-    folder unless they are given; publishing a date again replaces it.
+    Each run writes a new version: rows to
+    ``<out_dir>/<name>/snapshot_date=<run_date>/version=<time>`` as Parquet, and to
+    the same place under ``<name>_geojson`` as GeoJSON lines with explicit nulls.
+    When both are complete, an empty file named for the version points to it, so
+    readers see the version before until then, and a run that stops half-way
+    changes nothing for them. The date is today's and the folder a new one in the
+    shared folder unless they are given.
     """
-    out_dir = out_dir or fresh_path(df.sparkSession, "published")
+    spark = df.sparkSession
+    out_dir = out_dir or fresh_path(spark, "published")
     run_date = run_date or datetime.date.today().isoformat()
-    write_layer_snapshot(df, f"{out_dir}/{name}", run_date)
-    stored = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/{name}/snapshot_date={run_date}")
+    version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    place = f"snapshot_date={run_date}/version={version}"
+    df.write.parquet(f"{out_dir}/{name}/{place}")
+    stored = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}/{place}")
     feature = feature_json_for(stored, [c for c in stored.columns if c not in ("lon", "lat")])
-    write_feature_lines(stored.select(feature.alias("value")), f"{out_dir}/{name}_geojson/snapshot_date={run_date}")
+    write_feature_lines(stored.select(feature.alias("value")), f"{out_dir}/{name}_geojson/{place}")
+    fs, pointer = _file_system(spark, f"{_pointers(out_dir, name, run_date)}/{version}")
+    fs.create(pointer, False).close()
     return stored
 
 
+def published_layer(spark: SparkSession, name: str, out_dir: str, run_date: str) -> DataFrame:
+    """The newest complete version of a layer that was published for a run date."""
+    fs, folder = _file_system(spark, _pointers(out_dir, name, run_date))
+    if not fs.exists(folder):
+        raise FileNotFoundError(f"{name} is not published for {run_date} in {out_dir}")
+    version = max(f.getPath().getName() for f in fs.listStatus(folder))
+    return spark.read.parquet(f"{out_dir}/{name}/snapshot_date={run_date}/version={version}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is stored at ``path``, on any filesystem."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)

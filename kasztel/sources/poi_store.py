@@ -7,6 +7,8 @@ region prunes folders and Parquet row groups before reading any geometry.
 
 from __future__ import annotations
 
+from math import floor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,20 @@ def write_poi_layer(pois: DataFrame, path: str, partition_deg: float = PARTITION
         .parquet(path))
 
 
-def read_poi_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored POI layer back; ``lon`` and ``lat`` come from the WKB."""
+def read_poi_layer(spark: SparkSession, path: str, box: tuple[float, float, float, float] | None = None,
+                   partition_deg: float = PARTITION_DEG) -> DataFrame:
+    """Read a stored POI layer back; ``lon`` and ``lat`` come from the WKB.
+
+    With a ``box`` (west, south, east, north) only POIs inside it or on its edge
+    are returned. Folders outside it aren't listed among the scan's files, and
+    row groups outside it aren't read; ``partition_deg`` is the one the layer was
+    written with.
+    """
     df = spark.read.parquet(path)
+    if box is not None:
+        west, south, east, north = box
+        columns, rows = (tuple(floor(v / partition_deg) for v in ends) for ends in ((west, east), (south, north)))
+        df = df.where(F.col("cell_x").between(*columns) & F.col("cell_y").between(*rows))
+        df = df.where(F.col("xmin").between(west, east) & F.col("ymin").between(south, north))
     return df.withColumn("_pt", wkb_point_struct(F.col("wkb"))).withColumn("lon", F.col("_pt.lon")).withColumn(
         "lat", F.col("_pt.lat")).drop("_pt")

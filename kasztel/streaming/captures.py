@@ -24,7 +24,7 @@ from kasztel.operators.pages import DETAIL_PAGE, LIST_PAGE, extract_detail_pages
 from kasztel.plans.extraction import (
     DETAIL_CONTAINERS, LISTING_CONTAINERS, REGISTRY_COLUMNS, REGISTRY_HOST, Captures, registry_records,
 )
-from kasztel.session import fresh_path
+from kasztel.session import checkpointed, fresh_path
 from kasztel.sources.layers import path_exists
 
 #: Types of the registry layer's columns that aren't text.
@@ -176,9 +176,10 @@ class ParsedCaptures(Captures):
 
     LISTS = ("registry", "registry_county", "registry_municipality")
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, only: DataFrame | None = None):
+        """``only`` names the addresses of the detail pages to look at, if not all."""
         super().__init__(None, None)
-        self.spark, self.store = spark, store
+        self.spark, self.store, self.only = spark, store, only
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Parse a batch; replaying it replaces what it wrote."""
@@ -195,17 +196,58 @@ class ParsedCaptures(Captures):
                admin: bool = False) -> DataFrame:
         kind, schema = ("lists", LIST_PAGE) if extract is extract_list_pages else ("details", DETAIL_PAGE)
         parsed = self.spark.read.parquet(f"{self.store}/{kind}").where(where)
+        if self.only is not None and kind == "details":
+            parsed = parsed.join(self.only, "url", "left_semi")
         keys = ["url", "view_key"]
         newest = parsed.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
         chosen = parsed.join(newest, [*keys, "fetched_at"], "left_semi").dropDuplicates(keys)
         return chosen.select(*columns, *schema.names)
 
 
-def _streamed_registry(spark: SparkSession, data_dir: str, store: str) -> DataFrame | None:
-    """Read new captures into ``store``; all registry records as of now."""
-    pages = ParsedCaptures(spark, store)
-    run_stream(capture_stream(spark, data_dir), store, pages.write, "append")
-    return registry_records(pages) if path_exists(spark, f"{store}/lists") else None
+class RegistryStream:
+    """Registry pages and the quarantine, both kept in ``store`` batch by batch.
+
+    The quarantine is a log of states by record: each batch writes the reasons of
+    the records whose detail page it brought (none for a record that is good now).
+    A batch with list pages can change which records exist, so it writes
+    all rejected ones, and what earlier batches wrote no longer counts.
+    """
+
+    STATE = "url string, reasons array<string>, whole boolean"
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.spark, self.store = spark, store
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpointed(batch)
+        ParsedCaptures(self.spark, self.store).write(batch, batch_id)
+        whole = not batch.where((F.col("listing") == "registry") & (F.col("status") == 200)).isEmpty()
+        touched = None if whole else batch.where(F.col("listing").isNull()).select("url").distinct()
+        records = registry_records(ParsedCaptures(self.spark, self.store, touched)).select("url", "reason")
+        if touched is not None:
+            records = touched.join(records, "url", "left")
+        # collect_list leaves out nulls, so a good record has no reasons.
+        state = records.groupBy("url").agg(F.collect_list("reason").alias("reasons")).withColumn("whole", F.lit(False))
+        if whole:
+            state = state.where(F.size("reasons") > 0).unionByName(self.spark.createDataFrame([(None, [], True)], self.STATE))
+        state.write.mode("overwrite").parquet(f"{self.store}/quarantine/batch={batch_id}")
+
+    def read_all(self, data_dir: str) -> None:
+        """Read the captures that are new since the last run with this store."""
+        run_stream(capture_stream(self.spark, data_dir), self.store, self.write, "append")
+
+    def quarantine(self) -> DataFrame:
+        """Rejected records as of the last finished batch; may be called while the stream runs."""
+        if not path_exists(self.spark, f"{self.store}/quarantine"):
+            return self.spark.createDataFrame([], "url string, reason string")
+        log = self.spark.read.schema(f"{self.STATE}, batch long").parquet(f"{self.store}/quarantine")
+        start = log.where("whole").agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+        current = latest_by_key(log.where((F.col("batch") >= start) & F.col("url").isNotNull()), ["url"])
+        return current.select("url", F.explode("reasons").alias("reason"))
+
+    def records(self) -> DataFrame | None:
+        """All registry records, good or not; None before the first batch."""
+        return registry_records(ParsedCaptures(self.spark, self.store)) if path_exists(self.spark, f"{self.store}/lists") else None
 
 
 def registry_stream_catalogue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -214,9 +256,11 @@ def registry_stream_catalogue(spark: SparkSession, data_dir: str, store: str | N
     Each run parses only the captures that are new since the last one with the
     same ``store``; the layer follows from the latest good capture of each page by
     the rules of the batch extraction, so a late capture replaces an older one
-    only if it was fetched later.
+    only if it was fetched later. Rejected records are written with every batch.
     """
-    records = _streamed_registry(spark, data_dir, store or fresh_path(spark, "registry_stream"))
+    stream = RegistryStream(spark, store or fresh_path(spark, "registry_stream"))
+    stream.read_all(data_dir)
+    records = stream.records()
     if records is None:
         return spark.createDataFrame([], ", ".join(f"{c} {REGISTRY_TYPES.get(c, 'string')}" for c in REGISTRY_COLUMNS))
     return records.where(F.col("reason").isNull()).select(*REGISTRY_COLUMNS)
@@ -225,16 +269,12 @@ def registry_stream_catalogue(spark: SparkSession, data_dir: str, store: str | N
 def registry_stream_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Registry records that are rejected as of the captures read so far.
 
-    Each run also writes them to ``<store>/quarantine``, where other jobs find
-    the state of the last run.
+    They are updated within every batch of the stream; other jobs can read them
+    meanwhile with ``RegistryStream(spark, store).quarantine()``.
     """
-    store = store or fresh_path(spark, "registry_quarantine")
-    records = _streamed_registry(spark, data_dir, store)
-    if records is None:
-        return spark.createDataFrame([], "url string, reason string")
-    rejected = records.where(F.col("reason").isNotNull()).select("url", "reason")
-    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
-    return spark.read.schema(rejected.schema).parquet(f"{store}/quarantine")
+    stream = RegistryStream(spark, store or fresh_path(spark, "registry_quarantine"))
+    stream.read_all(data_dir)
+    return stream.quarantine()
 
 
 def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

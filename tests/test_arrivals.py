@@ -5,10 +5,11 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kasztel.operators.components import component_stars
 from kasztel.operators.spatial_join import nearest_within
-from kasztel.plans import conflation, extraction, places, storage
+from kasztel.plans import conflation, extraction, layers, places, storage
 from kasztel.session import shared_dir
 from kasztel.streaming import captures
 
@@ -60,7 +61,7 @@ def test_registry_stream_goes_on_with_a_second_delivery(spark, sf0001, growing,
 
 def test_castle_history_ignores_unfinished_versions(spark, sf0001, tmp_path):
     whole = rows_of(storage.castle_merge_upsert(spark, sf0001, f"{tmp_path}/whole"))
-    (tmp_path / "first/applied=2026-02-16/_temporary").mkdir(parents=True)
+    (tmp_path / "first/applied=000000_2026-02-16/_temporary").mkdir(parents=True)
     assert rows_of(storage.castle_merge_upsert(spark, sf0001, f"{tmp_path}/first")) == whole
     shutil.copytree(tmp_path / "whole", tmp_path / "later")
     newest = max((tmp_path / "later").glob("applied=*"))
@@ -69,6 +70,58 @@ def test_castle_history_ignores_unfinished_versions(spark, sf0001, tmp_path):
     assert rows_of(storage.castle_merge_upsert(spark, sf0001, f"{tmp_path}/later")) == whole
 
 
+def test_late_snapshots_give_the_same_castle_history(spark, sf0001, tmp_path):
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in ("places", "boundaries"):
+        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+    features = spark.read.parquet(f"{sf0001}/layer_features.parquet")
+    for first, last in (("2026-03-01", "2026-12-31"), ("2026-01-01", "2026-12-31")):
+        features.where(features.snapshot_date.between(first, last)).write.mode("overwrite").parquet(f"{folder}/layer_features.parquet")
+        found = rows_of(storage.castle_merge_upsert(spark, str(folder), f"{tmp_path}/store"))
+    assert found == rows_of(storage.castle_merge_upsert(spark, sf0001, f"{tmp_path}/whole"))
+
+
+def test_no_snapshots_no_differences(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/layer_features.parquet").limit(0).write.parquet(f"{tmp_path}/layer_features.parquet")
+    assert layers.snapshot_diff(spark, str(tmp_path)).collect() == []
+
+
+def test_quarantine_is_current_after_every_batch(spark, sf0001, growing, tmp_path, monkeypatch):
+    folder, deliver = growing
+    stream = captures.RegistryStream(spark, f"{tmp_path}/store")
+    write, states = stream.write, []
+
+    def write_and_look(batch, batch_id):
+        write(batch, batch_id)
+        rejected = captures.registry_records(captures.ParsedCaptures(spark, stream.store)).where("reason is not null")
+        states.append((rows_of(stream.quarantine()), rows_of(rejected.select("url", "reason"))))
+
+    monkeypatch.setattr(stream, "write", write_and_look)
+    stream.read_all(folder)
+    deliver()
+    stream.read_all(folder)
+    assert len(states) >= 2 and all(current == expected for current, expected in states)
+
+
+def test_a_good_capture_ends_a_quarantine_without_list_pages(spark, sf0001, tmp_path):
+    pages = spark.read.parquet(f"{sf0001}/site_pages.parquet")
+    bad = extraction.page_quarantine(spark, sf0001).where("catalogue = 'registry'").select("url").distinct()
+    good = extraction.registry_catalogue(spark, sf0001).select("url").first().url
+    html = pages.where((pages.url == good) & (pages.status == 200)).orderBy(pages.fetched_at.desc()).first().html
+    mended = pages.join(bad, "url", "left_semi").where("listing IS NULL").dropDuplicates(["url"])
+    assert not mended.isEmpty()
+    folder = f"{tmp_path}/site_pages.parquet"
+    pages.coalesce(1).write.parquet(folder)
+    shutil.copy(f"{sf0001}/admin_pages.parquet", tmp_path)
+    before = sorted(captures.registry_stream_quarantine(spark, str(tmp_path), f"{tmp_path}/store").collect())
+    later = {"html": F.lit(html), "status": F.lit(200), "fetched_at": F.lit("2030-01-01").cast("timestamp")}
+    mended.withColumns(later).select(pages.columns).coalesce(1).write.mode("append").parquet(folder)
+    urls = {r.url for r in mended.select("url").collect()}
+    after = sorted(captures.registry_stream_quarantine(spark, str(tmp_path), f"{tmp_path}/store").collect())
+    assert before != after == [r for r in before if r.url not in urls]
+
+
 def test_points_at_any_latitude(spark):
     # Points made up for the test: 90 m apart along the parallel at each latitude.
     rows = []

@@ -1,12 +1,17 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kasztel.functions.geo import spheroid_distance, spheroid_distance_py, wkb_point, wkb_point_coords
+from kasztel.functions.geodesic import geodesics
 from kasztel.operators.containment import areas_containing, cell_table
-from kasztel.operators.spatial_join import nearest_within, pairs_within
+from kasztel.operators.neighbour_links import neighbour_links
+from kasztel.operators.spatial_join import nearest_anywhere, nearest_within, pairs_within
+from kasztel.plans import conflation
+from kasztel.sources.layers import scan_layer
 
 
 def vincenty(lon1, lat1, lon2, lat2):
@@ -257,3 +262,75 @@ def test_area_selection_rules(spark):
     twice = areas.unionByName(areas.withColumn("osm_id", areas["osm_id"] + 1))
     with pytest.raises(ValueError):
         places_in_country(places, twice, "XX").count()
+
+
+def test_long_distances_equal_vincenty(spark, sf001):
+    located = spark.read.parquet(f"{sf001}/layer_features.parquet")
+    points = {layer: {r.url: r for r in scan_layer(located, layer, day).collect()}
+              for layer, day in (("manors", "2026-03-19"), ("registry", "2026-03-16"))}
+    rows = [r for r in conflation.manor_registry_links(spark, sf001).collect() if r.distance_m is not None]
+    assert max(r.distance_m for r in rows) > 100_000
+    for r in rows:
+        a, b = points["manors"][r.manor_url], points["registry"][r.registry_url]
+        assert abs(r.distance_m - vincenty(a.lon, a.lat, b.lon, b.lat)) < 1e-3
+
+
+@pytest.mark.parametrize("points, metres", [
+    # Published lengths: half a meridian, a quarter, and two nearly opposite points.
+    ((0, 0, 180, 0), 20003931.4586), ((0, -90, 77, 90), 20003931.4586), ((0, 0, 5, 90), 10001965.7293),
+    ((0, 0, 179.5, 0.5), 19936288.579), ((179.5, 0.5, 0, 0), 19936288.579), ((20, 50, 20, 50), 0.0),
+])
+def test_distance_of_far_points(points, metres):
+    assert abs(geodesics(*(np.array([float(x)]) for x in points))[0] - metres) < 1e-3
+
+
+def test_pairs_across_the_date_line(spark):
+    a = spark.createDataFrame([("a", 179.9999, 10.0), ("b", -180.0, 60.0)], "id string, lon double, lat double")
+    b = spark.createDataFrame([("x", -179.9999, 10.0), ("y", 180.0, 60.0), ("z", 179.9999, 60.0)], "other string, x double, y double")
+    pairs = pairs_within(a, b, 100.0, left_lon="lon", left_lat="lat", right_lon="x", right_lat="y")
+    assert {(r.id, r.other, round(r.distance_m, 1)) for r in pairs.collect()} == {("a", "x", 21.9), ("b", "y", 0.0), ("b", "z", 5.6)}
+
+
+def test_nearest_at_any_distance_equals_brute_force(spark):
+    rnd = random.Random(4)
+    spread = [(rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for _ in range(60)] + [(rnd.uniform(18, 19), 50.0) for _ in range(60)]
+    left = [(i, *p) for i, p in enumerate(spread)] + [(900, None, 50.0), (901, 20.0, 95.0)]
+    known = [(f"c{i:02d}", rnd.uniform(10, 40), rnd.uniform(30, 60)) for i in range(40)]
+    known += [("b", *known[0][1:])]
+    found = nearest_anywhere(spark.createDataFrame(left, "id long, lon double, lat double"),
+                             spark.createDataFrame(known, "cid string, lon double, lat double"), candidate_id="cid")
+    rows = {r.id: r for r in found.collect()}
+    assert len(rows) == found.count() == len(left)
+    assert rows[900].cid is None and rows[901].cid is None
+    for i, lon, lat in left[:-2]:
+        metres = geodesics(*(np.array(c, float) for c in ([lon] * 41, [lat] * 41, [k[1] for k in known], [k[2] for k in known])))
+        distance, cid = min(zip(metres.tolist(), [k[0] for k in known]))
+        assert rows[i].cid == cid and abs(rows[i].distance_m - distance) < 1e-3
+
+
+def test_links_join_what_all_pairs_would(spark):
+    rnd = random.Random(6)
+    # Made up: two crowds just out of reach of each other, chains, and single points.
+    degree = 100 / 111_000
+    crowd = [(20 + rnd.uniform(0, degree / 4), 10 + rnd.uniform(0, degree)) for _ in range(300)]
+    points = crowd + [(x + 1.26 * degree, y) for x, y in crowd] + [(21 + rnd.uniform(0, 30 * degree), 10 + rnd.uniform(0, 30 * degree)) for _ in range(500)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "n long, lon double, lat double")
+    links = neighbour_links(table, 100.0, id_col="n").collect()
+    assert len(links) < 5 * len(points)
+
+    def components(edges):
+        parent = list(range(len(points)))
+
+        def root(i):
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        for i, j in edges:
+            parent[max(root(i), root(j))] = min(root(i), root(j))
+        return [root(i) for i in range(len(points))]
+
+    every = ((i, j) for i in range(len(points)) for j in range(i) if abs(points[i][0] - points[j][0]) < 2 * degree
+             and spheroid_distance_py(*points[i], *points[j]) <= 100)
+    assert components([(r.src, r.dst) for r in links]) == components(every)

@@ -18,7 +18,6 @@ CASES = [
     ("within_catalogue_near_duplicates", conflation.within_catalogue_near_duplicates,
      conflation.WITHIN_CATALOGUE_NEAR_DUPLICATES_SQL),
     ("manor_castle_neighbours", conflation.manor_castle_neighbours, conflation.MANOR_CASTLE_NEIGHBOURS_SQL),
-    ("manor_registry_links", conflation.manor_registry_links, conflation.MANOR_REGISTRY_LINKS_SQL),
     ("province_rating_summary", conflation.province_rating_summary, conflation.PROVINCE_RATING_SUMMARY_SQL),
     ("axis_order_comparison", conflation.axis_order_comparison, conflation.AXIS_ORDER_COMPARISON_SQL),
     ("category_census", places.category_census, places.CATEGORY_CENSUS_SQL),

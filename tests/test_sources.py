@@ -2,13 +2,15 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from kasztel.plans import layers
+from kasztel.plans import layers, places
 from kasztel.sources.geojson import read_areas, read_feature_collections, read_feature_lines
 from kasztel.sources.layers import (
-    feature_json, parse_features, write_feature_collections, write_feature_lines, write_layer_snapshot,
+    feature_json, parse_features, publish_layer, published_layer, write_feature_collections, write_feature_lines,
 )
+from kasztel.sources.poi_store import read_poi_layer, write_poi_layer
 from kasztel.sources.tables import save_table
 
 
@@ -46,12 +48,39 @@ def test_gzipped_area_collection(spark, tmp_path):
 
 def test_snapshot_partition_and_named_table(spark, sf001, tmp_path):
     reg = layers.registry_layer_scan(spark, sf001)
-    path = str(tmp_path / "registry")
-    write_layer_snapshot(reg, path, "2026-03-16")
-    write_layer_snapshot(reg.limit(5), path, "2026-03-17")
-    write_layer_snapshot(reg, path, "2026-03-16")
-    stored = spark.read.parquet(path)
-    counts = {r.snapshot_date.isoformat(): r["count"] for r in stored.groupBy("snapshot_date").count().collect()}
-    assert counts == {"2026-03-16": reg.count(), "2026-03-17": 5}
+    out = str(tmp_path / "layers")
+    publish_layer(reg.limit(3), "registry", out, "2026-03-16")
+    publish_layer(reg.limit(5), "registry", out, "2026-03-17")
+    publish_layer(reg, "registry", out, "2026-03-16")
+    counts = [published_layer(spark, "registry", out, f"2026-03-{day}").count() for day in (16, 17)]
+    assert counts == [reg.count(), 5]
     t = save_table(reg.select("url", "lon", "lat"), "registry_points", path=str(tmp_path / "tbl"))
     assert t.count() == reg.count()
+
+
+def test_a_stopped_run_leaves_the_published_version(spark, sf0001, tmp_path, monkeypatch):
+    reg = layers.registry_layer_scan(spark, sf0001)
+    out = str(tmp_path / "layers")
+    publish_layer(reg, "registry", out, "2026-03-16")
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr("kasztel.sources.layers.write_feature_lines", stop)
+    with pytest.raises(InterruptedError):
+        publish_layer(reg.limit(1), "registry", out, "2026-03-16")
+    assert published_layer(spark, "registry", out, "2026-03-16").count() == reg.count()
+    with pytest.raises(FileNotFoundError):
+        published_layer(spark, "registry", out, "2026-03-17")
+
+
+def test_a_region_of_the_poi_store_reads_only_its_folders(spark, sf0001, tmp_path):
+    path, box = str(tmp_path / "pois"), (18.5, 50.0, 20.0, 52.25)
+    pois = places.poi_extract(spark, sf0001)
+    write_poi_layer(pois, path)
+    found = read_poi_layer(spark, path, box)
+    inside = pois.where("lon BETWEEN 18.5 AND 20 AND lat BETWEEN 50 AND 52.25")
+    assert {r.poi_id for r in found.collect()} == {r.poi_id for r in inside.collect()} != set()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):]
+    assert "cell_x" in filters.split("]")[0] and "GreaterThanOrEqual(xmin" in filters

@@ -3,23 +3,30 @@
 Documents meet by the shingles with the smallest hashes, some tens of each
 document, chosen alike for documents of similar size. Two documents over the
 threshold share most of what they show, so it is enough to meet in one of the
-rarer ones. Documents that meet, directly or through others, form a family.
+rarer ones.
+
+First each document is compared with one other that it meets most often, and by
+then most groups of near copies are whole: a group of thousands costs one comparison for
+each document. Only documents that also meet others outside their group go on. These form
+families, of all that meet directly or through others.
 
 Families are compared in tiles. A large one is cut into bands of sizes, of which
 only neighbours can hold similar documents, and the bands into slices, so a tile
-stays small. In a tile each document has a hashed bitmap of its shingles; the
+stays small. Slices of the family's largest group are compared with the others only.
+In a tile each document has a hashed bitmap of its shingles; the
 bits in which two bitmaps differ bound their overlap from above. Pairs that pass
 are decided exactly by intersecting their sorted arrays of shingles, unless
-links already connect them, so a group of thousands of near copies yields a few
-links for each document, not all its pairs.
+links already connect them.
 
-A true pair is missed only if its shown shingles overlap six standard deviations
-less than expected, which is as unlikely as a clash of hashes.
+A true pair is missed only if it shares so few of the shingles it shows as happens once in
+ten million million such pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -34,6 +41,10 @@ from kasztel.session import shared_dir, ship_package
 
 #: Shingles shown by the smallest documents of a tile; larger ones show up to twice as many.
 SHOWN = 40
+#: Chance that a pair at the threshold is missed.
+MISSED = 1e-13
+#: How often documents are compared with single others before they go to tiles.
+TURNS = 2
 #: Documents and shingles of a slice, about.
 SLICE_SETS = 1024
 SLICE_SHINGLES = 1 << 20
@@ -87,60 +98,106 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
     return docs.select(id_col, text_col).mapInArrow(sketch, f"id {id_type}, set_id long, size long, tiles array<struct<tile: int, keys: array<long>>>")
 
 
-def _least_shared(shown: Column, tile: Column, percent: int) -> Column:
-    """How many shown shingles a pair over the threshold shares at least."""
-    p = percent / 100
-    sampled = F.greatest(F.lit(1), F.ceil(shown * p - 6 * F.sqrt(shown * p * (1 - p))))
-    return F.when(F.pow(F.lit(2), tile) <= SHOWN, F.ceil(shown * p)).otherwise(sampled).cast("int")
+@cache
+def _least_shared(percent: int) -> list[int]:
+    """How many shown shingles a pair over the threshold shares at least, by how many
+    a document shows; rarer cases have a chance below ``MISSED``."""
+    p, out = percent / 100, [0]
+    for shown in range(1, 4 * SHOWN):
+        chance, least = 0.0, 0
+        while (chance := chance + comb(shown, least) * p**least * (1 - p) ** (shown - least)) < MISSED:
+            least += 1
+        out.append(max(1, least))
+    return out
 
 
 def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
-    """``set_id, key`` for sets that show enough shared shingles: the rarer of these.
+    """``set_id, size, key`` for sets that show enough shared shingles: the rarer of these.
 
     A pair shares at least m shown shingles; so its rarest common one is not
     among the m - 1 most frequent ones of either, which need not be looked at.
     """
-    shows = distinct.select("set_id", F.explode("tiles").alias("t")).select("set_id", "t.tile", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
+    shows = distinct.select("set_id", "size", F.explode("tiles").alias("t")).select("set_id", "size", "t.tile", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
     frequent = shows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    common = shows.select("set_id", "tile", "shown", "key").join(frequent, "key")
-    by_set = common.groupBy("set_id", "tile", "shown").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
-    least = by_set.withColumn("least", _least_shared(F.col("shown"), F.col("tile"), percent)).where(F.size("keys") >= F.col("least"))
+    common = shows.join(frequent, "key")
+    by_set = common.groupBy("set_id", "size", "tile", "shown").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    # Small documents show all they have, so their share is exact.
+    whole = F.pow(F.lit(2), F.col("tile")) <= SHOWN
+    sampled = F.array(*map(F.lit, _least_shared(percent)))[F.least("shown", F.lit(4 * SHOWN - 1))]
+    least = F.when(whole, F.ceil(F.col("shown") * percent / 100)).otherwise(sampled).cast("int")
+    enough = by_set.withColumn("least", least).where(F.size("keys") >= F.col("least"))
     rare = F.transform(F.slice("keys", 1, F.size("keys") - F.col("least") + 1), lambda k: k["key"])
-    return least.select("set_id", F.explode(rare).alias("key"))
+    return enough.select("set_id", "size", F.explode(rare).alias("key"))
+
+
+def _hub_tiles(candidates: DataFrame, turn: int, percent: int) -> DataFrame:
+    """``family, tile, part, set_id, group`` to compare each set with one hub.
+
+    Each key has a hub, the same for most keys of a group of near copies. A set is
+    compared with the hub that it shares most keys with; many sets of
+    one hub are cut into slices, each with a copy of the hub."""
+    order = F.xxhash64("set_id", F.lit(turn))
+    hubs = candidates.groupBy("key").agg(F.min(F.struct(order.alias("_order"), F.col("set_id").alias("hub"), F.col("size").alias("hub_size"))).alias("h")).select("key", "h.hub", "h.hub_size")
+    alike = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+    shared = candidates.join(hubs, "key").where((F.col("set_id") != F.col("hub")) & alike).groupBy("set_id", "hub", "hub_size").agg(F.count("*").alias("n"))
+    best = stored(shared.groupBy("set_id").agg(F.max(F.struct("n", "hub", "hub_size")).alias("b")).select("set_id", "b.hub", "b.hub_size"), "hubs")
+    slices = F.ceil(F.count("*") * F.greatest(F.lit(1 / SLICE_SETS), F.max("hub_size") / SLICE_SHINGLES)).cast("int")
+    sliced = stored(best.groupBy("hub").agg(slices.alias("slices")), "sliced")
+    part = lambda name: F.lit(name).alias("part")
+    tile = F.pmod(F.xxhash64("set_id"), F.col("slices")).cast("string").alias("tile")
+    followers = best.join(sent_if_small(sliced), "hub").select(F.col("hub").alias("family"), tile, part("set"), "set_id", F.col("set_id").alias("group"))
+    copies = sliced.select(F.col("hub").alias("family"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1).cast("array<string>")).alias("tile"), part("hub"), F.col("hub").alias("set_id"), F.col("hub").alias("group"))
+    return followers.unionByName(copies)
+
+
+def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates whose key is in more than one group, with their ``group``."""
+    grouped = candidates.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
+    keys = grouped.groupBy("key").agg(F.min("group").alias("_first"), F.max("group").alias("_last")).where("_first < _last")
+    return grouped.join(keys.select("key"), "key", "left_semi")
 
 
 def _families(candidates: DataFrame) -> DataFrame:
-    """``set_id, family`` for sets that meet another one."""
-    hubs = candidates.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
-    stars = stored(component_stars(candidates.join(hubs, "key").where("set_id != hub"), "set_id", "hub"), "families")
-    return stars.select(F.col("node").alias("set_id"), F.col("component").alias("family")).unionByName(stars.select(F.col("component").alias("set_id"), F.col("component").alias("family")).distinct())
+    """``set_id, size, group, family`` for sets that meet another one."""
+    hubs = candidates.groupBy("key").agg(F.min("set_id").alias("hub"))
+    stars = component_stars(candidates.join(hubs, "key").where("set_id != hub"), "set_id", "hub")
+    sets = candidates.select("set_id", "size", "group").distinct()
+    return sets.join(stars, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "group", F.coalesce("component", "set_id").alias("family"))
 
 
 def _in_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Place ``set_id, family, size`` in every tile where it has to be compared."""
+    """Place ``set_id, family, size, group`` in every tile where it has to be compared."""
     # Sizes of a pair over the threshold lie in one band or in neighbouring ones.
     banded = members.withColumn("band", F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int"))
+    largest = banded.groupBy("family", "group").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("core"))
+    banded = banded.join(sent_if_small(stored(largest, "cores")), "family").withColumn("kind", F.when(F.col("group") == F.col("core"), "core").otherwise("rest")).drop("core")
     slices = F.ceil(F.greatest(F.count("*") / SLICE_SETS, F.sum("size") / SLICE_SHINGLES)).cast("int")
-    counts = banded.groupBy("family", "band").agg(slices.alias("slices"), F.count("*").alias("n"), F.sum("size").alias("shingles"))
-    by_family = counts.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "slices"))).alias("slices"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    unit = F.concat_ws(":", "kind", "band")
+    counts = banded.groupBy("family", unit.alias("unit")).agg(slices.alias("slices"), F.count("*").alias("n"), F.sum("size").alias("shingles"))
+    by_family = counts.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("unit", "slices"))).alias("slices"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
     small = (F.col("n") <= SLICE_SETS) & (F.col("shingles") <= SLICE_SHINGLES)
     known = banded.join(sent_if_small(stored(by_family.select("family", "slices", small.alias("small")), "bands")), "family")
-    own = F.pmod(F.xxhash64("set_id"), F.col("slices")[F.col("band")]).cast("int")
+    part = F.concat_ws(":", "kind", "band", F.pmod(F.xxhash64("set_id"), F.col("slices")[unit]))
 
-    def with_band(step: int) -> Column:
-        other = F.coalesce(F.try_element_at("slices", F.col("band") + step), F.lit(0))
-        tile = lambda k: F.concat_ws("-", *((F.col("band"), F.col("own"), F.col("band") + 1, k) if step > 0 else (F.col("band") - 1, k, F.col("band"), F.col("own")) if step else (F.col("band"), F.least("own", k), F.col("band"), F.greatest("own", k))))
-        return F.when(other > 0, F.transform(F.sequence(F.lit(0), other - 1), tile)).otherwise(F.array().cast("array<string>"))
+    def with_others(kind: str, step: int) -> Column:
+        """Tiles of this slice and each slice of another kind or band."""
+        other = F.concat_ws(":", F.lit(kind), F.col("band") + step)
+        n = F.coalesce(F.try_element_at("slices", other), F.lit(0))
+        if kind == "core":  # the largest group is connected already
+            n = F.when(F.col("kind") == "core", 0).otherwise(n)
+        name = lambda k: F.concat_ws("|", F.least("part", F.concat_ws(":", other, k)), F.greatest("part", F.concat_ws(":", other, k)))
+        return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), name)).otherwise(F.array().cast("array<string>"))
 
-    all_tiles = F.when(F.col("small"), F.array(F.lit("all"))).otherwise(F.concat(with_band(-1), with_band(0), with_band(1)))
-    part = F.when(F.col("small"), F.lit("all")).otherwise(F.concat_ws("-", "band", "own"))
-    return known.withColumn("own", own).select("set_id", "family", part.alias("part"), F.explode(all_tiles).alias("tile"))
+    tiles = F.concat(*(with_others(kind, step) for kind in ("core", "rest") for step in (-1, 0, 1)))
+    tiles = F.when(F.col("small"), F.array(F.lit("all"))).otherwise(tiles)
+    placed = known.withColumn("part", F.when(F.col("small"), "all").otherwise(part))
+    return placed.select("set_id", "family", "part", "group", F.explode(tiles).alias("tile"))
 
 
-def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int = 75) -> list[tuple[int, int]]:
+def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int = 75, groups: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets of a tile that belong together.
 
-    With two parts only pairs between them are compared, as each part has a tile
+    Sets of one of the ``groups`` are connected already. With two parts only pairs between them are compared, as each part has a tile
     of its own.
     """
     sizes = np.array([len(s) for s in sets])
@@ -149,7 +206,7 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, perce
     width = max(256, 1 << int(4 * sizes[-1] - 1).bit_length())
     bitmaps = np.stack([np.packbits((np.bincount((s % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)) for s in sets]).view(np.uint64)
     across = len(set(parts)) > 1
-    group, links = np.arange(len(ids)), []
+    group, links = np.arange(len(ids)) if groups is None else groups[order].copy(), []
     for i in range(len(ids) - 1):
         last = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
         others = np.arange(i + 1, last)
@@ -172,7 +229,7 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, perce
 def _links(tiled: DataFrame, percent: int) -> DataFrame:
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
-        return pd.DataFrame(tile_links(tile["set_id"].to_numpy(), sets, tile["part"].to_numpy(), percent), columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(tile_links(tile["set_id"].to_numpy(), sets, tile["part"].to_numpy(), percent, tile["group"].to_numpy()), columns=["a", "b"], dtype="int64")
 
     return tiled.groupBy("family", "tile").applyInPandas(compare, "a long, b long")
 
@@ -192,9 +249,9 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     first = filled.groupBy("set_id").agg(F.min("id").alias("first_id"))
     # Copies of a text show the same; the first one stands for all.
     distinct = stored(filled.join(first.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    families = stored(_families(stored(_candidates(distinct, percent), "candidates")), "members")
-    wanted = families.select("set_id").join(distinct.select("set_id", "id"), "set_id").select(F.col("id").alias("_id"), "set_id")
-    wanted = sent_if_small(stored(wanted, "wanted"))
+    candidates = stored(_candidates(distinct, percent), "candidates")
+    meeting = candidates.select("set_id").distinct().join(distinct.select("set_id", "id"), "set_id")
+    wanted = sent_if_small(stored(meeting.select(F.col("id").alias("_id"), "set_id"), "wanted"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,9 +261,14 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id").select("set_id", "_text")
     shingles = stored(texts.mapInArrow(full, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
-    members = stored(families.join(distinct.select("set_id", "size"), "set_id"), "members")
-    links = stored(_links(_in_tiles(members, percent).join(shingles, "set_id"), percent), "links")
-    stars = component_stars(links, "a", "b").withColumnRenamed("node", "set_id")
+    links, left = spark.createDataFrame([], "a long, b long"), candidates
+    for turn in range(TURNS + 1):
+        tiles = _hub_tiles(left, turn, percent) if turn < TURNS else _in_tiles(stored(_families(left), "members"), percent)
+        links = stored(links.unionByName(_links(tiles.join(shingles, "set_id"), percent)), "links")
+        stars = component_stars(links, "a", "b")
+        if turn == TURNS or (left := stored(_between_groups(candidates, stars), "left")).isEmpty():
+            break
+    stars = stars.withColumnRenamed("node", "set_id")
     sets = distinct.select("set_id", F.col("id").alias("first_id")).join(stars, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
     sets = sets.join(lowest, "component").select("set_id", "component_id")

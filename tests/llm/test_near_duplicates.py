@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from kasztel.llm import jaccard
 from kasztel.llm.jaccard import tile_links, with_near_duplicates
 from tests.llm.conftest import invented_words
 
@@ -51,6 +52,18 @@ def test_tile_connects_what_belongs_together_with_few_links():
     assert len(links) == 199 and {x for pair in links for x in pair} == set(range(200))
 
 
+def test_near_copies_of_one_text_need_few_rows(make_docs, monkeypatch):
+    rows = []
+    links = jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda tiled, percent: rows.append(tiled.count()) or links(tiled, percent))
+    monkeypatch.setattr(jaccard, "SLICE_SETS", 16)
+    base = invented_words(5, 200).split()
+    texts = [" ".join([*base[:k], f"w{k}", *base[k + 1 :]]) for k in range(200)] * 2 + [f"{' '.join(base)} {k}" for k in range(800)]
+    found = with_near_duplicates(make_docs(texts)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(rows) < 3 * 1000
+
+
 def test_large_family_is_cut_into_tiles(make_docs, monkeypatch):
     monkeypatch.setattr("kasztel.llm.jaccard.SLICE_SETS", 8)
     base = invented_words(5, 120)

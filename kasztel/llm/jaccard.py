@@ -12,7 +12,7 @@ families, of all that meet directly or through others.
 
 Families are compared in tiles. A large one is cut into bands of sizes, of which
 only neighbours can hold similar documents, and the bands into slices, so a tile
-stays small. Slices of the family's largest group are compared with the others only.
+stays small. If the family's largest group fills more than a slice, it is compared with the others only.
 In a tile each document has a hashed bitmap of its shingles; the
 bits in which two bitmaps differ bound their overlap from above. Pairs that pass
 are decided exactly by intersecting their sorted arrays of shingles, unless
@@ -45,8 +45,10 @@ SHOWN = 40
 MISSED = 1e-13
 #: How often documents are compared with single others before they go to tiles.
 TURNS = 2
+#: One in so many keys is used for that.
+HUB_KEYS = 8
 #: Documents and shingles of a slice, about.
-SLICE_SETS = 1024
+SLICE_SETS = 2048
 SLICE_SHINGLES = 1 << 20
 
 
@@ -112,35 +114,36 @@ def _least_shared(percent: int) -> list[int]:
 
 
 def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
-    """``set_id, size, key`` for sets that show enough shared shingles: the rarer of these.
+    """``set_id, key`` for sets that show enough shared shingles: the rarer of these.
 
     A pair shares at least m shown shingles; so its rarest common one is not
     among the m - 1 most frequent ones of either, which need not be looked at.
     """
-    shows = distinct.select("set_id", "size", F.explode("tiles").alias("t")).select("set_id", "size", "t.tile", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
+    shows = distinct.select("set_id", F.explode("tiles").alias("t")).select("set_id", "t.tile", F.size("t.keys").alias("shown"), F.explode("t.keys").alias("key"))
     frequent = shows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     common = shows.join(frequent, "key")
-    by_set = common.groupBy("set_id", "size", "tile", "shown").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    by_set = common.groupBy("set_id", "tile", "shown").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
     # Small documents show all they have, so their share is exact.
     whole = F.pow(F.lit(2), F.col("tile")) <= SHOWN
     sampled = F.array(*map(F.lit, _least_shared(percent)))[F.least("shown", F.lit(4 * SHOWN - 1))]
     least = F.when(whole, F.ceil(F.col("shown") * percent / 100)).otherwise(sampled).cast("int")
     enough = by_set.withColumn("least", least).where(F.size("keys") >= F.col("least"))
     rare = F.transform(F.slice("keys", 1, F.size("keys") - F.col("least") + 1), lambda k: k["key"])
-    return enough.select("set_id", "size", F.explode(rare).alias("key"))
+    return enough.select("set_id", F.explode(rare).alias("key"))
 
 
-def _hub_tiles(candidates: DataFrame, turn: int, percent: int) -> DataFrame:
+def _hub_tiles(candidates: DataFrame, sizes: DataFrame, turn: int, percent: int) -> DataFrame:
     """``family, tile, part, set_id, group`` to compare each set with one hub.
 
     Each key has a hub, the same for most keys of a group of near copies. A set is
     compared with the hub that it shares most keys with; many sets of
     one hub are cut into slices, each with a copy of the hub."""
     order = F.xxhash64("set_id", F.lit(turn))
-    hubs = candidates.groupBy("key").agg(F.min(F.struct(order.alias("_order"), F.col("set_id").alias("hub"), F.col("size").alias("hub_size"))).alias("h")).select("key", "h.hub", "h.hub_size")
-    alike = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
-    shared = candidates.join(hubs, "key").where((F.col("set_id") != F.col("hub")) & alike).groupBy("set_id", "hub", "hub_size").agg(F.count("*").alias("n"))
-    best = stored(shared.groupBy("set_id").agg(F.max(F.struct("n", "hub", "hub_size")).alias("b")).select("set_id", "b.hub", "b.hub_size"), "hubs")
+    hubs = candidates.groupBy("key").agg(F.min_by("set_id", order).alias("hub"))
+    shared = candidates.join(hubs, "key").where("set_id != hub").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
+    best = shared.groupBy("set_id").agg(F.max(F.struct("n", "hub")).alias("b")).select("set_id", "b.hub")
+    best = best.join(sizes, "set_id").join(sizes.toDF("hub", "hub_size"), "hub")
+    best = stored(best.where(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")), "hubs")
     slices = F.ceil(F.count("*") * F.greatest(F.lit(1 / SLICE_SETS), F.max("hub_size") / SLICE_SHINGLES)).cast("int")
     sliced = stored(best.groupBy("hub").agg(slices.alias("slices")), "sliced")
     part = lambda name: F.lit(name).alias("part")
@@ -150,18 +153,19 @@ def _hub_tiles(candidates: DataFrame, turn: int, percent: int) -> DataFrame:
     return followers.unionByName(copies)
 
 
-def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+def _between_groups(candidates: DataFrame, stars: DataFrame) -> DataFrame:
     """Candidates whose key is in more than one group, with their ``group``."""
-    grouped = candidates.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
+    groups = sent_if_small(stored(stars, "groups"))
+    grouped = candidates.select("set_id", "key").join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "key", F.coalesce("component", "set_id").alias("group"))
     keys = grouped.groupBy("key").agg(F.min("group").alias("_first"), F.max("group").alias("_last")).where("_first < _last")
-    return grouped.join(keys.select("key"), "key", "left_semi")
+    return grouped.join(sent_if_small(stored(keys.select("key"), "open-keys")), "key", "left_semi")
 
 
-def _families(candidates: DataFrame) -> DataFrame:
+def _families(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     """``set_id, size, group, family`` for sets that meet another one."""
     hubs = candidates.groupBy("key").agg(F.min("set_id").alias("hub"))
     stars = component_stars(candidates.join(hubs, "key").where("set_id != hub"), "set_id", "hub")
-    sets = candidates.select("set_id", "size", "group").distinct()
+    sets = candidates.select("set_id", "group").distinct().join(sizes, "set_id")
     return sets.join(stars, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "group", F.coalesce("component", "set_id").alias("family"))
 
 
@@ -169,8 +173,9 @@ def _in_tiles(members: DataFrame, percent: int) -> DataFrame:
     """Place ``set_id, family, size, group`` in every tile where it has to be compared."""
     # Sizes of a pair over the threshold lie in one band or in neighbouring ones.
     banded = members.withColumn("band", F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int"))
-    largest = banded.groupBy("family", "group").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("core"))
-    banded = banded.join(sent_if_small(stored(largest, "cores")), "family").withColumn("kind", F.when(F.col("group") == F.col("core"), "core").otherwise("rest")).drop("core")
+    largest = banded.groupBy("family", "group").agg(F.count("*").alias("n")).where(F.col("n") > SLICE_SETS)
+    largest = largest.groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("core"))
+    banded = banded.join(sent_if_small(stored(largest, "cores")), "family", "left").withColumn("kind", F.when(F.col("group") == F.col("core"), "core").otherwise("rest")).drop("core")
     slices = F.ceil(F.greatest(F.count("*") / SLICE_SETS, F.sum("size") / SLICE_SHINGLES)).cast("int")
     unit = F.concat_ws(":", "kind", "band")
     counts = banded.groupBy("family", unit.alias("unit")).agg(slices.alias("slices"), F.count("*").alias("n"), F.sum("size").alias("shingles"))
@@ -261,13 +266,16 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id").select("set_id", "_text")
     shingles = stored(texts.mapInArrow(full, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
-    links, left = spark.createDataFrame([], "a long, b long"), candidates
+    sizes = distinct.select("set_id", "size")
+    links = spark.createDataFrame([], "a long, b long")
+    # A few of the keys are enough to find hubs; what they leave open is found by all keys.
+    left = some = candidates.where(F.pmod("key", F.lit(HUB_KEYS)) == 0)
     for turn in range(TURNS + 1):
-        tiles = _hub_tiles(left, turn, percent) if turn < TURNS else _in_tiles(stored(_families(left), "members"), percent)
+        tiles = _hub_tiles(left, sizes, turn, percent) if turn < TURNS else _in_tiles(stored(_families(left, sizes), "members"), percent)
         links = stored(links.unionByName(_links(tiles.join(shingles, "set_id"), percent)), "links")
         stars = component_stars(links, "a", "b")
-        if turn == TURNS or (left := stored(_between_groups(candidates, stars), "left")).isEmpty():
-            break
+        if turn < TURNS:
+            left = stored(_between_groups(some if turn + 1 < TURNS else candidates, stars), "left")
     stars = stars.withColumnRenamed("node", "set_id")
     sets = distinct.select("set_id", F.col("id").alias("first_id")).join(stars, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))

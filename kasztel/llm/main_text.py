@@ -24,9 +24,12 @@ from pyspark.sql import types as T
 
 from kasztel.session import ship_package
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?(?=[\s/]|$)""", re.I)
 
+#: The slash of <p/>, but not the one of <a href=/>.
+_ENDS_ITSELF = re.compile(r"""(?:^|[\s"'])/$""")
+
 #: Elements whose content is no markup; it runs up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 #: Elements without content.
@@ -40,6 +43,8 @@ OTHER_PARTS = frozenset(
     commentlist disqus respond replies share sharing social related recommended recommendations footer widget widgets toolbar pagination
     pager skip login""".split()
 )
+#: Those of them that a section's name may hold as well, as in "related-work".
+ALSO_TOPICS = frozenset("related recommended share sharing social promotion".split())
 #: Elements that are left out unless they lie around the article.
 FORMS = frozenset(("form", "fieldset"))
 #: A class or id that begins so has what readers wrote, which may be longer than the article.
@@ -54,7 +59,7 @@ WALLS = frozenset("table ul ol dl article section main body html td th div".spli
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "mark", "by_readers")
+    __slots__ = ("tag", "parent", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "mark", "topic", "by_readers")
 
     def __init__(self, tag: str, parent: Node | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
@@ -63,6 +68,8 @@ class Node:
         self.density = self.total = 0.0
         #: The innermost marked element that the node is or lies in.
         self.mark: Node | None = parent and parent.mark
+        #: Whether the mark may just name what a part of the article is about.
+        self.topic = False
         self.by_readers = parent is not None and parent.by_readers
 
 
@@ -97,26 +104,37 @@ def _is_marked(tag: str, attributes: str) -> bool:
     return False
 
 
+def _names_topic(attributes: str) -> bool:
+    """Whether an element is marked only by a word that is part of a longer name."""
+    names = [n for kind, value in _ATTRIBUTE.findall(attributes) if kind.lower() in ("class", "id") for n in value.strip("\"'").lower().split()]
+    marks = {part for n in names for part in re.split("[_-]+", n)} & OTHER_PARTS
+    return bool(marks) and marks <= ALSO_TOPICS and marks.isdisjoint(names)
+
+
 def _leave_out_marked(nodes: list[Node]) -> None:
     """Leave out marked elements, but not those around most of the text.
 
     Text outside links counts for the innermost marked element that it lies in,
     or for the page. If there is text in <article> or <main>, only that counts.
+    A part of it whose mark may name its topic stays too, unless it is mostly links.
     """
     if all(node.mark is None for node in nodes):
         return
     sizes: dict[bool, Counter[Node | None]] = {True: Counter(), False: Counter()}
+    linked: Counter[Node | None] = Counter()
     inside: dict[Node | None, tuple[bool, bool]] = {None: (False, False)}
     for node in nodes:
         in_article, in_link = inside[node.parent]
         inside[node] = in_article, in_link = in_article or node.tag in ("article", "main"), in_link or node.tag == "a"
-        if not (node.out or in_link or node.by_readers):
-            sizes[in_article][node.mark] += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str) and not part.isspace())
+        if not (node.out or node.by_readers):
+            counter = linked if in_link else sizes[in_article]
+            counter[node.mark] += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str) and not part.isspace())
     counted = sizes[True] if sizes[True].total() else sizes[False]
     around, mark = set(), max(counted, key=counted.__getitem__, default=None)
     while mark:
         around.add(mark)
         mark = mark.parent.mark
+    around |= {node for node in nodes if node.topic and sizes[True][node] > 4 * linked[node]}
     for node in nodes:
         node.out = node.out or node.parent is not None and node.parent.out or node.mark is node and node not in around
 
@@ -162,14 +180,14 @@ def parse(html: str) -> list[Node]:
             continue
         new = Node(tag, node, node.out or _is_other(tag, attributes, still_open["article"] > 0))
         if not new.out and _is_marked(tag, attributes):
-            new.mark = new
+            new.mark, new.topic = new, _names_topic(attributes)
             new.by_readers = new.by_readers or BY_READERS.search(attributes) is not None
         node.parts.append(new)
         nodes.append(new)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else len(html)
-        if tag not in VOID and not attributes.endswith("/") or tag in RAW:
+        if tag not in VOID and not _ENDS_ITSELF.search(attributes) or tag in RAW:
             node = new
             still_open[tag] += 1
     if not node.out:

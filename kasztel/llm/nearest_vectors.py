@@ -84,19 +84,27 @@ class Tables:
 
 
 def _best(queries: np.ndarray, vectors: np.ndarray, top: int, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of queries and of their ``top`` best vectors, with exact scores."""
-    of_query, of_vector = [], []
+    """Row numbers of queries and of their ``top`` best vectors, with exact scores;
+    ties go to the vector that comes first."""
+    of_query, of_vector, of_score = [], [], []
+    longest = np.linalg.norm(vectors, axis=1).max()
     for first in range(0, len(queries), 64):
         scores = queries[first : first + 64] @ vectors.T
         if allowed is not None:
             scores[~allowed[first : first + 64]] = -np.inf
         n = min(top, scores.shape[1])
-        best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-        rows, columns = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-        of_query.append(rows + first)
-        of_vector.append(best[rows, columns])
-    q, v = np.concatenate(of_query), np.concatenate(of_vector)
-    return q, v, (queries[q] * vectors[v]).sum(axis=1)
+        last = np.partition(scores, -n, axis=1)[:, -n]
+        # Equal products may differ in their last bits here, so somewhat smaller ones are looked at too.
+        slack = 1e-12 * np.linalg.norm(queries[first : first + 64], axis=1) * longest
+        rows, columns = np.nonzero((scores >= (last - slack)[:, None]) & (scores > -np.inf))
+        exact = (queries[rows + first] * vectors[columns]).sum(axis=1)
+        order = np.lexsort((columns, -exact, rows))
+        rows, columns = rows[order], columns[order]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+        of_query.append(rows[kept] + first)
+        of_vector.append(columns[kept])
+        of_score.append(exact[order][kept])
+    return np.concatenate(of_query), np.concatenate(of_vector), np.concatenate(of_score)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -152,7 +160,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, top: int = 20, id_c
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("vector_key").orderBy("id"))).where(F.col("n") <= top + 1)
     grouped = first.groupBy("vector_key").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.min_by("vector", "id").alias("vector"))
     asked = rows.where("is_query").select("vector_key").distinct().withColumn("asked", F.lit(True))
-    distinct = stored(grouped.join(asked, "vector_key", "left"), "distinct")
+    distinct = stored(grouped.join(asked, "vector_key", "left").withColumn("id", F.col("ids")[0]), "distinct")
     n, n_queries = distinct.agg(F.count("*"), F.count("asked")).first()
     tables = _fitted(distinct, n, top, params)
     shared = spark.sparkContext.broadcast(tables)
@@ -167,7 +175,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, top: int = 20, id_c
                 yield frame.assign(table=table, code=code, cell=(table << cell_bits) + (code >> (tables_bits - cell_bits)))
 
     tables_bits = tables.bits
-    index = distinct.select("vector_key", "vector").mapInPandas(place, "vector_key long, vector array<double>, table int, code long, cell long")
+    index = distinct.select("vector_key", "id", "vector").mapInPandas(place, f"vector_key long, id {id_type}, vector array<double>, table int, code long, cell long")
     index = stored(index, "index")
     slices = {cell: ceil(count / params.block) for cell, count in index.groupBy("cell").count().collect()}
     sliced = F.create_map(*[F.lit(x) for pair in slices.items() for x in pair])
@@ -194,19 +202,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, top: int = 20, id_c
     def compare(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(held) and len(asking):
+            held = held.sort_values("id")
             tables, matrix, codes = shared.value, _matrix(held["vector"]), held["code"].to_numpy()
             for first in range(0, len(asking), 256):
                 part = asking.iloc[first : first + 256]
                 q = _matrix(part["vector"])
                 allowed = (tables.reach(q, int(part["table"].iloc[0])) <= tables.mass)[:, codes]
                 rows, columns, score = _best(q, matrix, top + 1, allowed)
-                found.append(pd.DataFrame({"query_key": part["vector_key"].to_numpy()[rows], "vector_key": held["vector_key"].to_numpy()[columns], "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_key": [], "vector_key": [], "score": []})
+                found.append(pd.DataFrame({"query_key": part["vector_key"].to_numpy()[rows], "vector_key": held["vector_key"].to_numpy()[columns], "id": held["id"].to_numpy()[columns], "score": score}))
+        return pd.concat(found) if found else pd.DataFrame({"query_key": [], "vector_key": [], "id": [], "score": []})
 
     where = ["cell", "slice", "block"]
-    pairs = placed.groupBy(*where).cogroup(queries.groupBy(*where)).applyInPandas(compare, "query_key long, vector_key long, score double").distinct()
-    nearest = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "vector_key"))
-    best = pairs.withColumn("n", nearest).where(F.col("n") <= top + 1).drop("n").join(distinct.select("vector_key", "ids"), "vector_key")
+    pairs = placed.groupBy(*where).cogroup(queries.groupBy(*where)).applyInPandas(compare, f"query_key long, vector_key long, id {id_type}, score double").distinct()
+    nearest = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "id"))
+    best = pairs.withColumn("n", nearest).where(F.col("n") <= top + 1).drop("n", "id").join(distinct.select("vector_key", "ids"), "vector_key")
     # At most top + 1 vectors with as many ids each; one more than asked for, as a query's own id goes.
     ranked = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "id"))
     ids = best.select("query_key", "score", F.explode("ids").alias("id")).withColumn("n", ranked).where(F.col("n") <= top + 1)

@@ -38,6 +38,20 @@ def test_broken_and_empty_pages(page, text):
     assert main_text(page) == text
 
 
+def test_stray_quotes_in_tags():
+    assert main_text("<p title=it's>Hello, you don't stop here.</p>") == "Hello, you don't stop here."
+    assert main_text("<p title=it's>Hello.</p>") == "Hello."
+    assert main_text("<p title='a > b' class = \"c > d\">Hello.</p>") == "Hello."
+    assert main_text("<p " + "a='b' " * 5000) is not None
+
+
+@pytest.mark.parametrize("mark", ["class=related-work", "id='market-share'"])
+def test_sections_named_for_a_topic_stay(mark):
+    section = "<p>What others found before is told here at some length, in words and not in links.</p>" * 2
+    found = main_text(f"<article>{ARTICLE}<section {mark}>{section}</section><div class=related-posts><a href=/>Another story with a long title</a></div></article>")
+    assert found.count("What others") == 2 and "Another" not in found
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 30_000 + "deep") == "deep"
     assert main_text("<b>" * 30_000 + "deep") == "deep"

@@ -36,6 +36,14 @@ def test_small_tables_are_exact(spark, n):
         assert [s for s, _ in found[q]] == pytest.approx([s for s, _ in near], abs=1e-12)
 
 
+def test_ties_between_different_vectors_go_to_smaller_ids(spark):
+    # All score the same with the queries, which differ from them in the first place only.
+    others = [[3.0, *(1.0 if j == k else 0.0 for j in range(100))] for k in range(100)]
+    rows = [(10_000 - 10 * k, [5.0] + [0.0] * 100, "x") for k in range(3)] + [(2 * k + 1, v, "x") for k, v in enumerate(others)]
+    found, expected = found_by(spark, rows), exact(rows)
+    assert {q: [i for _, i in near] for q, near in found.items()} == {q: [i for _, i in near] for q, near in expected.items()}
+
+
 def test_recall_on_unclustered_vectors(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(4000, 32)).astype(np.float32)

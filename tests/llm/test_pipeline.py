@@ -48,3 +48,11 @@ def test_texts_in_a_language_that_no_document_names_go(spark, make_docs):
 def test_runs_on_an_empty_table(spark, make_docs, tmp_path):
     make_docs(["a"]).limit(0).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_extra_columns_may_have_any_names(spark, make_docs):
+    docs = make_docs([prose(k, 90) for k in range(20)], langs=["xx"] * 19 + [None]).selectExpr("*", "2 AS copies", "'n' AS node")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_sources):
+        before, docs = docs, stored(stage(spark, docs, ""), "stage")
+        assert docs.dtypes == before.dtypes
+    assert {(r.lang, r.lang_pred, r.score, r.copies) for r in docs.collect()} == {("xx", "z", "x", 2)}

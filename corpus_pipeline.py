@@ -31,13 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     What score is usual is the median of the documents that name the language."""
     if not docs.where("lang is not null").take(1):
         return docs
-    found = with_language(docs, carried=docs.columns)
+    # Rows travel whole, so their columns may have any names.
+    found = with_language(docs.select("doc_id", "text", "lang", F.struct("*").alias("_row")), carried=["lang", "_row"])
     # Rounded scores take few values, so the exact median needs little memory.
     usual = found.where("lang = lang_pred").groupBy(F.col("lang_pred").alias("_lang")).agg(F.median(F.round("score", 3)).alias("_usual"))
     judged = found.join(F.broadcast(usual), F.col("lang_pred") == F.col("_lang"), "left")
-    strange = (F.col("score") < MIN_OF_USUAL_SCORE * F.coalesce("_usual", F.lit(0))) & (F.length("text") >= MIN_JUDGED_CHARS)
+    strange = (F.col("score") < MIN_OF_USUAL_SCORE * F.coalesce("_usual", F.lit(0))) & (F.length("_row.text") >= MIN_JUDGED_CHARS)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.coalesce(strange, F.lit(False)))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return kept.select(*(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(f"_row.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target weights."""
-    copies = stored(with_copies(docs).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies"), "copies")
+    copies = stored(with_copies(docs).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies")), "copies")
     taken = docs.join(sent_if_small(copies), F.col("doc_id") == F.col("_taken"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

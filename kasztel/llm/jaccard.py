@@ -43,9 +43,7 @@ from kasztel.session import shared_dir, ship_package
 SHOWN = 40
 #: Chance that a pair at the threshold is missed.
 MISSED = 1e-13
-#: How often documents are compared with single others before they go to tiles.
-TURNS = 2
-#: One in so many keys is used for that.
+#: One in so many keys is used to find the first document to compare each with.
 HUB_KEYS = 8
 #: Documents and shingles of a slice, about.
 SLICE_SETS = 2048
@@ -132,14 +130,13 @@ def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
     return enough.select("set_id", F.explode(rare).alias("key"))
 
 
-def _hub_tiles(candidates: DataFrame, sizes: DataFrame, turn: int, percent: int) -> DataFrame:
+def _hub_tiles(candidates: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``family, tile, part, set_id, group`` to compare each set with one hub.
 
     Each key has a hub, the same for most keys of a group of near copies. A set is
     compared with the hub that it shares most keys with; many sets of
     one hub are cut into slices, each with a copy of the hub."""
-    order = F.xxhash64("set_id", F.lit(turn))
-    hubs = candidates.groupBy("key").agg(F.min_by("set_id", order).alias("hub"))
+    hubs = candidates.groupBy("key").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("hub"))
     shared = candidates.join(hubs, "key").where("set_id != hub").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
     best = shared.groupBy("set_id").agg(F.max(F.struct("n", "hub")).alias("b")).select("set_id", "b.hub")
     best = best.join(sizes, "set_id").join(sizes.toDF("hub", "hub_size"), "hub")
@@ -153,10 +150,22 @@ def _hub_tiles(candidates: DataFrame, sizes: DataFrame, turn: int, percent: int)
     return followers.unionByName(copies)
 
 
-def _between_groups(candidates: DataFrame, stars: DataFrame) -> DataFrame:
+def _followed(links: DataFrame) -> DataFrame:
+    """``set_id, group``: the hub of a linked set, or that hub's own hub, and so on.
+
+    A hub has the smaller hash, so no set follows itself. Sets of one group are
+    connected; a chain longer than four links may be left as several groups."""
+    is_first = F.xxhash64("a") < F.xxhash64("b")
+    follows = stored(links.select(F.when(is_first, F.col("b")).otherwise(F.col("a")).alias("set_id"), F.when(is_first, F.col("a")).otherwise(F.col("b")).alias("group")), "hub-links")
+    for _ in range(2):
+        further = sent_if_small(follows.toDF("_hub", "_further"))
+        follows = stored(follows.join(further, F.col("group") == F.col("_hub"), "left").select("set_id", F.coalesce("_further", "group").alias("group")), "groups")
+    return follows
+
+
+def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Candidates whose key is in more than one group, with their ``group``."""
-    groups = sent_if_small(stored(stars, "groups"))
-    grouped = candidates.select("set_id", "key").join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "key", F.coalesce("component", "set_id").alias("group"))
+    grouped = candidates.join(sent_if_small(groups), "set_id", "left").select("set_id", "key", F.coalesce("group", "set_id").alias("group"))
     keys = grouped.groupBy("key").agg(F.min("group").alias("_first"), F.max("group").alias("_last")).where("_first < _last")
     return grouped.join(sent_if_small(stored(keys.select("key"), "open-keys")), "key", "left_semi")
 
@@ -267,15 +276,13 @@ def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id").select("set_id", "_text")
     shingles = stored(texts.mapInArrow(full, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
     sizes = distinct.select("set_id", "size")
-    links = spark.createDataFrame([], "a long, b long")
-    # A few of the keys are enough to find hubs; what they leave open is found by all keys.
-    left = some = candidates.where(F.pmod("key", F.lit(HUB_KEYS)) == 0)
-    for turn in range(TURNS + 1):
-        tiles = _hub_tiles(left, sizes, turn, percent) if turn < TURNS else _in_tiles(stored(_families(left, sizes), "members"), percent)
-        links = stored(links.unionByName(_links(tiles.join(shingles, "set_id"), percent)), "links")
-        stars = component_stars(links, "a", "b")
-        if turn < TURNS:
-            left = stored(_between_groups(some if turn + 1 < TURNS else candidates, stars), "left")
+    # A few of the keys are enough to find hubs; what these leave open is found by all keys.
+    some = candidates.where(F.pmod("key", F.lit(HUB_KEYS)) == 0)
+    links = stored(_links(_hub_tiles(some, sizes, percent).join(shingles, "set_id"), percent), "links")
+    left = stored(_between_groups(candidates, _followed(links)), "left")
+    members = stored(_families(left, sizes), "members")
+    links = links.unionByName(stored(_links(_in_tiles(members, percent).join(shingles, "set_id"), percent), "links"))
+    stars = component_stars(links, "a", "b")
     stars = stars.withColumnRenamed("node", "set_id")
     sets = distinct.select("set_id", F.col("id").alias("first_id")).join(stars, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))

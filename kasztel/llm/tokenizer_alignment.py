@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from array import array
+import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from kasztel.llm.tables import sent_if_small, stored
 from kasztel.llm.text_arrays import text_slices
-from kasztel.llm.token_counts import CACHE_SIZE, PIECES, byte_letters, load_tokenizer, may_be_split_otherwise
+from kasztel.llm.token_counts import byte_letters, load_tokenizer
 from kasztel.session import shared_dir, ship_package
 
 #: Documents of one bitmap, as a power of two.
@@ -49,74 +50,138 @@ PAIR_BITS = 23
 
 ROW_FIELDS = [("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string()), ("pair", pa.int64()), ("plane", pa.int32()), ("documents", pa.int64()), ("bitmap", pa.binary())]
 
-NONE = np.zeros(0, np.int32)
+#: Both tokenizers begin a new token at a blank after anything but white space. What lies between two such blanks is a stretch.
+STRETCHES = re.compile(r" \s*(?:[^ ]*[^\S ] +)*[^ ]*(?: +\Z)?")
+WHOLE = re.compile(r".+", re.S)
+#: Characters of stretches that a worker keeps aligned, each stretch with ``OWN_SIZE`` more. When
+#: so much is new, stretches go that were not seen since the last time.
+KEPT = 3 << 23
+OWN_SIZE = 100
 
 _aligners: dict[str, "Aligner"] = {}
 
 
+class Stretch(NamedTuple):
+    """An aligned part of a text; ``pairs`` has one link for each group."""
+
+    n_a: int
+    n_b: int
+    groups: bytes
+    pairs: bytes
+
+
+class Aligned(NamedTuple):
+    """Tokens, groups and links of some texts; ``text`` is the number of each link's text."""
+
+    n_a: list[int]
+    n_b: list[int]
+    n_groups: np.ndarray
+    hashes: list[str]
+    text: np.ndarray
+    pairs: np.ndarray
+
+
 class Aligner:
     """Both tokenizers with the bytes of their tokens; one lives in each Python worker.
 
-    Byte-level BPE encodes each piece of a text by itself, so the ids of a piece are kept for
-    the next text that has it.
+    Stretches repeat all over a corpus, so each is aligned once and kept for the next text that has it.
     """
 
     def __init__(self, byte_bpe: str, piece_model: bytes):
         self.first = load_tokenizer(byte_bpe)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, Stretch | None] = {}
+        self.older: dict[str, Stretch | None] = {}
+        self.size = 0
         letters = byte_letters()
         entries = self.first.get_vocab(with_added_tokens=True)
         self.first_bytes = [b""] * (max(entries.values()) + 1)
         for entry, i in entries.items():
             self.first_bytes[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
         ids = range(self.second.get_piece_size())
-        pieces = map(self.second.id_to_piece, ids)
+        pieces = list(map(self.second.id_to_piece, ids))
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces, strict=True)]
         self.first_lengths, self.second_lengths = (np.array([len(t) for t in table]) for table in (self.first_bytes, self.second_bytes))
         # Ids as text with what follows them: a comma inside a group, else the end of their side.
         self.written = [b"%d%c" % (i, end) for table, ends in ((self.first_bytes, b",|"), (self.second_bytes, b",;")) for end in ends for i in range(len(table))]
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) + len(pieces) > CACHE_SIZE:
-            self.pieces.clear()
-        known = list(pieces)
-        encoded = self.first.encode_batch_fast(known, add_special_tokens=False)
-        self.pieces.update((p, array("i", e.ids).tobytes()) for p, e in zip(known, encoded, strict=True))
-
-    def encode_first(self, text: str) -> np.ndarray:
-        """Ids of the byte-level tokenizer; none where an entry for a byte is missing."""
-        pieces = PIECES.findall(text)
-        found = list(map(self.pieces.get, pieces))
-        if None in found:
-            new = {p for p, ids in zip(pieces, found, strict=True) if ids is None}
-            if any(map(may_be_split_otherwise, new)):
-                return np.array(self.first.encode(text, add_special_tokens=False).ids, np.int32)
-            self._learn(new)
-            if None in (found := list(map(self.pieces.get, pieces))):
-                self._learn(set(pieces))
-                found = list(map(self.pieces.__getitem__, pieces))
-        return np.frombuffer(b"".join(found), np.int32)
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
-        """Ids of both tokenizers; none where the tokens don't spell a blank and the text."""
-        first = [self.encode_first(f" {t}") if t else NONE for t in texts]
-        second = self.second.encode(texts, num_threads=1)
-        for k, text in enumerate(texts):
-            data = f" {text}".encode() if text else b""
-            # Byte-level entries are bytes of the text itself, or missing.
-            if self.first_lengths[first[k]].sum() != len(data) or b"".join(map(self.second_bytes.__getitem__, second[k])) != data:
-                first[k], second[k] = NONE, []
+        # A model with tokens over several words needs whole texts.
+        self.stretches = WHOLE if any(re.search("[^▁]▁", p) for p in pieces) else STRETCHES
+
+    def _encoded(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both tokenizers; none where the tokens don't spell the stretch."""
+        first = [e.ids for e in self.first.encode_batch_fast(stretches, add_special_tokens=False)]
+        # The second adds the blank itself.
+        second = self.second.encode([s[1:] for s in stretches], num_threads=1)
+        sides = ((self.first_bytes, first), (self.second_bytes, second))
+        data = list(map(str.encode, stretches))
+        # Nearly always all are spelled, which is quickly seen from all of them together.
+        if any(b"".join(map(table.__getitem__, chain.from_iterable(ids))) != b"".join(data) for table, ids in sides):
+            for k, stretch in enumerate(data):
+                if any(b"".join(map(table.__getitem__, ids[k])) != stretch for table, ids in sides):
+                    first[k], second[k] = [], []
         return first, second
 
+    def _align(self, stretches: list[str]) -> Iterator[Stretch | None]:
+        """Each stretch aligned; None where the tokens don't spell it."""
+        first, second = self._encoded(stretches)
+        a_starts, b_starts = _starts(first), _starts(second)
+        a, b = _flat(first), _flat(second)
+        # Stretches have equal lengths on both sides, so ends can be compared across all of them.
+        a_ends, b_ends = np.cumsum(self.first_lengths[a]), np.cumsum(self.second_lengths[b])
+        at = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[at] == a_ends) if len(at) else at
+        b_last = at[a_last]
+        pairs = (a[a_last] << PAIR_BITS) | b[b_last]
+        link_starts = np.searchsorted(a_last, a_starts).tolist()
+        a_codes, b_codes = a.copy(), b + 2 * len(self.first_bytes)
+        a_codes[a_last] += len(self.first_bytes)
+        b_codes[b_last] += len(self.second_bytes)
+        # A token stands after all earlier ones of its own side and the finished groups of the other.
+        a_group, b_group = _groups(a_last), _groups(b_last)
+        a_size, b_size = np.concatenate([[0], a_last + 1]), np.concatenate([[0], b_last + 1])
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + b_size[a_group]] = a_codes
+        codes[np.arange(len(b)) + a_size[b_group + 1]] = b_codes
+        written = list(map(self.written.__getitem__, codes.tolist()))
+        ends = (a_starts + b_starts).tolist()
+        for k, (n_a, n_b) in enumerate(zip(map(len, first), map(len, second), strict=True)):
+            yield Stretch(n_a, n_b, b"".join(written[ends[k] : ends[k + 1]]), pairs[link_starts[k] : link_starts[k + 1]].tobytes()) if n_a else None
+
+    def _learn(self, stretches: set[str]) -> None:
+        missing = stretches.difference(self.known)
+        if self.size > KEPT:
+            self.older, self.known, self.size = self.known, {}, 0
+            missing = stretches
+        self.known.update((s, self.older[s]) for s in missing if s in self.older)
+        if new := [s for s in missing if s not in self.older]:
+            self.known.update(zip(new, self._align(new), strict=True))
+        self.size += sum(map(len, missing)) + OWN_SIZE * len(missing)
+
+    def align(self, texts: list[str]) -> Aligned:
+        """Align whole texts, each after a blank. A text that the tokens don't spell has none."""
+        parts = [self.stretches.findall(f" {t}") if t else [] for t in texts]
+        self._learn(set().union(*parts))
+        n_a, n_b, hashes, links = [], [], [], []
+        for part in parts:
+            found = list(map(self.known.__getitem__, part))
+            if not found or None in found:
+                found = []
+            a, b, groups, pairs = zip(*found, strict=True) if found else ((), (), (), ())
+            n_a.append(sum(a))
+            n_b.append(sum(b))
+            hashes.append(hashlib.sha256(b"".join(groups)[:-1]).hexdigest() if found else "")
+            links.append(b"".join(pairs))
+        n_groups = np.array([len(x) // 8 for x in links], np.int64)
+        return Aligned(n_a, n_b, n_groups, hashes, np.repeat(np.arange(len(texts)), n_groups), np.frombuffer(b"".join(links), np.int64))
+
 
 def _starts(lists: list) -> np.ndarray:
     return np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
 
 
-def _flat(lists: list) -> np.ndarray:
-    return np.concatenate([np.asarray(x, np.int64) for x in lists])
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
 
 
 def _groups(last: np.ndarray) -> np.ndarray:
@@ -124,40 +189,6 @@ def _groups(last: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(last)), np.diff(last, prepend=-1))
 
 
-class Aligned:
-    """Links and groups of some texts; ``a`` and ``b`` are the two tokenizers' ids."""
-
-    def __init__(self, aligner: Aligner, texts: list[str]):
-        self.aligner = aligner
-        first, second = aligner.encode(texts)
-        self.a_starts, self.b_starts = _starts(first), _starts(second)
-        self.a, self.b = _flat(first), _flat(second)
-        # Texts have equal lengths on both sides, so ends can be compared across all of them.
-        a_ends, b_ends = np.cumsum(aligner.first_lengths[self.a]), np.cumsum(aligner.second_lengths[self.b])
-        at = np.searchsorted(b_ends, a_ends)
-        self.a_last = np.flatnonzero(b_ends[at] == a_ends) if len(at) else at
-        self.b_last = at[self.a_last]
-        self.text = np.searchsorted(self.a_starts, self.a_last, "right") - 1
-        self.n_groups = np.bincount(self.text, minlength=len(texts))
-
-    def group_hashes(self) -> list[str]:
-        """SHA-256 of each text's groups, written as ``a,a|b;a|b,b``; '' without tokens."""
-        n, m = len(self.aligner.first_bytes), len(self.aligner.second_bytes)
-        a_codes, b_codes = self.a.copy(), self.b + 2 * n
-        a_codes[self.a_last] += n
-        b_codes[self.b_last] += m
-        # A token stands after all earlier ones of its own side and the finished groups of the other.
-        a_group, b_group = _groups(self.a_last), _groups(self.b_last)
-        a_size, b_size = np.concatenate([[0], self.a_last + 1]), np.concatenate([[0], self.b_last + 1])
-        codes = np.empty(len(self.a) + len(self.b), np.int64)
-        codes[np.arange(len(self.a)) + b_size[a_group]] = a_codes
-        codes[np.arange(len(self.b)) + a_size[b_group + 1]] = b_codes
-        ends = (self.a_starts + self.b_starts).tolist()
-        codes = codes.tolist()
-        write = self.aligner.written.__getitem__
-        return [hashlib.sha256(b"".join(map(write, codes[i:j]))[:-1]).hexdigest() if j > i else "" for i, j in pairwise(ends)]
-
-
 def _planes(keys: np.ndarray, times: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Plane 0 has every key; the others have the binary digits of ``times - 1``."""
     yield 0, keys
@@ -255,12 +286,11 @@ def _aligned(docs: DataFrame, byte_bpe_file: str, piece_model_file: str, id_col:
             held = held or _Held(schema)
             for part in text_slices(batch.column(2)):
                 cut = batch.slice(part.first, part.last - part.first)
-                found = Aligned(aligner, [t or "" for t in cut.column(2).to_pylist()])
+                found = aligner.align([t or "" for t in cut.column(2).to_pylist()])
                 rows = cut.column(0).to_numpy()
-                known = {"row": rows, "id": cut.column(1), "n_a": np.diff(found.a_starts), "n_b": np.diff(found.b_starts), "n_groups": found.n_groups, "groups_sha256": found.group_hashes()}
+                known = {"row": rows, "id": cut.column(1), "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "groups_sha256": found.hashes}
                 yield _batch(schema, len(cut), known)
-                pairs = (found.a[found.a_last] << PAIR_BITS) | found.b[found.b_last]
-                yield from held.add(rows[found.text], pairs)
+                yield from held.add(rows[found.text], found.pairs)
         if held:
             yield from held.written()
 

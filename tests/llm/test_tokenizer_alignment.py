@@ -99,3 +99,20 @@ def test_repeated_ids_and_no_documents(make_docs, files):
     docs = make_docs(["one text", "one text"]).withColumn("doc_id", alignment.F.lit(7))
     assert [r.doc_id for r in alignment.with_alignment(docs, *files).collect()] == [7, 7]
     assert alignment.with_alignment(docs.limit(0), *files).collect() == []
+
+
+def test_equal_whether_stretches_are_kept_forgotten_or_whole_texts(odd_texts, files, monkeypatch):
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        models = a.read(), b.read()
+    blanks = ["a \n b", "a\n  b ", " 　 a", "a\x1c b\x85 c", "it's  ", "\n", " ", "one, two", "two, one"]
+    texts = [t or "" for t in odd_texts] + blanks + [invented_words(k, 30) for k in range(20)]
+    expected = alignment.Aligner(*models)
+    expected.stretches = alignment.WHOLE
+    expected = expected.align(texts)
+    monkeypatch.setattr(alignment, "KEPT", 2000)
+    forgetful = alignment.Aligner(*models)
+    for _ in range(2):
+        found = [forgetful.align([t]) for t in texts]
+        assert [f.hashes[0] for f in found] == expected.hashes
+        assert [(f.n_a[0], f.n_b[0], f.n_groups[0]) for f in found] == list(zip(expected.n_a, expected.n_b, expected.n_groups, strict=True))
+        assert np.concatenate([f.pairs for f in found]).tolist() == expected.pairs.tolist()

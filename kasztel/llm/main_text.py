@@ -232,12 +232,20 @@ def _article(nodes: list[Node]) -> Node:
     # What a page itself marks as its article is never cut, but may be one part of several.
     first = next((i for i, n in enumerate(path) if n.tag in ("article", "main")), 0)
     best = path[first]
+    marked = best.tag in ("article", "main")
+    link_lists: list[Node] = []
     for i, node in enumerate(path[first:], first):
-        beside = node.parent and [p for p in node.parent.parts if isinstance(p, Node) and p is not node and not p.out and p.chars]
-        if beside and all(p.density >= threshold or p.tag in ("h1", "h2") for p in beside):
-            best = path[i + 1]
-        elif beside:
+        beside = [p for p in node.parent.parts if isinstance(p, Node) and p is not node and not p.out and p.chars] if node.parent else []
+        thin = [p for p in beside if p.density < threshold and p.tag not in ("h1", "h2")]
+        if thin and (marked or any(2 * p.link_chars <= p.chars for p in thin)):
             break
+        # Lists of links don't part the text from its heading; they go if more text is found beyond them.
+        link_lists += thin
+        if len(beside) > len(thin):
+            best = path[i + 1]
+            for links in link_lists:
+                links.out = True
+            link_lists = []
     return best
 
 

@@ -52,6 +52,15 @@ def test_sections_named_for_a_topic_stay(mark):
     assert found.count("What others") == 2 and "Another" not in found
 
 
+@pytest.mark.parametrize("page", ["<div>{head}{body}{links}</div>", "<div>{head}{links}{body}</div>", "{head}<div>{links}<div>{body}</div></div>"])
+def test_heading_and_lead_beside_a_list_of_links(page):
+    head = "<h2>Title</h2><p>The lead says briefly, in one line, what the article is about.</p>"
+    body = "".join(f"<p>Paragraph {k} of the article has a good number of words, so it is dense.</p>" for k in range(6))
+    links = "<ul>" + "".join(f"<li><a href=/{k}>Some linked headline</a></li>" for k in range(12)) + "</ul>"
+    found = main_text("<body>" + page.format(head=head, body=f"<div>{body}</div>", links=links)).split("\n\n")
+    assert found[0] == "Title" and found[1].startswith("The lead") and len(found) == 8
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 30_000 + "deep") == "deep"
     assert main_text("<b>" * 30_000 + "deep") == "deep"

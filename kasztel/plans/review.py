@@ -37,6 +37,12 @@ def _plain_names(names: pd.Series) -> pd.Series:
     return names.map(plain_name, na_action="ignore")
 
 
+def with_plain_name(rows: DataFrame, name_col: str, out_col: str) -> DataFrame:
+    """Add the normalised name, as :func:`plain_name` gives it."""
+    ship_package(rows.sparkSession)
+    return rows.withColumn(out_col, F.pandas_udf(_plain_names, "string")(name_col))
+
+
 def with_name_agreement(pairs: DataFrame, registry: DataFrame, guide: DataFrame) -> DataFrame:
     """``pairs`` with both names as stored and normalised, and how alike they are."""
     ship_package(pairs.sparkSession)

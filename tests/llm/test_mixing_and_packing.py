@@ -1,9 +1,10 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from kasztel.llm.mixing import with_copies
-from kasztel.llm.packing import packed
+from kasztel.llm.packing import Bins, packed
 from kasztel.llm.queries import packed_documents
 from tests.llm.conftest import invented_words
 
@@ -89,3 +90,25 @@ def test_near_copies_never_share_a_sequence(spark, make_docs, tmp_path):
     rows = packed_documents(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(12))
     assert len({r.sequence_id for r in rows if r.doc_id < 6}) == 6
+
+
+def test_one_source_alone_fills_its_sequences(make_docs):
+    rows = packed(make_docs([invented_words(k, 1 + k % 59) for k in range(3000)])).collect()
+    held = Counter()
+    for r in rows:
+        held[r.sequence_id] += r.n_words
+    assert len(rows) == 3000 and max(held.values()) <= 2048
+    assert sum(held.values()) >= 0.95 * 2048 * len(held)
+
+
+def test_pieces_go_to_the_tightest_bin_without_a_conflict():
+    draw, bins, by_hand = random.Random(4), Bins(50, 2), []
+    for size in sorted((draw.randint(1, 50) for _ in range(400)), reverse=True):
+        source, copy = draw.randrange(6), draw.randrange(90)
+        fitting = [(50 - sum(s for s, *_ in b), n) for n, b in enumerate(by_hand) if sum(s for s, *_ in b) + size <= 50 and all(c != copy for *_, c in b) and sum(o == source for _, o, _ in b) < 2]
+        number = min(fitting)[1] if fitting else len(by_hand)
+        if not fitting:
+            by_hand.append([])
+        start = sum(s for s, *_ in by_hand[number])
+        by_hand[number].append((size, source, copy))
+        assert bins.place(size, 1 << source, 1 << copy) == (number, start)

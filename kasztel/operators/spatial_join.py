@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasztel.functions.geo import MAX_RADIUS_M, cell_height, cell_index, cell_widths, spheroid_distance
@@ -157,3 +157,43 @@ def nearest_anywhere(left: DataFrame, candidates: DataFrame, *, first_radius_m:
             return reduce(DataFrame.unionByName, [*found, searched])
         found.append(searched.where(~open_rows))
         radius *= growth
+
+
+def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_radius_m: float = 1000.0,
+                    growth: float = 3.0) -> DataFrame:
+    """The ``k`` records nearest to every distinct point (``lon, lat``) of ``records``.
+
+    ``nearest`` holds them in order, those on the point itself first, as structs of
+    ``distance_m`` and ``columns``; equally near ones are in the order of
+    ``columns``. It is shorter only if there are fewer than ``k`` records. The
+    search widens for points that haven't found enough, so it compares few points
+    where they are dense; records on one spot are compared once.
+    """
+    record = F.struct(*columns)
+    located = _on_earth(records, "lon", "lat").withColumn("_record", record)
+    on_spot = F.row_number().over(Window.partitionBy("lon", "lat").orderBy("_record"))
+    held = located.withColumn("_n", on_spot).where(F.col("_n") <= k)
+    spots = checkpointed(held.groupBy("lon", "lat").agg(F.collect_list("_record").alias("_held")))
+    total = spots.agg(F.sum(F.size("_held"))).first()[0] or 0
+    others = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.size("_held").alias("_size"))
+    by_distance = Window.partitionBy("lon", "lat").orderBy("distance_m")
+    rest, found = spots.select("lon", "lat"), []
+    radius = first_radius_m if total > k else HALF_ROUND_M
+    while True:
+        pairs = pairs_within(rest, others, min(radius, HALF_ROUND_M), left_lon="lon", left_lat="lat",
+                             right_lon="_clon", right_lat="_clat", explode="left")
+        # The k nearest points and all as near as the last of them hold the k nearest records.
+        near = checkpointed(pairs.withColumn("_rank", F.rank().over(by_distance)).where(F.col("_rank") <= k))
+        enough = near.groupBy("lon", "lat").agg(F.sum("_size").alias("_found")).where(
+            F.lit(radius >= HALF_ROUND_M) | (F.col("_found") >= k)).select("lon", "lat")
+        found.append(near.join(enough, ["lon", "lat"], "left_semi"))
+        rest = checkpointed(rest.join(enough, ["lon", "lat"], "left_anti"))
+        if radius >= HALF_ROUND_M or rest.isEmpty():
+            break
+        radius *= growth
+    held_there = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.explode("_held").alias("_record"))
+    ranked = reduce(DataFrame.unionByName, found).join(held_there, ["_clon", "_clat"]).select(
+        "lon", "lat", F.struct("distance_m", "_record.*").alias("_near"))
+    order = F.row_number().over(Window.partitionBy("lon", "lat").orderBy("_near"))
+    return ranked.withColumn("_n", order).where(F.col("_n") <= k).groupBy("lon", "lat").agg(
+        F.sort_array(F.collect_list("_near")).alias("nearest"))

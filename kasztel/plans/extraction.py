@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kasztel.functions.codes import PROVINCES, STATES
@@ -384,10 +384,10 @@ def guide_titles_of(descriptions: DataFrame, locations: DataFrame) -> DataFrame:
     return d.join(loc, "url", "full_outer")
 
 
-def guide_fields_of(descriptions: DataFrame) -> DataFrame:
-    """Per description page: the pivoted icon fields and row faults."""
-    rows = descriptions.select("url", "title", "has_body", F.explode_outer("rows").alias("r")).select(
-        "url", "title", "has_body", "r.*")
+def guide_fields_of(descriptions: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """Per description page, named by ``keys``: the pivoted icon fields and row faults."""
+    page = [*keys, "title", "has_body"]
+    rows = descriptions.select(*page, F.explode_outer("rows").alias("r")).select(*page, "r.*")
     field = code_lookup(GUIDE_LABELS, F.col("label"))
     scored = field.isin(*GUIDE_SCORED)
     rows = rows.withColumn("field", field)
@@ -398,7 +398,7 @@ def guide_fields_of(descriptions: DataFrame) -> DataFrame:
             for f in dict.fromkeys(GUIDE_LABELS.values())]
     aggs += [F.max(F.when(bad_row, 1).otherwise(0)).alias("bad_rows"),
              F.max(F.when(bad_score, 1).otherwise(0)).alias("bad_scores")]
-    return rows.groupBy("url", "title", "has_body").agg(*aggs)
+    return rows.groupBy(*page).agg(*aggs)
 
 
 def guide_records(caps: Captures) -> DataFrame:
@@ -414,11 +414,17 @@ def _guide_records(caps: Captures) -> DataFrame:
     locs = guide_locations(caps)
     fields = guide_fields_of(desc).withColumn("has_view1", F.lit(True))
     loc = locs.select("url", "location_text", F.lit(True).alias("has_view2"))
-    lat, lon, status = guide_coordinates(F.col("location_text"))
     joined = (
         links.join(fields, links["href"] == fields["url"], "left").drop("url")
         .join(loc, links["href"] == loc["url"], "left").drop("url")
     )
+    return joined.withColumnRenamed("href", "url").select(*_guide_record_columns(), "index_offset", "pos")
+
+
+def _guide_record_columns() -> list[Column]:
+    """A castle's record, status and reason from the fields of its description
+    and the text of its location."""
+    lat, lon, status = guide_coordinates(F.col("location_text"))
     reason = _reason(
         (F.col("has_view1").isNull(), "missing view 1"),
         (F.col("has_view2").isNull(), "missing view 2"),
@@ -427,16 +433,14 @@ def _guide_records(caps: Captures) -> DataFrame:
         (F.col("bad_scores") == 1, "score character not a digit"),
     )
     cols = [
-        F.col("title").alias("nazwa"), F.col("href").alias("url"),
+        F.col("title").alias("nazwa"), F.col("url"),
         F.col("stan.icon_alt").alias("stan_tekst"), F.col("stan.text").alias("stan_opis"),
         F.col("wstep.text").alias("wstep"), F.col("parking.text").alias("parking"),
     ]
     for f in GUIDE_SCORED:
         cols += [icon_score(F.col(f"{f}.icon_src")).alias(f"{f}_skala"),
                  F.col(f"{f}.icon_alt").alias(f"{f}_tekst"), F.col(f"{f}.text").alias(f"{f}_opis")]
-    cols += [lon.alias("lon"), lat.alias("lat"), status.alias("location_status"), reason.alias("reason"),
-             "index_offset", "pos"]
-    return joined.select(*cols)
+    return cols + [lon.alias("lon"), lat.alias("lat"), status.alias("location_status"), reason.alias("reason")]
 
 
 def guide_layer(caps: Captures, strict: bool = False) -> DataFrame:
@@ -604,6 +608,37 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_of(Captures.load(spark, data_dir))
 
 
+def guide_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the guide published about every castle, and from when to when.
+
+    A row is a span in which the castle's record, taken from the latest good
+    captures of its two views at each moment, exists and stays the same;
+    ``valid_to`` is null for the current one. Captures that change nothing start
+    no span. A page captured very often is sorted, never held in memory.
+    """
+    caps = Captures.load(spark, data_dir)
+    castles = guide_links_of(guide_index(caps)).select(F.col("href").alias("url")).distinct()
+    capture = ["url", "fetched_at"]
+
+    def parsed(view: int, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        good = caps.site_pages.where((F.col("view") == view) & (F.col("status") == 200))
+        return extract(good.select(*capture, "html")).dropDuplicates(capture).join(castles, "url", "left_semi")
+
+    fields = guide_fields_of(parsed(1, extract_description_pages), tuple(capture)).withColumn("has_view1", F.lit(True))
+    texts = parsed(2, extract_location_pages).select(*capture, "location_text", F.lit(True).alias("has_view2"))
+    views = [F.struct(*[c for c in view.columns if c not in capture]).alias(name) for view, name in ((fields, "_about"), (texts, "_place"))]
+    moments = fields.select(*capture, views[0]).join(texts.select(*capture, views[1]), capture, "full_outer")
+    in_time = Window.partitionBy("url").orderBy("fetched_at")
+    known = moments.select(*capture, *[F.last(v, ignorenulls=True).over(in_time).alias(v) for v in ("_about", "_place")])
+    records = known.select(*capture, "_about.*", "_place.*").select("fetched_at", *_guide_record_columns())
+    accepted = F.col("reason").isNull() & (F.col("location_status") == "located")
+    values = [c for c in GUIDE_COLUMNS if c != "url"]
+    states = records.select(*capture, F.when(accepted, F.struct(*values)).alias("_state"))
+    changes = states.withColumn("_before", F.lag("_state").over(in_time)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    spans = changes.withColumn("valid_to", F.lead("fetched_at").over(in_time)).where("_state is not null")
+    return spans.select("url", F.col("fetched_at").alias("valid_from"), "valid_to", "_state.*")
+
+
 def unlocated_guide_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guide castles skipped for lacking usable coordinates."""
     recs = guide_records(Captures.load(spark, data_dir))

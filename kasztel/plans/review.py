@@ -5,9 +5,10 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kasztel.operators.spatial_join import nearest_records
 from kasztel.plans import conflation
 from kasztel.plans.places import heritage_pois
 from kasztel.session import checkpointed, fresh_path, ship_package
@@ -19,6 +20,8 @@ PREVIOUS_SNAPSHOT = "2026-02-16"
 NEAR_LIMIT_M = 150.0
 #: First words of a castle's name that say only what it is: castle, ruins, in.
 PLAIN_WORDS = ("zamek", "zamku", "ruiny", "ruina", "w", "we")
+#: Times that the map is divided at most to find areas for reviewers.
+DIVISIONS = 24
 
 
 def plain_name(name: str | None) -> str | None:
@@ -169,3 +172,79 @@ def poi_attachment_changes(spark: SparkSession, data_dir: str, before: str = PRE
     return old.join(new, same).where(~F.col("old.poi_id").eqNullSafe(F.col("new.poi_id"))).select(
         "new.url_sp", "new.url_net", F.col("old.poi_id").alias("poi_id_before"), F.col("old.poi_name").alias("poi_name_before"),
         F.col("new.poi_id").alias("poi_id_after"), F.col("new.poi_name").alias("poi_name_after"))
+
+
+def misplaced_records(spark: SparkSession, data_dir: str, snapshot: str = conflation.CASTLE_SNAPSHOT,
+                      manor_snapshot: str = conflation.MANOR_SNAPSHOT, neighbours: int = 10) -> DataFrame:
+    """Castles and manors whose nearest records are all in other provinces: their
+    point or their province is probably wrong. Names the province that most of the
+    neighbours have, and how many have it."""
+    features = read_table(spark, data_dir, "layer_features")
+    columns = ["url", "layer", "wojewodztwo"]
+    layers = [scan_layer(features, layer, date).select("url", F.lit(layer).alias("layer"), "wojewodztwo", "lon", "lat")
+              for layer, date in (("registry", snapshot), ("manors", manor_snapshot))]
+    records = checkpointed(layers[0].unionByName(layers[1]).dropna())
+    # One more than asked for, as a record is the nearest to itself.
+    near = nearest_records(records, neighbours + 1, columns=columns)
+    itself = [F.col(c) for c in columns]
+    others = F.filter("nearest", lambda x: ~((x["url"] == itself[0]) & (x["layer"] == itself[1]) & (x["wojewodztwo"] == itself[2])))
+    around = records.join(near, ["lon", "lat"]).withColumn("_around", F.transform(F.slice(others, 1, neighbours), lambda x: x["wojewodztwo"]))
+    votes = F.transform(F.array_distinct("_around"), lambda p: F.struct(
+        (-F.size(F.filter("_around", lambda x: x == p))).alias("less"), p.alias("name")))
+    alone = (F.size("_around") > 0) & ~F.array_contains("_around", F.col("wojewodztwo"))
+    return around.where(alone).withColumn("_most", F.array_min(votes)).select(
+        "layer", "url", "wojewodztwo", "lon", "lat", F.col("_most.name").alias("likely_wojewodztwo"),
+        (-F.col("_most.less")).cast("long").alias("votes"))
+
+
+def _half_steps(value: Column, low: float, width: float) -> Column:
+    """Number of the finest strip that holds ``value``; one on a border is in the upper strip."""
+    size, last = width / (1 << DIVISIONS), (1 << DIVISIONS) - 1
+    near = F.floor((value - low) / size)
+    # The quotient is rounded, the borders are exact.
+    exact = near + F.when(value < near * size + low, -1).when(value >= (near + 1) * size + low, 1).otherwise(0)
+    return F.least(F.greatest(exact, F.lit(0)), F.lit(last)).cast("long")
+
+
+def with_areas(rows: DataFrame, max_rows: int = 50) -> DataFrame:
+    """Add the map area of each row's point (``lon, lat``).
+
+    The whole map is divided into four, and so is every part with more than
+    ``max_rows`` rows, up to 24 times. ``area`` has one digit for each division (0
+    south-west, 1 south-east, 2 north-west, 3 north-east); ``area_rows`` is the number
+    of rows in it, and ``xmin, ymin, xmax, ymax`` are its limits.
+    """
+    placed = rows.withColumn("_x", _half_steps(F.col("lon"), -180.0, 360.0)).withColumn("_y", _half_steps(F.col("lat"), -90.0, 180.0))
+    # Rows of one spot count as one from here on.
+    spots = checkpointed(placed.groupBy("_x", "_y").agg(F.count("*").alias("_n")))
+    level = F.explode(F.sequence(F.lit(0), F.lit(DIVISIONS))).alias("_level")
+    parts = spots.select("_x", "_y", "_n", level)
+    parts = parts.withColumn("_px", F.expr(f"shiftright(_x, {DIVISIONS} - _level)")).withColumn("_py", F.expr(f"shiftright(_y, {DIVISIONS} - _level)"))
+    part = ["_level", "_px", "_py"]
+    whole = parts.groupBy(*part).agg(F.sum("_n").alias("area_rows")).where((F.col("area_rows") <= max_rows) | (F.col("_level") == DIVISIONS))
+    # Of the parts that need no division, the largest around a spot is its area.
+    areas = parts.drop("_n").join(whole, part).groupBy("_x", "_y").agg(F.min(F.struct(*part, "area_rows")).alias("_area"))
+    found = placed.join(areas, ["_x", "_y"]).drop("_x", "_y").select(*rows.columns, "_area.*")
+    digits = F.transform(F.sequence(F.lit(1), F.lit(DIVISIONS)), lambda i: F.when(
+        i <= F.col("_level"), F.call_function("getbit", F.col("_px"), F.greatest(F.col("_level") - i, F.lit(0)))
+        + 2 * F.call_function("getbit", F.col("_py"), F.greatest(F.col("_level") - i, F.lit(0)))).cast("string"))
+    width = F.pow(F.lit(2.0), -F.col("_level"))
+    limits = [(low + (F.col(at) + step) * size * width).alias(name) for name, at, step, low, size in (
+        ("xmin", "_px", 0, -180.0, 360.0), ("ymin", "_py", 0, -90.0, 180.0), ("xmax", "_px", 1, -180.0, 360.0), ("ymax", "_py", 1, -90.0, 180.0))]
+    return found.select(*rows.columns, F.array_join(digits, "").alias("area"), "area_rows", *limits)
+
+
+def stored_area(spark: SparkSession, store: str, area: str) -> DataFrame:
+    """The stored records of one area. Files are sorted by area, so little else is read."""
+    return spark.read.parquet(store).where(F.col("area") == area)
+
+
+def review_areas(spark: SparkSession, data_dir: str, max_rows: int = 50, store: str | None = None) -> DataFrame:
+    """Share out all castles and manors that await review by map areas of limited size.
+
+    The whole records are kept in ``store``, from which :func:`stored_area` loads one area.
+    """
+    store = store or fresh_path(spark, "review_areas")
+    waiting = checkpointed(heritage_register(spark, data_dir).where("review_status is null").dropna(subset=["lon", "lat"]))
+    with_areas(waiting, max_rows).repartitionByRange("area").sortWithinPartitions("area").write.parquet(store)
+    return spark.read.parquet(store).select(*KEYS, "url_manor", "area", "area_rows", "xmin", "ymin", "xmax", "ymax")

@@ -12,7 +12,7 @@ from kasztel.operators.spatial_join import nearest_records
 from kasztel.plans import conflation
 from kasztel.plans.places import heritage_pois
 from kasztel.session import checkpointed, fresh_path, ship_package
-from kasztel.sources.layers import path_exists, scan_layer
+from kasztel.sources.layers import finished_or_new, scan_layer
 from kasztel.sources.tables import read_table
 
 KEYS = ["url_sp", "url_net"]
@@ -161,11 +161,11 @@ def poi_attachment_changes(spark: SparkSession, data_dir: str, before: str = PRE
     features, boundaries = read_table(spark, data_dir, "layer_features"), read_table(spark, data_dir, "boundaries")
     attached = []
     for date, table in ((before, "places_previous"), (after, "places")):
-        path = f"{store}/snapshot={date}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        path, finished = finished_or_new(spark, store, "snapshot", date)
+        if not finished:
             pois = heritage_pois(read_table(spark, data_dir, table), boundaries)
             castles = conflation.conflate(scan_layer(features, "registry", date), scan_layer(features, "guide", date), pois)
-            castles.select(*KEYS, "poi_id", "poi_name").write.mode("overwrite").parquet(path)
+            castles.select(*KEYS, "poi_id", "poi_name").write.parquet(path)
         attached.append(spark.read.parquet(path))
     old, new = attached[0].alias("old"), attached[1].alias("new")
     same = F.col("old.url_sp").eqNullSafe(F.col("new.url_sp")) & F.col("old.url_net").eqNullSafe(F.col("new.url_net"))

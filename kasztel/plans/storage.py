@@ -12,7 +12,7 @@ from kasztel.plans import conflation, extraction
 from kasztel.plans.places import heritage_pois
 from kasztel.session import fresh_path
 from kasztel.sources.layers import (
-    feature_json, feature_json_for, path_exists, scan_layer, write_feature_lines,
+    complete_parts, feature_json, feature_json_for, finished_or_new, scan_layer, write_feature_lines,
 )
 from kasztel.sources.poi_store import read_poi_layer, write_poi_layer
 from kasztel.sources.tables import read_table
@@ -20,15 +20,6 @@ from kasztel.sources.tables import read_table
 KEYS = ["url_sp", "url_net"]
 
 
-def _complete_parts(spark: SparkSession, path: str, key: str) -> dict[str, str]:
-    """Finished ``key=value`` folders under ``path`` by value; a stopped write
-    leaves none of the ``_SUCCESS`` marks that these have."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
-    parts = [f.getPath().getParent() for f in found]
-    return {p.getName().split("=", 1)[1]: p.toString() for p in parts}
-
-
 # --- POI layer --------------------------------------------------------------------
 
 def poi_layer_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -89,9 +80,9 @@ def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None =
         .where(F.col("n") == 2).orderBy("snapshot_date").collect()
     )
     snapshots = [r["snapshot_date"] for r in dates]
-    versions = _complete_parts(spark, store, "applied")
+    versions = complete_parts(spark, store, "applied")
     state = spark.read.parquet(versions[max(versions)]) if versions else None
-    applied = {datetime.date.fromisoformat(v.split("_")[1]) for v in versions}
+    applied = {datetime.date.fromisoformat(v.split("_")[1].split("~")[0]) for v in versions}
     pois = heritage_pois(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "boundaries"))
     for snap in snapshots:
         if snap in applied:
@@ -99,8 +90,8 @@ def castle_merge_upsert(spark: SparkSession, data_dir: str, store: str | None =
         result = conflation.conflate(
             scan_layer(features, "registry", snap), scan_layer(features, "guide", snap), pois)
         new_state = upsert_snapshot(state, result, snap)
-        version = f"{store}/applied={len(applied):06d}_{snap.isoformat()}"
-        new_state.write.mode("overwrite").parquet(version)
+        version, _ = finished_or_new(spark, store, "applied", f"{len(applied):06d}_{snap.isoformat()}")
+        new_state.write.parquet(version)
         state = spark.read.parquet(version)
         applied.add(snap)
     if state is None:
@@ -137,11 +128,11 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
     steps: list[tuple[str, str]] = []
 
     def step(name: str, build, writer=None) -> DataFrame:
-        path = f"{out_dir}/{name}/snapshot_date={run_date}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        path, finished = finished_or_new(spark, f"{out_dir}/{name}", "snapshot_date", run_date)
+        if not finished:
             df = build()
             if writer is None:
-                df.write.mode("overwrite").parquet(path)
+                df.write.parquet(path)
             else:
                 writer(df, path)
         steps.append((name, path))
@@ -164,8 +155,8 @@ def layer_refresh(spark: SparkSession, data_dir: str, run_date: str | None = Non
         ("castles", castles, [c for c in castles.columns if c not in ("lon", "lat")]),
         ("palaces", palaces, [c for c in palaces.columns if c not in ("lon", "lat")]),
     ):
-        geo_path = f"{out_dir}/{name}_geojson/snapshot_date={run_date}"
-        if not path_exists(spark, f"{geo_path}/_SUCCESS"):
+        geo_path, finished = finished_or_new(spark, f"{out_dir}/{name}_geojson", "snapshot_date", run_date)
+        if not finished:
             feature = feature_json(df, name) if props is None else feature_json_for(df, props)
             write_feature_lines(df.select(feature.alias("value")), geo_path)
         steps.append((f"{name}_geojson", geo_path))

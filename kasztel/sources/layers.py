@@ -10,6 +10,7 @@ explicit nulls, one per record, which stay splittable at any size.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def feature_json_for(df: DataFrame, properties: list[str], date_columns: set[str
 
 def write_feature_lines(features: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a ``feature`` column as text files, one GeoJSON Feature per line."""
-    writer = features.write.mode("overwrite").option("compression", "none")
+    writer = features.write.option("compression", "none")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
@@ -169,7 +170,7 @@ def write_feature_collections(features: DataFrame, path: str, shard_rows: int =
             F.lit("]}"),
         ).alias("value")
     )
-    collections.write.mode("overwrite").partitionBy("shard").option("compression", "none").text(path)
+    collections.write.partitionBy("shard").option("compression", "none").text(path)
 
 
 def _pointers(out_dir: str, name: str, run_date: str) -> str:
@@ -220,3 +221,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is stored at ``path``, on any filesystem."""
     fs, p = _file_system(spark, path)
     return fs.exists(p)
+
+
+def complete_parts(spark: SparkSession, path: str, key: str) -> dict[str, str]:
+    """Finished ``key=value`` folders under ``path`` by value; a stopped write
+    leaves none of the ``_SUCCESS`` marks that these have."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    parts = [f.getPath().getParent() for f in found]
+    return {p.getName().split("=", 1)[1]: p.toString() for p in parts}
+
+
+def finished_or_new(spark: SparkSession, folder: str, key: str, value: str) -> tuple[str, bool]:
+    """Where the finished part ``key=value`` of a folder is, and True; or a new place
+    to write it to, and False. What a stopped run left there is neither read nor removed."""
+    for name, path in sorted(complete_parts(spark, folder, key).items()):
+        if name.split("~")[0] == value:
+            return path, True
+    path = f"{folder}/{key}={value}"
+    return (f"{path}~{uuid.uuid4().hex}" if path_exists(spark, path) else path), False

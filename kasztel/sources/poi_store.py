@@ -31,7 +31,7 @@ def write_poi_layer(pois: DataFrame, path: str, partition_deg: float = PARTITION
     # Ranges of points, so that a crowded cell is split over tasks and files.
     (out.repartitionByRange("cell_x", "cell_y", "ymin", "xmin")
         .sortWithinPartitions("ymin", "xmin")
-        .write.mode("overwrite")
+        .write
         .partitionBy("cell_x", "cell_y")
         .parquet(path))
 

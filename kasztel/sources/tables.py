@@ -15,12 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Replace the named table with ``df`` and return it read back.
+    """Store ``df`` as a new table of that name and return it read back.
 
     With ``path`` the table is external (its files live at ``path``);
     otherwise it is managed in the session's warehouse.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

@@ -5,11 +5,11 @@ rows; snapshots as new ``layer_features`` files. The jobs here keep their
 results current as files land, with any lateness: nothing is dropped by a
 watermark, because a capture that lands days late must still count.
 
-Delivery is exactly-once end to end. Spark's checkpoint records which files
+Results count everything exactly once. Spark's checkpoint records which files
 each micro-batch read, and every batch writes its output under its own batch
-id (``.../batch=<id>``) with overwrite, so a batch replayed after a stop
-rewrites the same files instead of adding a second copy. Keyed results are
-read as the newest logged row of each key.
+id (``.../batch=<id>``). A batch replayed after a stop adds equal rows there;
+nothing that is stored is ever removed. Results are read as the newest logged
+row of each key, so a second copy makes no difference.
 """
 
 from __future__ import annotations
@@ -83,13 +83,13 @@ def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> Da
     current state; each batch writes only its own rows, whatever the size of
     the state. The streaming checkpoint lives in ``<store>/checkpoint``;
     re-running with the same ``store`` resumes after the last committed
-    batch, and a replayed batch overwrites its own folder.
+    batch. A replayed batch adds its rows once more; readers take one row per key.
     """
     spark = stream.sparkSession
     log_dir = f"{store}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{log_dir}/batch={batch_id}")
 
     run_stream(stream, store, on_batch, output_mode)
     if not path_exists(spark, log_dir):
@@ -182,7 +182,7 @@ class ParsedCaptures(Captures):
         self.spark, self.store, self.only = spark, store, only
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Parse a batch; replaying it replaces what it wrote."""
+        """Parse a batch. Replaying it adds equal rows, of which readers take one."""
         good = batch.where(F.col("status") == 200)
         page = ["url", "view", view_key().alias("view_key"), "listing", "page_offset", "fetched_at"]
         container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
@@ -190,7 +190,7 @@ class ParsedCaptures(Captures):
         details = good.where(F.col("listing").isNull() & F.col("view").isNull() & F.col("url").startswith(REGISTRY_HOST))
         details = details.select(*page, F.lit(DETAIL_CONTAINERS[REGISTRY_HOST]).alias("container"), "html")
         for kind, parsed in (("lists", extract_list_pages(lists)), ("details", extract_detail_pages(details))):
-            parsed.drop("container").write.mode("overwrite").parquet(f"{self.store}/{kind}/batch={batch_id}")
+            parsed.drop("container").write.mode("append").parquet(f"{self.store}/{kind}/batch={batch_id}")
 
     def latest(self, where: Column, columns: list, extract: Callable[[DataFrame], DataFrame],
                admin: bool = False) -> DataFrame:
@@ -230,7 +230,7 @@ class RegistryStream:
         state = records.groupBy("url").agg(F.collect_list("reason").alias("reasons")).withColumn("whole", F.lit(False))
         if whole:
             state = state.where(F.size("reasons") > 0).unionByName(self.spark.createDataFrame([(None, [], True)], self.STATE))
-        state.write.mode("overwrite").parquet(f"{self.store}/quarantine/batch={batch_id}")
+        state.write.mode("append").parquet(f"{self.store}/quarantine/batch={batch_id}")
 
     def read_all(self, data_dir: str) -> None:
         """Read the captures that are new since the last run with this store."""

@@ -11,6 +11,7 @@ from kasztel.operators.components import component_stars
 from kasztel.operators.spatial_join import nearest_within
 from kasztel.plans import conflation, extraction, layers, places, storage
 from kasztel.session import shared_dir
+from kasztel.sources.layers import finished_or_new
 from kasztel.streaming import captures
 
 TABLES = ("site_pages", "admin_pages", "layer_features", "places", "boundaries")
@@ -168,3 +169,26 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_replayed_batches_count_once(spark, sf0001, tmp_path):
+    store = tmp_path / "store"
+    expected = rows_of(captures.capture_hourly_counts(spark, sf0001, str(store)))
+    # As if the stream had stopped after writing its last batch but before noting that.
+    last = max((store / "checkpoint/commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    files = len(list(store.glob(f"log/batch={last.name}/part-*")))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert rows_of(captures.capture_hourly_counts(spark, sf0001, str(store))) == expected
+    assert len(list(store.glob(f"log/batch={last.name}/part-*"))) > files
+
+
+def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
+    left = tmp_path / "day=1/part-0"
+    left.parent.mkdir()
+    left.write_text("unfinished")
+    path, finished = finished_or_new(spark, str(tmp_path), "day", "1")
+    assert not finished
+    spark.range(3).write.parquet(path)
+    again, finished = finished_or_new(spark, str(tmp_path), "day", "1")
+    assert finished and spark.read.parquet(again).count() == 3 and left.read_text() == "unfinished"

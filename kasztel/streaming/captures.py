@@ -29,18 +29,24 @@ from kasztel.sources.layers import path_exists
 
 #: Types of the registry layer's columns that aren't text.
 REGISTRY_TYPES = {"data_wprowadzenia": "date", "data_aktualizacji": "date", "lon": "double", "lat": "double"}
+#: Files of so many bytes together make one micro-batch, after which a stopped stream can go on.
+BATCH_BYTES = 1 << 30
 CAPTURE_COLUMNS = ["url", "html", "status", "listing", "page_offset", "view", "fetched_at", "ingested_at"]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over ``<data_dir>/<name>.parquet`` (a file or a folder of
-    part files), with the table's own schema."""
+    part files), with the table's own schema.
+
+    A micro-batch takes new files up to ``batch_bytes``, and one at least. Every
+    batch saves the whole state anew, so small files must share one.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A stream takes folders or patterns, so a single file is given as a pattern
     # that matches nothing else.
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(path[:-1] + "[t]"))
 
 

@@ -183,6 +183,16 @@ def test_replayed_batches_count_once(spark, sf0001, tmp_path):
     assert len(list(store.glob(f"log/batch={last.name}/part-*"))) > files
 
 
+@pytest.mark.parametrize("job", [
+    captures.capture_hourly_counts,
+])
+def test_small_files_share_a_batch(spark, sf0001, tmp_path, job):
+    for name in ("site_pages", "admin_pages", "layer_features"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(job(spark, str(tmp_path), f"{tmp_path}/store")) == rows_of(job(spark, sf0001))
+    assert len(list(tmp_path.glob("store/checkpoint/commits/[0-9]*"))) == 1
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

@@ -188,6 +188,7 @@ def test_replayed_batches_count_once(spark, sf0001, tmp_path):
     captures.registry_stream_catalogue,
     captures.registry_stream_quarantine,
     captures.failed_capture_alerts,
+    captures.layer_stream_upsert,
 ])
 def test_small_files_share_a_batch(spark, sf0001, tmp_path, job):
     for name in ("site_pages", "admin_pages", "layer_features"):

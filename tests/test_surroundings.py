@@ -88,7 +88,7 @@ def test_history_equals_the_catalogue_at_every_moment(spark, sf0001):
     spans = extraction.guide_history(spark, sf0001).collect()
     of_castle = caps.site_pages.where("view in (1, 2)")
     times = sorted(r[0] for r in of_castle.select("fetched_at").distinct().collect())
-    for moment in {times[len(times) // 3], times[2 * len(times) // 3], times[-1]}:
+    for moment in sorted({times[len(times) // 3], times[2 * len(times) // 3], times[-1]}):
         then = caps.site_pages.where(F.col("view").isNull() | ~F.col("view").isin(1, 2) | (F.col("fetched_at") <= moment))
         expected = extraction.guide_layer(extraction.Captures(then, caps.admin_pages)).distinct().collect()
         valid = [s for s in spans if s.valid_from <= moment and (s.valid_to is None or moment < s.valid_to)]

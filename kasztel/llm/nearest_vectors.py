@@ -44,6 +44,10 @@ class SearchParams:
     query_block: int = 1 << 14
 
 
+#: Queries whose scores are held at a time.
+QUERIES_AT_ONCE = 64
+
+
 def _normal_below(x: np.ndarray) -> np.ndarray:
     """Normal distribution function, by its usual tanh approximation."""
     return np.clip(0.5 * (1 + np.tanh(0.7978845608 * (x + 0.044715 * x**3))), 1e-9, 1 - 1e-9)
@@ -88,15 +92,21 @@ def _best(queries: np.ndarray, vectors: np.ndarray, top: int, allowed: np.ndarra
     ties go to the vector that comes first."""
     of_query, of_vector, of_score = [], [], []
     longest = np.linalg.norm(vectors, axis=1).max()
-    for first in range(0, len(queries), 64):
-        scores = queries[first : first + 64] @ vectors.T
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        some = queries[first : first + QUERIES_AT_ONCE]
+        scores = some @ vectors.T
         if allowed is not None:
-            scores[~allowed[first : first + 64]] = -np.inf
+            np.copyto(scores, -np.inf, where=~allowed[first : first + QUERIES_AT_ONCE])
         n = min(top, scores.shape[1])
-        last = np.partition(scores, -n, axis=1)[:, -n]
+        # The best scores of n groups of vectors: at least n vectors are as good as the last of them.
+        folds = max(1, scores.shape[1] // (16 * n))
+        groups = scores.shape[1] // folds
+        highest = scores[:, : folds * groups].reshape(len(scores), folds, groups).max(axis=1)
+        last = np.partition(highest, -n, axis=1)[:, -n]
         # Equal products may differ in their last bits here, so somewhat smaller ones are looked at too.
-        slack = 1e-12 * np.linalg.norm(queries[first : first + 64], axis=1) * longest
-        rows, columns = np.nonzero((scores >= (last - slack)[:, None]) & (scores > -np.inf))
+        slack = 1e-12 * np.linalg.norm(some, axis=1) * longest
+        least = np.maximum(last - slack, np.finfo(np.float64).min)
+        rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
         exact = (queries[rows + first] * vectors[columns]).sum(axis=1)
         order = np.lexsort((columns, -exact, rows))
         rows, columns = rows[order], columns[order]
@@ -188,8 +198,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, top: int = 20, id_c
             for first in range(0, len(frame), 256):
                 part = frame.iloc[first : first + 256]
                 for table in range(len(tables.directions)):
-                    visited = tables.reach(queries[first : first + 256], table) <= tables.mass
-                    in_cell = visited.reshape(len(part), 1 << cell_bits, -1).any(axis=2)
+                    in_cell = np.ones((len(part), 1), bool)  # The likeliest bucket is always visited.
+                    if cell_bits:
+                        visited = tables.reach(queries[first : first + 256], table) <= tables.mass
+                        in_cell = visited.reshape(len(part), 1 << cell_bits, -1).any(axis=2)
                     rows, cells = np.nonzero(in_cell)
                     cells = cells + (table << cell_bits)
                     times = np.array([slices.get(int(c), 0) for c in cells], np.int64)
@@ -207,7 +219,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, top: int = 20, id_c
             for first in range(0, len(asking), 256):
                 part = asking.iloc[first : first + 256]
                 q = _matrix(part["vector"])
-                allowed = (tables.reach(q, int(part["table"].iloc[0])) <= tables.mass)[:, codes]
+                allowed = np.take(tables.reach(q, int(part["table"].iloc[0])) <= tables.mass, codes, axis=1)
                 rows, columns, score = _best(q, matrix, top + 1, allowed)
                 found.append(pd.DataFrame({"query_key": part["vector_key"].to_numpy()[rows], "vector_key": held["vector_key"].to_numpy()[columns], "id": held["id"].to_numpy()[columns], "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query_key": [], "vector_key": [], "id": [], "score": []})

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kasztel.llm import nearest_vectors as nearest_vectors_module
 from kasztel.llm.nearest_vectors import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -55,3 +56,18 @@ def test_recall_on_unclustered_vectors(spark):
 
 def test_empty_table(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def test_best_are_chosen_among_few_scores(monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-3, 4, size=(5000, 8)).astype(float)
+    allowed = draw.random((100, len(vectors))) < 0.3
+    allowed[0, 7:] = False
+    widths, partition = [], np.partition
+    monkeypatch.setattr(nearest_vectors_module.np, "partition", lambda a, *rest, **named: widths.append(a.shape[1]) or partition(a, *rest, **named))
+    rows, columns, scores = nearest_vectors_module._best(vectors[:100], vectors, 10, allowed)
+    for i in range(100):
+        products = np.where(allowed[i], vectors @ vectors[i], -np.inf)
+        best = [j for j in np.argsort(-products, kind="stable")[:10] if allowed[i, j]]
+        assert columns[rows == i].tolist() == best and scores[rows == i].tolist() == products[best].tolist()
+    assert max(widths) <= 400

@@ -31,14 +31,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     What score is usual is the median of the documents that name the language."""
     if not docs.where("lang is not null").take(1):
         return docs
-    # Rows travel whole, so their columns may have any names.
-    found = with_language(docs.select("doc_id", "text", "lang", F.struct("*").alias("_row")), carried=["lang", "_row"])
+    # The other columns travel in one, so they may have any names.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang")))
+    found = with_language(docs.select("doc_id", "text", "lang", others.alias("_row")), carried=["text", "lang", "_row"])
     # Rounded scores take few values, so the exact median needs little memory.
     usual = found.where("lang = lang_pred").groupBy(F.col("lang_pred").alias("_lang")).agg(F.median(F.round("score", 3)).alias("_usual"))
     judged = found.join(F.broadcast(usual), F.col("lang_pred") == F.col("_lang"), "left")
-    strange = (F.col("score") < MIN_OF_USUAL_SCORE * F.coalesce("_usual", F.lit(0))) & (F.length("_row.text") >= MIN_JUDGED_CHARS)
+    strange = (F.col("score") < MIN_OF_USUAL_SCORE * F.coalesce("_usual", F.lit(0))) & (F.length("text") >= MIN_JUDGED_CHARS)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.coalesce(strange, F.lit(False)))
-    return kept.select(*(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(f"_row.`{c}`") for c in docs.columns))
+    named = {"text": F.col("text"), "lang": F.coalesce("lang", "lang_pred").alias("lang")}
+    return kept.select(*(named.get(c, F.col(f"_row.`{c}`")) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -138,13 +138,15 @@ def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str =
     filters = fit_filters(docs, F.lit(True) if learn is None else F.coalesce(learn, F.lit(False)), params, id_col=id_col, text_col=text_col, lang_col=lang_col)
     shared = spark.sparkContext.broadcast(filters)
     carried = [id_col] if carried is None else carried
-    columns = docs.select(*carried, F.col(text_col).alias("_text"))
-    schema = T.StructType([*columns.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    # A text that is carried isn't sent to the workers a second time.
+    columns = docs.select(*carried, *([] if text_col in carried else [text_col]))
+    text_at = columns.columns.index(text_col)
+    schema = T.StructType([*columns.schema.fields[: len(carried)], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = shared.value
         for batch in batches:
-            for part in text_slices(batch.column(len(carried))):
+            for part in text_slices(batch.column(text_at)):
                 langs, scores = [UNDETERMINED] * (part.last - part.first), np.zeros(part.last - part.first)
                 if filters:
                     share = filters.shares(part)
@@ -155,7 +157,7 @@ def with_language(docs: DataFrame, *, learn: Column | None = None, id_col: str =
                         if plain[b] > plain[a] or any(c.isalpha() for c in part.data[a:b].tobytes().decode()):
                             langs[i] = filters.langs[k]
                             scores[i] = share[i, k]
-                kept = batch.slice(part.first, part.last - part.first).columns[:-1]
+                kept = batch.slice(part.first, part.last - part.first).columns[: len(carried)]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores)], names=schema.names)
 
     return columns.mapInArrow(predict, schema)

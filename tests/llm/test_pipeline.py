@@ -56,3 +56,11 @@ def test_extra_columns_may_have_any_names(spark, make_docs):
         before, docs = docs, stored(stage(spark, docs, ""), "stage")
         assert docs.dtypes == before.dtypes
     assert {(r.lang, r.lang_pred, r.score, r.copies) for r in docs.collect()} == {("xx", "z", "x", 2)}
+
+
+def test_carried_text_is_sent_to_the_workers_once(spark):
+    docs = spark.createDataFrame([(1, "ten tekst jest po polsku", "pl"), (2, "this text is in English", "en")], "doc_id long, text string, lang string")
+    found = with_language(docs, carried=["doc_id", "text"])
+    sent = found._jdf.queryExecution().analyzed().children().head().output()
+    assert sent.size() == 2
+    assert {(r.doc_id, r.text, r.lang_pred) for r in found.collect()} == {tuple(r) for r in docs.collect()}

@@ -88,6 +88,28 @@ def spheroid_distance(lon1, lat1, lon2, lat2) -> Column:
     return _distance(_c(lon1), _c(lat1), _c(lon2), _c(lat2), lambda v: F.lit(float(v)), F.sqrt)
 
 
+def _distances(lon1: pa.Array, lat1: pa.Array, lon2: pa.Array, lat2: pa.Array) -> pa.Array:
+    x1, y1, x2, y2 = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (lon1, lat1, lon2, lat2))
+    turn = x2 - x1
+    x2 = np.where(turn > 180, x2 - 360, np.where(turn < -180, x2 + 360, x2))
+    found = _distance(x1, y1, x2, y2, float, np.sqrt)
+    return pa.array(found, mask=np.isnan(found))
+
+
+_distance_udf = F.arrow_udf(_distances, T.DoubleType()).asNondeterministic()
+
+
+def filtered_distance(lon1, lat1, lon2, lat2) -> Column:
+    """:func:`spheroid_distance`, bit for bit, for rows that are then filtered by it.
+
+    Spark copies a filtered expression into the filter and there computes each part
+    anew wherever it is used, some thousand times for a distance. This one is
+    marked non-deterministic, so it stays where it is and is computed once.
+    """
+    ship_package()
+    return _distance_udf(_c(lon1), _c(lat1), _c(lon2), _c(lat2))
+
+
 def spheroid_distance_py(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
     """The same computation in plain Python, bit for bit."""
     return _distance(lon1, lat1, lon2, lat2, float, math.sqrt)

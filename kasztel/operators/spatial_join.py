@@ -19,10 +19,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kasztel.functions.geo import MAX_RADIUS_M, cell_height, cell_index, cell_widths, spheroid_distance
+from kasztel.functions.geo import MAX_RADIUS_M, cell_height, cell_index, cell_widths, filtered_distance
 from kasztel.functions.geodesic import HALF_ROUND_M, geodesic_distance
 from kasztel.session import checkpointed
 
+#: The search for the nearest records starts with a radius divided so many times at most.
+FINER_STEPS = 6
+
 
 def _on_earth(df: DataFrame, lon: str, lat: str) -> DataFrame:
     return df.where(F.col(lon).between(-180, 180) & F.col(lat).between(-90, 90))
@@ -69,7 +72,7 @@ def pairs_within(
     lc = _cells(_on_earth(left, left_lon, left_lat), left_lon, left_lat, radius_m, explode == "left")
     rc = _cells(_on_earth(right, right_lon, right_lat), right_lon, right_lat, radius_m, explode == "right")
     joined = lc.join(rc, ["_cx", "_cy"]).drop("_cx", "_cy")
-    distance = spheroid_distance if radius_m <= MAX_RADIUS_M else geodesic_distance
+    distance = filtered_distance if radius_m <= MAX_RADIUS_M else geodesic_distance
     d = distance(left_lon, left_lat, right_lon, right_lat)
     joined = joined.withColumn(distance_col, d)
     keep = F.col(distance_col) <= F.lit(radius_m) if inclusive else F.col(distance_col) < F.lit(radius_m)
@@ -159,6 +162,17 @@ def nearest_anywhere(left: DataFrame, candidates: DataFrame, *, first_radius_m:
         radius *= growth
 
 
+def _first_steps(spots: DataFrame, k: int, radius_m: float, growth: float) -> DataFrame:
+    """``lon, lat, _step`` for spots in crowded places: how many times (negative) the
+    radius is to be divided by ``growth``, so that a cell holds ``4 * k`` records at most."""
+    sized = spots.select("lon", "lat", F.size("_held").alias("_n"))
+    placed = checkpointed(reduce(DataFrame.unionByName, [
+        _cells(sized, "lon", "lat", radius_m * growth**step, False).withColumn("_step", F.lit(step)) for step in range(1 - FINER_STEPS, 1)]))
+    cell = ["_step", "_cx", "_cy"]
+    crowded = placed.groupBy(*cell).agg(F.sum("_n").alias("_all")).where(F.col("_all") > 4 * k)
+    return placed.join(crowded, cell, "left_semi").groupBy("lon", "lat").agg((F.min("_step") - 1).alias("_step"))
+
+
 def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_radius_m: float = 1000.0,
                     growth: float = 3.0) -> DataFrame:
     """The ``k`` records nearest to every distinct point (``lon, lat``) of ``records``.
@@ -166,8 +180,8 @@ def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_rad
     ``nearest`` holds them in order, those on the point itself first, as structs of
     ``distance_m`` and ``columns``; equally near ones are in the order of
     ``columns``. It is shorter only if there are fewer than ``k`` records. The
-    search widens for points that haven't found enough, so it compares few points
-    where they are dense; records on one spot are compared once.
+    search starts closer in crowded places and widens for points that haven't found
+    enough, so each is compared with few others; records on one spot are compared once.
     """
     record = F.struct(*columns)
     located = _on_earth(records, "lon", "lat").withColumn("_record", record)
@@ -177,9 +191,17 @@ def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_rad
     total = spots.agg(F.sum(F.size("_held"))).first()[0] or 0
     others = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.size("_held").alias("_size"))
     by_distance = Window.partitionBy("lon", "lat").orderBy("distance_m")
-    rest, found = spots.select("lon", "lat"), []
-    radius = first_radius_m if total > k else HALF_ROUND_M
+    first_radius_m = first_radius_m if total > k else HALF_ROUND_M
+    waiting, step = spots.select("lon", "lat", F.lit(0).alias("_step")), 0
+    if total > 4 * k:
+        closer = _first_steps(spots, k, first_radius_m, growth)
+        waiting = checkpointed(spots.select("lon", "lat").join(closer, ["lon", "lat"], "left").fillna(0, ["_step"]))
+        step = waiting.agg(F.min("_step")).first()[0]
+    rest, found = None, []
     while True:
+        radius = first_radius_m * growth**step
+        starting = waiting.where(F.col("_step") == step).drop("_step")
+        rest = starting if rest is None else rest.unionByName(starting)
         pairs = pairs_within(rest, others, min(radius, HALF_ROUND_M), left_lon="lon", left_lat="lat",
                              right_lon="_clon", right_lat="_clat", explode="left")
         # The k nearest points and all as near as the last of them hold the k nearest records.
@@ -188,9 +210,9 @@ def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_rad
             F.lit(radius >= HALF_ROUND_M) | (F.col("_found") >= k)).select("lon", "lat")
         found.append(near.join(enough, ["lon", "lat"], "left_semi"))
         rest = checkpointed(rest.join(enough, ["lon", "lat"], "left_anti"))
-        if radius >= HALF_ROUND_M or rest.isEmpty():
+        if radius >= HALF_ROUND_M or (step >= 0 and rest.isEmpty()):
             break
-        radius *= growth
+        step += 1
     held_there = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.explode("_held").alias("_record"))
     ranked = reduce(DataFrame.unionByName, found).join(held_there, ["_clon", "_clat"]).select(
         "lon", "lat", F.struct("distance_m", "_record.*").alias("_near"))

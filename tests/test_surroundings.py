@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kasztel.functions.geodesic import geodesics
-from kasztel.operators.spatial_join import nearest_records
+from kasztel.operators import spatial_join
+from kasztel.operators.spatial_join import nearest_records, pairs_within
 from kasztel.plans import extraction, review
 from kasztel.sources.layers import scan_layer
 from kasztel.sources.tables import read_table
@@ -32,6 +33,28 @@ def test_nearest_records_equal_brute_force(spark, n):
     assert found == {p: [names[i] for i in by_distance(points, p, names)[:6]] for p in points}
 
 
+def test_crowded_records_are_compared_with_few(spark, monkeypatch):
+    # Points made up for the test: a town of some hundred metres, and few records around it.
+    draw = random.Random(3)
+    points = [(20 + draw.uniform(0, 0.006), 52 + draw.uniform(0, 0.004)) for _ in range(1500)]
+    points += [(draw.uniform(19, 21), draw.uniform(51, 53)) for _ in range(60)]
+    names, compared = [f"r{i:04}" for i in range(len(points))], []
+
+    def counted(*args, **options):
+        pairs = pairs_within(*args, **options)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spatial_join, "pairs_within", counted)
+    records = spark.createDataFrame([(m, *p) for m, p in zip(names, points, strict=True)], "name string, lon double, lat double")
+    found = {(r.lon, r.lat): [x.distance_m for x in r.nearest] for r in nearest_records(records, 6, columns=["name"]).collect()}
+    lon, lat = np.array(points).T
+    for x, y in points:
+        nearest = np.sort(geodesics(np.full(len(lon), x), np.full(len(lat), y), lon, lat))[:6]
+        assert found[x, y] == pytest.approx(nearest, abs=1e-3)
+    assert sum(compared) < 100 * len(points)
+
+
 def test_misplaced_records_equal_brute_force(spark, sf0001):
     features, records = read_table(spark, sf0001, "layer_features"), []
     for layer, date in (("registry", "2026-03-16"), ("manors", "2026-03-19")):

@@ -223,6 +223,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder, on any filesystem."""
+    fs, p = _file_system(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def complete_parts(spark: SparkSession, path: str, key: str) -> dict[str, str]:
     """Finished ``key=value`` folders under ``path`` by value; a stopped write
     leaves none of the ``_SUCCESS`` marks that these have."""

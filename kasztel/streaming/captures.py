@@ -25,12 +25,14 @@ from kasztel.plans.extraction import (
     DETAIL_CONTAINERS, LISTING_CONTAINERS, REGISTRY_COLUMNS, REGISTRY_HOST, Captures, registry_records,
 )
 from kasztel.session import checkpointed, fresh_path
-from kasztel.sources.layers import path_exists
+from kasztel.sources.layers import path_exists, stored_bytes
 
 #: Types of the registry layer's columns that aren't text.
 REGISTRY_TYPES = {"data_wprowadzenia": "date", "data_aktualizacji": "date", "lon": "double", "lat": "double"}
 #: Files of so many bytes together make one micro-batch, after which a stopped stream can go on.
 BATCH_BYTES = 1 << 30
+#: A larger table is read in about so many micro-batches.
+BATCHES = 4
 CAPTURE_COLUMNS = ["url", "html", "status", "listing", "page_offset", "view", "fetched_at", "ingested_at"]
 
 
@@ -38,11 +40,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """A file stream over ``<data_dir>/<name>.parquet`` (a file or a folder of
     part files), with the table's own schema.
 
-    A micro-batch takes new files up to ``batch_bytes``, and one at least. Every
-    batch saves the whole state anew, so small files must share one.
+    A micro-batch takes new files up to ``batch_bytes``, or up to a quarter of a
+    larger table, and one at least. Every batch works on the whole state, so with
+    more of them for a larger table the work would grow faster than the table.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
+    batch_bytes = max(batch_bytes, -(-stored_bytes(spark, path) // BATCHES))
     # A stream takes folders or patterns, so a single file is given as a pattern
     # that matches nothing else.
     return (spark.readStream.schema(schema)

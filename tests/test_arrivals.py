@@ -197,6 +197,18 @@ def test_small_files_share_a_batch(spark, sf0001, tmp_path, job):
     assert len(list(tmp_path.glob("store/checkpoint/commits/[0-9]*"))) == 1
 
 
+@pytest.mark.parametrize("name", [
+    "site_pages",
+])
+def test_a_large_table_takes_few_batches(spark, sf0001, tmp_path, name):
+    rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+    rows.repartition(12).write.parquet(f"{tmp_path}/{name}.parquet")
+    # As if each file were larger than a batch.
+    log = captures.run_to_log(captures.table_stream(spark, str(tmp_path), name, batch_bytes=1), f"{tmp_path}/store", "append")
+    assert log.count() == rows.count()
+    assert 1 < log.select("batch").distinct().count() <= 2 * captures.BATCHES
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

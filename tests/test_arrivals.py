@@ -200,6 +200,7 @@ def test_small_files_share_a_batch(spark, sf0001, tmp_path, job):
 @pytest.mark.parametrize("name", [
     "site_pages",
     "admin_pages",
+    "layer_features",
 ])
 def test_a_large_table_takes_few_batches(spark, sf0001, tmp_path, name):
     rows = spark.read.parquet(f"{sf0001}/{name}.parquet")

@@ -3,6 +3,7 @@
 import math
 import shutil
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,6 +212,14 @@ def test_a_large_table_takes_few_batches(spark, sf0001, tmp_path, name):
     assert 1 < log.select("batch").distinct().count() <= 2 * captures.BATCHES
 
 
+def test_alerts_are_the_same_over_several_batches(spark, sf0001, tmp_path, monkeypatch):
+    for name in ("site_pages", "admin_pages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(12).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(captures, "table_stream", partial(captures.table_stream, batch_bytes=1))
+    assert rows_of(captures.failed_capture_alerts(spark, str(tmp_path), f"{tmp_path}/store")) == rows_of(captures.failed_capture_alerts(spark, sf0001))
+    assert 1 < len(list(tmp_path.glob("store/checkpoint/commits/[0-9]*"))) <= 2 * captures.BATCHES
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

@@ -84,10 +84,15 @@ def run_stream(stream: DataFrame, store: str, write: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> DataFrame | None:
+def run_to_log(stream: DataFrame, store: str, output_mode: str = "update",
+               summary: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Run ``stream`` until all available input is processed, writing each
     micro-batch's rows to ``<store>/log/batch=<id>``; return the whole log.
 
+    With ``summary`` a batch is written as what this makes of its own rows. If
+    readers can merge the batches' summaries (by minimum and maximum, say), the
+    stream needs no state, and a batch costs no more than its own rows.
+
     In update mode a batch holds the complete current aggregate of every key
     it touched, so the newest row per key (:func:`latest_by_key`) is the
     current state; each batch writes only its own rows, whatever the size of
@@ -99,7 +104,8 @@ def run_to_log(stream: DataFrame, store: str, output_mode: str = "update") -> Da
     log_dir = f"{store}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{log_dir}/batch={batch_id}")
+        rows = summary(batch) if summary else batch
+        rows.write.mode("append").parquet(f"{log_dir}/batch={batch_id}")
 
     run_stream(stream, store, on_batch, output_mode)
     if not path_exists(spark, log_dir):
@@ -119,20 +125,25 @@ def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
 def failed_capture_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Pages whose most recent capture failed, kept current from the stream.
 
-    A streaming aggregation per page holds the latest capture (by fetched_at)
-    and the time of the latest success; each batch upserts the pages it
-    touched into a keyed table.
+    Each batch logs, for the pages it brought, their latest capture (by
+    fetched_at) and the time of their latest success. The latest of these over
+    all batches is a page's current state, in whatever order captures land.
     """
     store = store or fresh_path(spark, "failed_capture_alerts")
     caps = capture_stream(spark, data_dir, columns=["url", "view", "status", "fetched_at"])
-    per_page = caps.withColumn("view_key", view_key()).groupBy("url", "view_key").agg(
-        F.max_by(F.struct("status", "fetched_at", "view"), F.col("fetched_at")).alias("last"),
-        F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("last_good"),
-    )
-    log = run_to_log(per_page, store)
+    page = ["url", "view_key"]
+
+    def latest_of_batch(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("view_key", view_key()).groupBy(*page).agg(
+            F.max_by(F.struct("status", "fetched_at", "view"), F.col("fetched_at")).alias("last"),
+            F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("last_good"),
+        )
+
+    log = run_to_log(caps, store, "append", latest_of_batch)
     if log is None:
         return spark.createDataFrame([], "url string, view int, status int, fetched_at timestamp, had_success boolean")
-    state = latest_by_key(log, ["url", "view_key"])
+    state = log.groupBy(*page).agg(
+        F.max_by("last", F.col("last.fetched_at")).alias("last"), F.max("last_good").alias("last_good"))
     return state.where(F.col("last.status") != 200).select(
         "url", F.col("last.view").alias("view"), F.col("last.status").alias("status"),
         F.col("last.fetched_at").alias("fetched_at"),

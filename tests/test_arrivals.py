@@ -220,6 +220,23 @@ def test_alerts_are_the_same_over_several_batches(spark, sf0001, tmp_path, monke
     assert 1 < len(list(tmp_path.glob("store/checkpoint/commits/[0-9]*"))) <= 2 * captures.BATCHES
 
 
+def test_late_captures_change_alerts_without_stream_state(spark, tmp_path):
+    # Captures made up for the test: page, view, status and day; the second delivery was partly fetched earlier.
+    deliveries = [
+        [("a", None, 200, 1), ("a", None, 500, 5), ("b", 1, 404, 5), ("c", 2, 200, 5), ("d", 1, 404, 1)],
+        [("a", None, 404, 3), ("b", 1, 200, 2), ("c", 2, 500, 4), ("d", 1, 200, 2), ("d", 2, 502, 1)],
+    ]
+    for rows in deliveries:
+        pages = spark.createDataFrame(rows, "url string, view int, status int, day int")
+        pages = pages.select("url", "view", "status", F.timestamp_seconds(F.col("day") * 86400).alias("fetched_at"))
+        for name, part in (("site_pages", pages), ("admin_pages", pages.limit(0))):
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        found = captures.failed_capture_alerts(spark, str(tmp_path), f"{tmp_path}/store").collect()
+    assert {(r.url, r.view, r.status, r.fetched_at.day, r.had_success) for r in found} == {
+        ("a", None, 500, 6, True), ("b", 1, 404, 6, True), ("d", 2, 502, 2, False)}
+    assert not (tmp_path / "store/checkpoint/state").exists()
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

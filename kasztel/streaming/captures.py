@@ -301,10 +301,9 @@ def registry_stream_quarantine(spark: SparkSession, data_dir: str, store: str |
 def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each layer record tracked across stored snapshots as they arrive.
 
-    A streaming aggregation per (layer, url, parsed record) keeps when each
-    distinct version was seen; the table is upserted per batch, and the
-    rollup gives first and last appearance, the version count, and whether
-    the record is in its layer's latest snapshot.
+    Each batch logs when it saw each distinct version (layer, url, parsed
+    record). Merged over all batches, these give first and last appearance, the
+    version count, and whether the record is in its layer's latest snapshot.
     """
     from kasztel.sources.layers import LAYER_PROPERTIES, layer_columns, parse_features
 
@@ -318,13 +317,13 @@ def layer_stream_upsert(spark: SparkSession, data_dir: str, store: str | None =
     versions = parts[0]
     for p in parts[1:]:
         versions = versions.unionByName(p)
-    per_version = versions.groupBy("layer", "url", "version").agg(
-        F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
-    log = run_to_log(per_version, store)
+    version = ["layer", "url", "version"]
+    log = run_to_log(versions, store, "append", lambda batch: batch.groupBy(*version).agg(
+        F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")))
     if log is None:
         return spark.createDataFrame([], "layer string, url string, first_snapshot date, last_snapshot date, "
                                          "versions long, present boolean")
-    state = latest_by_key(log, ["layer", "url", "version"])
+    state = log.groupBy(*version).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     latest = state.groupBy("layer").agg(F.max("last").alias("_latest"))
     per_record = state.groupBy("layer", "url").agg(
         F.min("first").alias("first_snapshot"), F.max("last").alias("last_snapshot"),

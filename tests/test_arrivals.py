@@ -237,6 +237,18 @@ def test_late_captures_change_alerts_without_stream_state(spark, tmp_path):
     assert not (tmp_path / "store/checkpoint/state").exists()
 
 
+def test_late_snapshots_extend_versions_without_stream_state(spark, sf0001, tmp_path):
+    features = spark.read.parquet(f"{sf0001}/layer_features.parquet")
+    dates = sorted(r[0] for r in features.select("snapshot_date").distinct().collect())
+    assert len(dates) > 1
+    for date in reversed(dates):
+        features.where(features.snapshot_date == date).coalesce(1).write.mode("append").parquet(f"{tmp_path}/layer_features.parquet")
+        found = rows_of(captures.layer_stream_upsert(spark, str(tmp_path), f"{tmp_path}/store"))
+    assert found == rows_of(captures.layer_stream_upsert(spark, sf0001))
+    assert len(list(tmp_path.glob("store/log/batch=*"))) == len(dates)
+    assert not (tmp_path / "store/checkpoint/state").exists()
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

@@ -24,7 +24,7 @@ from kasztel.operators.pages import DETAIL_PAGE, LIST_PAGE, extract_detail_pages
 from kasztel.plans.extraction import (
     DETAIL_CONTAINERS, LISTING_CONTAINERS, REGISTRY_COLUMNS, REGISTRY_HOST, Captures, registry_records,
 )
-from kasztel.session import checkpointed, fresh_path
+from kasztel.session import fresh_path
 from kasztel.sources.layers import path_exists, stored_bytes
 
 #: Types of the registry layer's columns that aren't text.
@@ -202,14 +202,20 @@ class ParsedCaptures(Captures):
         super().__init__(None, None)
         self.spark, self.store, self.only = spark, store, only
 
+    @classmethod
+    def kinds(cls) -> tuple[Column, Column]:
+        """Whether a capture is a good one of a list page, and of a castle's detail page."""
+        good = F.col("status") == 200
+        return (good & F.col("listing").isin(*cls.LISTS),
+                good & F.col("listing").isNull() & F.col("view").isNull() & F.col("url").startswith(REGISTRY_HOST))
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Parse a batch. Replaying it adds equal rows, of which readers take one."""
-        good = batch.where(F.col("status") == 200)
+        is_list, is_detail = self.kinds()
         page = ["url", "view", view_key().alias("view_key"), "listing", "page_offset", "fetched_at"]
         container = code_lookup(LISTING_CONTAINERS, F.col("listing"))
-        lists = good.where(F.col("listing").isin(*self.LISTS)).select(*page, container.alias("container"), "html")
-        details = good.where(F.col("listing").isNull() & F.col("view").isNull() & F.col("url").startswith(REGISTRY_HOST))
-        details = details.select(*page, F.lit(DETAIL_CONTAINERS[REGISTRY_HOST]).alias("container"), "html")
+        lists = batch.where(is_list).select(*page, container.alias("container"), "html")
+        details = batch.where(is_detail).select(*page, F.lit(DETAIL_CONTAINERS[REGISTRY_HOST]).alias("container"), "html")
         for kind, parsed in (("lists", extract_list_pages(lists)), ("details", extract_detail_pages(details))):
             parsed.drop("container").write.mode("append").parquet(f"{self.store}/{kind}/batch={batch_id}")
 
@@ -238,13 +244,17 @@ class RegistryStream:
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark, self.store = spark, store
+        #: All records as of the last batch, if that batch had to look at all of them.
+        self.current: DataFrame | None = None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
         ParsedCaptures(self.spark, self.store).write(batch, batch_id)
-        whole = not batch.where((F.col("listing") == "registry") & (F.col("status") == 200)).isEmpty()
-        touched = None if whole else batch.where(F.col("listing").isNull()).select("url").distinct()
-        records = registry_records(ParsedCaptures(self.spark, self.store, touched)).select("url", "reason")
+        lists, details = (self.spark.read.parquet(f"{self.store}/{kind}/batch={batch_id}") for kind in ("lists", "details"))
+        whole = not lists.where(F.col("listing") == "registry").isEmpty()
+        touched = None if whole else details.select("url").distinct()
+        records = registry_records(ParsedCaptures(self.spark, self.store, touched))
+        self.current = records if whole else None
+        records = records.select("url", "reason")
         if touched is not None:
             records = touched.join(records, "url", "left")
         # collect_list leaves out nulls, so a good record has no reasons.
@@ -255,7 +265,8 @@ class RegistryStream:
 
     def read_all(self, data_dir: str) -> None:
         """Read the captures that are new since the last run with this store."""
-        run_stream(capture_stream(self.spark, data_dir), self.store, self.write, "append")
+        is_list, is_detail = ParsedCaptures.kinds()
+        run_stream(capture_stream(self.spark, data_dir).where(is_list | is_detail), self.store, self.write, "append")
 
     def quarantine(self) -> DataFrame:
         """Rejected records as of the last finished batch; may be called while the stream runs."""
@@ -268,6 +279,8 @@ class RegistryStream:
 
     def records(self) -> DataFrame | None:
         """All registry records, good or not; None before the first batch."""
+        if self.current is not None:
+            return self.current
         return registry_records(ParsedCaptures(self.spark, self.store)) if path_exists(self.spark, f"{self.store}/lists") else None
 
 

@@ -249,6 +249,23 @@ def test_late_snapshots_extend_versions_without_stream_state(spark, sf0001, tmp_
     assert not (tmp_path / "store/checkpoint/state").exists()
 
 
+@pytest.mark.parametrize("lists_last", [True, False])
+def test_the_catalogue_takes_the_records_of_the_last_batch(spark, sf0001, tmp_path, monkeypatch, lists_last):
+    pages = spark.read.parquet(f"{sf0001}/site_pages.parquet")
+    shutil.copy(f"{sf0001}/admin_pages.parquet", tmp_path)
+    parts = [pages.where("listing IS NOT NULL"), pages.where("listing IS NULL")]
+    for part in reversed(parts) if lists_last else parts:
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/site_pages.parquet")
+    monkeypatch.setattr(captures, "table_stream", partial(captures.table_stream, batch_bytes=1))
+    found, build = [], captures.registry_records
+    monkeypatch.setattr(captures, "registry_records", lambda pages: found.append(pages) or build(pages))
+    rows = rows_of(captures.registry_stream_catalogue(spark, str(tmp_path), f"{tmp_path}/store"))
+    assert rows == rows_of(extraction.registry_catalogue(spark, sf0001))
+    batches = len(list(tmp_path.glob("store/checkpoint/commits/[0-9]*")))
+    # Only if the last batch had no lists, the records that it didn't look at are still to be found.
+    assert batches == 2 and len(found) == (batches if lists_last else batches + 1)
+
+
 def test_what_a_stopped_run_left_is_not_removed(spark, tmp_path):
     left = tmp_path / "day=1/part-0"
     left.parent.mkdir()

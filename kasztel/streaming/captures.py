@@ -9,7 +9,8 @@ Results count everything exactly once. Spark's checkpoint records which files
 each micro-batch read, and every batch writes its output under its own batch
 id (``.../batch=<id>``). A batch replayed after a stop adds equal rows there;
 nothing that is stored is ever removed. Results are read as the newest logged
-row of each key, so a second copy makes no difference.
+row of each key, or its least and greatest values, so a second copy makes no
+difference.
 """
 
 from __future__ import annotations

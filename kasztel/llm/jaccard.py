@@ -29,7 +29,6 @@ from functools import cache
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -241,11 +240,13 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, perce
 
 
 def _links(tiled: DataFrame, percent: int) -> DataFrame:
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
-        return pd.DataFrame(tile_links(tile["set_id"].to_numpy(), sets, tile["part"].to_numpy(), percent, tile["group"].to_numpy()), columns=["a", "b"], dtype="int64")
+    def compare(tile: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile["shingles"]]
+        links = tile_links(tile["set_id"].to_numpy(), sets, tile["part"].to_numpy(), percent, tile["group"].to_numpy())
+        return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in range(2)], names=["a", "b"])
 
-    return tiled.groupBy("family", "tile").applyInPandas(compare, "a long, b long")
+    # Most tiles hold two or three sets, for which making pandas frames costs far more than the comparison.
+    return tiled.groupBy("family", "tile").applyInArrow(compare, "a long, b long")
 
 
 def with_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75) -> DataFrame:

@@ -43,6 +43,21 @@ def test_empty_table(make_docs):
     assert with_near_duplicates(make_docs(["a"]).limit(0)).collect() == []
 
 
+def test_copied_rows_and_texts_without_words(make_docs, odd_texts):
+    texts = [None, "", " ", *odd_texts, invented_words(7, 90), invented_words(7, 90) + " more"]
+    docs = make_docs(texts)
+    found = with_near_duplicates(docs.unionByName(docs)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [row for row in brute_force(texts) for _ in range(2)]
+
+
+def test_small_tiles_are_compared_without_pandas_frames(spark):
+    sets = [np.arange(100, dtype=np.uint64), np.arange(2, 102, dtype=np.uint64), np.arange(200, 300, dtype=np.uint64)]
+    rows = [(family, "all", "all", 10 * family + i, 10 * family + i, s.tobytes()) for family in (1, 2) for i, s in enumerate(sets)]
+    links = jaccard._links(spark.createDataFrame(rows, "family long, tile string, part string, set_id long, group long, shingles binary"), 75)
+    assert sorted(map(tuple, links.collect())) == [(10, 11), (20, 21)]
+    assert "InPandas" not in links._jdf.queryExecution().toString()
+
+
 def test_tile_connects_what_belongs_together_with_few_links():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 1 << 62, 400, dtype=np.uint64)

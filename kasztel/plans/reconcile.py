poi_id_crosswalk: join the two releases by id once

Symptom: Carrying place ids over to a new release shuffled 244 MB and read 269 MB for 70 MB of places.
Evidence: Kept, missing and new places each came from a join of their own, so the current places were sent by id four times: once to merge repeated ids, then once for each join.
Fix: One full outer join by id, in the partitions that merging repeated ids has made already, is stored. Kept, missing and new places are rows of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 484 s, shuffle 1.87 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1811 -> 1656 s, shuffle 17.51 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 381 -> 377 s, peak JVM execution memory of a task 287 -> 237 MB; with hot keys, at 1 GB of input CPU 467 -> 479 s, shuffle 1.87 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -69,19 +69,20 @@ def crosswalk(previous: DataFrame, places: DataFrame, radius_m: float = SUCCESSO
     def of_interest(table: DataFrame, id_name: str, category_name: str) -> DataFrame:
         return with_point(table).select(F.col("id").alias(id_name), F.col("basic_category").alias(category_name), F.col("names.primary").alias("name"), "lon", "lat")
 
-    old = checkpointed(of_interest(previous, "previous_id", "category_before"))
+    old = of_interest(previous, "previous_id", "category_before").withColumn("_was", F.lit(True))
     # An id that is repeated counts once.
     current = of_interest(places, "current_id", "category_after").groupBy("current_id").agg(F.min(F.struct("category_after", "name", "lon", "lat")).alias("_p"))
-    current = checkpointed(current.select("current_id", "_p.*"))
-    same_id = F.col("previous_id") == F.col("current_id")
+    current = current.select("current_id", "_p.category_after", *(F.col(f"_p.{c}").alias(f"_{c}") for c in ("name", "lon", "lat")), F.lit(True).alias("_is"))
+    # One join by id tells kept, missing and new places apart.
+    both = checkpointed(old.join(current, F.col("previous_id") == F.col("current_id"), "full"))
     columns = ["previous_id", "current_id", "outcome", "category_before", "category_after", "moved_m"]
 
     moved = geodesic_distance("lon", "lat", "_lon", "_lat")
-    kept = old.join(current.select("current_id", "category_after", F.col("lon").alias("_lon"), F.col("lat").alias("_lat")), same_id)
-    kept = kept.withColumn("outcome", F.lit("kept")).withColumn("moved_m", moved).select(columns)
+    kept = both.where("_was and _is").withColumn("outcome", F.lit("kept")).withColumn("moved_m", moved).select(columns)
 
-    missing = old.join(current, same_id, "left_anti")
-    found = successors(missing, current.join(old, same_id, "left_anti"), radius_m)
+    missing = both.where("_is is null").select("previous_id", "category_before", "name", "lon", "lat")
+    new = both.where("_was is null").select("current_id", "category_after", *(F.col(f"_{c}").alias(c) for c in ("name", "lon", "lat")))
+    found = successors(missing, new, radius_m)
     outcome = F.when(F.col("current_id").isNull(), "gone").otherwise("renumbered")
     return kept.unionByName(missing.join(found, ["name", "lon", "lat"], "left").withColumn("outcome", outcome).select(columns))
 

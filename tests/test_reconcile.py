@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,11 @@ def check_ids(rows, previous, places):
         assert r.moved_m == (None if distance is None else pytest.approx(distance, rel=1e-5, abs=1e-5))
 
 
+def places_table(spark, rows):
+    made = spark.createDataFrame(rows, "id string, basic_category string, name string, lon double, lat double")
+    return made.select("id", "basic_category", F.struct(F.col("name").alias("primary")).alias("names"), wkb_point("lon", "lat").alias("geometry"))
+
+
 def test_crosswalk_of_made_up_places(spark):
     draw = random.Random(8)
 
@@ -85,15 +91,26 @@ def test_crosswalk_of_made_up_places(spark):
         name = draw.choice(["Fort", "Dwór", "Zamek", "", None])
         return f"p{i:03}", draw.choice(["museum", "castle", None]), name, 20 + draw.randint(0, 6) / 1000, 50 + draw.randint(0, 6) / 1000
 
-    def table(rows):
-        made = spark.createDataFrame(rows, "id string, basic_category string, name string, lon double, lat double")
-        return made.select("id", "basic_category", F.struct(F.col("name").alias("primary")).alias("names"), wkb_point("lon", "lat").alias("geometry"))
-
     previous, places = [place(i) for i in range(60)], [place(i) for i in range(40, 110)]
-    rows = reconcile.crosswalk(table(previous), table(places)).collect()
+    rows = reconcile.crosswalk(places_table(spark, previous), places_table(spark, places)).collect()
     assert {r.outcome for r in rows} == {"kept", "renumbered", "gone"}
     check_ids(rows, previous, places)
-    assert {r.outcome for r in reconcile.crosswalk(table(previous), table(places).limit(0)).collect()} == {"gone"}
+    assert {r.outcome for r in reconcile.crosswalk(places_table(spark, previous), places_table(spark, places).limit(0)).collect()} == {"gone"}
+
+
+def test_crosswalk_of_repeated_and_missing_ids(spark):
+    previous = [("a", "fort", "A", 20.0, 50.0)] * 2 + [(None, "fort", "B", 20.0, 50.0), ("c", None, None, 20.0, 50.0), ("d", None, "D", 20.0, 50.0)]
+    places = [("a", "museum", "A", 20.0, 50.0), ("a", "castle", "A", 20.0, 50.0), ("b", "fort", "B", 20.0, 50.0), (None, "fort", "D", 20.0, 50.0), ("e", None, None, 20.0, 50.0)]
+    found = reconcile.crosswalk(places_table(spark, previous), places_table(spark, places))
+    rows = sorted((str(r.previous_id), r.current_id, r.outcome, r.category_after, r.moved_m) for r in found.collect())
+    assert rows == [("None", "b", "renumbered", "fort", 0.0), ("a", "a", "kept", "castle", 0.0), ("a", "a", "kept", "castle", 0.0), ("c", None, "gone", None, None), ("d", None, "gone", "fort", 0.0)]
+
+
+def test_crosswalk_joins_the_releases_by_id_once(spark):
+    table = places_table(spark, [("a", "fort", "A", 20.0, 50.0)])
+    plan = reconcile.crosswalk(table, table)._jdf.queryExecution().optimizedPlan().toString()
+    # The stored result of that join is all that later steps read.
+    assert "Join" in plan and not re.search(r"Join .*previous_id#\d+ = current_id#", plan)
 
 
 def test_crosswalk_of_stored_places(spark, sf0001):

misplaced_records: number the spots in the search for neighbours

Symptom: Finding misplaced records shuffled 90 MB for 20 MB of layer features.
Evidence: Each spot was known by its coordinates. Spark normalises floating-point keys, so neighbours that were already together by spot were shuffled once more before they were grouped, and another join only chose the spots that had found enough.
Fix: Spots get a number when they are stored, and ranking, joining and grouping use it. How many records a spot has found is summed in the window that ranks them, without that join.
Effect: at 1 GB of input CPU 430 -> 381 s, shuffle 0.94 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 936 -> 898 s, shuffle 5.61 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 457 -> 512 MB; with hot keys, at 1 GB of input CPU 462 -> 404 s, shuffle 0.94 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -163,14 +163,14 @@ def nearest_anywhere(left: DataFrame, candidates: DataFrame, *, first_radius_m:
 
 
 def _first_steps(spots: DataFrame, k: int, radius_m: float, growth: float) -> DataFrame:
-    """``lon, lat, _step`` for spots in crowded places: how many times (negative) the
+    """``_spot, _step`` for spots in crowded places: how many times (negative) the
     radius is to be divided by ``growth``, so that a cell holds ``4 * k`` records at most."""
-    sized = spots.select("lon", "lat", F.size("_held").alias("_n"))
+    sized = spots.select("_spot", "lon", "lat", F.size("_held").alias("_n"))
     placed = checkpointed(reduce(DataFrame.unionByName, [
-        _cells(sized, "lon", "lat", radius_m * growth**step, False).withColumn("_step", F.lit(step)) for step in range(1 - FINER_STEPS, 1)]))
+        _cells(sized, "lon", "lat", radius_m * growth**step, False).drop("lon", "lat").withColumn("_step", F.lit(step)) for step in range(1 - FINER_STEPS, 1)]))
     cell = ["_step", "_cx", "_cy"]
     crowded = placed.groupBy(*cell).agg(F.sum("_n").alias("_all")).where(F.col("_all") > 4 * k)
-    return placed.join(crowded, cell, "left_semi").groupBy("lon", "lat").agg((F.min("_step") - 1).alias("_step"))
+    return placed.join(crowded, cell, "left_semi").groupBy("_spot").agg((F.min("_step") - 1).alias("_step"))
 
 
 def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_radius_m: float = 1000.0,
@@ -187,15 +187,17 @@ def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_rad
     located = _on_earth(records, "lon", "lat").withColumn("_record", record)
     on_spot = F.row_number().over(Window.partitionBy("lon", "lat").orderBy("_record"))
     held = located.withColumn("_n", on_spot).where(F.col("_n") <= k)
-    spots = checkpointed(held.groupBy("lon", "lat").agg(F.collect_list("_record").alias("_held")))
+    # Later steps know a spot by its number: rows are smaller than with coordinates, and what is
+    # partitioned by a whole number is grouped where it is, while floating-point keys are shuffled again.
+    spots = checkpointed(held.groupBy("lon", "lat").agg(F.collect_list("_record").alias("_held")).withColumn("_spot", F.monotonically_increasing_id()))
     total = spots.agg(F.sum(F.size("_held"))).first()[0] or 0
-    others = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.size("_held").alias("_size"))
-    by_distance = Window.partitionBy("lon", "lat").orderBy("distance_m")
+    others = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.col("_spot").alias("_other"), F.size("_held").alias("_size"))
+    of_spot = Window.partitionBy("_spot")
     first_radius_m = first_radius_m if total > k else HALF_ROUND_M
-    waiting, step = spots.select("lon", "lat", F.lit(0).alias("_step")), 0
+    waiting, step = spots.select("_spot", "lon", "lat", F.lit(0).alias("_step")), 0
     if total > 4 * k:
         closer = _first_steps(spots, k, first_radius_m, growth)
-        waiting = checkpointed(spots.select("lon", "lat").join(closer, ["lon", "lat"], "left").fillna(0, ["_step"]))
+        waiting = checkpointed(spots.select("_spot", "lon", "lat").join(closer, "_spot", "left").fillna(0, ["_step"]))
         step = waiting.agg(F.min("_step")).first()[0]
     rest, found = None, []
     while True:
@@ -204,18 +206,18 @@ def nearest_records(records: DataFrame, k: int, *, columns: list[str], first_rad
         rest = starting if rest is None else rest.unionByName(starting)
         pairs = pairs_within(rest, others, min(radius, HALF_ROUND_M), left_lon="lon", left_lat="lat",
                              right_lon="_clon", right_lat="_clat", explode="left")
+        pairs = pairs.select("_spot", "_other", "_size", "distance_m")
         # The k nearest points and all as near as the last of them hold the k nearest records.
-        near = checkpointed(pairs.withColumn("_rank", F.rank().over(by_distance)).where(F.col("_rank") <= k))
-        enough = near.groupBy("lon", "lat").agg(F.sum("_size").alias("_found")).where(
-            F.lit(radius >= HALF_ROUND_M) | (F.col("_found") >= k)).select("lon", "lat")
-        found.append(near.join(enough, ["lon", "lat"], "left_semi"))
-        rest = checkpointed(rest.join(enough, ["lon", "lat"], "left_anti"))
+        near = pairs.withColumn("_rank", F.rank().over(of_spot.orderBy("distance_m"))).where(F.col("_rank") <= k)
+        near = checkpointed(near.withColumn("_found", F.sum("_size").over(of_spot)).drop("_rank", "_size"))
+        enough = near.where(F.lit(radius >= HALF_ROUND_M) | (F.col("_found") >= k)).drop("_found")
+        found.append(enough)
+        rest = checkpointed(rest.join(enough.select("_spot").distinct(), "_spot", "left_anti"))
         if radius >= HALF_ROUND_M or (step >= 0 and rest.isEmpty()):
             break
         step += 1
-    held_there = spots.select(F.col("lon").alias("_clon"), F.col("lat").alias("_clat"), F.explode("_held").alias("_record"))
-    ranked = reduce(DataFrame.unionByName, found).join(held_there, ["_clon", "_clat"]).select(
-        "lon", "lat", F.struct("distance_m", "_record.*").alias("_near"))
-    order = F.row_number().over(Window.partitionBy("lon", "lat").orderBy("_near"))
-    return ranked.withColumn("_n", order).where(F.col("_n") <= k).groupBy("lon", "lat").agg(
+    held_there = spots.select(F.col("_spot").alias("_other"), F.explode("_held").alias("_record"))
+    ranked = reduce(DataFrame.unionByName, found).join(held_there, "_other").select("_spot", F.struct("distance_m", "_record.*").alias("_near"))
+    nearest = ranked.withColumn("_n", F.row_number().over(of_spot.orderBy("_near"))).where(F.col("_n") <= k).groupBy("_spot").agg(
         F.sort_array(F.collect_list("_near")).alias("nearest"))
+    return spots.select("_spot", "lon", "lat").join(nearest, "_spot").drop("_spot")

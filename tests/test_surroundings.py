@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -33,6 +34,14 @@ def test_nearest_records_equal_brute_force(spark, n):
     assert found == {p: [names[i] for i in by_distance(points, p, names)[:6]] for p in points}
 
 
+def test_nearest_of_repeated_and_odd_records(spark):
+    rows = [("a", 0.0, 50.0), ("a", 0.0, 50.0), ("b", -0.0, 50.0), (None, 0.001, 50.0), ("c", None, 50.0), ("d", 200.0, 50.0), ("e", float("nan"), 50.0), ("f", 0.004, 50.0)]
+    found = nearest_records(spark.createDataFrame(rows, "name string, lon double, lat double"), 4, columns=["name"])
+    assert {r.lon: [x.name for x in r.nearest] for r in found.collect()} == {0.0: ["a", "a", "b", None], 0.001: [None, "a", "a", "b"], 0.004: ["f", None, "a", "a"]}
+    # Floating-point keys would send all neighbours through another shuffle for each step.
+    assert not re.search(r"hashpartitioning\([^)]*lon", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_crowded_records_are_compared_with_few(spark, monkeypatch):
     # Points made up for the test: a town of some hundred metres, and few records around it.
     draw = random.Random(3)
